@@ -1,0 +1,155 @@
+"""Who may do what, computed from the statement log.
+
+These jobs audit access; enforcing it is up to the platform that serves the data. Names match
+exactly, and whatever is not granted is denied.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from carebill.functions.calendar import hour_of
+from carebill.functions.reasons import one_of, quoted
+from carebill.operators.joins import lookup
+
+READ = ("SELECT",)
+MAINTAIN = ("SELECT", "INSERT", "UPDATE")
+OWN = ("SELECT", "INSERT", "UPDATE", "DELETE")
+RUN = ("EXECUTE",)
+
+
+@dataclass(frozen=True)
+class Policy:
+    """``grants`` maps a role to its privileges per object.
+
+    The admin role holds every privilege that fits an object's kind, and any object that is
+    neither a view nor a routine is a table, so tables added later are covered.
+    """
+
+    grants: Mapping[str, Mapping[str, tuple[str, ...]]]
+    views: tuple[str, ...]
+    routines: tuple[str, ...]
+    admin_role: str = "admin"
+
+    @property
+    def roles(self) -> list[str]:
+        return [self.admin_role, *(role for role, by_object in self.grants.items() if by_object)]
+
+    @property
+    def objects(self) -> list[str]:
+        granted = (name for by_object in self.grants.values() for name in by_object)
+        return sorted({*granted, *self.views, *self.routines})
+
+    def privileges(self, role: str) -> str:
+        """SQL for the array of privileges that ``role`` holds on a row's ``object_name``."""
+        if role == self.admin_role:
+            held = {
+                one_of("object_name", self.routines): RUN,
+                one_of("object_name", self.views): READ,
+                "object_name IS NOT NULL": OWN,
+            }
+        else:
+            held = {f"object_name = {quoted(name)}": may for name, may in self.grants[role].items()}
+        cases = " ".join(f"WHEN {objects} THEN {_array(may)}" for objects, may in held.items())
+        return f"CASE {cases} END"
+
+
+# What the practice's two staff groups may do.
+PRACTICE_POLICY = Policy(
+    grants={
+        "front_desk": {
+            "patients": MAINTAIN,
+            "doctors": READ,
+            "insurers": READ,
+            "coverages": MAINTAIN,
+            "appointments": MAINTAIN,
+            "price_list": READ,
+            "agenda": READ,
+            "appointments_on": RUN,
+            "book_appointments": RUN,
+        },
+        "billing": {
+            "patients": READ,
+            "doctors": READ,
+            "insurers": READ,
+            "appointments": READ,
+            "price_list": READ,
+            "appointment_procedures": MAINTAIN,
+            "invoices": MAINTAIN,
+            "invoice_items": MAINTAIN,
+            "monthly_billing": READ,
+            "completed_by_insurer": RUN,
+            "complete_and_bill": RUN,
+        },
+    },
+    views=("agenda", "monthly_billing"),
+    routines=("appointments_on", "book_appointments", "completed_by_insurer", "complete_and_bill"),
+)
+
+
+def is_allowed(policy: Policy = PRACTICE_POLICY) -> Column:
+    """Whether one of a statement's own ``user_roles`` holds its privilege on its object."""
+    by_role = " OR ".join(
+        f"array_contains(user_roles, {quoted(role)})"
+        f" AND array_contains({policy.privileges(role)}, privilege)"
+        for role in policy.roles
+    )
+    return F.expr(f"coalesce({by_role}, false)")
+
+
+def audit_access(actions: DataFrame, policy: Policy = PRACTICE_POLICY) -> DataFrame:
+    """``(action_id, user_name, object_name, privilege, allowed)`` per distinct statement."""
+    allowed = is_allowed(policy).alias("allowed")
+    return actions.select("action_id", "user_name", "object_name", "privilege", allowed).distinct()
+
+
+def access_by_hour(actions: DataFrame, policy: Policy = PRACTICE_POLICY) -> DataFrame:
+    """``(user_name, hour_start, action_count, denied_count)`` for a log without repeats."""
+    return (
+        actions.where("logged_at IS NOT NULL")
+        .groupBy("user_name", hour_of("logged_at").alias("hour_start"))
+        .agg(
+            F.count("*").alias("action_count"),
+            F.count_if(~is_allowed(policy)).alias("denied_count"),
+        )
+    )
+
+
+def role_grants(objects: DataFrame, policy: Policy = PRACTICE_POLICY) -> DataFrame:
+    """``(role, object_name, privilege)`` for the policy's own objects and those in ``objects``."""
+    named = objects.sparkSession.sql(f"SELECT explode({_array(policy.objects)}) AS object_name")
+    by_role = ", ".join(f"{quoted(role)}, {policy.privileges(role)}" for role in policy.roles)
+    return (
+        objects.select("object_name")
+        .union(named)
+        .distinct()
+        .selectExpr("object_name", f"stack({len(policy.roles)}, {by_role}) AS (role, held)")
+        .selectExpr("role", "object_name", "explode(held) AS privilege")
+    )
+
+
+def inherited_privileges(memberships: DataFrame, grants: DataFrame) -> DataFrame:
+    """``(user_name, object_name, privilege)`` from ``(user_name, role)`` rows and role grants."""
+    held = lookup(memberships, grants, ["role"], "inner")
+    return held.select("user_name", "object_name", "privilege").distinct()
+
+
+def effective_privileges(actions: DataFrame, policy: Policy = PRACTICE_POLICY) -> DataFrame:
+    """What each login in the log may do, through any role that the log ever shows it with."""
+    logins = actions.where("user_name IS NOT NULL")
+    memberships = logins.selectExpr("user_name", "explode(user_roles) AS role").distinct()
+    return inherited_privileges(memberships, role_grants(actions, policy))
+
+
+def unused_privileges(actions: DataFrame, policy: Policy = PRACTICE_POLICY) -> DataFrame:
+    """The privileges that a login holds but never tried to use: candidates for removal."""
+    held = effective_privileges(actions, policy)
+    return held.join(actions.select(*held.columns).distinct(), held.columns, "left_anti")
+
+
+def _array(values: Iterable[str]) -> str:
+    return f"array({', '.join(map(quoted, values))})"
