@@ -12,7 +12,7 @@ from carebill.plans.requests import apply_requests
 from carebill.quality.constraints import audit
 from carebill.reports.appointments import agenda, appointments_on, completed_by_insurer
 from carebill.reports.billing import monthly_billing
-from carebill.reports.catalog import register_functions, register_views
+from carebill.reports.catalog import register_functions, register_store, register_views
 from carebill.session import build_session
 from carebill.sources.files import from_rows, read_table, read_tables, write_tables
 from carebill.sources.store import Store
@@ -48,6 +48,7 @@ __all__ = [
     "read_tables",
     "recompute_invoice_totals",
     "register_functions",
+    "register_store",
     "register_views",
     "write_tables",
 ]

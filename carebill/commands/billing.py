@@ -15,7 +15,7 @@ from carebill.commands.pricing import quote_requests
 from carebill.functions.money import MAX_AMOUNT
 from carebill.functions.payload import MAX_PROCEDURES
 from carebill.functions.reasons import ACCEPTED, first_failure, message
-from carebill.operators.joins import flag, lookup, matching
+from carebill.operators.joins import flag, lookup, narrow
 from carebill.operators.mutations import Change, append, update_rows, upsert
 from carebill.operators.ordering import assign_ids, first_valid
 from carebill.quality.screening import with_defaults
@@ -67,19 +67,15 @@ def check_billing(db: Tables, requests: DataFrame) -> DataFrame:
     else is wrong with it, because the appointment is checked before the payload.
     """
     key = ["appointment_id"]
-    billed = matching(db.invoice_items.select(*key), requests, key).distinct()
-    visits = with_paying_card(db, flag(matching(db.appointments, requests, key), billed, "billed"))
+    visits = _with_visit(db, quote_requests(requests, db.price_list), requests.select(*key))
     reason = F.coalesce(
         first_failure(APPOINTMENT_CHECKS),
         "payload_error",
         first_failure({"NO_VALID_COVERAGE": "insurer_id IS NULL"}),
         "line_error",
     )
-    checked = materialize(
-        lookup(quote_requests(requests, db.price_list), visits, key).select(
-            REQUEST_ID, *key, reason.alias("reason"), "failed_element", "insurer_id", "amount", "lines"
-        )
-    )
+    found = ["failed_element", "insurer_id", "amount", "lines"]
+    checked = materialize(visits.select(REQUEST_ID, *key, reason.alias("reason"), *found))
     return (
         first_valid(checked, key, REQUEST_ID, ACCEPTED)
         .withColumn("reason", F.expr("IF(too_late, 'ALREADY_COMPLETED', reason)"))
@@ -95,6 +91,16 @@ def check_billing(db: Tables, requests: DataFrame) -> DataFrame:
     )
 
 
+def _with_visit(db: Tables, quotes: DataFrame, named: DataFrame) -> DataFrame:
+    """Add the appointment's columns, whether it is ``billed``, and the card that would pay."""
+    key = named.columns
+    visits = narrow(db.appointments, named, key)
+    billed = narrow(db.invoice_items.select(*key), named, key).distinct()
+    cards = narrow(db.coverages, visits, ["patient_id"], bound=named)
+    looked_up = flag(lookup(quotes, visits, key), billed, "billed")
+    return with_paying_card(db.replace(coverages=cards), looked_up)
+
+
 @dataclass(frozen=True)
 class Billing(Command):
     now: datetime
@@ -103,21 +109,22 @@ class Billing(Command):
 
     def decide(self, db: Tables, requests: DataFrame) -> DataFrame:
         checked = check_billing(db, requests)
+        invoices = find_or_open_invoices(db, checked.where(ACCEPTED), self.now)
+        invoiced = checked.join(invoices, "insurer_id", "left")
         last_id = db.last_id("invoice_items")
-        numbered = assign_ids(checked, "item_id", last_id, [REQUEST_ID], only=ACCEPTED)
-        invoices = find_or_open_invoices(db, numbered.where(ACCEPTED), self.now)
-        return numbered.join(invoices, "insurer_id", "left")
+        return assign_ids(invoiced, "item_id", last_id, [REQUEST_ID], only=ACCEPTED)
 
     def changes(self, db: Tables, decisions: DataFrame) -> dict[str, Change]:
         accepted = decisions.where(ACCEPTED)
         completed = accepted.selectExpr("appointment_id", f"'{COMPLETED}' AS status")
+        line_key = TABLES["appointment_procedures"].key
         lines = accepted.selectExpr("appointment_id", "inline(lines)")
         opened = accepted.where("opened").select("invoice_id", "insurer_id").distinct()
         opened = with_defaults(TABLES["invoices"], opened, self.now)
         totals = update_invoice_totals(db, accepted)
         return {
             "appointments": update_rows(completed, ["appointment_id"]),
-            "appointment_procedures": upsert(lines, ["appointment_id", "procedure_id"], "element_no"),
+            "appointment_procedures": upsert(lines, line_key, "element_no"),
             "invoices": replace(totals, added=totals.apply(opened)),
             "invoice_items": append(accepted),
         }

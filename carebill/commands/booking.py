@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from carebill.commands.base import REQUEST_ID, Command
 from carebill.functions.calendar import is_future, slot_checks
 from carebill.functions.reasons import ACCEPTED, first_failure, message
-from carebill.operators.joins import flag
+from carebill.operators.joins import flag, narrow
 from carebill.operators.mutations import Change, append
 from carebill.operators.ordering import assign_ids, first_valid
 from carebill.runtime import materialize
@@ -39,14 +39,21 @@ def book_appointments(db: Tables, requests: DataFrame, now: datetime) -> tuple[T
     return Booking(now).run(db, requests)
 
 
+def held_slots(db: Tables, now: datetime) -> DataFrame:
+    """``(doctor_id, starts_at)`` of the scheduled appointments that are still to come."""
+    upcoming = db.appointments.where(f"{DOCTOR_SLOT.scope} AND {is_future('starts_at', now)}")
+    return upcoming.select(*DOCTOR_SLOT.columns)
+
+
 def check_bookings(db: Tables, requests: DataFrame, now: datetime) -> DataFrame:
     """Add each request's ``reason``.
 
     A slot goes to the first request that passes every other check, so an invalid request never
     blocks a later one. Only scheduled appointments hold a slot, and only at their exact time.
     """
-    known = flag(requests, db.patients.select("patient_id"), "patient_known")
-    known = flag(known, db.doctors.select("doctor_id"), "doctor_known")
+    patients = narrow(db.patients.select("patient_id"), requests, ["patient_id"])
+    doctors = narrow(db.doctors.select("doctor_id"), requests, ["doctor_id"])
+    known = flag(flag(requests, patients, "patient_known"), doctors, "doctor_known")
     reason = first_failure(
         {
             "MISSING_ARGUMENT": "patient_id IS NULL OR doctor_id IS NULL OR starts_at IS NULL",
@@ -57,9 +64,8 @@ def check_bookings(db: Tables, requests: DataFrame, now: datetime) -> DataFrame:
         }
     )
     checked = materialize(known.select(*requests.columns, reason.alias("reason")))
-    scheduled = db.appointments.where(DOCTOR_SLOT.scope)
     return (
-        first_valid(checked, DOCTOR_SLOT.columns, REQUEST_ID, ACCEPTED, held=scheduled)
+        first_valid(checked, DOCTOR_SLOT.columns, REQUEST_ID, ACCEPTED, held=held_slots(db, now))
         .withColumn("reason", F.expr(f"IF({ACCEPTED} AND too_late, 'SLOT_TAKEN', reason)"))
         .drop("too_late")
     )

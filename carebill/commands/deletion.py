@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from carebill.commands.base import REQUEST_ID, Command
 from carebill.functions.reasons import first_failure
-from carebill.operators.joins import flag, lookup, matching
+from carebill.operators.joins import lookup, narrow
 from carebill.operators.mutations import Change, delete_rows
 from carebill.runtime import materialize
 from carebill.schema import COMPLETED
@@ -36,19 +37,31 @@ def outcomes_by_appointment(outcomes: DataFrame) -> DataFrame:
     return outcomes.where("outcome IS NOT NULL").drop(REQUEST_ID).distinct()
 
 
+def deleted_ids(outcomes: DataFrame) -> DataFrame:
+    """The ``appointment_id`` of each deleted appointment."""
+    return outcomes.where("outcome = 'DELETED'").select("appointment_id").distinct()
+
+
 class Deletion(Command):
-    """Takes ``(request_id, appointment_id)``. A request that matches nothing has no outcome."""
+    """Takes ``(request_id, appointment_id)``. The outcome is null if the id matches nothing."""
 
     name = "deletion"
 
     def decide(self, db: Tables, requests: DataFrame) -> DataFrame:
         key = ["appointment_id"]
         children = db.appointment_procedures.select(*key).union(db.invoice_items.select(*key))
-        referenced = matching(children, requests, key).distinct()
-        targets = flag(matching(db.appointments, requests, key), referenced, "referenced")
-        judged = targets.select(*key, "status", first_failure(OUTCOMES).alias("outcome"))
+        named = (
+            narrow(children, requests, key)
+            .selectExpr(*key, "true AS is_child")
+            .union(requests.selectExpr(*key, "false"))
+            .groupBy(*key)
+            .agg(F.expr("any(is_child) AS referenced"), F.expr("any(NOT is_child) AS named"))
+            .where("named")
+        )
+        judged = named.join(db.appointments, key).select(
+            *key, "status", first_failure(OUTCOMES).alias("outcome")
+        )
         return materialize(lookup(requests, judged, key).select(REQUEST_ID, *judged.columns))
 
     def changes(self, db: Tables, decisions: DataFrame) -> dict[str, Change]:
-        deleted = decisions.where("outcome = 'DELETED'").select("appointment_id").distinct()
-        return {"appointments": delete_rows(deleted)}
+        return {"appointments": delete_rows(deleted_ids(decisions))}

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from carebill.commands.base import REQUEST_ID, Command
 from carebill.functions.reasons import ACCEPTED, first_failure, one_of
-from carebill.operators.joins import lookup, matching
+from carebill.operators.joins import lookup, narrow
 from carebill.operators.mutations import (
     Change,
     append,
@@ -84,9 +84,7 @@ class LineEntry(Command):
         return "line_upsert" if self.overwrite else "line_insert"
 
     def decide(self, db: Tables, requests: DataFrame) -> DataFrame:
-        named = matching(db.appointments, requests, ["appointment_id"])
-        lines = with_defaults(_LINES, requests)
-        return materialize(screen(db.replace(appointments=named), _LINES, lines))
+        return materialize(screen(db, _LINES, with_defaults(_LINES, requests)))
 
     def changes(self, db: Tables, decisions: DataFrame) -> dict[str, Change]:
         valid = decisions.where(ACCEPTED).select(REQUEST_ID, *_LINES.columns)
@@ -121,7 +119,7 @@ class StatusUpdate(Command):
         key = TABLES[self.table].key
         stored = db[self.table].selectExpr(*key, "status AS old_status", "true AS found")
         reason = first_failure({"INVALID_STATUS": self.invalid, "NOT_FOUND": "found IS NULL"})
-        checked = lookup(requests, matching(stored, requests, key), key)
+        checked = lookup(requests, narrow(stored, requests, key), key)
         return materialize(checked.select(*requests.columns, "old_status", reason.alias("reason")))
 
     def changes(self, db: Tables, decisions: DataFrame) -> dict[str, Change]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from carebill.commands.base import REQUEST_ID
 from carebill.functions.calendar import sql_day
 from carebill.functions.money import or_zero, total
-from carebill.operators.joins import matching
+from carebill.operators.joins import narrow
 from carebill.operators.mutations import Change, update_rows
 from carebill.operators.ordering import assign_ids
 from carebill.schema import PENDING
@@ -47,14 +48,16 @@ def update_invoice_totals(db: Tables, new_items: DataFrame) -> Change:
 
     ``db`` is the state before the items are added. Other invoices keep their stored total.
     """
-    new_amounts = new_items.select("invoice_id", "amount")
+    key = ["invoice_id"]
     totals = (
-        matching(db.invoice_items.select("invoice_id", "amount"), new_amounts, ["invoice_id"])
-        .unionByName(new_amounts)
-        .groupBy("invoice_id")
-        .agg(total("amount").alias("total"))
+        narrow(db.invoice_items, new_items, key)
+        .selectExpr(*key, "amount", "false AS is_new")
+        .union(new_items.selectExpr(*key, "amount", "true"))
+        .groupBy(*key)
+        .agg(total("amount").alias("total"), F.max("is_new").alias("has_new"))
     )
-    return update_rows(totals, ["invoice_id"])
+    resummed = update_rows(totals.where("has_new").drop("has_new"), key)
+    return replace(resummed, touched=new_items.select(*key).distinct())
 
 
 def with_item_totals(invoices: DataFrame, items: DataFrame) -> DataFrame:

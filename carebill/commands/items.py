@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from carebill.commands.base import REQUEST_ID, Command
 from carebill.commands.invoices import update_invoice_totals
 from carebill.functions.reasons import ACCEPTED, first_failure, message
-from carebill.operators.joins import flag, matching
+from carebill.operators.joins import flag, narrow
 from carebill.operators.mutations import Change, append
 from carebill.operators.ordering import assign_ids, first_valid
 from carebill.runtime import materialize
@@ -44,8 +43,9 @@ def check_items(db: Tables, items: DataFrame) -> DataFrame:
     """Add each item's ``reason``. A rejected item doesn't block a later one."""
     key = ["appointment_id"]
     completed = db.appointments.where(f"status = '{COMPLETED}'").select(*key)
-    known = flag(items, matching(completed, items, key), "completed")
-    known = materialize(flag(known, db.invoices.select("invoice_id"), "invoice_known"))
+    invoices = narrow(db.invoices.select("invoice_id"), items, ["invoice_id"])
+    known = flag(items, narrow(completed, items, key), "completed")
+    known = materialize(flag(known, invoices, "invoice_known"))
     valid = "completed AND invoice_known AND amount >= 0"
     marked = first_valid(known, key, REQUEST_ID, valid, held=db.invoice_items)
     return marked.select(*items.columns, first_failure(CHECKS).alias("reason"))

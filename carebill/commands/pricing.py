@@ -11,12 +11,7 @@ from pyspark.sql import functions as F
 
 from carebill.commands.base import REQUEST_ID
 from carebill.functions.money import WIDE_DIGITS, or_zero, overflows
-from carebill.functions.payload import (
-    element_fields,
-    payload_checks,
-    payload_elements,
-    strict_integer,
-)
+from carebill.functions.payload import payload_checks, payload_elements, strict_integer
 from carebill.functions.reasons import first_failure
 
 LINE_CHECKS = {
@@ -41,11 +36,11 @@ def parse_payload(requests: DataFrame) -> DataFrame:
 def price_lines(lines: DataFrame, price_list: DataFrame) -> DataFrame:
     """Add ``unit_price``, ``line_amount``, the request's ``running_total`` and ``overflow``."""
     prices = price_list.selectExpr("procedure_id", "price AS unit_price")
-    line_amount = f"CAST(IF(quantity > 0, unit_price * quantity, NULL) AS DECIMAL({WIDE_DIGITS}, 2))"
+    amount = f"CAST(IF(quantity > 0, unit_price * quantity, NULL) AS DECIMAL({WIDE_DIGITS}, 2))"
     so_far = f"(PARTITION BY {REQUEST_ID} ORDER BY element_no ROWS UNBOUNDED PRECEDING)"
     return (
         lines.join(prices, "procedure_id", "left")
-        .selectExpr(*lines.columns, "unit_price", f"{line_amount} AS line_amount")
+        .selectExpr(*lines.columns, "unit_price", f"{amount} AS line_amount")
         .withColumn("running_total", or_zero(f"sum(line_amount) OVER {so_far}", WIDE_DIGITS))
         .withColumn("overflow", F.expr(overflows("running_total")))
     )
@@ -80,12 +75,9 @@ def quote_requests(requests: DataFrame, price_list: DataFrame) -> DataFrame:
 def _lines(parsed: DataFrame) -> DataFrame:
     """One typed row per entry of ``elements``; a row without any keeps a null ``element_no``."""
     carried = [name for name in parsed.columns if name != "elements"]
-    bad_integer = (
-        "(procedure_id IS NULL AND fields.procedure_id IS NOT NULL) OR quantity IS NULL"
-    )
+    bad_integer = "procedure_id IS NULL AND fields.procedure_id IS NOT NULL OR quantity IS NULL"
     return (
-        parsed.selectExpr(*carried, "posexplode_outer(elements) AS (position, element)")
-        .withColumn("fields", element_fields("element"))
+        parsed.selectExpr(*carried, "posexplode_outer(elements) AS (position, fields)")
         .selectExpr(
             "*",
             f"{strict_integer('fields.procedure_id', 'BIGINT')} AS procedure_id",

@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from carebill.commands.base import REQUEST_ID, without_repeats
-from carebill.commands.booking import check_bookings
-from carebill.functions.calendar import is_future, is_slot_start, slot_number, slot_start
+from carebill.commands.booking import check_bookings, held_slots
+from carebill.functions.calendar import is_slot_start, slot_number, slot_start
 from carebill.functions.reasons import ACCEPTED
 from carebill.operators.first_fit import BLOCK_ROWS, first_fit
 from carebill.runtime import materialize
@@ -31,8 +31,7 @@ def rebook_taken_slots(
     valid = materialize(checked.where(f"{ACCEPTED} OR reason = 'SLOT_TAKEN'"))
     waiting = valid.where("reason = 'SLOT_TAKEN'").select(REQUEST_ID, *slot)
 
-    scheduled = db.appointments.where(f"{DOCTOR_SLOT.scope} AND {is_future('starts_at', now)}")
-    held = scheduled.select(*slot).union(valid.where(ACCEPTED).select(*slot))
+    held = held_slots(db, now).union(valid.where(ACCEPTED).select(*slot))
     taken = held.where(is_slot_start("starts_at")).select("doctor_id", slot_number("starts_at"))
     claims = waiting.select("doctor_id", REQUEST_ID, slot_number("starts_at") + 1)
 

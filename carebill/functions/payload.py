@@ -1,9 +1,8 @@
 """Reading the JSON procedure list of a billing request.
 
 A payload looks like ``[{"procedure_id": 7, "quantity": 2}, {"procedure_id": 12}]``. It comes
-from outside, so no content may fail the job. It is parsed in two steps, first into elements and
-then into fields as text, because a typed parse would drop the whole list over one odd element
-and would take ``1.0`` for an integer.
+from outside, so no content may fail the job. Fields are read as text and checked afterwards,
+because a typed parse would refuse ``"2"`` and a cast would take ``1.0`` for an integer.
 """
 
 from __future__ import annotations
@@ -11,25 +10,34 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from carebill.functions.reasons import quoted
+
 MAX_PROCEDURES = 3
 
+_FIELDS = "struct<procedure_id: string, quantity: string>"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_ESCAPED_QUOTE_OR_BACKSLASH = r'\\(\\|"|u0022)'
-_INTEGER = r"\A *[+-]?[0-9]+ *\z"
+_ESCAPED_QUOTE_OR_BACKSLASH = quoted(r'\\(\\|"|u0022)')
+_ESCAPED_SLASH = quoted(r"\\/")
+_END_MARK = quoted(r'{"procedure_id":"\"","quantity":""}')
+_END_MARK_FIELDS = """struct('"' AS procedure_id, '' AS quantity)"""
+_INTEGER = quoted(r"\A *[+-]?[0-9]+ *\z")
 
 
 def payload_elements(payload: str) -> Column:
-    """The top-level elements as JSON text; null unless ``payload`` is exactly one JSON array.
+    """``procedure_id`` and ``quantity`` of each element as text, if ``payload`` is a JSON array.
+
+    A field is null when it is absent or JSON null, or when its element isn't an object. Such an
+    element fails the direct parse, and the payload is then parsed one element at a time.
 
     Escaped quotes and backslashes become slashes first. No wanted name or value holds one, and
-    without them a string element can't pose as an object. Spark's parser ignores text after the
-    first value, so the payload is then parsed together with an end mark, a quote, which is only
-    reached if nothing is left over and which the payload itself can no longer spell.
+    without them a string element can't pose as an object, nor the payload spell the end mark.
     """
-    plain = rf"regexp_replace({payload}, r'{_ESCAPED_QUOTE_OR_BACKSLASH}', r'\\/')"
-    marked = f"""concat('[', {plain}, r',["\\""]]')"""
-    parsed = f"from_json({marked}, 'array<array<string>>', {_STRICT_JSON})"
-    return F.expr(f"""transform(array({parsed}), p -> IF(get(p, 1) = array('"'), p[0], NULL))[0]""")
+    plain = f"regexp_replace({payload}, {_ESCAPED_QUOTE_OR_BACKSLASH}, {_ESCAPED_SLASH})"
+    direct = _whole_array(plain, _FIELDS, _END_MARK_FIELDS)
+    as_texts = _whole_array(plain, "string", _END_MARK)
+    one_element = f"IF(startswith(text, '{{'), from_json(text, '{_FIELDS}', {_STRICT_JSON}), NULL)"
+    one_by_one = f"transform({as_texts}, text -> {one_element})"
+    return F.expr(f"coalesce({direct}, {one_by_one})")
 
 
 def payload_checks(elements: str) -> dict[str, str]:
@@ -41,12 +49,18 @@ def payload_checks(elements: str) -> dict[str, str]:
     }
 
 
-def element_fields(element: str) -> Column:
-    """``procedure_id`` and ``quantity`` as text; null if absent, JSON null or not in an object."""
-    an_object = f"IF(startswith({element}, '{{'), {element}, NULL)"
-    return F.expr(f"from_json({an_object}, 'procedure_id string, quantity string', {_STRICT_JSON})")
-
-
 def strict_integer(text: str, sql_type: str) -> str:
     """SQL for ``text`` as ``sql_type`` if it is a sign and ASCII digits that fit, else null."""
-    return f"IF({text} RLIKE r'{_INTEGER}', try_cast({text} AS {sql_type}), NULL)"
+    return f"IF({text} RLIKE {_INTEGER}, try_cast({text} AS {sql_type}), NULL)"
+
+
+def _whole_array(json: str, element_type: str, parsed_mark: str) -> str:
+    """SQL that parses ``json`` if it is one array and nothing more, and is null otherwise.
+
+    Spark's parser ignores whatever follows the first value. So the text is parsed together with
+    an end mark, which comes out second only if nothing was left over.
+    """
+    marked = f"concat('[', {json}, ',[', {_END_MARK}, ']]')"
+    parsed = f"from_json({marked}, 'array<array<{element_type}>>', {_STRICT_JSON})"
+    first_if_marked = f"two -> IF(get(two, 1) = array({parsed_mark}), two[0], NULL)"
+    return f"transform(array({parsed}), {first_if_marked})[0]"

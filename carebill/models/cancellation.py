@@ -6,24 +6,28 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carebill.functions.calendar import sql_day
 from carebill.models.peers import PEER_GROUP
 from carebill.operators.joins import lookup
-from carebill.runtime import materialize
+from carebill.runtime import concurrently, materialize
 from carebill.schema import CANCELLED, COMPLETED
 from carebill.tables import Tables
 
 # A history counts as much as the overall rate once it has this many appointments.
 PRIOR_APPOINTMENTS = {"patient_id": 6, "doctor_id": 60, "peer_group": 60}
 
+# Histories are snapped to this step in log-odds. Every feature then has few values, so the model
+# iterates over a bounded number of weighted combinations instead of over all appointments.
+HISTORY_STEP = 0.1
+
 _INDICATORS = (
     *(f"weekday(starts_at) = {weekday}" for weekday in (0, 1, 3, 4)),
     *(f"hour(starts_at) >= {hour}" for hour in (10, 13, 16)),
-    *(f"year(starts_at) - year(birth_date) >= {age}" for age in (18, 35, 50, 65)),
-    "birth_date IS NULL",
+    *(f"year(starts_at) - born >= {age}" for age in (18, 35, 50, 65)),
+    "born IS NULL",
     "covered_until IS NULL",
     "covered_until < CAST(starts_at AS DATE)",
 )
@@ -38,14 +42,15 @@ def cancellation_risk(db: Tables, cutoff: date) -> DataFrame:
     ``cancelled`` shows what really happened, and is null while that is open.
     """
     visits = _visits(db, cutoff)
-    seen, cancelled = visits.selectExpr("count(label)", "count_if(label = 1)").first()
+    profiles = concurrently(
+        visits.sparkSession, lambda build: materialize(build(db, visits)), [_doctors, _patients]
+    )
+    doctors, patients = profiles[_doctors], profiles[_patients]
+    seen, cancelled = doctors.agg(*_summed_history()).first()
     overall = (cancelled + 1) / (seen + 2)
-    if cancelled in (0, seen):
-        risk = f"{overall!r}D"
-    else:
-        visits = materialize(_features(db, visits, overall))
-        risk = _fit(visits.where("NOT scored"))
-    return visits.where("scored").selectExpr("appointment_id", "cancelled", f"{risk} AS risk")
+    features = _features(visits, doctors, patients, overall)
+    risk = f"{overall!r}D" if cancelled in (0, seen) else _fit(features.where("NOT scored"))
+    return features.where("scored").selectExpr("appointment_id", "cancelled", f"{risk} AS risk")
 
 
 def _visits(db: Tables, cutoff: date) -> DataFrame:
@@ -59,38 +64,50 @@ def _visits(db: Tables, cutoff: date) -> DataFrame:
     )
 
 
-def _features(db: Tables, visits: DataFrame, overall: float) -> DataFrame:
-    """One numeric ``x_*`` column per feature. A row's own label is left out of its histories."""
+def _history(visits: DataFrame, key: str) -> DataFrame:
+    return visits.groupBy(key).agg(
+        F.expr(f"count(label) AS {key}_seen"), F.expr(f"count_if(label = 1) AS {key}_cancelled")
+    )
+
+
+def _summed_history() -> list[Column]:
+    """The aggregates that turn doctors' histories into that of their group."""
+    return [
+        F.expr(f"coalesce(sum(doctor_id_{figure}), 0) AS peer_group_{figure}")
+        for figure in ("seen", "cancelled")
+    ]
+
+
+def _doctors(db: Tables, visits: DataFrame) -> DataFrame:
+    groups = db.doctors.selectExpr("doctor_id", PEER_GROUP)
+    return _history(visits, "doctor_id").join(groups, "doctor_id", "left")
+
+
+def _patients(db: Tables, visits: DataFrame) -> DataFrame:
+    cards = db.coverages.groupBy("patient_id").agg(
+        F.expr("max(coalesce(valid_until, DATE'9999-12-31')) AS covered_until")
+    )
+    births = db.patients.selectExpr("patient_id", "year(birth_date) AS born")
+    history = _history(visits, "patient_id")
+    return history.join(births, "patient_id", "left").join(cards, "patient_id", "left")
+
 
-    def history(key: str) -> DataFrame:
-        return visits.groupBy(key).agg(
-            F.count("label").alias(f"{key}_seen"), F.sum("label").alias(f"{key}_cancelled")
-        )
+def _features(
+    visits: DataFrame, doctors: DataFrame, patients: DataFrame, overall: float
+) -> DataFrame:
+    """One numeric ``x_*`` column per feature. A row's own label is left out of its histories."""
 
     def log_odds(key: str) -> str:
         prior = PRIOR_APPOINTMENTS[key]
         cancelled = f"coalesce({key}_cancelled - coalesce(label, 0), 0)"
         kept = f"coalesce({key}_seen - {key}_cancelled - coalesce(1 - label, 0), 0)"
-        return f"ln(({cancelled} + {prior * overall}D) / ({kept} + {prior * (1 - overall)}D))"
+        odds = f"({cancelled} + {prior * overall}D) / ({kept} + {prior * (1 - overall)}D)"
+        return f"rint(ln({odds}) / {HISTORY_STEP}D)"
 
-    doctors = history("doctor_id").join(
-        db.doctors.selectExpr("doctor_id", PEER_GROUP), "doctor_id", "full"
-    )
-    specialties = doctors.groupBy("peer_group").agg(
-        F.sum("doctor_id_seen").alias("peer_group_seen"),
-        F.sum("doctor_id_cancelled").alias("peer_group_cancelled"),
-    )
-    cards = db.coverages.groupBy("patient_id").agg(
-        F.expr("max(coalesce(valid_until, DATE'9999-12-31')) AS covered_until")
-    )
-    patients = (
-        history("patient_id")
-        .join(db.patients.select("patient_id", "birth_date"), "patient_id", "left")
-        .join(cards, "patient_id", "left")
-    )
+    specialties = doctors.groupBy("peer_group").agg(*_summed_history())
     rows = lookup(visits, lookup(doctors, specialties, ["peer_group"]), ["doctor_id"])
     values = [*map(log_odds, PRIOR_APPOINTMENTS), *(f"IF({test}, 1, 0)" for test in _INDICATORS)]
-    return lookup(rows, patients, ["patient_id"]).selectExpr(
+    return rows.join(patients, "patient_id", "left").selectExpr(
         "appointment_id",
         "cancelled",
         "scored",
@@ -102,8 +119,10 @@ def _features(db: Tables, visits: DataFrame, overall: float) -> DataFrame:
 def _fit(training: DataFrame) -> str:
     """Fit the model, and return it as SQL over the feature columns."""
     names = [name for name in training.columns if name.startswith("x_")]
-    examples = training.select("label", array_to_vector(F.array(*names)).alias("features"))
-    model = LogisticRegression(regParam=1e-4, maxIter=25, tol=1e-4).fit(examples)
+    examples = materialize(training.groupBy("label", *names).count()).select(
+        "label", "count", array_to_vector(F.array(*names)).alias("features")
+    )
+    model = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=25, tol=1e-4).fit(examples)
     weights = model.coefficients.toArray().tolist()
     terms = (f"{weight!r}D * {name}" for weight, name in zip(weights, names, strict=True))
     # Six decimals hide the noise that the order of floating-point sums leaves in the weights.

@@ -25,20 +25,20 @@ MIN_SPREAD = 0.05
 def unusual_billing_doctors(db: Tables) -> DataFrame:
     """Rank all doctors who have lines or items, most unusual first, as leads for an audit.
 
-    Each is compared with the other doctors of the same specialty:
-
-    * ``mix_z``: how rare the doctor's procedures are among those colleagues;
-    * ``charge_z``: the amount charged per item;
-    * ``markup_z``: the amount charged relative to the list value of the recorded procedures.
+    * ``mix_z``: how rare the doctor's procedures are among the others of the same specialty;
+    * ``charge_z``: the amount charged per item, against those colleagues;
+    * ``markup_z``: the amount relative to the list value of the procedures, against all doctors.
 
     Each is a difference of means in standard errors, so a few odd visits prove little, and is
     null without colleagues to compare with. ``score`` combines them, ``main_signal`` names the
     largest, and ``place`` counts from 1. Keeping to common procedures is not held against anyone.
     """
     doctors = db.doctors.selectExpr("doctor_id", "name AS doctor", "specialty")
-    parts = concurrently(doctors.sparkSession, lambda part: _moments(db, part(db)), [_mix, _charges])
+    moments = concurrently(
+        doctors.sparkSession, lambda values: _moments(db, values(db)), [_mix, _charges]
+    )
     figures = (
-        _against_colleagues(union_all(parts.values()))
+        _against_colleagues(union_all(moments.values()))
         .groupBy("doctor_id")
         .agg(
             F.expr("sum(IF(measure = 'mix', n, 0)) AS line_count"),
@@ -102,6 +102,7 @@ def _moments(db: Tables, values: DataFrame) -> DataFrame:
 
 def _against_colleagues(moments: DataFrame) -> DataFrame:
     """Add ``z``: the doctor's mean against that of the peer group without the doctor."""
+    moments = moments.withColumn("peer_group", F.expr("IF(measure = 'markup', '', peer_group)"))
     peers = moments.groupBy("peer_group", "measure").agg(
         *(F.sum(name).alias(f"group_{name}") for name in ("n", "total", "squares"))
     )

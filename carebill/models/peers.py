@@ -1,4 +1,4 @@
 """Which doctors count as colleagues."""
 
-# The specialty regardless of case and spacing. Doctors without one form a group of their own.
-PEER_GROUP = "coalesce(lower(replace(specialty, ' ', '')), '') AS peer_group"
+# The specialty regardless of case and spacing. Doctors without one have no group.
+PEER_GROUP = "nullif(lower(replace(specialty, ' ', '')), '') AS peer_group"

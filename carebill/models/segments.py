@@ -26,10 +26,10 @@ def patient_segments(db: Tables, segments: int = 5, seed: int = 1) -> DataFrame:
     """
     activity = materialize(patient_activity(db))
     logs = [f"log1p(greatest(CAST({name} AS DOUBLE), 0D))" for name in MEASURES]
-    patients, *moments = activity.selectExpr(
-        "count(*)", *(f"array(avg({x}), IF(min({x}) < max({x}), stddev_pop({x}), 0))" for x in logs)
+    moments = activity.selectExpr(
+        *(f"array(avg({x}), IF(min({x}) < max({x}), stddev_pop({x}), 0))" for x in logs)
     ).first()
-    if not patients:
+    if not any(deviation for _, deviation in moments):
         return activity.withColumn("segment", F.lit(0))
     axes = [
         f"({x} - {mean!r}D) / {deviation!r}D" if deviation else "0D"

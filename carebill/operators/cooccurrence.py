@@ -64,11 +64,15 @@ def _probe_large(seen: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _count_widespread(members: DataFrame) -> DataFrame:
-    """Count pairs of items that are each in enough large baskets to be frequent there alone."""
+    """Count pairs of items that are each in enough large baskets to be frequent there alone.
+
+    A basket's items are dealt into tiles of about ``SMALL_BASKET``, and each tile is joined on
+    its own, so the work of one basket spreads over many tasks.
+    """
     common = members.where("widespread")
-    return (
-        common.selectExpr("basket", "item AS a")
-        .join(common.selectExpr("basket", "item AS b"), "basket")
-        .where("a < b")
-        .selectExpr("a", "b", "1L AS together")
-    )
+    tiles = common.groupBy("basket").agg(F.expr(f"ceil(count(*) / {SMALL_BASKET}) AS tiles"))
+    tiled = lookup(common, tiles, ["basket"])
+    firsts = tiled.selectExpr("basket", "pmod(xxhash64(item), tiles) AS tile", "item AS a")
+    seconds = tiled.selectExpr("basket", "explode(sequence(0, tiles - 1)) AS tile", "item AS b")
+    pairs = firsts.join(seconds.hint("merge"), ["basket", "tile"]).where("a < b")
+    return pairs.selectExpr("a", "b", "1L AS together")

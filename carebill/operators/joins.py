@@ -22,13 +22,28 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     return rows.join(table.withColumns(recomputed), list(key), how).withColumns(recomputed)
 
 
-def matching(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of ``table`` whose key occurs in ``rows``.
-
-    An outer join can't broadcast the side that it keeps. Narrowing the stored table this way
-    first lets a small batch of requests be looked up in it with a scan and no shuffle of it.
+def narrow(
+    table: DataFrame, rows: DataFrame, key: Sequence[str], bound: DataFrame | None = None
+) -> DataFrame:
+    """``table``, less the rows whose key isn't in ``rows`` if those can be dropped in the scan.
+
+    An outer join can't broadcast the side that it keeps, so looking up a small batch of requests
+    would shuffle a whole large table. When the batch's keys measure small enough they are
+    broadcast to filter the table first; a larger batch leaves the table as it is. ``bound`` is
+    measured in place of the keys, for keys that are known to be no larger than it.
     """
-    return lookup(table, rows.select(*key).distinct(), key, "left_semi")
+    if fits_broadcast(table):
+        return table
+    keys = rows.select(*key)
+    if not fits_broadcast(keys if bound is None else bound):
+        return table
+    return table.join(F.broadcast(keys), list(key), "left_semi")
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the size that Spark derives from the input files is within its broadcast limit."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def flag(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:

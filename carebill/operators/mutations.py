@@ -7,12 +7,12 @@ store uses the same description to rewrite only the files that the change touche
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carebill.operators.joins import matching
+from carebill.operators.joins import lookup, narrow
 
 
 @dataclass(frozen=True)
@@ -32,8 +32,10 @@ class Change:
         return kept if self.added is None else kept.union(self.added.select(*table.columns))
 
     def touched_rows(self, table: DataFrame) -> DataFrame:
-        """The rows of ``table`` that the edit needs to see."""
-        return _join_new(table, self.touched, self.touched.columns, "left_semi")
+        """The rows of ``table`` that the edit needs to see. A null in a key matches a null."""
+        key = f"struct({', '.join(self.touched.columns)}) AS _key"
+        keyed = table.selectExpr("*", key)
+        return keyed.join(self.touched.selectExpr(key), "_key", "left_semi").drop("_key")
 
 
 def append(rows: DataFrame) -> Change:
@@ -44,15 +46,14 @@ def append(rows: DataFrame) -> Change:
 def insert_if_absent(target: DataFrame, rows: DataFrame, key: Sequence[str], order: str) -> Change:
     """Add the first row, by ``order``, of each key that ``target`` lacks."""
     first = _one_per_key(rows, key, order, F.min_by)
-    present = matching(target.select(*key), rows, key).distinct()
+    present = narrow(target.select(*key), rows, key).distinct()
     return append(first.join(present, list(key), "left_anti"))
 
 
 def upsert(rows: DataFrame, key: Sequence[str], order: str) -> Change:
     """Add the last row, by ``order``, of each key, in place of any existing rows with that key."""
     last = last_per_key(rows, key, order)
-    removal = delete_rows(last.select(*key))
-    return Change(added=last, touched=removal.touched, edit=removal.edit)
+    return replace(delete_rows(last.select(*key)), added=last)
 
 
 def update_rows(values: DataFrame, key: Sequence[str], newer: str | None = None) -> Change:
@@ -61,21 +62,23 @@ def update_rows(values: DataFrame, key: Sequence[str], newer: str | None = None)
     A null overwrites like any other value. If ``newer`` names one of the columns, a row is only
     overwritten by values in which that column is higher, so they may arrive in any order.
     """
-    applies = "_new_found" + (f" AND ({newer} IS NULL OR _new_{newer} > {newer})" if newer else "")
-    updated = set(values.columns) - set(key)
+    updated = [name for name in values.columns if name not in key]
+    new = values.selectExpr(*key, f"struct({', '.join(updated)}) AS _new")
+    applies = "_new IS NOT NULL"
+    if newer:
+        applies += f" AND ({newer} IS NULL OR _new.{newer} > {newer})"
 
     def edit(table: DataFrame) -> DataFrame:
-        joined = _join_new(table, values.selectExpr("*", "true AS found"), key, "left")
-        return joined.selectExpr(
-            *(f"IF({applies}, _new_{c}, {c}) AS {c}" if c in updated else c for c in table.columns)
+        return table.join(new, list(key), "left").selectExpr(
+            *(f"IF({applies}, _new.{c}, {c}) AS {c}" if c in updated else c for c in table.columns)
         )
 
     return Change(touched=values.select(*key), edit=edit)
 
 
 def delete_rows(keys: DataFrame) -> Change:
-    """Remove the rows that match one of ``keys``."""
-    return Change(touched=keys, edit=lambda table: _join_new(table, keys, keys.columns, "left_anti"))
+    """Remove the rows that match one of the distinct ``keys``."""
+    return Change(touched=keys, edit=lambda table: lookup(table, keys, keys.columns, "left_anti"))
 
 
 def add_to_sums(increments: DataFrame, key: Sequence[str]) -> Change:
@@ -101,9 +104,3 @@ def _one_per_key(
 ) -> DataFrame:
     values = [pick(name, order).alias(name) for name in rows.columns if name not in key]
     return rows.groupBy(*key).agg(*values)
-
-
-def _join_new(table: DataFrame, new: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Join on ``key``, null matching null, with the columns of ``new`` renamed to ``_new_*``."""
-    renamed = new.toDF(*(f"_new_{name}" for name in new.columns))
-    return table.join(renamed, F.expr(" AND ".join(f"{k} <=> _new_{k}" for k in key)), how)

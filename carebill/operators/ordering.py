@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carebill.operators.joins import lookup, matching
+from carebill.operators.joins import lookup, narrow
 from carebill.runtime import materialize
 
 # monotonically_increasing_id() keeps the partition above this many bits of row position.
@@ -30,7 +30,7 @@ def first_valid(
         *key, f"IF({valid}, {order}, NULL) AS _first", f"{order} AS _last", "false AS _held"
     )
     if held is not None:
-        stored = matching(held.select(*key), rows, key).selectExpr("*", "true AS _held")
+        stored = narrow(held.select(*key), rows, key).selectExpr("*", "true AS _held")
         claims = claims.unionByName(stored, allowMissingColumns=True)
     contested = (
         claims.groupBy(*key)
@@ -39,7 +39,7 @@ def first_valid(
             F.max("_last").alias("_last"),
             F.max("_held").alias("_held"),
         )
-        .where("_held OR _last > _first")
+        .where("_held AND _last IS NOT NULL OR _last > _first")
     )
     return (
         lookup(rows, contested, key)

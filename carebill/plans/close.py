@@ -3,32 +3,29 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carebill.commands.base import REQUEST_ID, Command
-from carebill.commands.billing import Billing
-from carebill.commands.booking import Booking
-from carebill.commands.deletion import Deletion
 from carebill.commands.invoices import recompute_invoice_totals
-from carebill.commands.items import ItemAdmission
 from carebill.filesystem import Location
 from carebill.functions.money import total
 from carebill.operators.joins import union_all
 from carebill.operators.mutations import Change
+from carebill.plans.queues import QUEUES
 from carebill.plans.requests import records, unseen
 from carebill.plans.upkeep import raise_counters
 from carebill.reports.appointments import agenda
 from carebill.reports.billing import monthly_billing
 from carebill.schema import DECLARED, FEEDS, TABLES
-from carebill.sources import staff_log
-from carebill.sources.files import read_table, read_tables, verify_schemas
+from carebill.sources.files import read_tables, verify_schemas
 from carebill.sources.store import Snapshot, Store
 from carebill.tables import Tables
 
+CLOSING_ORDER = tuple(QUEUES[name] for name in ("bookings", "billing", "items", "deletions"))
+
 
 def daily_close(spark: SparkSession, input_folder: str, output_folder: str, now: datetime) -> Store:
     """Book, bill, admit items, delete, repair totals and refresh the reports, in this order.
@@ -55,8 +52,9 @@ def daily_close(spark: SparkSession, input_folder: str, output_folder: str, now:
 
         changed = {"invoices"} if continuing else set(TABLES)
         kept: dict[str, Change] = {}
-        for command, requests in _waiting_work(spark, input_folder, now):
-            decisions = _decide_once(journal, tx, command, db, requests)
+        for queue in CLOSING_ORDER:
+            command = queue.command(now)
+            decisions = _decide_once(journal, tx, command, db, queue.read(spark, input_folder))
             if decisions is not None:
                 changes = command.changes(db, decisions)
                 db = db.apply(changes)
@@ -75,9 +73,10 @@ def control_totals(db: Tables) -> DataFrame:
     """``(table_name, status, row_count, amount)`` for the four tables that the jobs change."""
     rows = F.count("*").alias("row_count")
     no_status, no_amount = F.expr("CAST(NULL AS STRING)"), F.expr("CAST(NULL AS DECIMAL(18, 2))")
+    lines = db.appointment_procedures.distinct()
     figures = {
         "appointments": db.appointments.groupBy("status").agg(rows, no_amount),
-        "appointment_procedures": db.appointment_procedures.distinct().agg(no_status, rows, no_amount),
+        "appointment_procedures": lines.agg(no_status, rows, no_amount),
         "invoices": db.invoices.groupBy("status").agg(rows, total("total")),
         "invoice_items": db.invoice_items.agg(no_status, rows, total("amount")),
     }
@@ -87,16 +86,6 @@ def control_totals(db: Tables) -> DataFrame:
     )
 
 
-def _waiting_work(
-    spark: SparkSession, folder: str, now: datetime
-) -> Iterator[tuple[Command, DataFrame]]:
-    actions = read_table(spark, folder, "staff_actions")
-    yield Booking(now), read_table(spark, folder, "booking_requests")
-    yield Billing(now), read_table(spark, folder, "billing_requests")
-    yield ItemAdmission(), staff_log.item_inserts(actions)
-    yield Deletion(), staff_log.appointment_deletes(actions)
-
-
 def _decide_once(
     journal: Store, start: Snapshot, command: Command, db: Tables, requests: DataFrame
 ) -> DataFrame | None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from carebill.commands.deletion import Deletion, deleted_ids
 from carebill.commands.invoices import recompute_invoice_totals
 from carebill.quality.constraints import audit
 from carebill.reports.billing import invoice_statements, monthly_billing
@@ -18,8 +19,12 @@ def align_counters(store: Store) -> None:
 
 
 def raise_counters(tx: Transaction) -> None:
-    """Bring every counter up to its table's highest id. A counter never goes back."""
-    for name, highest in id_high_water(tx.tables()).collect():
+    """Bring every counter up to the highest id ever stored. A counter never goes back."""
+    db, deletions = tx.tables(), Deletion().outcomes_dataset
+    if deletions in tx:
+        deleted = deleted_ids(tx.read(deletions))
+        db = db.replace(appointments=db.appointments.select(*deleted.columns).union(deleted))
+    for name, highest in id_high_water(db).collect():
         tx.counters[name] = max(highest, tx.counters.get(name, highest))
 
 

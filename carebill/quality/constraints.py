@@ -125,10 +125,11 @@ def _row_violations(db: Tables, checks: Collection[str]) -> Iterator[DataFrame]:
         if not rules:
             continue
         verdicts = ", ".join(f"'{rule.check}', '{rule.column}', {rule.broken}" for rule in rules)
+        one_per_rule = f"stack({len(rules)}, {verdicts}) AS (check_name, rule, broken)"
         broken = (
             db[table.name]
             .where(" OR ".join(f"({rule.broken})" for rule in rules))
-            .selectExpr(*table.key, f"stack({len(rules)}, {verdicts}) AS (check_name, rule, broken)")
+            .selectExpr(*table.key, one_per_rule)
             .where("broken")
         )
         yield _describe(table, _without_copies(table, broken), "check_name", "rule")
@@ -152,7 +153,7 @@ def _foreign_key_violations(db: Tables) -> Iterator[DataFrame]:
         for field in table.fields:
             if field.references:
                 referring = db[table.name].where(f"{field.name} IS NOT NULL")
-                orphans = referring.join(parent_keys(db, field), field.name, "left_anti")
+                orphans = lookup(referring, parent_keys(db, field), [field.name], "left_anti")
                 orphans = _without_copies(table, orphans)
                 yield _describe(table, orphans, f"'{FOREIGN_KEYS}'", f"'{field.name}'")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from carebill.functions.calendar import sql_day
 from carebill.functions.reasons import ACCEPTED, first_failure, quoted
-from carebill.operators.joins import flag
+from carebill.operators.joins import flag, narrow
 from carebill.operators.ordering import first_valid
 from carebill.quality.constraints import FOREIGN_KEYS, check_of, parent_keys, row_rules
 from carebill.schema import TODAY, Field, Table, Unique
@@ -49,7 +49,8 @@ def screen(db: Tables, table: Table, rows: DataFrame) -> DataFrame:
     flagged = rows
     for field in table.fields:
         if field.references:
-            flagged = flag(flagged, parent_keys(db, field), f"_known_{field.name}")
+            known = narrow(parent_keys(db, field), rows, [field.name])
+            flagged = flag(flagged, known, f"_known_{field.name}")
             checks[f"{FOREIGN_KEYS}:{field.name}"] = f"NOT _known_{field.name}"
     return flagged.select(*rows.columns, first_failure(checks).alias("reason"))
 

@@ -1,8 +1,8 @@
 """Every job and report as a ready-to-run ``query(spark, folder) -> DataFrame``.
 
-``folder`` holds the tables and feeds as ``<name>.parquet`` and is only read. A job that changes
-tables runs in full, writes included, against a trial store below the session's checkpoint folder,
-and its result is read back from there.
+``folder`` holds the tables and feeds as ``<name>.parquet`` and is only read; reports also take a
+store's folder. A job that changes tables runs in full, writes included, against a trial store
+below the session's checkpoint folder, and its result is read back from there.
 
 Beside each module, ``*_sql.py`` states the same results in plain SQL for DuckDB. Those
 definitions favour the obvious over the efficient, and the tests hold the queries to them.

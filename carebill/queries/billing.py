@@ -8,39 +8,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carebill.commands import coverage, dry_run, pricing
 from carebill.commands.base import REQUEST_ID, without_repeats
-from carebill.commands.billing import Billing
-from carebill.queries.trial import CLOCK, after_requests
-from carebill.sources import staff_log
-from carebill.sources.files import read_table, read_tables
-from carebill.sources.store import Snapshot
+from carebill.plans.queues import QUEUES
+from carebill.queries.trial import CLOCK, after_queue
+from carebill.sources.files import read_table
+from carebill.sources.store import open_tables
 
 
 def complete_and_bill(spark: SparkSession, folder: str, now: datetime = CLOCK) -> DataFrame:
     """Complete and bill the waiting requests and tell each caller the outcome."""
-    outcomes = _after_billing(spark, folder, now).read("billing_outcomes")
+    outcomes = after_queue(spark, folder, "billing", now).read("billing_outcomes")
     return outcomes.select(REQUEST_ID, "reason", "insurer_id", "amount", "message")
 
 
 def billing_items(spark: SparkSession, folder: str, now: datetime = CLOCK) -> DataFrame:
     """The invoice items that billing adds, each with the request that caused it."""
-    after = _after_billing(spark, folder, now)
+    after = after_queue(spark, folder, "billing", now)
     causes = after.read("billing_outcomes").select("item_id", REQUEST_ID)
     return causes.join(after.read("invoice_items"), "item_id")
 
 
 def billing_invoices(spark: SparkSession, folder: str, now: datetime = CLOCK) -> DataFrame:
     """The invoices table as billing leaves it, with invoices opened and totals re-summed."""
-    return _after_billing(spark, folder, now).read("invoices")
+    return after_queue(spark, folder, "billing", now).read("invoices")
 
 
 def billing_lines(spark: SparkSession, folder: str, now: datetime = CLOCK) -> DataFrame:
     """The distinct procedure lines as billing leaves them."""
-    return _after_billing(spark, folder, now).read("appointment_procedures").distinct()
+    return after_queue(spark, folder, "billing", now).read("appointment_procedures").distinct()
 
 
 def resolve_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """The card and insurer that would pay for each appointment."""
-    return coverage.resolve_coverage(read_tables(spark, folder))
+    return coverage.resolve_coverage(open_tables(spark, folder))
 
 
 def parse_payload(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,20 +49,11 @@ def parse_payload(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every requested procedure at list price, with its request's running total."""
-    price_list = read_table(spark, folder, "price_list")
+    price_list = open_tables(spark, folder).price_list
     return pricing.price_lines(parse_payload(spark, folder).drop("bad_integer"), price_list)
 
 
 def rejection_summary(spark: SparkSession, folder: str, now: datetime = CLOCK) -> DataFrame:
     """How many waiting requests would pass or fail, and why."""
-    return dry_run.rejection_summary(
-        read_tables(spark, folder),
-        read_table(spark, folder, "booking_requests"),
-        read_table(spark, folder, "billing_requests"),
-        staff_log.item_inserts(read_table(spark, folder, "staff_actions")),
-        now,
-    )
-
-
-def _after_billing(spark: SparkSession, folder: str, now: datetime) -> Snapshot:
-    return after_requests(folder, Billing(now), read_table(spark, folder, "billing_requests"))
+    waiting = (QUEUES[name].read(spark, folder) for name in ("bookings", "billing", "items"))
+    return dry_run.rejection_summary(open_tables(spark, folder), *waiting, now)

@@ -9,28 +9,27 @@ from pyspark.sql import functions as F
 
 from carebill.commands import rebooking
 from carebill.commands.base import REQUEST_ID, without_repeats
-from carebill.commands.booking import Booking
-from carebill.commands.deletion import Deletion, outcomes_by_appointment
+from carebill.commands.deletion import outcomes_by_appointment
 from carebill.commands.edits import StatusUpdate
 from carebill.operators import ordering
-from carebill.queries.trial import CLOCK, after_requests
-from carebill.sources import staff_log
-from carebill.sources.files import read_table, read_tables
+from carebill.queries.trial import CLOCK, after_queue
+from carebill.sources.files import read_table
+from carebill.sources.store import open_tables
 
 
 def book_appointments(spark: SparkSession, folder: str, now: datetime = CLOCK) -> DataFrame:
     """Book the waiting requests and tell each caller the outcome."""
-    return after_requests(folder, Booking(now), _requests(spark, folder)).read("booking_outcomes")
+    return after_queue(spark, folder, "bookings", now).read("booking_outcomes")
 
 
 def booking_appointments(spark: SparkSession, folder: str, now: datetime = CLOCK) -> DataFrame:
     """The appointments table as booking leaves it."""
-    return after_requests(folder, Booking(now), _requests(spark, folder)).read("appointments")
+    return after_queue(spark, folder, "bookings", now).read("appointments")
 
 
 def rebook_taken_slots(spark: SparkSession, folder: str, now: datetime = CLOCK) -> DataFrame:
     """Offer each request that lost its slot the same doctor's next free one."""
-    return rebooking.rebook_taken_slots(read_tables(spark, folder), _requests(spark, folder), now)
+    return rebooking.rebook_taken_slots(open_tables(spark, folder), _requests(spark, folder), now)
 
 
 def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +37,7 @@ def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
     numbered = ordering.assign_ids(
         without_repeats(_requests(spark, folder).select(REQUEST_ID, "requested_at")),
         "appointment_id",
-        read_tables(spark, folder).last_id("appointments"),
+        open_tables(spark, folder).last_id("appointments"),
         [F.asc_nulls_last("requested_at"), REQUEST_ID],
     )
     return numbered.drop("requested_at")
@@ -47,8 +46,7 @@ def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
 def update_appointment_status(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the staff's status updates, and show each appointment's status before and after."""
     command = StatusUpdate("appointments")
-    updates = staff_log.status_updates(read_table(spark, folder, "staff_actions"), "appointments")
-    after = after_requests(folder, command, updates)
+    after = after_queue(spark, folder, "appointment-statuses")
     deciding = command.deciding(after.read(command.outcomes_dataset)).drop("status")
     return (
         after.read("appointments")
@@ -64,8 +62,7 @@ def update_appointment_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def delete_appointments(spark: SparkSession, folder: str) -> DataFrame:
     """Delete what staff asked to delete, keeping completed and referenced appointments."""
-    requests = staff_log.appointment_deletes(read_table(spark, folder, "staff_actions"))
-    after = after_requests(folder, Deletion(), requests)
+    after = after_queue(spark, folder, "deletions")
     return outcomes_by_appointment(after.read("deletion_outcomes"))
 
 

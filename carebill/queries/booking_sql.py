@@ -22,7 +22,7 @@ checked_bookings AS (
     ) USING (doctor_id, starts_at)
 ),
 decided_bookings AS (
-    SELECT *, coalesce(fault, CASE WHEN row_number() OVER rivals > 1 THEN 'SLOT_TAKEN' END) AS reason
+    SELECT *, coalesce(fault, if(row_number() OVER rivals > 1, 'SLOT_TAKEN', NULL)) AS reason
     FROM checked_bookings
     WINDOW rivals AS (PARTITION BY doctor_id, starts_at, fault ORDER BY request_id)
 ),

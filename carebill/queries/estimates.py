@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carebill.models import cancellation, forecasts, outliers, segments
 from carebill.reports import estimates
-from carebill.sources.files import read_tables
+from carebill.sources.store import open_tables
 
 # Where learning stops by default, so that predictions can be set beside what really happened.
 LAST_QUARTER = date(2025, 10, 1)
@@ -17,44 +17,44 @@ LAST_FOUR_WEEKS = date(2026, 2, 23)
 
 def approx_patients_billed(spark: SparkSession, folder: str) -> DataFrame:
     """About how many different patients were billed to each insurer, per month and in all."""
-    return estimates.approx_patients_billed(read_tables(spark, folder))
+    return estimates.approx_patients_billed(open_tables(spark, folder))
 
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The median and high percentiles of the amount per item, for each insurer."""
-    return estimates.approx_amount_quantiles(read_tables(spark, folder))
+    return estimates.approx_amount_quantiles(open_tables(spark, folder))
 
 
 def approx_frequent_patients(spark: SparkSession, folder: str) -> DataFrame:
     """Patient records that hold an outsized share of all appointments."""
-    return estimates.approx_frequent_patients(read_tables(spark, folder))
+    return estimates.approx_frequent_patients(open_tables(spark, folder))
 
 
 def audit_sample_items(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable random sample of each insurer's items for manual review."""
-    return estimates.audit_sample_items(read_tables(spark, folder))
+    return estimates.audit_sample_items(open_tables(spark, folder))
 
 
 def cancellation_risk(spark: SparkSession, folder: str, start: date = LAST_QUARTER) -> DataFrame:
     """The chance that each later appointment is cancelled, learnt from earlier ones."""
-    return cancellation.cancellation_risk(read_tables(spark, folder), start)
+    return cancellation.cancellation_risk(open_tables(spark, folder), start)
 
 
 def demand_forecast(spark: SparkSession, folder: str, start: date = LAST_FOUR_WEEKS) -> DataFrame:
     """Daily appointments per specialty four weeks ahead."""
-    return forecasts.demand_forecast(read_tables(spark, folder), start)
+    return forecasts.demand_forecast(open_tables(spark, folder), start)
 
 
 def billing_forecast(spark: SparkSession, folder: str, start: date = LAST_QUARTER) -> DataFrame:
     """The amount billed to each insurer for the next three months' visits."""
-    return forecasts.billing_forecast(read_tables(spark, folder), start)
+    return forecasts.billing_forecast(open_tables(spark, folder), start)
 
 
 def patient_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Five segments of patients by visits, cancellations and amount billed."""
-    return segments.patient_segments(read_tables(spark, folder))
+    return segments.patient_segments(open_tables(spark, folder))
 
 
 def unusual_billing_doctors(spark: SparkSession, folder: str) -> DataFrame:
     """Doctors ranked by how far their procedures and charges depart from their specialty's."""
-    return outliers.unusual_billing_doctors(read_tables(spark, folder))
+    return outliers.unusual_billing_doctors(open_tables(spark, folder))

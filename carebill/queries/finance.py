@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carebill.plans.upkeep import refresh_monthly_billing, write_statements
 from carebill.queries.trial import CLOCK, trial_store
 from carebill.reports import billing, patients, procedures, reconciliation
-from carebill.sources.files import read_tables
+from carebill.sources.store import open_tables
 
 
 def monthly_billing(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,49 +28,49 @@ def invoice_statements(spark: SparkSession, folder: str) -> DataFrame:
 
 def billing_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Each insurer's monthly billing with its change and its year to date."""
-    return billing.billing_trend(read_tables(spark, folder))
+    return billing.billing_trend(open_tables(spark, folder))
 
 
 def receivables_aging(spark: SparkSession, folder: str, now: datetime = CLOCK) -> DataFrame:
     """What each insurer still owes, by age of the pending invoice."""
-    return billing.receivables_aging(read_tables(spark, folder), now)
+    return billing.receivables_aging(open_tables(spark, folder), now)
 
 
 def revenue_by_specialty(spark: SparkSession, folder: str) -> DataFrame:
     """Billed amounts per doctor, with subtotals per specialty and a grand total."""
-    return billing.revenue_by_specialty(read_tables(spark, folder))
+    return billing.revenue_by_specialty(open_tables(spark, folder))
 
 
 def insurer_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Each insurer's card holders, their completed visits and how many it was billed for."""
-    return patients.insurer_activity(read_tables(spark, folder))
+    return patients.insurer_activity(open_tables(spark, folder))
 
 
 def top_procedures_by_insurer(spark: SparkSession, folder: str) -> DataFrame:
     """The ten procedures worth most among the appointments billed to each insurer."""
-    return procedures.top_procedures_by_insurer(read_tables(spark, folder))
+    return procedures.top_procedures_by_insurer(open_tables(spark, folder))
 
 
 def procedure_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Procedures that are done together, as candidates for package prices."""
-    return procedures.procedure_pairs(read_tables(spark, folder))
+    return procedures.procedure_pairs(open_tables(spark, folder))
 
 
 def invoice_total_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Invoices whose stored total no longer matches their items."""
-    return reconciliation.invoice_total_drift(read_tables(spark, folder))
+    return reconciliation.invoice_total_drift(open_tables(spark, folder))
 
 
 def unbilled_appointments(spark: SparkSession, folder: str, now: datetime = CLOCK) -> DataFrame:
     """Completed appointments that were never billed, with their worth at list price."""
-    return reconciliation.unbilled_appointments(read_tables(spark, folder), now)
+    return reconciliation.unbilled_appointments(open_tables(spark, folder), now)
 
 
 def item_price_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Items whose amount differs from their appointment's procedures at today's prices."""
-    return reconciliation.item_price_reconciliation(read_tables(spark, folder))
+    return reconciliation.item_price_reconciliation(open_tables(spark, folder))
 
 
 def billed_item_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Stored items that the billing rules would not produce today."""
-    return reconciliation.billed_item_audit(read_tables(spark, folder))
+    return reconciliation.billed_item_audit(open_tables(spark, folder))

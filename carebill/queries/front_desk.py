@@ -9,29 +9,29 @@ from pyspark.sql import DataFrame, SparkSession
 from carebill.functions.calendar import sql_day
 from carebill.queries.trial import CLOCK
 from carebill.reports import appointments, catalog, patients, schedule
-from carebill.sources.files import read_tables
+from carebill.sources.store import open_tables
 
 
 def agenda(spark: SparkSession, folder: str) -> DataFrame:
     """Every appointment with its doctor, patient and status, by day and time."""
-    return appointments.in_agenda_order(appointments.agenda(read_tables(spark, folder)))
+    return appointments.in_agenda_order(appointments.agenda(open_tables(spark, folder)))
 
 
 def appointments_on(
     spark: SparkSession, folder: str, day: date = CLOCK, status: str | None = None
 ) -> DataFrame:
     """The appointments of one day."""
-    return appointments.appointments_on(read_tables(spark, folder), day, status)
+    return appointments.appointments_on(open_tables(spark, folder), day, status)
 
 
 def completed_by_insurer(spark: SparkSession, folder: str, insurer_id: int = 1) -> DataFrame:
     """The completed appointments of one insurer's card holders."""
-    return appointments.completed_by_insurer(read_tables(spark, folder), insurer_id)
+    return appointments.completed_by_insurer(open_tables(spark, folder), insurer_id)
 
 
 def sql_table_functions(spark: SparkSession, folder: str, now: datetime = CLOCK) -> DataFrame:
     """Both reports called from SQL: for insurers 1 and 2, and for today and tomorrow."""
-    catalog.register_functions(read_tables(spark, folder))
+    catalog.register_functions(open_tables(spark, folder))
     days = (now.date(), now.date() + timedelta(days=1))
     calls = [("completed_by_insurer", insurer, insurer) for insurer in ("1", "2")]
     calls += [("appointments_on", day.isoformat(), sql_day(day)) for day in days]
@@ -46,7 +46,7 @@ def sql_table_functions(spark: SparkSession, folder: str, now: datetime = CLOCK)
 
 def sql_views(spark: SparkSession, folder: str) -> DataFrame:
     """Register the tables and the two standing reports for SQL, and count each there."""
-    catalog.register_views(read_tables(spark, folder))
+    catalog.register_views(open_tables(spark, folder))
     return spark.sql(
         " UNION ALL ".join(
             f"SELECT '{name}' AS object_name, count(*) AS row_count FROM {name}"
@@ -57,39 +57,39 @@ def sql_views(spark: SparkSession, folder: str) -> DataFrame:
 
 def free_slots(spark: SparkSession, folder: str, now: datetime = CLOCK) -> DataFrame:
     """Every slot that can still be booked in the next two weeks."""
-    return schedule.free_slots(read_tables(spark, folder), now)
+    return schedule.free_slots(open_tables(spark, folder), now)
 
 
 def doctor_utilization(spark: SparkSession, folder: str, now: datetime = CLOCK) -> DataFrame:
     """Each doctor's monthly load, cancellations and share of slots in use."""
-    return schedule.doctor_utilization(read_tables(spark, folder), now)
+    return schedule.doctor_utilization(open_tables(spark, folder), now)
 
 
 def patient_double_bookings(spark: SparkSession, folder: str) -> DataFrame:
     """Patients scheduled more than once at the same time."""
-    return schedule.patient_double_bookings(read_tables(spark, folder))
+    return schedule.patient_double_bookings(open_tables(spark, folder))
 
 
 def doctor_near_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Scheduled appointments less than half an hour apart for one doctor."""
-    return schedule.doctor_near_conflicts(read_tables(spark, folder))
+    return schedule.doctor_near_conflicts(open_tables(spark, folder))
 
 
 def upcoming_without_coverage(spark: SparkSession, folder: str, now: datetime = CLOCK) -> DataFrame:
     """Future appointments for which the patient will have no valid card."""
-    return patients.upcoming_without_coverage(read_tables(spark, folder), now)
+    return patients.upcoming_without_coverage(open_tables(spark, folder), now)
 
 
 def overlapping_cards(spark: SparkSession, folder: str, now: datetime = CLOCK) -> DataFrame:
     """Patients who hold several valid cards of one insurer."""
-    return patients.overlapping_cards(read_tables(spark, folder), now)
+    return patients.overlapping_cards(open_tables(spark, folder), now)
 
 
 def return_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Per specialty, how often a visit is followed by another within 30 days."""
-    return patients.return_visits(read_tables(spark, folder))
+    return patients.return_visits(open_tables(spark, folder))
 
 
 def patient_summary(spark: SparkSession, folder: str, now: datetime = CLOCK) -> DataFrame:
     """One line per patient: visits, next appointment, valid cards and amount billed."""
-    return patients.patient_summary(read_tables(spark, folder), now)
+    return patients.patient_summary(open_tables(spark, folder), now)

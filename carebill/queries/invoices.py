@@ -8,27 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carebill.commands.base import REQUEST_ID
-from carebill.commands.edits import Insert, LineEntry, StatusUpdate
+from carebill.commands.edits import StatusUpdate
 from carebill.commands.items import ItemAdmission, admitted_per_invoice
+from carebill.plans.queues import QUEUES
 from carebill.plans.requests import apply_requests
 from carebill.plans.upkeep import refresh_monthly_billing, repair_invoice_totals
-from carebill.queries.trial import CLOCK, after_requests, trial_store
+from carebill.queries.trial import CLOCK, after_queue, trial_store
 from carebill.reports.billing import MONTH_KEY
 from carebill.schema import PAID
-from carebill.sources import staff_log
-from carebill.sources.files import read_table
-from carebill.sources.store import Snapshot
 
 
 def admit_invoice_items(spark: SparkSession, folder: str) -> DataFrame:
     """Gate the directly entered items: only completed appointments are billed, and only once."""
-    outcomes = _after_admission(spark, folder).read("item_outcomes")
+    outcomes = after_queue(spark, folder, "items").read("item_outcomes")
     return outcomes.selectExpr(f"{REQUEST_ID} AS action_id", "reason", "item_id")
 
 
 def update_invoice_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each invoice's total after the items are admitted; only invoices with a new item change."""
-    after = _after_admission(spark, folder)
+    after = after_queue(spark, folder, "items")
     return admitted_per_invoice(after.read("invoices"), after.read("item_outcomes"))
 
 
@@ -51,7 +49,7 @@ def monthly_billing_snapshot(spark: SparkSession, folder: str) -> DataFrame:
         )
 
     refresh_monthly_billing(store)
-    apply_requests(store, ItemAdmission(), staff_log.item_inserts(_actions(spark, folder)))
+    apply_requests(store, ItemAdmission(), QUEUES["items"].read(spark, folder))
     stale = stored_report("stale")
     refresh_monthly_billing(store)
     return stale.join(stored_report("fresh"), "month").select("month.*", "*").drop("month")
@@ -59,15 +57,13 @@ def monthly_billing_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_with_defaults(spark: SparkSession, folder: str, now: datetime = CLOCK) -> DataFrame:
     """The invoices table after the staff's inserts, with defaults for what they left out."""
-    requests = staff_log.invoice_inserts(_actions(spark, folder))
-    return after_requests(folder, Insert("invoices", now), requests).read("invoices")
+    return after_queue(spark, folder, "new-invoices", now).read("invoices")
 
 
 def settle_invoices(spark: SparkSession, folder: str) -> DataFrame:
     """Mark invoices paid or cancelled as staff asked, and show how long payment took."""
     command = StatusUpdate("invoices")
-    updates = staff_log.status_updates(_actions(spark, folder), "invoices")
-    after = after_requests(folder, command, updates)
+    after = after_queue(spark, folder, "invoice-statuses")
     payments = (
         command.deciding(after.read(command.outcomes_dataset))
         .where(f"status = '{PAID}'")
@@ -83,22 +79,9 @@ def settle_invoices(spark: SparkSession, folder: str) -> DataFrame:
 
 def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct procedure lines after adding the entered ones that were missing."""
-    return _entered_lines(spark, folder, LineEntry(overwrite=False))
+    return after_queue(spark, folder, "missing-lines").read("appointment_procedures").distinct()
 
 
 def upsert_procedure_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct procedure lines after merging in the entered ones, the last quantity winning."""
-    return _entered_lines(spark, folder, LineEntry(overwrite=True))
-
-
-def _actions(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "staff_actions")
-
-
-def _after_admission(spark: SparkSession, folder: str) -> Snapshot:
-    return after_requests(folder, ItemAdmission(), staff_log.item_inserts(_actions(spark, folder)))
-
-
-def _entered_lines(spark: SparkSession, folder: str, command: LineEntry) -> DataFrame:
-    lines = staff_log.line_inserts(_actions(spark, folder))
-    return after_requests(folder, command, lines).read("appointment_procedures").distinct()
+    return after_queue(spark, folder, "merged-lines").read("appointment_procedures").distinct()

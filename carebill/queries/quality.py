@@ -8,42 +8,43 @@ from carebill import access
 from carebill.plans.upkeep import audit_store
 from carebill.quality import constraints, duplicates
 from carebill.queries.trial import trial_store
-from carebill.sources.files import read_table, read_tables
+from carebill.sources.files import read_table
+from carebill.sources.store import open_tables
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Rows that lack a required value."""
-    return constraints.check_not_null(read_tables(spark, folder))
+    return constraints.check_not_null(open_tables(spark, folder))
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     """Rows that share a key or a value that must be unique."""
-    return constraints.check_unique(read_tables(spark, folder))
+    return constraints.check_unique(open_tables(spark, folder))
 
 
 def check_slot_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Scheduled appointments that hold the same doctor at the same time."""
-    return constraints.check_slot_conflicts(read_tables(spark, folder))
+    return constraints.check_slot_conflicts(open_tables(spark, folder))
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Rows that point at a row that doesn't exist."""
-    return constraints.check_foreign_keys(read_tables(spark, folder))
+    return constraints.check_foreign_keys(open_tables(spark, folder))
 
 
 def check_statuses(spark: SparkSession, folder: str) -> DataFrame:
     """Appointments and invoices whose status isn't on their list."""
-    return constraints.check_statuses(read_tables(spark, folder))
+    return constraints.check_statuses(open_tables(spark, folder))
 
 
 def check_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Negative prices and amounts, and quantities below one."""
-    return constraints.check_ranges(read_tables(spark, folder))
+    return constraints.check_ranges(open_tables(spark, folder))
 
 
 def check_widths(spark: SparkSession, folder: str) -> DataFrame:
     """Text longer than its column allows and totals beyond the money range."""
-    return constraints.check_widths(read_tables(spark, folder))
+    return constraints.check_widths(open_tables(spark, folder))
 
 
 def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +56,7 @@ def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_patient_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The patient records that belong to one person."""
-    return duplicates.duplicate_patient_groups(read_table(spark, folder, "patients"))
+    return duplicates.duplicate_patient_groups(open_tables(spark, folder).patients)
 
 
 def audit_access(spark: SparkSession, folder: str) -> DataFrame:

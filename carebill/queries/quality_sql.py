@@ -79,9 +79,9 @@ CHECK_UNIQUE = _violations(
     *((table, column, _shared(column)) for table, column in UNIQUE_COLUMNS.items()),
 )
 
-CHECK_SLOT_CONFLICTS = _violations(
-    ("appointments", "doctor_slot", _shared("doctor_id || '@' || starts_at", "status = 'SCHEDULED'"))
-)
+_SHARED_SLOT = _shared("doctor_id || '@' || starts_at", "status = 'SCHEDULED'")
+
+CHECK_SLOT_CONFLICTS = _violations(("appointments", "doctor_slot", _SHARED_SLOT))
 
 CHECK_FOREIGN_KEYS = _violations(
     *(

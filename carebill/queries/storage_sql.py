@@ -26,7 +26,8 @@ def _loaded(table: str) -> str:
     return f"""loaded_{table} AS (
         SELECT * FROM (SELECT DISTINCT * FROM {table})
         {" ".join(f"SEMI JOIN loaded_{parents[column]} USING ({column})" for column in parents)}
-        WHERE CAST({key} AS VARCHAR) NOT IN (SELECT row_key FROM faults WHERE table_name = '{table}')
+        WHERE CAST({key} AS VARCHAR)
+            NOT IN (SELECT row_key FROM faults WHERE table_name = '{table}')
         QUALIFY {unique} IS NULL OR row_number() OVER (PARTITION BY {unique} ORDER BY {key}) = 1
     )"""
 
@@ -38,7 +39,8 @@ def _last_id(table: str) -> str:
 
 def _load_counts(table: str) -> str:
     return f"""
-    SELECT '{table}' AS table_name, (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS given,
+    SELECT '{table}' AS table_name,
+        (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS given,
         count(*) AS loaded, {_last_id(table)} AS last_id
     FROM loaded_{table}
     """
@@ -47,7 +49,8 @@ def _load_counts(table: str) -> str:
 INITIAL_LOAD = f"""
 WITH faults AS (
     SELECT * FROM (
-        {CHECK_NOT_NULL} UNION ALL {CHECK_STATUSES} UNION ALL {CHECK_RANGES} UNION ALL {CHECK_WIDTHS}
+        {CHECK_NOT_NULL} UNION ALL {CHECK_STATUSES}
+        UNION ALL {CHECK_RANGES} UNION ALL {CHECK_WIDTHS}
     ) WHERE rule <> 'total'
 ),
 {", ".join(map(_loaded, TABLES))}

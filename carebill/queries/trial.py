@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from carebill.commands.base import Command
+from carebill.plans.queues import QUEUES
 from carebill.plans.requests import apply_requests
 from carebill.runtime import scratch_folder
 from carebill.sources.store import Snapshot, Store
@@ -20,8 +20,8 @@ def trial_store(spark: SparkSession, folder: str) -> Store:
     return Store(spark, scratch_folder(spark, "store")).attach(folder)
 
 
-def after_requests(folder: str, command: Command, requests: DataFrame) -> Snapshot:
-    """What a trial store holds once ``requests`` are applied to it."""
-    store = trial_store(requests.sparkSession, folder)
-    apply_requests(store, command, requests)
+def after_queue(spark: SparkSession, folder: str, queue: str, now: datetime = CLOCK) -> Snapshot:
+    """What a trial store holds once the folder's requests of one queue are applied to it."""
+    store = trial_store(spark, folder)
+    apply_requests(store, QUEUES[queue].command(now), QUEUES[queue].read(spark, folder))
     return store.snapshot()

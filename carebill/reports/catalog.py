@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
 from carebill.reports.appointments import (
     BY_DAY_COLUMNS,
     BY_INSURER_COLUMNS,
@@ -13,6 +11,7 @@ from carebill.reports.appointments import (
 )
 from carebill.reports.billing import monthly_billing
 from carebill.schema import TABLES
+from carebill.sources.store import Snapshot
 from carebill.tables import Tables
 
 VIEW_NAMES = (*TABLES, "agenda", "monthly_billing")
@@ -31,16 +30,23 @@ _APPOINTMENTS_ON = f"""
 """
 
 
-def register_views(db: Tables, stored_monthly_billing: DataFrame | None = None) -> None:
-    """Register the nine tables, ``agenda`` and ``monthly_billing`` as temporary views.
+def register_store(snapshot: Snapshot) -> None:
+    """Register the views, the functions and all that a store holds, outcomes included.
 
-    ``monthly_billing`` is computed on every use unless its stored copy is passed.
+    ``agenda`` is always current, while ``monthly_billing`` is the stored report if there is one.
     """
+    register_views(snapshot.tables())
+    register_functions(snapshot.tables())
+    for name in snapshot.datasets.keys() - {*TABLES, "agenda"}:
+        snapshot.read(name).createOrReplaceTempView(name)
+
+
+def register_views(db: Tables) -> None:
+    """Register the nine tables, ``agenda`` and ``monthly_billing`` as temporary views."""
     for name in TABLES:
         db[name].createOrReplaceTempView(name)
     agenda(db).createOrReplaceTempView("agenda")
-    report = monthly_billing(db) if stored_monthly_billing is None else stored_monthly_billing
-    report.createOrReplaceTempView("monthly_billing")
+    monthly_billing(db).createOrReplaceTempView("monthly_billing")
 
 
 def register_functions(db: Tables) -> None:

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carebill.commands.booking import held_slots
 from carebill.functions.calendar import (
     SLOT_MINUTES,
     SLOTS_PER_DAY,
@@ -34,8 +35,8 @@ def free_slots(db: Tables, now: datetime, days: int = 14) -> DataFrame:
     until = now + timedelta(days=days)
     first, beyond = next_slot_number(now), next_slot_number(until)
     taken = (
-        db.appointments.where(f"status = '{SCHEDULED}' AND {is_slot_start('starts_at')}")
-        .where(f"{is_future('starts_at', now)} AND NOT {is_future('starts_at', until)}")
+        held_slots(db, now)
+        .where(f"{is_slot_start('starts_at')} AND NOT {is_future('starts_at', until)}")
         .groupBy("doctor_id")
         .agg(F.collect_set(slot_number("starts_at")).alias("taken"))
     )

@@ -6,10 +6,10 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from carebill.runtime import concurrently
-from carebill.schema import DECLARED, TABLES
+from carebill.schema import DECLARED, TABLES, Field
 from carebill.tables import Tables
 
 
@@ -77,10 +77,7 @@ def from_rows(
     table = DECLARED[name]
     columns = list(columns or table.columns)
     records = [dict(zip(columns, row, strict=True)) for row in rows]
-    text = {
-        column: pa.array([None if r[column] is None else str(r[column]) for r in records], "string")
-        for column in columns
-    }
+    text = {c: _as_text(table.field(c), [record[c] for record in records]) for c in columns}
     typed = [f"CAST({c} AS {table.field(c).type.simpleString()}) AS {c}" for c in columns]
     if numbered:
         text["request_id"] = pa.array(range(1, len(records) + 1), "int64")
@@ -88,6 +85,12 @@ def from_rows(
     return spark.createDataFrame(pa.table(text)).selectExpr(*typed)
 
 
+def _as_text(field: Field, values: list[object]) -> pa.Array:
+    if isinstance(field.type, ArrayType):
+        return pa.array(values, pa.list_(pa.string()))
+    return pa.array([None if value is None else str(value) for value in values], pa.string())
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)

@@ -7,13 +7,15 @@ previous version, so a job that stops part-way has changed nothing and can simpl
     <root>/_versions/0000000007.json
     <root>/<dataset>/<unique name>/part-*.parquet
 
-Nothing in a store is overwritten or deleted. Run one writer at a time: one that finds its
-version number taken fails with ``ConcurrentWriteError`` and publishes nothing.
+Nothing in a store is overwritten or deleted. Jobs and streams of one application take turns at
+writing. Let one application write at a time: one that finds its version number taken fails with
+``ConcurrentWriteError`` and publishes nothing.
 """
 
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -36,6 +38,8 @@ from carebill.tables import Tables
 # and merges the small files that earlier batches left.
 REWRITE_WHOLE_BYTES = 32 * 1024 * 1024
 
+_turns: dict[str, threading.RLock] = {}
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer published first. Running the job again decides against its result."""
@@ -180,7 +184,7 @@ class Store:
 
         Intermediate results computed inside the block are gone after it; read from the store.
         """
-        with scratch_scope():
+        with _turns.setdefault(self.root, threading.RLock()), scratch_scope():
             draft = Transaction(self, self._read_manifest())
             before = draft.manifest()
             yield draft
@@ -191,18 +195,35 @@ class Store:
                     raise ConcurrentWriteError(f"{self.root} already has version {draft.version}")
 
     def attach(self, folder: str) -> Store:
-        """Start a new store from the nine tables of a plain folder, unchecked and uncopied.
+        """Start a new store from a plain folder of tables or another store, copying nothing.
 
-        The folder's files are only ever read, and must stay where they are.
+        The folder's files are taken unchecked, are only ever read, and must stay where they are.
         """
-        folder = Location(self.spark, folder).qualified()
+        source = _contents(self.spark, folder)
         with self.transaction() as tx:
             if tx.version:
                 raise ValueError(f"The store at {self.root} is already in use")
-            for name, table in TABLES.items():
-                tx.datasets[name] = Dataset(table.schema, (table_path(folder, name),))
+            tx.datasets, tx.counters = source.datasets, source.counters
         return self
 
+    def obsolete_files(self, keep_versions: int = 1) -> list[str]:
+        """The data files that none of the latest versions uses, for an operator to clear away.
+
+        Ask only while no job is running or waiting to be resumed, as its files would be listed.
+        """
+        if keep_versions < 1:
+            raise ValueError("At least the latest version has to be kept")
+        latest = self.snapshot().version
+        used = {
+            path
+            for version in range(max(latest - keep_versions, 0) + 1, latest + 1)
+            for dataset in self.snapshot(version).datasets.values()
+            for path in dataset.paths
+        }
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = map(_path_of, listing.load(self.root).inputFiles())
+        return sorted(file for file in files if used.isdisjoint(_with_parents(file)))
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/_versions/{version:010}.json"
 
@@ -214,6 +235,24 @@ class Store:
         return json.loads(Location(self.spark, path).read_text()) if path else {}
 
 
+def open_tables(spark: SparkSession, folder: str) -> Tables:
+    """The current tables of a store, or those of a plain folder."""
+    return _contents(spark, folder).tables()
+
+
+def _contents(spark: SparkSession, folder: str) -> Snapshot:
+    snapshot = Store(spark, folder).snapshot()
+    if not snapshot.version:
+        for name, table in TABLES.items():
+            path = table_path(snapshot.store.root, name)
+            snapshot.datasets[name] = Dataset(table.schema, (path,))
+    return snapshot
+
+
+def _with_parents(path: str) -> Iterator[str]:
+    return accumulate(path.split("/"), lambda parent, name: f"{parent}/{name}")
+
+
 def _path_of(uri: str) -> str:
     """Spark reports files as URIs, with or without an empty host; manifests hold plain paths."""
     return unquote(uri).replace(":///", ":/", 1)

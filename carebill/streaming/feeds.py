@@ -41,12 +41,9 @@ def replay(
     Use it to backfill a streaming job from history. The rows are passed on unchanged.
     """
     spark = rows.sparkSession
-    arrival = DECLARED[name].id_column
-    cuts = rows.approxQuantile(arrival, [i / batches for i in range(1, batches)], 0.01)
-    batch = " + ".join(["0", *(f"IF({arrival} > {cut!r}D, 1, 0)" for cut in cuts)])
     with scratch_scope():
         work = scratch_folder(spark, "replay")
-        rows.withColumn("batch", F.expr(batch)).write.parquet(f"{work}/waiting", partitionBy="batch")
+        _write_in_batches(rows, DECLARED[name].id_column, batches, f"{work}/waiting")
         Location(spark, f"{work}/inbox").make_folder()
         inbox = read_inbox(spark, f"{work}/inbox", name, max_batch_bytes=None)
         query = job(inbox, f"{work}/checkpoint").start()
@@ -58,3 +55,13 @@ def replay(
                     query.processAllAvailable()
         finally:
             query.stop()
+
+
+def _write_in_batches(rows: DataFrame, arrival: str, batches: int, folder: str) -> None:
+    """One sub-folder per range of arrival numbers, without a shuffle. No rows make one batch."""
+    cuts = rows.approxQuantile(arrival, [i / batches for i in range(1, batches)], 0.01)
+    if cuts:
+        batch = F.expr(" + ".join(f"IF({arrival} > {cut!r}D, 1, 0)" for cut in cuts))
+        rows.withColumn("batch", batch).write.parquet(folder, partitionBy="batch")
+    else:
+        rows.write.parquet(f"{folder}/batch=0")

@@ -13,7 +13,7 @@ from carebill.access import PRACTICE_POLICY, Policy, access_by_hour
 from carebill.commands.base import REQUEST_ID
 from carebill.commands.edits import StatusUpdate
 from carebill.functions.money import total
-from carebill.operators.joins import matching
+from carebill.operators.joins import narrow
 from carebill.operators.mutations import add_to_sums, append, last_per_key, update_rows
 from carebill.plans.requests import unseen
 from carebill.reports.appointments import agenda
@@ -89,8 +89,8 @@ def stream_monthly_billing(store: Store, items: DataFrame, checkpoint: str) -> D
     """
     with store.transaction() as tx:
         if LIVE_MONTHLY_BILLING not in tx:
-            zeros = monthly_billing(tx.tables().replace(invoice_items=no_rows(tx.spark, items.schema)))
-            tx.write({LIVE_MONTHLY_BILLING: zeros.drop("insurer")})
+            unbilled = tx.tables().replace(invoice_items=no_rows(tx.spark, items.schema))
+            tx.write({LIVE_MONTHLY_BILLING: monthly_billing(unbilled).drop("insurer")})
     report = RunningReport(
         LIVE_MONTHLY_BILLING,
         key=MONTH_KEY,
@@ -128,7 +128,7 @@ def stream_booking_demand(store: Store, requests: DataFrame, checkpoint: str) ->
 
 def _billing_increments(snapshot: Snapshot, fresh: DataFrame) -> DataFrame:
     """An item adds its amount, and its appointment unless that is counted in the month already."""
-    counted = matching(snapshot.read(_ledger(LIVE_MONTHLY_BILLING)), fresh, ["appointment_id"])
+    counted = narrow(snapshot.read(_ledger(LIVE_MONTHLY_BILLING)), fresh, ["appointment_id"])
     return (
         fresh.selectExpr("invoice_id", "appointment_id", "amount", "false AS counted")
         .union(counted.selectExpr("invoice_id", "appointment_id", "NULL", "true"))

@@ -12,12 +12,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from carebill.commands.base import Command
-from carebill.commands.billing import Billing
-from carebill.commands.booking import Booking
-from carebill.commands.items import ItemAdmission
+from carebill.plans.queues import QUEUES, Queue
 from carebill.plans.requests import apply_requests
-from carebill.sources import staff_log
 from carebill.sources.store import Store
 from carebill.streaming.feeds import each_batch
 
@@ -28,23 +24,27 @@ def stream_bookings(
     store: Store, requests: DataFrame, checkpoint: str, clock: Clock = datetime.now
 ) -> DataStreamWriter:
     """Book appointments as requests arrive, never giving a slot away twice."""
-    return stream_requests(store, requests, checkpoint, lambda: Booking(clock()))
+    return stream_queue(QUEUES["bookings"], store, requests, checkpoint, clock)
 
 
 def stream_billing(
     store: Store, requests: DataFrame, checkpoint: str, clock: Clock = datetime.now
 ) -> DataStreamWriter:
     """Complete and bill appointments as requests arrive, each exactly once."""
-    return stream_requests(store, requests, checkpoint, lambda: Billing(clock()))
+    return stream_queue(QUEUES["billing"], store, requests, checkpoint, clock)
 
 
 def stream_invoice_items(store: Store, actions: DataFrame, checkpoint: str) -> DataStreamWriter:
     """Gate the items in the staff log as they arrive, and keep their invoices' totals current."""
-    return stream_requests(store, staff_log.item_inserts(actions), checkpoint, ItemAdmission)
+    return stream_queue(QUEUES["items"], store, actions, checkpoint)
 
 
-def stream_requests(
-    store: Store, requests: DataFrame, checkpoint: str, command: Callable[[], Command]
+def stream_queue(
+    queue: Queue, store: Store, feed: DataFrame, checkpoint: str, clock: Clock = datetime.now
 ) -> DataStreamWriter:
-    """Apply a stream of requests. ``command`` is called for each batch, so it can read a clock."""
-    return each_batch(requests, checkpoint, lambda rows: apply_requests(store, command(), rows))
+    """Apply any queue from a stream of its feed. The clock is read anew for each batch."""
+
+    def apply(requests: DataFrame) -> None:
+        apply_requests(store, queue.command(clock()), requests)
+
+    return each_batch(queue.pick(feed), checkpoint, apply)

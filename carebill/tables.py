@@ -38,7 +38,7 @@ class Tables:
         """The same bundle with some tables swapped."""
         if unknown := sorted(frames.keys() - TABLES.keys()):
             raise KeyError(f"Unknown tables: {unknown}")
-        swapped = Tables(lambda name: frames[name] if name in frames else self[name], self._counters)
+        swapped = Tables(lambda name: (frames if name in frames else self)[name], self._counters)
         swapped._replaced = self._replaced.union(frames)
         return swapped
 

@@ -1,0 +1,49 @@
+"""Every query that plain SQL can state returns exactly what that SQL does."""
+
+import importlib
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+
+from carebill.queries import all_queries, estimates
+from tests.support import bag, duck, write_folder
+
+QUERIES = all_queries()
+
+# These have tests of their own, against a brute-force version or an error bound.
+WITHOUT_SQL = {"rebook_taken_slots"} | {n for n in QUERIES if hasattr(estimates, n)}
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def folder(request, sample_data, awkward_folder, tmp_path_factory):
+    if request.param == "empty":
+        return write_folder(tmp_path_factory.mktemp("empty"), {})
+    return awkward_folder if request.param == "awkward" else str(sample_data / "sf0.001")
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folder):
+    """The selected queries' results. Most of their time is waiting, so several run at once."""
+    calls = [getattr(item, "callspec", None) for item in request.session.items]
+    selected = {call.params.get("query") for call in calls if call}
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            name: pool.submit(lambda query=query: query(spark, folder).toArrow())
+            for name, query in QUERIES.items()
+            if name in selected
+        }
+
+
+@pytest.mark.parametrize("query", [name for name in QUERIES if name not in WITHOUT_SQL])
+def test_query_equals_its_sql(query, results, folder):
+    definitions = importlib.import_module(f"{QUERIES[query].__module__}_sql")
+    expected = duck(folder).sql(getattr(definitions, query.upper())).to_arrow_table()
+    found = results[query].result()
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
+    assert bag(found) == bag(expected)
+
+
+@pytest.mark.parametrize("query", sorted(WITHOUT_SQL))
+def test_other_queries_run_and_repeat_no_row(query, results):
+    assert set(bag(results[query].result()).values()) <= {1}
