@@ -90,6 +90,27 @@ PRACTICE_POLICY = Policy(
     routines=("appointments_on", "book_appointments", "completed_by_insurer", "complete_and_bill"),
 )
 
+# The table privileges that each routine uses.
+ROUTINE_NEEDS = {
+    "appointments_on": {"patients": READ, "doctors": READ, "appointments": READ},
+    "book_appointments": {"patients": READ, "doctors": READ, "appointments": ("SELECT", "INSERT")},
+    "completed_by_insurer": {
+        "patients": READ,
+        "doctors": READ,
+        "coverages": READ,
+        "appointments": READ,
+    },
+    "complete_and_bill": {
+        "insurers": READ,
+        "coverages": READ,
+        "appointments": ("SELECT", "UPDATE"),
+        "price_list": READ,
+        "appointment_procedures": MAINTAIN,
+        "invoices": MAINTAIN,
+        "invoice_items": ("SELECT", "INSERT"),
+    },
+}
+
 
 def is_allowed(policy: Policy = PRACTICE_POLICY) -> Column:
     """Whether one of a statement's own ``user_roles`` holds its privilege on its object."""
@@ -151,5 +172,23 @@ def unused_privileges(actions: DataFrame, policy: Policy = PRACTICE_POLICY) -> D
     return held.join(actions.select(*held.columns).distinct(), held.columns, "left_anti")
 
 
+def routine_privilege_gaps(actions: DataFrame, policy: Policy = PRACTICE_POLICY) -> DataFrame:
+    """``(user_name, routine, object_name, privilege)``: what a login lacks to run its routines.
+
+    Where routines run with their caller's rights, each row is a granted call that will fail.
+    """
+    needs = ", ".join(
+        f"('{routine}', '{table}', '{privilege}')"
+        for routine, tables in ROUTINE_NEEDS.items()
+        for table, privileges in tables.items()
+        for privilege in privileges
+    )
+    used = actions.sparkSession.sql(f"VALUES {needs} AS needs(routine, object_name, privilege)")
+    held = effective_privileges(actions, policy)
+    callers = held.where("privilege = 'EXECUTE'").selectExpr("user_name", "object_name AS routine")
+    gaps = callers.join(F.broadcast(used), "routine").join(held, held.columns, "left_anti")
+    return gaps.select("user_name", *used.columns)
+
+
 def _array(values: Iterable[str]) -> str:
     return f"array({', '.join(map(quoted, values))})"

@@ -35,9 +35,10 @@ def daily_close(spark: SparkSession, input_folder: str, output_folder: str, now:
     that an earlier one decided.
 
     Each job's decisions go to a journal as soon as they are made, and a close that was stopped
-    picks them up instead of deciding again. The tables in between are never written: each job
-    sees them as a plan over the journal. Only at the end are the tables, the outcomes, ``agenda``
-    and ``monthly_billing`` written, once each, and published as one version.
+    picks them up instead of deciding again. Each job sees the tables as a plan over that journal.
+    Only at the end are the tables, the outcomes, ``agenda`` and ``monthly_billing`` written and
+    published as one version. The first close writes all nine tables, so the output doesn't depend
+    on the input folder; later ones rewrite only the files that they change.
     """
     store = Store(spark, output_folder)
     source = hashlib.sha256(Location(spark, input_folder).qualified().encode()).hexdigest()
@@ -50,19 +51,21 @@ def daily_close(spark: SparkSession, input_folder: str, output_folder: str, now:
         db = tx.tables() if continuing else read_tables(spark, input_folder)
         journal = Store(spark, f"{store.root}/journal/{run}-after-v{tx.version}")
 
-        changed = {"invoices"} if continuing else set(TABLES)
+        steps: list[dict[str, Change]] = []
         kept: dict[str, Change] = {}
         for queue in CLOSING_ORDER:
             command = queue.command(now)
             decisions = _decide_once(journal, tx, command, db, queue.read(spark, input_folder))
             if decisions is not None:
-                changes = command.changes(db, decisions)
-                db = db.apply(changes)
-                changed |= changes.keys()
+                steps.append(command.changes(db, decisions))
+                db = db.apply(steps[-1])
                 kept |= records(command, decisions)
 
-        db = db.replace(invoices=recompute_invoice_totals(db))
-        tx.write({name: db[name] for name in changed} | kept)
+        whole = {} if continuing else {name: db[name] for name in TABLES}
+        whole["invoices"] = recompute_invoice_totals(db)
+        for changes in steps:
+            tx.write({name: change for name, change in changes.items() if name not in whole})
+        tx.write(whole | kept)
         tx.write({"agenda": agenda(tx.tables()), "monthly_billing": monthly_billing(tx.tables())})
         raise_counters(tx)
         tx.runs.append(run)

@@ -20,7 +20,7 @@ from carebill.reports.billing import monthly_billing
 from carebill.runtime import concurrently
 from carebill.schema import TABLES
 from carebill.sources.files import read_tables
-from carebill.sources.store import Dataset, Store, Transaction
+from carebill.sources.store import Dataset, Snapshot, Store, Transaction
 
 
 def initial_load(spark: SparkSession, input_folder: str, store_folder: str) -> DataFrame:
@@ -38,12 +38,13 @@ def load_rows(store: Store, rows: Mapping[str, DataFrame], today: date | None =
     is loaded. Ids must not repeat within the input, unless the rows carry a ``request_id``: then
     the first valid row wins, also over unique values.
 
-    The same version has aligned counters, fresh invoice totals and a fresh ``monthly_billing``.
-    Returns ``(table_name, rows_read, rows_loaded, rows_rejected, last_id)``, in which rows that
-    were there already count as loaded.
+    The same version has aligned counters and, if billing tables were loaded, fresh invoice totals
+    and a fresh ``monthly_billing``. Returns ``(table_name, rows_read, rows_loaded, rows_rejected,
+    last_id)``, in which rows that were there already count as loaded.
     """
     offered = {name: _completed(name, given, today) for name, given in rows.items()}
     with store.transaction() as tx:
+        before = store.snapshot()
         for level in _parents_first():
             names = [name for name in level if name in offered]
             loaded = concurrently(tx.spark, lambda name: _load(tx, name, offered[name]), names)
@@ -53,7 +54,7 @@ def load_rows(store: Store, rows: Mapping[str, DataFrame], today: date | None =
             invoices, report = recompute_invoice_totals(tx.tables()), monthly_billing(tx.tables())
             tx.write({"invoices": invoices, "monthly_billing": report})
         raise_counters(tx)
-    return union_all(_summary(tx, name, given) for name, given in offered.items())
+    return union_all(_summary(before, tx, name, given) for name, given in offered.items())
 
 
 def _completed(name: str, rows: DataFrame, today: date | None) -> DataFrame:
@@ -95,12 +96,17 @@ def _load(tx: Transaction, name: str, rows: DataFrame) -> dict[str, Dataset]:
     }
 
 
-def _summary(tx: Transaction, name: str, offered: DataFrame) -> DataFrame:
-    rejected = tx.read(f"{name}_quarantine").selectExpr("true AS rejected")
-    return rejected.union(offered.selectExpr("false")).selectExpr(
+def _summary(before: Snapshot, after: Snapshot, name: str, offered: DataFrame) -> DataFrame:
+    """A first load is counted from what it wrote. Only a later one has to read the input again."""
+    rejected = after.read(f"{name}_quarantine").selectExpr("true AS rejected")
+    if before.has_files(name):
+        counted, rows_read = offered, "count_if(NOT rejected)"
+    else:
+        counted, rows_read = after.read(name), "count(*)"
+    return rejected.union(counted.selectExpr("false")).selectExpr(
         f"'{name}' AS table_name",
-        "count_if(NOT rejected) AS rows_read",
-        "count_if(NOT rejected) - count_if(rejected) AS rows_loaded",
+        f"{rows_read} AS rows_read",
+        f"{rows_read} - count_if(rejected) AS rows_loaded",
         "count_if(rejected) AS rows_rejected",
-        f"CAST({tx.counters.get(name, 'NULL')} AS BIGINT) AS last_id",
+        f"CAST({after.counters.get(name, 'NULL')} AS BIGINT) AS last_id",
     )

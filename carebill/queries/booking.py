@@ -13,6 +13,7 @@ from carebill.commands.deletion import outcomes_by_appointment
 from carebill.commands.edits import StatusUpdate
 from carebill.operators import ordering
 from carebill.queries.trial import CLOCK, after_queue
+from carebill.reports import history
 from carebill.sources.files import read_table
 from carebill.sources.store import open_tables
 
@@ -60,6 +61,12 @@ def update_appointment_status(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def appointment_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Who changed which appointment from what to what, marking billed visits that are reopened."""
+    actions = read_table(spark, folder, "staff_actions")
+    return history.appointment_status_history(open_tables(spark, folder), actions)
+
+
 def delete_appointments(spark: SparkSession, folder: str) -> DataFrame:
     """Delete what staff asked to delete, keeping completed and referenced appointments."""
     after = after_queue(spark, folder, "deletions")

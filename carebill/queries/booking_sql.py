@@ -77,6 +77,22 @@ SELECT appointment_id, a.status AS old_status,
 FROM appointments a LEFT JOIN deciding d USING (appointment_id)
 """
 
+APPOINTMENT_STATUS_HISTORY = """
+WITH updates AS (
+    SELECT DISTINCT * FROM staff_actions
+    WHERE privilege = 'UPDATE' AND object_name = 'appointments'
+        AND (status IS NULL OR status IN ('SCHEDULED', 'COMPLETED', 'CANCELLED'))
+)
+SELECT action_id, appointment_id, user_name, logged_at,
+    if(row_number() OVER trail = 1, a.status, lag(u.status) OVER trail) AS old_status, u.status,
+    (
+        old_status = 'COMPLETED' AND u.status IS DISTINCT FROM 'COMPLETED'
+        AND appointment_id IN (SELECT appointment_id FROM invoice_items)
+    ) IS TRUE AS reopens_billed
+FROM updates u JOIN appointments a USING (appointment_id)
+WINDOW trail AS (PARTITION BY appointment_id ORDER BY action_id)
+"""
+
 DELETE_APPOINTMENTS = """
 SELECT appointment_id, status, CASE
     WHEN status = 'COMPLETED' THEN 'PROTECTED'

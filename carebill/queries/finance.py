@@ -46,6 +46,11 @@ def insurer_activity(spark: SparkSession, folder: str) -> DataFrame:
     return patients.insurer_activity(open_tables(spark, folder))
 
 
+def invoice_item_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Each item's amount split over its appointment's procedures, exact to the cent."""
+    return procedures.invoice_item_details(open_tables(spark, folder))
+
+
 def top_procedures_by_insurer(spark: SparkSession, folder: str) -> DataFrame:
     """The ten procedures worth most among the appointments billed to each insurer."""
     return procedures.top_procedures_by_insurer(open_tables(spark, folder))

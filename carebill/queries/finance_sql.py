@@ -109,6 +109,25 @@ LEFT JOIN billed USING (insurer_id, appointment_id)
 GROUP BY ALL
 """
 
+INVOICE_ITEM_DETAILS = """
+WITH lines AS (
+    SELECT DISTINCT appointment_id, procedure_id, coalesce(quantity, 1) AS units,
+        CAST(price * 100 AS HUGEINT) * units AS worth
+    FROM appointment_procedures JOIN price_list USING (procedure_id)
+    WHERE units > 0 AND price > 0
+),
+shares AS (
+    SELECT *, CAST(amount * 100 AS HUGEINT)
+        * sum(worth) OVER (PARTITION BY item_id ORDER BY procedure_id)
+        // sum(worth) OVER (PARTITION BY item_id) AS cents
+    FROM invoice_items LEFT JOIN lines USING (appointment_id)
+)
+SELECT item_id, invoice_id, procedure_id, units,
+    coalesce(CAST((cents - lag(cents, 1, 0) OVER parts) * 0.01 AS DECIMAL(10, 2)), amount) AS amount
+FROM shares
+WINDOW parts AS (PARTITION BY item_id ORDER BY procedure_id)
+"""
+
 TOP_PROCEDURES_BY_INSURER = """
 WITH used AS (
     SELECT insurer_id, procedure_id, CAST(sum(coalesce(quantity, 1)) AS BIGINT) AS units

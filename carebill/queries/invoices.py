@@ -78,7 +78,10 @@ def settle_invoices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
-    """The distinct procedure lines after adding the entered ones that were missing."""
+    """The distinct procedure lines after adding the entered ones that were missing.
+
+    ``carebill.load_rows`` is the same kind of load for any table, also from literal rows.
+    """
     return after_queue(spark, folder, "missing-lines").read("appointment_procedures").distinct()
 
 

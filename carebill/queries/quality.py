@@ -72,3 +72,8 @@ def effective_privileges(spark: SparkSession, folder: str) -> DataFrame:
 def unused_privileges(spark: SparkSession, folder: str) -> DataFrame:
     """The privileges that each login holds but never used."""
     return access.unused_privileges(read_table(spark, folder, "staff_actions"))
+
+
+def routine_privilege_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The table privileges that logins lack for routines that they may run."""
+    return access.routine_privilege_gaps(read_table(spark, folder, "staff_actions"))

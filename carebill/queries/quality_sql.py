@@ -201,3 +201,22 @@ SELECT * FROM ({EFFECTIVE_PRIVILEGES})
 EXCEPT
 SELECT user_name, object_name, privilege FROM staff_actions
 """
+
+ROUTINE_PRIVILEGE_GAPS = f"""
+WITH held AS ({EFFECTIVE_PRIVILEGES}),
+needs (routine, privilege, objects) AS (
+    VALUES
+    ('appointments_on', 'SELECT', ['patients', 'doctors', 'appointments']),
+    ('book_appointments', 'SELECT', ['patients', 'doctors', 'appointments']),
+    ('book_appointments', 'INSERT', ['appointments']),
+    ('completed_by_insurer', 'SELECT', ['patients', 'doctors', 'coverages', 'appointments']),
+    ('complete_and_bill', 'SELECT', ['insurers', 'coverages', 'appointments', 'price_list']),
+    ('complete_and_bill', 'SELECT', ['appointment_procedures', 'invoices', 'invoice_items']),
+    ('complete_and_bill', 'INSERT', ['appointment_procedures', 'invoices', 'invoice_items']),
+    ('complete_and_bill', 'UPDATE', ['appointments', 'appointment_procedures', 'invoices'])
+)
+SELECT * FROM (
+    SELECT user_name, routine, unnest(objects) AS object_name, needs.privilege
+    FROM held JOIN needs ON held.object_name = routine AND held.privilege = 'EXECUTE'
+) ANTI JOIN held USING (user_name, object_name, privilege)
+"""

@@ -31,6 +31,36 @@ def list_values(db: Tables) -> DataFrame:
     return priced_lines(db).groupBy("appointment_id").agg(value)
 
 
+def invoice_item_details(db: Tables) -> DataFrame:
+    """``(item_id, invoice_id, procedure_id, units, amount)``: each item split over its procedures.
+
+    An item stores one amount for the whole visit. It is shared out in proportion to the lines'
+    list values, by cutting the running share to whole cents, so the parts add up to it exactly.
+    An item without a line of positive value stays whole, with a null procedure.
+    """
+    # An appointment has at most one priced line per entry of the price list.
+    visit = "PARTITION BY appointment_id"
+    lines = (
+        priced_lines(db)
+        .where("units > 0 AND price > 0")
+        .withColumn("worth", F.expr("CAST(price * 100 * units AS DECIMAL(20, 0))"))
+        .selectExpr(
+            "*",
+            f"CAST(sum(worth) OVER ({visit} ORDER BY procedure_id) AS DECIMAL(26, 0)) AS so_far",
+            f"CAST(sum(worth) OVER ({visit}) AS DECIMAL(26, 0)) AS in_all",
+        )
+    )
+    cents = "CAST(amount * 100 AS DECIMAL(10, 0))"
+    share = f"({cents} * so_far DIV in_all - {cents} * (so_far - worth) DIV in_all) * 0.01"
+    return lookup(db.invoice_items, lines, ["appointment_id"]).selectExpr(
+        "item_id",
+        "invoice_id",
+        "procedure_id",
+        "units",
+        f"coalesce(CAST({share} AS DECIMAL(10, 2)), amount) AS amount",
+    )
+
+
 def top_procedures_by_insurer(db: Tables, places: int = 10) -> DataFrame:
     """The procedures worth most at list price among the appointments billed to each insurer."""
     billed = items_by_insurer(db).select("appointment_id", "insurer_id").distinct()

@@ -32,7 +32,8 @@ def invoice_inserts(actions: DataFrame) -> DataFrame:
 
 def status_updates(actions: DataFrame, table: str) -> DataFrame:
     """New statuses for rows of ``appointments`` or ``invoices``."""
-    return _requests(actions, "UPDATE", table, TABLES[table].id_column, "status", "logged_at")
+    arguments = (*TABLES[table].key, "status", "user_name", "logged_at")
+    return _requests(actions, "UPDATE", table, *arguments)
 
 
 def appointment_deletes(actions: DataFrame) -> DataFrame:

@@ -34,10 +34,12 @@ from carebill.schema import TABLES
 from carebill.sources.files import no_rows, table_path
 from carebill.tables import Tables
 
-# Below this size a dataset is rewritten whole, which costs less than finding the touched files
-# and merges the small files that earlier batches left.
+# Below this size a dataset is rewritten whole, which costs less than finding the touched files.
 REWRITE_WHOLE_BYTES = 32 * 1024 * 1024
 
+# Once this many of the latest appends are below that size together, the next one merges them.
+MERGE_APPENDS = 16
+
 _turns: dict[str, threading.RLock] = {}
 
 
@@ -144,17 +146,23 @@ class Transaction(Snapshot):
 
     def _split(self, dataset: Dataset, change: Change) -> tuple[tuple[str, ...], tuple[str, ...]]:
         """The paths that ``change`` leaves alone, and those that it needs rewritten."""
+        paths = dataset.paths
         if change.edit is None:
-            return dataset.paths, ()
-        sizes = accumulate(Location(self.spark, path).size() for path in dataset.paths)
-        if all(size <= REWRITE_WHOLE_BYTES for size in sizes):
-            return (), dataset.paths
+            older, latest = paths[:-MERGE_APPENDS], paths[-MERGE_APPENDS:]
+            merge = len(latest) == MERGE_APPENDS and self._are_small(latest)
+            return (older, latest) if merge else (paths, ())
+        if self._are_small(paths):
+            return (), paths
         stored = dataset.read(self.spark)
         hits = change.touched_rows(stored.selectExpr("*", "_metadata.file_path AS _file"))
         touched = {_path_of(row["_file"]) for row in hits.select("_file").distinct().collect()}
         untouched = set(map(_path_of, stored.inputFiles())) - touched
         return tuple(sorted(untouched)), tuple(sorted(touched))
 
+    def _are_small(self, paths: Sequence[str]) -> bool:
+        sizes = accumulate(Location(self.spark, path).size() for path in paths)
+        return all(size <= REWRITE_WHOLE_BYTES for size in sizes)
+
     def _advance_counter(self, name: str, written: Dataset) -> None:
         highest = written.read(self.spark).agg(F.max(TABLES[name].id_column)).first()[0]
         if highest is not None:

@@ -63,13 +63,14 @@ class RunningReport:
 def stream_agenda(store: Store, actions: DataFrame, checkpoint: str) -> DataStreamWriter:
     """Keep ``live_agenda`` current with the status updates in the staff log.
 
-    Each row remembers the update that set its status, and only a later one can replace it.
+    Each row remembers the update that set its status, and only a later one can replace it. The
+    files hold ranges of ids, so updates to recent appointments leave the old files alone.
     """
     key = ["appointment_id"]
     with store.transaction() as tx:
         if LIVE_AGENDA not in tx:
-            never_updated = f"CAST(NULL AS BIGINT) AS {REQUEST_ID}"
-            tx.write({LIVE_AGENDA: agenda(tx.tables()).selectExpr("*", never_updated)})
+            rows = agenda(tx.tables()).selectExpr("*", f"CAST(NULL AS BIGINT) AS {REQUEST_ID}")
+            tx.write({LIVE_AGENDA: rows.repartitionByRange(*key)})
 
     def merge(updates: DataFrame) -> None:
         latest = last_per_key(updates, key, REQUEST_ID)

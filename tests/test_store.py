@@ -109,6 +109,17 @@ def test_a_change_rewrites_only_the_files_that_it_touches(spark, store, monkeypa
     assert store.obsolete_files(keep_versions=2) == []
 
 
+def test_small_appends_are_merged_as_they_pile_up(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGE_APPENDS", 3)
+    folders = []
+    for number in range(5):
+        with store.transaction() as tx:
+            tx.write({"numbers": append(spark.range(number, number + 1))})
+        folders.append(len(tx.datasets["numbers"].paths))
+    assert folders == [1, 2, 3, 1, 2]
+    assert sorted(listed(store.read("numbers"))) == list(zip(range(5)))
+
+
 def test_the_slower_of_two_writers_publishes_nothing(spark, store):
     with pytest.raises(ConcurrentWriteError), store.transaction() as slow:
         slow.write({"slow": spark.range(1)})
