@@ -14,7 +14,7 @@ from carebill.commands.invoices import find_or_open_invoices, update_invoice_tot
 from carebill.commands.pricing import quote_requests
 from carebill.functions.money import MAX_AMOUNT
 from carebill.functions.payload import MAX_PROCEDURES
-from carebill.functions.reasons import ACCEPTED, first_failure, message
+from carebill.functions.reasons import first_failure, is_accepted, message
 from carebill.operators.joins import flag, lookup, narrow
 from carebill.operators.mutations import Change, append, update_rows, upsert
 from carebill.operators.ordering import assign_ids, first_valid
@@ -41,13 +41,16 @@ MESSAGES = {
     "PAYLOAD_EMPTY": "The payload lists no procedure.",
     "TOO_MANY_PROCEDURES": f"The payload lists more than {MAX_PROCEDURES} procedures.",
     "NO_VALID_COVERAGE": "No insurance card covers the day of appointment {appointment_id}.",
-    "INVALID_INTEGER": "Element {failed_element} has an id or quantity that is not an integer.",
-    "MISSING_PROCEDURE_ID": "Element {failed_element} names no procedure.",
-    "INVALID_QUANTITY": "Element {failed_element} has a quantity below 1.",
-    "UNKNOWN_PROCEDURE": "Element {failed_element} names a procedure without a list price.",
-    "AMOUNT_OVERFLOW": f"Element {{failed_element}} takes the amount beyond {MAX_AMOUNT}.",
+    "INVALID_INTEGER": "Element {element_no} has an id or quantity that is not an integer.",
+    "MISSING_PROCEDURE_ID": "Element {element_no} names no procedure.",
+    "INVALID_QUANTITY": "Element {element_no} has a quantity below 1.",
+    "UNKNOWN_PROCEDURE": "Element {element_no} names a procedure without a list price.",
+    "AMOUNT_OVERFLOW": f"Element {{element_no}} takes the amount beyond {MAX_AMOUNT}.",
 }
 
+# What an accepted request charges, and to whom.
+_CHARGE = ("insurer_id", "amount", "lines")
+
 
 def complete_and_bill(db: Tables, requests: DataFrame, now: datetime) -> tuple[Tables, DataFrame]:
     """Complete and bill ``(request_id, appointment_id, payload)`` requests.
@@ -61,70 +64,78 @@ def complete_and_bill(db: Tables, requests: DataFrame, now: datetime) -> tuple[T
 
 
 def check_billing(db: Tables, requests: DataFrame) -> DataFrame:
-    """Each request's ``reason`` and, if accepted, its ``insurer_id``, ``amount`` and ``lines``.
+    """Each request's ``reason`` and, if accepted, its ``insurer_id``, ``amount`` and ``lines``."""
+    return _bill_once(_check_each(db, requests))
 
-    The first request that passes completes the appointment. Every later one is told so, whatever
-    else is wrong with it, because the appointment is checked before the payload.
-    """
-    key = ["appointment_id"]
-    visits = _with_visit(db, quote_requests(requests, db.price_list), requests.select(*key))
+
+def _check_each(db: Tables, requests: DataFrame) -> DataFrame:
+    """Check every request as if it were the only one."""
+    visits = _with_visit(db, requests.select(REQUEST_ID, "appointment_id", "payload"))
     reason = F.coalesce(
         first_failure(APPOINTMENT_CHECKS),
         "payload_error",
-        first_failure({"NO_VALID_COVERAGE": "insurer_id IS NULL"}),
-        "line_error",
+        F.when(F.isnull("insurer_id"), "NO_VALID_COVERAGE"),
+        "failed_line.reason",
     )
-    found = ["failed_element", "insurer_id", "amount", "lines"]
-    checked = materialize(visits.select(REQUEST_ID, *key, reason.alias("reason"), *found))
-    return (
-        first_valid(checked, key, REQUEST_ID, ACCEPTED)
-        .withColumn("reason", F.expr("IF(too_late, 'ALREADY_COMPLETED', reason)"))
-        .selectExpr(
-            REQUEST_ID,
-            *key,
-            "reason",
-            "failed_element",
-            f"IF({ACCEPTED}, insurer_id, NULL) AS insurer_id",
-            f"IF({ACCEPTED}, try_cast(amount AS DECIMAL(10, 2)), NULL) AS amount",
-            f"IF({ACCEPTED}, lines, NULL) AS lines",
-        )
+    checked = quote_requests(visits, db.price_list).select(
+        REQUEST_ID, "appointment_id", reason.alias("reason"), "failed_line.element_no", *_CHARGE
     )
+    return materialize(_charge_accepted_only(checked))
 
 
-def _with_visit(db: Tables, quotes: DataFrame, named: DataFrame) -> DataFrame:
-    """Add the appointment's columns, whether it is ``billed``, and the card that would pay."""
-    key = named.columns
-    visits = narrow(db.appointments, named, key)
+def _with_visit(db: Tables, requests: DataFrame) -> DataFrame:
+    """Add the appointment's ``status``, whether it is ``billed``, and the card that would pay."""
+    key = ["appointment_id"]
+    named = requests.select(*key)
+    visits = narrow(db.appointments.select(*key, "patient_id", "starts_at", "status"), named, key)
     billed = narrow(db.invoice_items.select(*key), named, key).distinct()
     cards = narrow(db.coverages, visits, ["patient_id"], bound=named)
-    looked_up = flag(lookup(quotes, visits, key), billed, "billed")
+    looked_up = flag(lookup(requests, visits, key), billed, "billed")
     return with_paying_card(db.replace(coverages=cards), looked_up)
 
 
+def _bill_once(checked: DataFrame) -> DataFrame:
+    """Let the first request that passes complete the appointment.
+
+    Every later one is told so, whatever else is wrong with it, because the appointment is checked
+    before the payload.
+    """
+    marked = first_valid(checked, ["appointment_id"], REQUEST_ID, is_accepted())
+    reason = F.when(F.col("too_late"), "ALREADY_COMPLETED").otherwise(F.col("reason"))
+    return _charge_accepted_only(marked.withColumn("reason", reason).drop("too_late"))
+
+
+def _charge_accepted_only(checked: DataFrame) -> DataFrame:
+    return checked.withColumns({name: F.when(is_accepted(), F.col(name)) for name in _CHARGE})
+
+
 @dataclass(frozen=True)
 class Billing(Command):
+    """The command behind ``complete_and_bill``. ``now`` picks the month that is invoiced."""
+
     now: datetime
 
     name = "billing"
 
     def decide(self, db: Tables, requests: DataFrame) -> DataFrame:
-        checked = check_billing(db, requests)
-        invoices = find_or_open_invoices(db, checked.where(ACCEPTED), self.now)
-        invoiced = checked.join(invoices, "insurer_id", "left")
+        checked = _check_each(db, requests)
+        # An insurer's first passing request always wins, so rivals needn't be settled for this.
+        invoices = find_or_open_invoices(db, checked.where(is_accepted()), self.now)
+        invoiced = _bill_once(checked).join(invoices, "insurer_id", "left")
         last_id = db.last_id("invoice_items")
-        return assign_ids(invoiced, "item_id", last_id, [REQUEST_ID], only=ACCEPTED)
+        return assign_ids(invoiced, "item_id", last_id, [REQUEST_ID], only=is_accepted())
 
     def changes(self, db: Tables, decisions: DataFrame) -> dict[str, Change]:
-        accepted = decisions.where(ACCEPTED)
-        completed = accepted.selectExpr("appointment_id", f"'{COMPLETED}' AS status")
-        line_key = TABLES["appointment_procedures"].key
-        lines = accepted.selectExpr("appointment_id", "inline(lines)")
+        accepted = decisions.where(is_accepted())
+        completed = accepted.select("appointment_id", F.lit(COMPLETED).alias("status"))
+        elements = accepted.select("appointment_id", F.posexplode("lines").alias("place", "line"))
+        lines = elements.select("appointment_id", "line.procedure_id", "line.quantity", "place")
         opened = accepted.where("opened").select("invoice_id", "insurer_id").distinct()
         opened = with_defaults(TABLES["invoices"], opened, self.now)
         totals = update_invoice_totals(db, accepted)
         return {
             "appointments": update_rows(completed, ["appointment_id"]),
-            "appointment_procedures": upsert(lines, line_key, "element_no"),
+            "appointment_procedures": upsert(lines, TABLES["appointment_procedures"].key, "place"),
             "invoices": replace(totals, added=totals.apply(opened)),
             "invoice_items": append(accepted),
         }

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from carebill.commands.base import REQUEST_ID, Command
 from carebill.functions.calendar import is_future, slot_checks
-from carebill.functions.reasons import ACCEPTED, first_failure, message
+from carebill.functions.reasons import first_failure, is_accepted, message
+from carebill.functions.status import is_upcoming
 from carebill.operators.joins import flag, narrow
 from carebill.operators.mutations import Change, append
 from carebill.operators.ordering import assign_ids, first_valid
@@ -41,8 +42,7 @@ def book_appointments(db: Tables, requests: DataFrame, now: datetime) -> tuple[T
 
 def held_slots(db: Tables, now: datetime) -> DataFrame:
     """``(doctor_id, starts_at)`` of the scheduled appointments that are still to come."""
-    upcoming = db.appointments.where(f"{DOCTOR_SLOT.scope} AND {is_future('starts_at', now)}")
-    return upcoming.select(*DOCTOR_SLOT.columns)
+    return db.appointments.where(is_upcoming(now)).select(*DOCTOR_SLOT.columns)
 
 
 def check_bookings(db: Tables, requests: DataFrame, now: datetime) -> DataFrame:
@@ -59,33 +59,35 @@ def check_bookings(db: Tables, requests: DataFrame, now: datetime) -> DataFrame:
             "MISSING_ARGUMENT": "patient_id IS NULL OR doctor_id IS NULL OR starts_at IS NULL",
             "UNKNOWN_PATIENT": "NOT patient_known",
             "UNKNOWN_DOCTOR": "NOT doctor_known",
-            "NOT_IN_FUTURE": f"NOT {is_future('starts_at', now)}",
+            "NOT_IN_FUTURE": ~is_future("starts_at", now),
             **slot_checks("starts_at"),
         }
     )
     checked = materialize(known.select(*requests.columns, reason.alias("reason")))
     return (
-        first_valid(checked, DOCTOR_SLOT.columns, REQUEST_ID, ACCEPTED, held=held_slots(db, now))
-        .withColumn("reason", F.expr(f"IF({ACCEPTED} AND too_late, 'SLOT_TAKEN', reason)"))
+        first_valid(checked, DOCTOR_SLOT.columns, REQUEST_ID, is_accepted(), held_slots(db, now))
+        .withColumn("reason", F.coalesce("reason", F.when(F.col("too_late"), "SLOT_TAKEN")))
         .drop("too_late")
     )
 
 
 @dataclass(frozen=True)
 class Booking(Command):
+    """The command behind ``book_appointments``. Only times after ``now`` can be booked."""
+
     now: datetime
 
     name = "booking"
 
     def decide(self, db: Tables, requests: DataFrame) -> DataFrame:
-        note = "note" if "note" in requests.columns else "CAST(NULL AS STRING) AS note"
-        arguments = requests.selectExpr(REQUEST_ID, "patient_id", "doctor_id", "starts_at", note)
+        note = "note" if "note" in requests.columns else F.lit(None).cast("string").alias("note")
+        arguments = requests.select(REQUEST_ID, "patient_id", "doctor_id", "starts_at", note)
         checked = check_bookings(db, arguments, self.now)
         last_id = db.last_id("appointments")
-        return assign_ids(checked, "appointment_id", last_id, [REQUEST_ID], only=ACCEPTED)
+        return assign_ids(checked, "appointment_id", last_id, [REQUEST_ID], only=is_accepted())
 
     def changes(self, db: Tables, decisions: DataFrame) -> dict[str, Change]:
-        booked = decisions.where(ACCEPTED).withColumn("status", F.lit(SCHEDULED))
+        booked = decisions.where(is_accepted()).withColumn("status", F.lit(SCHEDULED))
         return {"appointments": append(booked)}
 
     def outcomes(self, decisions: DataFrame) -> DataFrame:

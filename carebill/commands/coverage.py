@@ -4,20 +4,23 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carebill.functions.calendar import sql_day
+from carebill.functions.calendar import calendar_day
 from carebill.operators.joins import lookup
 from carebill.tables import Tables
 
-# Cards in order of preference, lowest first: latest expiry, undated ones last, then lowest id.
-CARD_ORDER = "struct(valid_until IS NULL, -unix_date(valid_until), coverage_id)"
 
+def is_valid_on(day: date) -> Column:
+    """Whether a card covers ``day``. A card covers the whole of its last day."""
+    return F.isnull("valid_until") | (F.col("valid_until") >= calendar_day(day))
 
-def valid_on(day: date) -> str:
-    """The SQL predicate that a card covers ``day``. A card covers the whole of its last day."""
-    return f"(valid_until IS NULL OR valid_until >= {sql_day(day)})"
+
+def of_preferred_card(value: str | Column) -> Column:
+    """The aggregate ``value`` of the card with the latest expiry: undated last, then lowest id."""
+    preference = F.struct(F.isnull("valid_until"), -F.unix_date("valid_until"), "coverage_id")
+    return F.min_by(value, preference)
 
 
 def with_paying_card(db: Tables, appointments: DataFrame) -> DataFrame:
@@ -29,20 +32,21 @@ def with_paying_card(db: Tables, appointments: DataFrame) -> DataFrame:
     If the card that expires last has run out, all dated cards have. So each patient's cards
     reduce to two candidates before the join, and no appointment is paired with every card.
     """
-    card = "struct(coverage_id, insurer_id, valid_until)"
+    card = F.struct("coverage_id", "insurer_id", "valid_until")
     candidates = (
         db.coverages.join(db.insurers, "insurer_id", "left_semi")
         .groupBy("patient_id")
         .agg(
-            F.expr(f"min_by({card}, {CARD_ORDER}) AS best"),
-            F.expr(f"min({card}) FILTER (WHERE valid_until IS NULL) AS undated"),
+            of_preferred_card(card).alias("preferred"),
+            F.min(F.when(F.isnull("valid_until"), card)).alias("undated"),
         )
     )
-    chosen = "IF(best.valid_until >= CAST(starts_at AS DATE), best, undated)"
+    last_day = F.col("preferred.valid_until")
+    still_valid = last_day >= F.to_date("starts_at")
     return (
         lookup(appointments, candidates, ["patient_id"])
-        .withColumn("card", F.expr(chosen))
-        .selectExpr(*appointments.columns, "card.*", "best.valid_until AS last_valid_until")
+        .withColumn("card", F.when(still_valid, F.col("preferred")).otherwise(F.col("undated")))
+        .select(*appointments.columns, "card.*", last_day.alias("last_valid_until"))
     )
 
 

@@ -27,7 +27,7 @@ def delete_appointments(db: Tables, predicate: str | Column) -> tuple[Tables, Da
     ones are ``PROTECTED``, those with a line or an item ``REFERENCED``, the rest ``DELETED``.
     """
     matches = db.appointments.where(predicate)
-    requests = matches.selectExpr(f"appointment_id AS {REQUEST_ID}", "appointment_id")
+    requests = matches.select(F.col("appointment_id").alias(REQUEST_ID), "appointment_id")
     after, outcomes = Deletion().run(db, requests)
     return after, outcomes.drop(REQUEST_ID)
 
@@ -50,15 +50,16 @@ class Deletion(Command):
     def decide(self, db: Tables, requests: DataFrame) -> DataFrame:
         key = ["appointment_id"]
         children = db.appointment_procedures.select(*key).union(db.invoice_items.select(*key))
-        named = (
+        named = requests.select(*key, F.lit(True).alias("named"))
+        mentions = (
             narrow(children, requests, key)
-            .selectExpr(*key, "true AS is_child")
-            .union(requests.selectExpr(*key, "false"))
+            .withColumn("referenced", F.lit(True))
+            .unionByName(named, allowMissingColumns=True)
             .groupBy(*key)
-            .agg(F.expr("any(is_child) AS referenced"), F.expr("any(NOT is_child) AS named"))
-            .where("named")
+            .agg(F.bool_or("referenced").alias("referenced"), F.bool_or("named").alias("named"))
         )
-        judged = named.join(db.appointments, key).select(
+        targets = narrow(db.appointments.select(*key, "status"), requests, key)
+        judged = targets.join(mentions.where("named"), key).select(
             *key, "status", first_failure(OUTCOMES).alias("outcome")
         )
         return materialize(lookup(requests, judged, key).select(REQUEST_ID, *judged.columns))

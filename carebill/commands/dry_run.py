@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carebill.commands.base import without_repeats
@@ -27,12 +27,10 @@ def rejection_summary(
         "admit_invoice_items": lambda: check_items(db, items),
     }
     checked = concurrently(bookings.sparkSession, lambda job: checks[job](), checks)
-    outcomes = union_all(
-        rows.selectExpr(f"'{job}' AS job", "coalesce(reason, 'ACCEPTED') AS outcome")
-        for job, rows in checked.items()
-    )
+    all_requests = F.sum("request_count").over(Window.partitionBy("job"))
     return (
-        outcomes.groupBy("job", "outcome")
+        union_all(rows.select(F.lit(job).alias("job"), "reason") for job, rows in checked.items())
+        .groupBy("job", F.coalesce("reason", F.lit("ACCEPTED")).alias("outcome"))
         .agg(F.count("*").alias("request_count"))
-        .selectExpr("*", "request_count / sum(request_count) OVER (PARTITION BY job) AS share")
+        .withColumn("share", F.col("request_count") / all_requests)
     )

@@ -6,9 +6,11 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carebill.commands.base import REQUEST_ID, Command
-from carebill.functions.reasons import ACCEPTED, first_failure, one_of
+from carebill.functions.reasons import first_failure, is_accepted
+from carebill.functions.status import has_allowed_status
 from carebill.operators.joins import lookup, narrow
 from carebill.operators.mutations import (
     Change,
@@ -38,6 +40,8 @@ def append_rows(db: Tables, table: str, rows: DataFrame, now: datetime) -> tuple
 
 @dataclass(frozen=True)
 class Insert(Command):
+    """The command behind ``append_rows``. ``now`` supplies the defaults that mean "today"."""
+
     table: str
     now: datetime
 
@@ -61,10 +65,10 @@ class Insert(Command):
         if not needs_ids:
             return materialize(screened)
         last_id = db.last_id(self.table)
-        return assign_ids(screened, table.id_column, last_id, [REQUEST_ID], only=ACCEPTED)
+        return assign_ids(screened, table.id_column, last_id, [REQUEST_ID], only=is_accepted())
 
     def changes(self, db: Tables, decisions: DataFrame) -> dict[str, Change]:
-        return {self.table: append(decisions.where(ACCEPTED))}
+        return {self.table: append(decisions.where(is_accepted()))}
 
 
 @dataclass(frozen=True)
@@ -87,7 +91,7 @@ class LineEntry(Command):
         return materialize(screen(db, _LINES, with_defaults(_LINES, requests)))
 
     def changes(self, db: Tables, decisions: DataFrame) -> dict[str, Change]:
-        valid = decisions.where(ACCEPTED).select(REQUEST_ID, *_LINES.columns)
+        valid = decisions.where(is_accepted()).select(REQUEST_ID, *_LINES.columns)
         if self.overwrite:
             return {_LINES.name: upsert(valid, _LINES.key, REQUEST_ID)}
         return {_LINES.name: insert_if_absent(db[_LINES.name], valid, _LINES.key, REQUEST_ID)}
@@ -109,16 +113,12 @@ class StatusUpdate(Command):
     def name(self) -> str:
         return f"{self.table}_status"
 
-    @property
-    def invalid(self) -> str:
-        """The SQL predicate that a request's status is not allowed."""
-        listed = one_of("status", TABLES[self.table].field("status").allowed)
-        return f"({listed}) IS FALSE"
-
     def decide(self, db: Tables, requests: DataFrame) -> DataFrame:
         key = TABLES[self.table].key
         stored = db[self.table].selectExpr(*key, "status AS old_status", "true AS found")
-        reason = first_failure({"INVALID_STATUS": self.invalid, "NOT_FOUND": "found IS NULL"})
+        reason = first_failure(
+            {"INVALID_STATUS": ~has_allowed_status(self.table), "NOT_FOUND": F.isnull("found")}
+        )
         checked = lookup(requests, narrow(stored, requests, key), key)
         return materialize(checked.select(*requests.columns, "old_status", reason.alias("reason")))
 
@@ -128,4 +128,4 @@ class StatusUpdate(Command):
 
     def deciding(self, outcomes: DataFrame) -> DataFrame:
         """The request that gave each updated row its status."""
-        return last_per_key(outcomes.where(ACCEPTED), TABLES[self.table].key, REQUEST_ID)
+        return last_per_key(outcomes.where(is_accepted()), TABLES[self.table].key, REQUEST_ID)

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carebill.commands.base import REQUEST_ID
-from carebill.functions.calendar import sql_day
+from carebill.functions.calendar import calendar_day
 from carebill.functions.money import or_zero, total
+from carebill.functions.status import has_status
 from carebill.operators.joins import narrow
 from carebill.operators.mutations import Change, update_rows
 from carebill.operators.ordering import assign_ids
@@ -24,22 +25,20 @@ def find_or_open_invoices(db: Tables, charges: DataFrame, today: date) -> DataFr
     That is the insurer's newest pending invoice of this month. Insurers without one get new ids
     in the order of their first request.
     """
-    this_month = f"BETWEEN trunc({sql_day(today)}, 'month') AND last_day({sql_day(today)})"
-    pending = (
-        db.invoices.where(f"status = '{PENDING}' AND issued_on {this_month}")
-        .groupBy("insurer_id")
-        .agg(F.max("invoice_id").alias("pending_id"))
-    )
+    day = calendar_day(today)
+    this_month = F.col("issued_on").between(F.trunc(day, "month"), F.last_day(day))
+    pending = db.invoices.where(has_status(PENDING) & this_month).select("insurer_id", "invoice_id")
     insurers = (
-        charges.groupBy("insurer_id")
-        .agg(F.min(REQUEST_ID).alias(REQUEST_ID))
-        .join(pending, "insurer_id", "left")
-    )
-    numbered = assign_ids(
-        insurers, "new_id", db.last_id("invoices"), [REQUEST_ID], only="pending_id IS NULL"
+        charges.select("insurer_id", REQUEST_ID)
+        .unionByName(pending, allowMissingColumns=True)
+        .groupBy("insurer_id")
+        .agg(F.min(REQUEST_ID).alias("first_request"), F.max("invoice_id").alias("pending_id"))
+        .where("first_request IS NOT NULL")
     )
-    return numbered.selectExpr(
-        "insurer_id", "coalesce(pending_id, new_id) AS invoice_id", "pending_id IS NULL AS opened"
+    opened = F.isnull("pending_id")
+    numbered = assign_ids(insurers, "new_id", db.last_id("invoices"), ["first_request"], opened)
+    return numbered.select(
+        "insurer_id", F.coalesce("pending_id", "new_id").alias("invoice_id"), opened.alias("opened")
     )
 
 
@@ -49,12 +48,12 @@ def update_invoice_totals(db: Tables, new_items: DataFrame) -> Change:
     ``db`` is the state before the items are added. Other invoices keep their stored total.
     """
     key = ["invoice_id"]
+    stored_items = narrow(db.invoice_items.select(*key, "amount"), new_items, key)
     totals = (
-        narrow(db.invoice_items, new_items, key)
-        .selectExpr(*key, "amount", "false AS is_new")
-        .union(new_items.selectExpr(*key, "amount", "true"))
+        new_items.select(*key, "amount", F.lit(True).alias("is_new"))
+        .unionByName(stored_items, allowMissingColumns=True)
         .groupBy(*key)
-        .agg(total("amount").alias("total"), F.max("is_new").alias("has_new"))
+        .agg(total("amount").alias("total"), F.bool_or("is_new").alias("has_new"))
     )
     resummed = update_rows(totals.where("has_new").drop("has_new"), key)
     return replace(resummed, touched=new_items.select(*key).distinct())
@@ -66,7 +65,7 @@ def with_item_totals(invoices: DataFrame, items: DataFrame) -> DataFrame:
         F.count("*").alias("item_count"), F.sum("amount").alias("item_total")
     )
     return invoices.join(sums, "invoice_id", "left").withColumns(
-        {"item_count": F.expr("coalesce(item_count, 0)"), "item_total": or_zero("item_total")}
+        {"item_count": F.zeroifnull("item_count"), "item_total": or_zero("item_total")}
     )
 
 

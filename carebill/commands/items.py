@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carebill.commands.base import REQUEST_ID, Command
 from carebill.commands.invoices import update_invoice_totals
-from carebill.functions.reasons import ACCEPTED, first_failure, message
+from carebill.functions.reasons import first_failure, is_accepted, message
+from carebill.functions.status import has_status
 from carebill.operators.joins import flag, narrow
 from carebill.operators.mutations import Change, append
 from carebill.operators.ordering import assign_ids, first_valid
@@ -42,33 +44,35 @@ def admit_invoice_items(db: Tables, items: DataFrame) -> tuple[Tables, DataFrame
 def check_items(db: Tables, items: DataFrame) -> DataFrame:
     """Add each item's ``reason``. A rejected item doesn't block a later one."""
     key = ["appointment_id"]
-    completed = db.appointments.where(f"status = '{COMPLETED}'").select(*key)
+    completed = db.appointments.where(has_status(COMPLETED)).select(*key)
     invoices = narrow(db.invoices.select("invoice_id"), items, ["invoice_id"])
     known = flag(items, narrow(completed, items, key), "completed")
     known = materialize(flag(known, invoices, "invoice_known"))
-    valid = "completed AND invoice_known AND amount >= 0"
+    valid = F.expr("completed AND invoice_known AND amount >= 0")
     marked = first_valid(known, key, REQUEST_ID, valid, held=db.invoice_items)
     return marked.select(*items.columns, first_failure(CHECKS).alias("reason"))
 
 
 def admitted_per_invoice(invoices: DataFrame, outcomes: DataFrame) -> DataFrame:
     """``(invoice_id, new_items, total)`` for every invoice."""
-    admitted = outcomes.where(ACCEPTED).groupBy("invoice_id").count()
+    admitted = outcomes.where(is_accepted()).groupBy("invoice_id").count()
     counted = invoices.join(admitted, "invoice_id", "left")
-    return counted.selectExpr("invoice_id", "coalesce(count, 0) AS new_items", "total")
+    return counted.select("invoice_id", F.zeroifnull("count").alias("new_items"), "total")
 
 
 class ItemAdmission(Command):
+    """The command behind ``admit_invoice_items``."""
+
     name = "item"
     quarantines = True
 
     def decide(self, db: Tables, requests: DataFrame) -> DataFrame:
         checked = check_items(db, requests)
         last_id = db.last_id("invoice_items")
-        return assign_ids(checked, "item_id", last_id, [REQUEST_ID], only=ACCEPTED)
+        return assign_ids(checked, "item_id", last_id, [REQUEST_ID], only=is_accepted())
 
     def changes(self, db: Tables, decisions: DataFrame) -> dict[str, Change]:
-        admitted = decisions.where(ACCEPTED)
+        admitted = decisions.where(is_accepted())
         return {"invoice_items": append(admitted), "invoices": update_invoice_totals(db, admitted)}
 
     def outcomes(self, decisions: DataFrame) -> DataFrame:

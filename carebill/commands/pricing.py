@@ -1,25 +1,24 @@
 """From the payload of a billing request to priced lines and one amount.
 
-All lines of a request come out of one row, which bounds every per-request window and list here.
 Requests must be free of repeats; the shuffle that removes them is the only one needed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carebill.commands.base import REQUEST_ID
-from carebill.functions.money import WIDE_DIGITS, or_zero, overflows
-from carebill.functions.payload import payload_checks, payload_elements, strict_integer
+from carebill.functions.money import WIDE_TOTAL, or_zero, overflows
+from carebill.functions.payload import MAX_PROCEDURES, payload_checks, payload_lines
 from carebill.functions.reasons import first_failure
+from carebill.schema import AMOUNT
 
 LINE_CHECKS = {
     "INVALID_INTEGER": "bad_integer",
     "MISSING_PROCEDURE_ID": "procedure_id IS NULL",
     "INVALID_QUANTITY": "quantity < 1",
     "UNKNOWN_PROCEDURE": "unit_price IS NULL",
-    "AMOUNT_OVERFLOW": "overflow",
 }
 
 
@@ -29,65 +28,63 @@ def parse_payload(requests: DataFrame) -> DataFrame:
     An absent or null quantity is 1. A field that is present but isn't an integer is null and
     sets ``bad_integer``. Payloads that aren't JSON arrays give no rows.
     """
-    parsed = requests.select(REQUEST_ID, payload_elements("payload").alias("elements"))
-    return _lines(parsed).where("element_no IS NOT NULL")
+    elements = F.posexplode(payload_lines(F.col("payload"))).alias("position", "line")
+    lines = requests.select(REQUEST_ID, elements)
+    return lines.selectExpr(REQUEST_ID, "position + 1 AS element_no", "line.*")
 
 
 def price_lines(lines: DataFrame, price_list: DataFrame) -> DataFrame:
-    """Add ``unit_price``, ``line_amount``, the request's ``running_total`` and ``overflow``."""
-    prices = price_list.selectExpr("procedure_id", "price AS unit_price")
-    amount = f"CAST(IF(quantity > 0, unit_price * quantity, NULL) AS DECIMAL({WIDE_DIGITS}, 2))"
-    so_far = f"(PARTITION BY {REQUEST_ID} ORDER BY element_no ROWS UNBOUNDED PRECEDING)"
+    """Add ``unit_price``, ``line_amount``, the request's ``running_total`` and ``overflow``.
+
+    All lines of a request come out of one payload, which bounds the window.
+    """
+    so_far = (
+        Window.partitionBy(REQUEST_ID)
+        .orderBy("element_no")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    running_total = or_zero(F.sum("line_amount").over(so_far), WIDE_TOTAL)
     return (
-        lines.join(prices, "procedure_id", "left")
-        .selectExpr(*lines.columns, "unit_price", f"{amount} AS line_amount")
-        .withColumn("running_total", or_zero(f"sum(line_amount) OVER {so_far}", WIDE_DIGITS))
-        .withColumn("overflow", F.expr(overflows("running_total")))
+        _with_prices(lines, price_list)
+        .select(*lines.columns, "unit_price", "line_amount", running_total.alias("running_total"))
+        .withColumn("overflow", overflows("running_total"))
     )
 
 
 def quote_requests(requests: DataFrame, price_list: DataFrame) -> DataFrame:
-    """One row per request with all that its payload alone decides.
+    """Replace each request's ``payload`` with all that the payload alone decides.
+
+    ``payload_error`` is about the list as a whole, and ``failed_line`` has the ``reason`` and
+    ``element_no`` of its first failing element. ``amount`` charges every element, repeated
+    procedures included, and ``lines`` lists them.
 
-    ``payload_error`` is about the list as a whole, ``line_error`` about its first failing
-    element, number ``failed_element``. ``amount`` charges every element, repeated procedures
-    included, and ``lines`` lists them.
+    Only a few elements can be billed at all. So they are priced in turn within the request's own
+    row, which saves splitting it into lines and gathering those again.
     """
-    screened = (
-        requests.select(REQUEST_ID, "appointment_id", payload_elements("payload").alias("elements"))
-        .withColumn("payload_error", first_failure(payload_checks("elements")))
-        .withColumn("elements", F.expr("IF(payload_error IS NULL, elements, NULL)"))
-    )
-    failing = "FILTER (WHERE line_error IS NOT NULL)"
-    return (
-        price_lines(_lines(screened), price_list)
-        .withColumn("line_error", first_failure(LINE_CHECKS))
-        .groupBy(REQUEST_ID, "appointment_id", "payload_error")
-        .agg(
-            F.expr(f"min_by(line_error, element_no) {failing} AS line_error"),
-            F.expr(f"min(element_no) {failing} AS failed_element"),
-            F.expr("sum(line_amount) AS amount"),
-            F.expr("collect_list(struct(element_no, procedure_id, quantity)) AS lines"),
+    parsed = requests.withColumn("lines", payload_lines(F.col("payload"))).drop("payload")
+    quotes = parsed.withColumns({"amount": F.lit(0), "failed_line": F.lit(None)})
+    amount = F.col("amount") + F.zeroifnull("line_amount")
+    reason = first_failure({**LINE_CHECKS, "AMOUNT_OVERFLOW": overflows(amount)})
+    fails = F.isnotnull("line") & reason.isNotNull()
+    for position in range(MAX_PROCEDURES):
+        failure = F.struct(reason.alias("reason"), F.lit(position + 1).alias("element_no"))
+        first_failed = F.coalesce("failed_line", F.when(fails, failure))
+        at_line = quotes.withColumn("line", F.get("lines", position)).select("*", "line.*")
+        quotes = (
+            _with_prices(at_line, price_list)
+            .withColumns({"amount": amount, "failed_line": first_failed})
+            .drop("line", "procedure_id", "quantity", "bad_integer", "unit_price", "line_amount")
         )
+    return quotes.withColumns(
+        {
+            "amount": F.col("amount").try_cast(AMOUNT),
+            "payload_error": first_failure(payload_checks("lines")),
+        }
     )
 
 
-def _lines(parsed: DataFrame) -> DataFrame:
-    """One typed row per entry of ``elements``; a row without any keeps a null ``element_no``."""
-    carried = [name for name in parsed.columns if name != "elements"]
-    bad_integer = "procedure_id IS NULL AND fields.procedure_id IS NOT NULL OR quantity IS NULL"
-    return (
-        parsed.selectExpr(*carried, "posexplode_outer(elements) AS (position, fields)")
-        .selectExpr(
-            "*",
-            f"{strict_integer('fields.procedure_id', 'BIGINT')} AS procedure_id",
-            f"nvl2(fields.quantity, {strict_integer('fields.quantity', 'INT')}, 1) AS quantity",
-        )
-        .selectExpr(
-            *carried,
-            "position + 1 AS element_no",
-            "procedure_id",
-            "quantity",
-            f"{bad_integer} AS bad_integer",
-        )
-    )
+def _with_prices(lines: DataFrame, price_list: DataFrame) -> DataFrame:
+    """Add ``unit_price`` and ``line_amount``, which is null unless the line can be charged."""
+    prices = price_list.selectExpr("procedure_id", "price AS unit_price")
+    amount = F.expr("IF(quantity > 0, unit_price * quantity, NULL)").cast(WIDE_TOTAL)
+    return lines.join(prices, "procedure_id", "left").withColumn("line_amount", amount)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carebill.commands.base import REQUEST_ID, without_repeats
 from carebill.commands.booking import check_bookings, held_slots
 from carebill.functions.calendar import is_slot_start, slot_number, slot_start
-from carebill.functions.reasons import ACCEPTED
+from carebill.functions.reasons import is_accepted
 from carebill.operators.first_fit import BLOCK_ROWS, first_fit
 from carebill.runtime import materialize
 from carebill.schema import DOCTOR_SLOT
@@ -28,10 +29,11 @@ def rebook_taken_slots(
     slot = DOCTOR_SLOT.columns
     distinct = without_repeats(requests.select(REQUEST_ID, "patient_id", *slot))
     checked = check_bookings(db, distinct, now)
-    valid = materialize(checked.where(f"{ACCEPTED} OR reason = 'SLOT_TAKEN'"))
-    waiting = valid.where("reason = 'SLOT_TAKEN'").select(REQUEST_ID, *slot)
+    lost_slot = F.col("reason") == "SLOT_TAKEN"
+    valid = materialize(checked.where(is_accepted() | lost_slot).drop("patient_id"))
+    waiting = valid.where(lost_slot).select(REQUEST_ID, *slot)
 
-    held = held_slots(db, now).union(valid.where(ACCEPTED).select(*slot))
+    held = held_slots(db, now).union(valid.where(is_accepted()).select(*slot))
     taken = held.where(is_slot_start("starts_at")).select("doctor_id", slot_number("starts_at"))
     claims = waiting.select("doctor_id", REQUEST_ID, slot_number("starts_at") + 1)
 

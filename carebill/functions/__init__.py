@@ -1 +1 @@
-"""Column expressions. Each takes column names or SQL text and uses only built-in functions."""
+"""Column expressions, built from Spark's own functions so that rows never leave the JVM."""

@@ -21,67 +21,70 @@ SLOT_MINUTES = 30
 SLOTS_PER_DAY = (CLOSING_HOUR - OPENING_HOUR) * 60 // SLOT_MINUTES
 SLOTS_PER_WEEK = WORKDAYS * SLOTS_PER_DAY
 
-_FIRST_MONDAY = "DATE'0001-01-01'"
+# Slots are numbered from this Monday on, so that no number is negative.
+_FIRST_MONDAY = datetime(1, 1, 1)
 
 
-def sql_time(moment: datetime) -> str:
-    """A wall-clock time as a SQL literal."""
+def wall_clock(moment: datetime) -> Column:
+    """A time as a literal without a zone. ``F.lit`` would give it the machine's zone."""
     if moment.tzinfo is not None:
         raise ValueError(f"Expected a wall-clock time without a zone, got {moment.isoformat()}")
-    return f"TIMESTAMP_NTZ'{moment.isoformat(sep=' ')}'"
+    return F.to_timestamp_ntz(F.lit(moment.isoformat()))
 
 
-def sql_day(day: date) -> str:
-    """The calendar day of a date or time as a SQL literal."""
-    return f"DATE'{day.year:04}-{day.month:02}-{day.day:02}'"
+def calendar_day(moment: date) -> Column:
+    """The day of a date or time, as a literal."""
+    return F.to_date(F.lit(date.isoformat(moment)))
 
 
-def is_future(time: str, now: datetime) -> str:
-    """The SQL predicate that ``time`` is strictly after the clock."""
-    return f"({time} > {sql_time(now)})"
+def is_future(time: str, now: datetime) -> Column:
+    """Whether ``time`` is strictly after the clock."""
+    return F.col(time) > wall_clock(now)
 
 
-def slot_checks(time: str) -> dict[str, str]:
+def slot_checks(time: str) -> dict[str, Column]:
     """The reasons why ``time`` can't be booked, in order. Seconds are not looked at."""
     return {
-        "WEEKEND": f"weekday({time}) >= {WORKDAYS}",
-        "OUTSIDE_HOURS": f"hour({time}) NOT BETWEEN {OPENING_HOUR} AND {CLOSING_HOUR - 1}",
-        "OFF_GRID": f"minute({time}) % {SLOT_MINUTES} != 0",
+        "WEEKEND": ~_is_workday(time),
+        "OUTSIDE_HOURS": ~_is_within_hours(time),
+        "OFF_GRID": ~_is_on_grid(time),
     }
 
 
-def is_open(time: str) -> str:
-    """The SQL predicate that ``time`` falls within opening hours."""
-    checks = slot_checks(time)
-    return f"NOT ({checks['WEEKEND']} OR {checks['OUTSIDE_HOURS']})"
+def is_open(time: str) -> Column:
+    """Whether ``time`` falls within the opening hours of a workday."""
+    return _is_workday(time) & _is_within_hours(time)
 
 
-def is_slot_start(time: str) -> str:
-    """The SQL predicate that a slot starts at exactly ``time``."""
-    on_the_dot = f"minute({time}) % {SLOT_MINUTES} = 0 AND extract(SECOND FROM {time}) = 0"
-    return f"({is_open(time)} AND {on_the_dot})"
+def is_slot_start(time: str) -> Column:
+    """Whether a slot starts at exactly ``time``, to the microsecond."""
+    return is_open(time) & _is_on_grid(time) & (F.extract(F.lit("SECOND"), time) == 0)
 
 
 def time_label(time: str) -> Column:
     """``HH:mm``, with seconds dropped."""
-    return F.expr(f"concat(lpad(hour({time}), 2, '0'), ':', lpad(minute({time}), 2, '0'))")
+    return F.concat(F.lpad(F.hour(time), 2, "0"), F.lit(":"), F.lpad(F.minute(time), 2, "0"))
 
 
 def hour_of(time: str) -> Column:
     """The start of the hour that holds ``time``."""
-    midnight = f"CAST(CAST({time} AS DATE) AS TIMESTAMP_NTZ)"
-    return F.expr(f"{midnight} + make_dt_interval(0, hour({time}))")
+    return F.to_date(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
 
 
 def month_of(day: str) -> Column:
     """The first day of the month of a date or time."""
-    return F.expr(f"trunc(CAST({day} AS DATE), 'month')")
+    return F.trunc(F.to_date(day), "month")
+
+
+def month_number(day: str | Column) -> Column:
+    """A number that grows by one from each calendar month to the next."""
+    return F.year(day) * 12 + F.month(day)
 
 
 def microseconds(time: str) -> Column:
     """Wall-clock microseconds since 1970, for exact distances between times."""
-    seconds = f"CAST({time} - TIMESTAMP_NTZ'1970-01-01 00:00:00' AS DECIMAL(20, 6))"
-    return F.expr(f"CAST({seconds} * 1000000 AS BIGINT)")
+    seconds = (F.col(time) - wall_clock(datetime(1970, 1, 1))).cast("decimal(18, 6)")
+    return (seconds * 1_000_000).cast("bigint")
 
 
 def slot_number(time: str) -> Column:
@@ -89,22 +92,23 @@ def slot_number(time: str) -> Column:
 
     Numbers skip nights and weekends: Monday 07:00 comes right after Friday 18:30.
     """
-    week = f"datediff(CAST({time} AS DATE), {_FIRST_MONDAY}) DIV 7"
-    in_day = f"((hour({time}) - {OPENING_HOUR}) * 60 + minute({time})) DIV {SLOT_MINUTES}"
-    return F.expr(f"({week}) * {SLOTS_PER_WEEK} + weekday({time}) * {SLOTS_PER_DAY} + {in_day}")
+    week = F.floor(F.datediff(time, calendar_day(_FIRST_MONDAY)) / 7)
+    minutes_open = (F.hour(time) - OPENING_HOUR) * 60 + F.minute(time)
+    in_week = F.weekday(time) * SLOTS_PER_DAY + F.floor(minutes_open / SLOT_MINUTES)
+    return week * SLOTS_PER_WEEK + in_week
 
 
 def slot_start(number: str) -> Column:
     """When the slot with a running number starts: the inverse of ``slot_number``."""
-    days = f"{number} DIV {SLOTS_PER_WEEK} * 7 + {number} % {SLOTS_PER_WEEK} DIV {SLOTS_PER_DAY}"
-    minutes = f"{number} % {SLOTS_PER_DAY} * {SLOT_MINUTES}"
-    offset = f"make_dt_interval(CAST({days} AS INT), {OPENING_HOUR}, CAST({minutes} AS INT))"
-    return F.expr(f"CAST({_FIRST_MONDAY} AS TIMESTAMP_NTZ) + {offset}")
+    slot = F.col(number)
+    days = F.floor(slot / SLOTS_PER_WEEK) * 7 + F.floor(slot % SLOTS_PER_WEEK / SLOTS_PER_DAY)
+    minutes = (days * 24 + OPENING_HOUR) * 60 + slot % SLOTS_PER_DAY * SLOT_MINUTES
+    return wall_clock(_FIRST_MONDAY) + minutes * F.expr("INTERVAL 1 MINUTE")
 
 
 def next_slot_number(moment: datetime) -> int:
     """The running number of the first slot that starts after ``moment``."""
-    week, weekday = divmod(moment.toordinal() - 1, 7)
+    week, weekday = divmod((moment - _FIRST_MONDAY).days, 7)
     minutes_open = (moment.hour - OPENING_HOUR) * 60 + moment.minute
     started = min(max(minutes_open // SLOT_MINUTES + 1, 0), SLOTS_PER_DAY)
     return week * SLOTS_PER_WEEK + min(weekday * SLOTS_PER_DAY + started, SLOTS_PER_WEEK)
@@ -112,8 +116,20 @@ def next_slot_number(moment: datetime) -> int:
 
 def workdays_in_month(month: str) -> Column:
     """How many Mondays to Fridays the month that starts on ``month`` has."""
+    length, first_weekday = F.day(F.last_day(month)), F.weekday(month)
     beyond_four_weeks = (
-        f"IF(day(last_day({month})) > {day} AND weekday({month} + {day}) < {WORKDAYS}, 1, 0)"
-        for day in (28, 29, 30)
+        (length > day) & ((first_weekday + day) % 7 < WORKDAYS) for day in (28, 29, 30)
     )
-    return F.expr(f"{4 * WORKDAYS} + {' + '.join(beyond_four_weeks)}")
+    return sum((is_workday.cast("int") for is_workday in beyond_four_weeks), F.lit(4 * WORKDAYS))
+
+
+def _is_workday(time: str) -> Column:
+    return F.weekday(time) < WORKDAYS
+
+
+def _is_within_hours(time: str) -> Column:
+    return F.hour(time).between(OPENING_HOUR, CLOSING_HOUR - 1)
+
+
+def _is_on_grid(time: str) -> Column:
+    return F.minute(time) % SLOT_MINUTES == 0

@@ -2,26 +2,41 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
+
+from carebill.schema import AMOUNT, TOTAL
 
 # The largest magnitude that one price or invoice item can have.
-MAX_AMOUNT = "99999999.99"
+MAX_AMOUNT = Decimal("99999999.99")
 
 # Prices times unchecked quantities need more room than invoice totals do.
-WIDE_DIGITS = 28
+WIDE_TOTAL = DecimalType(28, 2)
 
 
-def overflows(amount: str) -> str:
-    """The SQL predicate that ``amount`` is beyond the money range."""
-    return f"abs({amount}) > {MAX_AMOUNT}"
+def overflows(amount: str | Column) -> Column:
+    """Whether ``amount`` is beyond the money range."""
+    return F.abs(amount) > MAX_AMOUNT
 
 
-def or_zero(amount: str, digits: int = 18) -> Column:
-    """``amount`` as a decimal with cents, 0.00 instead of null."""
-    return F.expr(f"CAST(coalesce({amount}, 0) AS DECIMAL({digits}, 2))")
+def or_zero(amount: str | Column, as_type: DecimalType = TOTAL) -> Column:
+    """``amount``, with 0.00 instead of null."""
+    return F.zeroifnull(amount).cast(as_type)
 
 
-def total(amount: str, digits: int = 18) -> Column:
+def total(amount: str | Column, as_type: DecimalType = TOTAL) -> Column:
     """The aggregate sum of ``amount``, skipping nulls; 0.00 when there is nothing to add."""
-    return or_zero(f"sum({amount})", digits)
+    return or_zero(F.sum(amount), as_type)
+
+
+def to_cents(amount: str) -> Column:
+    """A price or an item's amount as a whole number of cents."""
+    return (F.col(amount) * 100).cast("bigint")
+
+
+def from_cents(cents: Column) -> Column:
+    """The inverse of ``to_cents``."""
+    return (cents * Decimal("0.01")).cast(AMOUNT)

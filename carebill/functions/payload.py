@@ -1,8 +1,7 @@
 """Reading the JSON procedure list of a billing request.
 
 A payload looks like ``[{"procedure_id": 7, "quantity": 2}, {"procedure_id": 12}]``. It comes
-from outside, so no content may fail the job. Fields are read as text and checked afterwards,
-because a typed parse would refuse ``"2"`` and a cast would take ``1.0`` for an integer.
+from outside, so no content may fail the job.
 """
 
 from __future__ import annotations
@@ -10,57 +9,87 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from carebill.functions.reasons import quoted
-
 MAX_PROCEDURES = 3
 
-_FIELDS = "struct<procedure_id: string, quantity: string>"
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_ESCAPED_QUOTE_OR_BACKSLASH = quoted(r'\\(\\|"|u0022)')
-_ESCAPED_SLASH = quoted(r"\\/")
-_END_MARK = quoted(r'{"procedure_id":"\"","quantity":""}')
-_END_MARK_FIELDS = """struct('"' AS procedure_id, '' AS quantity)"""
-_INTEGER = quoted(r"\A *[+-]?[0-9]+ *\z")
+# Most payloads hold only the two fields, with small plain numbers. One typed parse reads those
+# exactly, and only the others need the careful one.
+_SPACE = r"[ \t\r\n]*+"
+_USUAL_FIELD = _SPACE + '"(?:procedure_id|quantity)":' + _SPACE + "[1-9][0-9]{0,8}" + _SPACE
+_USUAL_ELEMENT = rf"{_SPACE}\{{{_USUAL_FIELD}(?:,{_USUAL_FIELD})?\}}{_SPACE}"
+_USUAL_PAYLOAD = rf"\A\[{_USUAL_ELEMENT}(?:,{_USUAL_ELEMENT})*+\]\z"
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ESCAPED_QUOTE_OR_BACKSLASH = r'\\(\\|"|u0022)'
+_INTEGER = r"\A *[+-]?[0-9]+ *\z"
 
-def payload_elements(payload: str) -> Column:
-    """``procedure_id`` and ``quantity`` of each element as text, if ``payload`` is a JSON array.
 
-    A field is null when it is absent or JSON null, or when its element isn't an object. Such an
-    element fails the direct parse, and the payload is then parsed one element at a time.
+def payload_lines(payload: Column) -> Column:
+    """One ``(procedure_id, quantity, bad_integer)`` per element; null unless it is a JSON array.
 
-    Escaped quotes and backslashes become slashes first. No wanted name or value holds one, and
-    without them a string element can't pose as an object, nor the payload spell the end mark.
+    An absent or null quantity is 1, and an element that isn't an object has neither field. A
+    field that is present but isn't an integer, quoted or not, is null and sets ``bad_integer``.
     """
-    plain = f"regexp_replace({payload}, {_ESCAPED_QUOTE_OR_BACKSLASH}, {_ESCAPED_SLASH})"
-    direct = _whole_array(plain, _FIELDS, _END_MARK_FIELDS)
-    as_texts = _whole_array(plain, "string", _END_MARK)
-    one_element = f"IF(startswith(text, '{{'), from_json(text, '{_FIELDS}', {_STRICT_JSON}), NULL)"
-    one_by_one = f"transform({as_texts}, text -> {one_element})"
-    return F.expr(f"coalesce({direct}, {one_by_one})")
+    typed = F.from_json(payload, "array<struct<procedure_id: bigint, quantity: int>>")
+    usual = F.transform(typed, _usual_line)
+    checked = F.transform(F.transform(_elements(payload), _fields_as_text), _checked_line)
+    return F.when(payload.rlike(_USUAL_PAYLOAD), usual).otherwise(checked)
 
 
-def payload_checks(elements: str) -> dict[str, str]:
-    """The reasons why a list of elements can't be billed as a whole, in order."""
+def payload_checks(lines: str) -> dict[str, Column]:
+    """The reasons why a list of lines can't be billed as a whole, in order."""
+    count = F.array_size(lines)
     return {
-        "PAYLOAD_NOT_ARRAY": f"{elements} IS NULL",
-        "PAYLOAD_EMPTY": f"size({elements}) = 0",
-        "TOO_MANY_PROCEDURES": f"size({elements}) > {MAX_PROCEDURES}",
+        "PAYLOAD_NOT_ARRAY": count.isNull(),
+        "PAYLOAD_EMPTY": count == 0,
+        "TOO_MANY_PROCEDURES": count > MAX_PROCEDURES,
     }
 
 
-def strict_integer(text: str, sql_type: str) -> str:
-    """SQL for ``text`` as ``sql_type`` if it is a sign and ASCII digits that fit, else null."""
-    return f"IF({text} RLIKE {_INTEGER}, try_cast({text} AS {sql_type}), NULL)"
+def _elements(payload: Column) -> Column:
+    """The text of each element, if ``payload`` is one JSON array and nothing more.
 
+    Spark's parser ignores whatever follows the first value. So the payload is parsed together
+    with an end mark, a lone quote, which comes out second only if nothing was left over.
 
-def _whole_array(json: str, element_type: str, parsed_mark: str) -> str:
-    """SQL that parses ``json`` if it is one array and nothing more, and is null otherwise.
-
-    Spark's parser ignores whatever follows the first value. So the text is parsed together with
-    an end mark, which comes out second only if nothing was left over.
+    Escaped quotes and backslashes become slashes first. No wanted name or value holds one, and
+    without them the payload can't spell the end mark, nor a string element pose as an object.
     """
-    marked = f"concat('[', {json}, ',[', {_END_MARK}, ']]')"
-    parsed = f"from_json({marked}, 'array<array<{element_type}>>', {_STRICT_JSON})"
-    first_if_marked = f"two -> IF(get(two, 1) = array({parsed_mark}), two[0], NULL)"
-    return f"transform(array({parsed}), {first_if_marked})[0]"
+    plain = F.regexp_replace(payload, _ESCAPED_QUOTE_OR_BACKSLASH, r"\\/")
+    marked = F.concat(F.lit("["), plain, F.lit(r', ["\""]]'))
+    parsed = F.from_json(marked, "array<array<string>>", _STRICT_JSON)
+
+    def before_mark(values: Column) -> Column:
+        return F.when(F.get(values, 1) == F.lit(['"']), F.get(values, 0))
+
+    # Passed as an argument, the text is parsed once rather than for each use.
+    return F.transform(F.array(parsed), before_mark)[0]
+
+
+def _fields_as_text(element: Column) -> Column:
+    """Text keeps what a typed parse would lose: that ``"2"`` is an integer and ``1.0`` isn't."""
+    fields = F.from_json(element, "procedure_id string, quantity string", _STRICT_JSON)
+    return F.when(element.startswith("{"), fields)
+
+
+def _usual_line(fields: Column) -> Column:
+    return _line(fields["procedure_id"], F.coalesce(fields["quantity"], F.lit(1)), F.lit(False))
+
+
+def _checked_line(fields: Column) -> Column:
+    id_text, quantity_text = fields["procedure_id"], fields["quantity"]
+    procedure_id = _strict_integer(id_text, "bigint")
+    quantity = _strict_integer(F.coalesce(quantity_text, F.lit("1")), "int")
+    bad_integer = (id_text.isNotNull() & procedure_id.isNull()) | quantity.isNull()
+    return _line(procedure_id, quantity, bad_integer)
+
+
+def _strict_integer(text: Column, sql_type: str) -> Column:
+    return F.when(text.rlike(_INTEGER), text.try_cast(sql_type))
+
+
+def _line(procedure_id: Column, quantity: Column, bad_integer: Column) -> Column:
+    return F.struct(
+        procedure_id.alias("procedure_id"),
+        quantity.alias("quantity"),
+        bad_integer.alias("bad_integer"),
+    )

@@ -2,41 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterator, Mapping
 from string import Formatter
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ACCEPTED = "reason IS NULL"
-REJECTED = "reason IS NOT NULL"
 
+def is_accepted() -> Column:
+    """Whether a checked row passed: it has no ``reason``."""
+    return F.isnull("reason")
 
-def quoted(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
+def is_rejected() -> Column:
+    """Whether a checked row failed."""
+    return F.isnotnull("reason")
 
-def one_of(column: str, values: Iterable[str]) -> str:
-    """The SQL predicate that ``column`` equals one of ``values`` exactly."""
-    listed = ", ".join(map(quoted, values))
-    return f"{column} IN ({listed})" if listed else "false"
 
+def first_failure(checks: Mapping[str, Column | str]) -> Column:
+    """The first reason whose condition is true, or null. A null condition passes.
 
-def first_failure(checks: Mapping[str, str]) -> Column:
-    """The first reason whose SQL predicate is true, or null. A null predicate passes."""
-    cases = " ".join(f"WHEN {fails} THEN {quoted(reason)}" for reason, fails in checks.items())
-    return F.expr(f"CASE {cases} END")
+    As in ``DataFrame.where``, a condition is a column or SQL text.
+    """
+    conditions = (F.expr(fails) if isinstance(fails, str) else fails for fails in checks.values())
+    return F.coalesce(*map(F.when, conditions, checks))
 
 
 def message(templates: Mapping[str, str]) -> Column:
     """The text for the ``reason`` column; ``{name}`` in a template shows that column's value."""
-    cases = []
-    for reason, template in templates.items():
-        parts = []
-        for text, column, _, _ in Formatter().parse(template):
-            parts.append(quoted(text))
-            if column:
-                parts.append(f"coalesce(CAST({column} AS STRING), 'null')")
-        cases.append(f"WHEN {quoted(reason)} THEN concat({', '.join(parts)})")
-    return F.expr(f"CASE reason {' '.join(cases)} END")
+    reason = F.col("reason")
+    return F.coalesce(
+        *(F.when(reason == name, F.concat(*_pieces(text))) for name, text in templates.items())
+    )
+
+
+def _pieces(template: str) -> Iterator[Column]:
+    for text, column, _, _ in Formatter().parse(template):
+        yield F.lit(text)
+        if column:
+            yield F.coalesce(F.col(column).cast("string"), F.lit("null"))

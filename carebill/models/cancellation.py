@@ -4,33 +4,32 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carebill.functions.calendar import sql_day
-from carebill.models.peers import PEER_GROUP
+from carebill.functions.calendar import calendar_day
+from carebill.functions.status import has_status
+from carebill.models.peers import peer_groups
 from carebill.operators.joins import lookup
-from carebill.runtime import concurrently, materialize
+from carebill.runtime import materialize, materialize_all
 from carebill.schema import CANCELLED, COMPLETED
 from carebill.tables import Tables
 
 # A history counts as much as the overall rate once it has this many appointments.
-PRIOR_APPOINTMENTS = {"patient_id": 6, "doctor_id": 60, "peer_group": 60}
+PRIOR_APPOINTMENTS = {"patient": 6, "doctor": 60, "specialty": 60}
 
 # Histories are snapped to this step in log-odds. Every feature then has few values, so the model
 # iterates over a bounded number of weighted combinations instead of over all appointments.
 HISTORY_STEP = 0.1
 
-_INDICATORS = (
-    *(f"weekday(starts_at) = {weekday}" for weekday in (0, 1, 3, 4)),
-    *(f"hour(starts_at) >= {hour}" for hour in (10, 13, 16)),
-    *(f"year(starts_at) - born >= {age}" for age in (18, 35, 50, 65)),
-    "born IS NULL",
-    "covered_until IS NULL",
-    "covered_until < CAST(starts_at AS DATE)",
-)
+# Weekdays that get an effect of their own, Monday being 0, and where hours and ages are cut.
+WEEKDAYS = (0, 1, 3, 4)
+HOUR_CUTS = (10, 13, 16)
+AGE_CUTS = (18, 35, 50, 65)
 
 
 def cancellation_risk(db: Tables, cutoff: date) -> DataFrame:
@@ -42,88 +41,89 @@ def cancellation_risk(db: Tables, cutoff: date) -> DataFrame:
     ``cancelled`` shows what really happened, and is null while that is open.
     """
     visits = _visits(db, cutoff)
-    profiles = concurrently(
-        visits.sparkSession, lambda build: materialize(build(db, visits)), [_doctors, _patients]
-    )
-    doctors, patients = profiles[_doctors], profiles[_patients]
+    doctors, patients = materialize_all(_doctors(db, visits), _patients(db, visits))
     seen, cancelled = doctors.agg(*_summed_history()).first()
     overall = (cancelled + 1) / (seen + 2)
-    features = _features(visits, doctors, patients, overall)
-    risk = f"{overall!r}D" if cancelled in (0, seen) else _fit(features.where("NOT scored"))
-    return features.where("scored").selectExpr("appointment_id", "cancelled", f"{risk} AS risk")
-
-
-def _visits(db: Tables, cutoff: date) -> DataFrame:
-    """The appointments to learn from, which have a ``label``, and those to be ``scored``."""
-    cancelled = f"CASE status WHEN '{CANCELLED}' THEN true WHEN '{COMPLETED}' THEN false END"
-    scored = f"CAST(starts_at AS DATE) >= {sql_day(cutoff)}"
-    return (
-        db.appointments.selectExpr("*", f"{scored} AS scored", f"{cancelled} AS cancelled")
-        .withColumn("label", F.expr("IF(NOT scored, CAST(cancelled AS INT), NULL)"))
-        .where("scored OR label IS NOT NULL")
-    )
-
+    if cancelled in (0, seen):
+        flat_risk = F.lit(overall).alias("risk")
+        return visits.where("scored").select("appointment_id", "cancelled", flat_risk)
 
-def _history(visits: DataFrame, key: str) -> DataFrame:
-    return visits.groupBy(key).agg(
-        F.expr(f"count(label) AS {key}_seen"), F.expr(f"count_if(label = 1) AS {key}_cancelled")
+    features = _history_features(overall) | _indicators()
+    specialties = doctors.groupBy("peer_group").agg(*_summed_history())
+    described = (
+        lookup(visits, lookup(doctors, specialties, ["peer_group"]), ["doctor_id"])
+        .join(patients, "patient_id", "left")
+        .withColumns(features)
     )
+    model = _fit(described.where("NOT scored"), list(features))
+    # Six decimals hide the noise that the order of floating-point sums leaves in the weights.
+    risk = F.bround(vector_to_array(F.col("probability"))[1], 6).alias("risk")
+    return model.transform(described.where("scored")).select("appointment_id", "cancelled", risk)
 
 
-def _summed_history() -> list[Column]:
-    """The aggregates that turn doctors' histories into that of their group."""
-    return [
-        F.expr(f"coalesce(sum(doctor_id_{figure}), 0) AS peer_group_{figure}")
-        for figure in ("seen", "cancelled")
-    ]
+def _visits(db: Tables, cutoff: date) -> DataFrame:
+    """The appointments to learn from, which have a ``label``, and those to be ``scored``."""
+    cancelled = F.when(has_status(CANCELLED), True).when(has_status(COMPLETED), False)
+    scored = F.to_date("starts_at") >= calendar_day(cutoff)
+    label = F.when(~scored, cancelled.cast("int"))
+    marked = db.appointments.withColumns({"cancelled": cancelled, "scored": scored, "label": label})
+    return marked.where("scored OR label IS NOT NULL")
 
 
 def _doctors(db: Tables, visits: DataFrame) -> DataFrame:
-    groups = db.doctors.selectExpr("doctor_id", PEER_GROUP)
-    return _history(visits, "doctor_id").join(groups, "doctor_id", "left")
+    return _history(visits, "doctor").join(peer_groups(db.doctors), "doctor_id", "left")
 
 
 def _patients(db: Tables, visits: DataFrame) -> DataFrame:
-    cards = db.coverages.groupBy("patient_id").agg(
-        F.expr("max(coalesce(valid_until, DATE'9999-12-31')) AS covered_until")
-    )
-    births = db.patients.selectExpr("patient_id", "year(birth_date) AS born")
-    history = _history(visits, "patient_id")
+    last_day = F.coalesce("valid_until", calendar_day(date.max))
+    cards = db.coverages.groupBy("patient_id").agg(F.max(last_day).alias("covered_until"))
+    births = db.patients.select("patient_id", F.year("birth_date").alias("born"))
+    history = _history(visits, "patient")
     return history.join(births, "patient_id", "left").join(cards, "patient_id", "left")
 
 
-def _features(
-    visits: DataFrame, doctors: DataFrame, patients: DataFrame, overall: float
-) -> DataFrame:
-    """One numeric ``x_*`` column per feature. A row's own label is left out of its histories."""
+def _history(visits: DataFrame, person: str) -> DataFrame:
+    return visits.groupBy(f"{person}_id").agg(
+        F.count("label").alias(f"{person}_seen"), F.sum("label").alias(f"{person}_cancelled")
+    )
 
-    def log_odds(key: str) -> str:
-        prior = PRIOR_APPOINTMENTS[key]
-        cancelled = f"coalesce({key}_cancelled - coalesce(label, 0), 0)"
-        kept = f"coalesce({key}_seen - {key}_cancelled - coalesce(1 - label, 0), 0)"
-        odds = f"({cancelled} + {prior * overall}D) / ({kept} + {prior * (1 - overall)}D)"
-        return f"rint(ln({odds}) / {HISTORY_STEP}D)"
 
-    specialties = doctors.groupBy("peer_group").agg(*_summed_history())
-    rows = lookup(visits, lookup(doctors, specialties, ["peer_group"]), ["doctor_id"])
-    values = [*map(log_odds, PRIOR_APPOINTMENTS), *(f"IF({test}, 1, 0)" for test in _INDICATORS)]
-    return rows.join(patients, "patient_id", "left").selectExpr(
-        "appointment_id",
-        "cancelled",
-        "scored",
-        "label",
-        *(f"{value} AS x_{number}" for number, value in enumerate(values)),
-    )
+def _summed_history() -> list[Column]:
+    """The aggregates that turn doctors' histories into that of their group."""
+    return [
+        F.zeroifnull(F.sum("doctor_seen")).alias("specialty_seen"),
+        F.zeroifnull(F.sum("doctor_cancelled")).alias("specialty_cancelled"),
+    ]
 
 
-def _fit(training: DataFrame) -> str:
-    """Fit the model, and return it as SQL over the feature columns."""
-    names = [name for name in training.columns if name.startswith("x_")]
-    examples = materialize(training.groupBy("label", *names).count()).select(
-        "label", "count", array_to_vector(F.array(*names)).alias("features")
-    )
-    model = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=25, tol=1e-4).fit(examples)
-    weights = model.coefficients.toArray().tolist()
-    terms = (f"{weight!r}D * {name}" for weight, name in zip(weights, names, strict=True))
-    # Six decimals hide the noise that the order of floating-point sums leaves in the weights.
-    return f"bround(1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)}))), 6)"
+def _history_features(overall: float) -> dict[str, Column]:
+    """The log-odds of a cancellation by each history, which leaves out the row's own label."""
+    own_cancelled, own_seen = F.zeroifnull("label"), F.isnotnull("label").cast("int")
+    features = {}
+    for whose, prior in PRIOR_APPOINTMENTS.items():
+        cancelled = F.zeroifnull(F.col(f"{whose}_cancelled") - own_cancelled)
+        kept = F.zeroifnull(F.col(f"{whose}_seen") - own_seen) - cancelled
+        odds = (cancelled + prior * overall) / (kept + prior * (1 - overall))
+        features[f"{whose}_log_odds"] = F.rint(F.ln(odds) / HISTORY_STEP).cast("int")
+    return features
+
+
+def _indicators() -> dict[str, Column]:
+    weekday, hour = F.weekday("starts_at"), F.hour("starts_at")
+    age = F.year("starts_at") - F.col("born")
+    tests = {
+        **{f"on_weekday_{day}": weekday == day for day in WEEKDAYS},
+        **{f"from_hour_{cut}": hour >= cut for cut in HOUR_CUTS},
+        **{f"from_age_{cut}": age >= cut for cut in AGE_CUTS},
+        "age_unknown": age.isNull(),
+        "no_card": F.isnull("covered_until"),
+        "cards_expired": F.col("covered_until") < F.to_date("starts_at"),
+    }
+    return {name: test.eqNullSafe(True) for name, test in tests.items()}
+
+
+def _fit(training: DataFrame, features: list[str]) -> PipelineModel:
+    examples = materialize(training.groupBy("label", *features).count())
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    regression = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=25, tol=1e-4)
+    return Pipeline(stages=[assembler, regression]).fit(examples)

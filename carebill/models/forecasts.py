@@ -1,17 +1,18 @@
 """Forecasts of demand and billing, each beside what really happened.
 
 Both reduce the tables to one figure per series and period in a single pass and fit on that with
-aggregates. Nothing from the first forecast period on affects a forecast.
+aggregates. ``ahead`` numbers the periods from the first forecast one, so the past is negative.
+Nothing from that period on affects a forecast.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carebill.functions.calendar import sql_day
+from carebill.functions.calendar import calendar_day, month_number
 from carebill.functions.money import or_zero
 from carebill.reports.billing import invoice_months
 from carebill.runtime import materialize
@@ -23,6 +24,12 @@ PRIOR_APPOINTMENTS = 200
 # How far the billing forecast follows last year's season and the growth since: 0 is not at all.
 SEASON_WEIGHT = 0.5
 
+# Growth is measured over this many of the latest months, against the same months a year before.
+GROWTH_MONTHS = 6
+
+# A thin history can suggest any factor, so none is believed beyond this one.
+MAX_SEASONAL_FACTOR = 2
+
 
 def demand_forecast(db: Tables, start: date, days: int = 28, weeks_back: int = 8) -> DataFrame:
     """``(specialty, day, actual, forecast)``: appointments per day for ``days`` from ``start``.
@@ -30,35 +37,34 @@ def demand_forecast(db: Tables, start: date, days: int = 28, weeks_back: int = 8
     The forecast is the specialty's weekly mean over the ``weeks_back`` weeks before ``start``,
     spread over the weekdays. Small specialties borrow the weekday pattern of the whole practice.
     """
-    ahead = f"datediff(CAST(starts_at AS DATE), {sql_day(start)})"
+    first_day, ahead = calendar_day(start), F.col("ahead")
     daily = materialize(
-        db.appointments.selectExpr("doctor_id", f"{ahead} AS ahead")
-        .where(F.col("ahead") < days)
+        db.appointments.where(F.to_date("starts_at") < F.date_add(first_day, days))
         .join(db.doctors.where("specialty IS NOT NULL"), "doctor_id")
-        .groupBy("specialty", "ahead")
+        .groupBy("specialty", F.datediff("starts_at", first_day).alias("ahead"))
         .count()
     )
-    past = daily.where("ahead < 0")
-    recent = f"IF(ahead >= {-7 * weeks_back}, count, 0)"
-    by_weekday = ", ".join(f"sum(IF(pmod(ahead, 7) = {day}, {recent}, 0))" for day in range(7))
-    pattern = F.expr(f"struct(array({by_weekday}) AS by_weekday, sum({recent}) AS in_all)")
-
-    usual_share = "practice.by_weekday[ahead % 7] / greatest(practice.in_all, 1)"
-    share = (
-        f"(own.by_weekday[ahead % 7] + {PRIOR_APPOINTMENTS} * {usual_share})"
-        f" / (own.in_all + {PRIOR_APPOINTMENTS})"
-    )
+    past = daily.where(ahead < 0)
+    weekday = F.pmod(ahead, 7)
+    recent = F.when(ahead >= -7 * weeks_back, F.col("count")).otherwise(0)
+    by_weekday = F.array(*(F.sum(F.when(weekday == day, recent).otherwise(0)) for day in range(7)))
+    pattern = F.struct(by_weekday.alias("by_weekday"), F.sum(recent).alias("in_all"))
+
+    own, practice = F.col("own"), F.col("practice")
+    usual_share = practice["by_weekday"][weekday] / F.greatest(practice["in_all"], F.lit(1))
+    borrowed = PRIOR_APPOINTMENTS * usual_share
+    share = (own["by_weekday"][weekday] + borrowed) / (own["in_all"] + PRIOR_APPOINTMENTS)
     return (
         past.groupBy("specialty")
         .agg(pattern.alias("own"))
         .withColumn("practice", past.agg(pattern).scalar())
-        .selectExpr("*", f"explode(sequence(0, {days - 1})) AS ahead")
+        .withColumn("ahead", _each_period(days))
         .join(daily, ["specialty", "ahead"], "left")
-        .selectExpr(
+        .select(
             "specialty",
-            f"{sql_day(start)} + ahead AS day",
-            "coalesce(count, 0) AS actual",
-            f"own.in_all / {weeks_back} * {share} AS forecast",
+            F.date_add(first_day, ahead).alias("day"),
+            F.zeroifnull("count").alias("actual"),
+            (own["in_all"] / weeks_back * share).alias("forecast"),
         )
     )
 
@@ -71,43 +77,49 @@ def billing_forecast(db: Tables, start: date, months: int = 3) -> DataFrame:
     """
     if not 1 <= months <= 12:
         raise ValueError("The forecast reaches one to twelve months ahead")
-    ahead = f"year(starts_at) * 12 + month(starts_at) - {start.year * 12 + start.month}"
-    visits = db.appointments.selectExpr("appointment_id", f"{ahead} AS ahead")
+    first_month, ahead = calendar_day(start.replace(day=1)), F.col("ahead")
+    months_ahead = month_number("starts_at") - month_number(first_month)
+    visits = db.appointments.select("appointment_id", months_ahead.alias("ahead"))
     monthly = materialize(
         db.invoice_items.join(invoice_months(db), "invoice_id")
-        .join(visits.where(f"ahead BETWEEN -18 AND {months - 1}"), "appointment_id")
+        .join(visits.where(ahead.between(-12 - GROWTH_MONTHS, months - 1)), "appointment_id")
         .groupBy("insurer_id", "ahead")
         .agg(F.sum("amount").alias("amount"), F.count("amount").alias("items"))
     )
     levels = (
-        monthly.where("ahead BETWEEN -12 AND -1")
+        monthly.where(ahead.between(-12, -1))
         .groupBy("insurer_id")
-        .agg(F.expr("CAST(sum(amount) AS DOUBLE) / 12 AS level"))
+        .agg((F.sum("amount").cast("double") / 12).alias("level"))
     )
-    factors = monthly.selectExpr(f"array({', '.join(map(_seasonal_factor, range(months)))})")
+    factors = monthly.agg(F.array(*map(_seasonal_factor, range(months))))
     return (
         db.insurers.join(levels, "insurer_id", "left")
         .withColumn("factors", factors.scalar())
-        .selectExpr("*", f"explode(sequence(0, {months - 1})) AS ahead")
+        .withColumn("ahead", _each_period(months))
         .join(monthly, ["insurer_id", "ahead"], "left")
         .select(
             "insurer_id",
-            F.expr(f"add_months({sql_day(start.replace(day=1))}, ahead) AS visit_month"),
+            F.add_months(first_month, ahead).alias("visit_month"),
             or_zero("amount").alias("actual"),
-            F.expr("greatest(level, 0D) * factors[ahead] AS forecast"),
+            (F.greatest("level", F.lit(0.0)) * F.col("factors")[ahead]).alias("forecast"),
         )
     )
 
 
-def _seasonal_factor(ahead: int) -> str:
-    """SQL for a coming month relative to the past year's mean: that month a year ago, grown since.
+def _each_period(periods: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(periods - 1)))
+
+
+def _seasonal_factor(month: int) -> Column:
+    """A coming month relative to the past year's mean: that month a year ago, grown since.
 
     It is taken from item counts, which one costly procedure can't sway, and is 1 without history.
     """
 
-    def items(first: int, last: int) -> str:
-        return f"sum(IF(ahead BETWEEN {first} AND {last}, items, 0))"
+    def items(first: int, last: int) -> Column:
+        return F.sum(F.when(F.col("ahead").between(first, last), F.col("items")).otherwise(0))
 
-    growth = f"try_divide({items(-6, -1)}, {items(-18, -13)})"
-    factor = f"try_divide({items(ahead - 12, ahead - 12)} * {growth}, {items(-12, -1)} / 12)"
-    return f"1 + {SEASON_WEIGHT} * (least(coalesce({factor}, 1), 2) - 1)"
+    growth = F.try_divide(items(-GROWTH_MONTHS, -1), items(-12 - GROWTH_MONTHS, -13))
+    factor = F.try_divide(items(month - 12, month - 12) * growth, items(-12, -1) / 12)
+    believed = F.least(F.coalesce(factor, F.lit(1)), F.lit(MAX_SEASONAL_FACTOR))
+    return 1 + SEASON_WEIGHT * (believed - 1)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carebill.models.peers import PEER_GROUP
-from carebill.operators.joins import lookup, union_all
+from carebill.models.peers import peer_groups
+from carebill.operators.joins import lookup
 from carebill.operators.ordering import assign_ids
 from carebill.reports.procedures import list_values, priced_lines
-from carebill.runtime import concurrently, materialize
+from carebill.runtime import materialize, materialize_all
 from carebill.tables import Tables
 
 MEASURES = ("mix", "charge", "markup")
@@ -33,85 +35,99 @@ def unusual_billing_doctors(db: Tables) -> DataFrame:
     null without colleagues to compare with. ``score`` combines them, ``main_signal`` names the
     largest, and ``place`` counts from 1. Keeping to common procedures is not held against anyone.
     """
-    doctors = db.doctors.selectExpr("doctor_id", "name AS doctor", "specialty")
-    moments = concurrently(
-        doctors.sparkSession, lambda values: _moments(db, values(db)), [_mix, _charges]
-    )
+    uses, charges = materialize_all(_procedure_uses(db), _moments(db, _charges(db)))
+    moments = materialize(_moments(db, _surprises(uses))).unionByName(charges)
+
+    def of(measure: str, value: Column) -> Column:
+        return F.max(F.when(F.col("measure") == measure, value))
+
     figures = (
-        _against_colleagues(union_all(moments.values()))
+        _against_colleagues(moments)
         .groupBy("doctor_id")
         .agg(
-            F.expr("sum(IF(measure = 'mix', n, 0)) AS line_count"),
-            F.expr("sum(IF(measure = 'charge', n, 0)) AS item_count"),
-            *(F.expr(f"max(IF(measure = '{m}', bround(z, 4), NULL)) AS {m}_z") for m in MEASURES),
+            F.zeroifnull(of("mix", F.col("n"))).alias("line_count"),
+            F.zeroifnull(of("charge", F.col("n"))).alias("item_count"),
+            *(of(measure, F.bround("z", 4)).alias(f"{measure}_z") for measure in MEASURES),
         )
     )
-    sizes = "array(greatest(mix_z, 0), greatest(abs(charge_z), 0), greatest(abs(markup_z), 0))"
-    names = ", ".join(f"'{measure}'" for measure in MEASURES)
-    largest = f"elt(CAST(array_position(sizes, array_max(sizes)) AS INT), {names})"
-    leads = (
-        doctors.join(figures, "doctor_id")
-        .withColumn("sizes", F.expr(sizes))
-        .withColumn("score", F.expr("bround(hypot(sizes[0], hypot(sizes[1], sizes[2])), 4)"))
-        .withColumn("main_signal", F.expr(f"IF(score > 0, {largest}, NULL)"))
-        .drop("sizes")
-    )
+    doctors = db.doctors.selectExpr("doctor_id", "name AS doctor", "specialty")
+    leads = _with_score(doctors.join(figures, "doctor_id"))
     ranked = assign_ids(leads, "place", 0, [F.desc("score"), "doctor_id"])
     return ranked.select("place", *leads.columns)
 
 
-def _mix(db: Tables) -> DataFrame:
-    """Each line's surprise: minus the logarithm of its procedure's share among the colleagues."""
-    # Both windows hold at most one row per entry of the price list.
-    uses = materialize(
+def _procedure_uses(db: Tables) -> DataFrame:
+    """How often each doctor does each procedure. The price list bounds a doctor's rows."""
+    return (
         priced_lines(db)
         .join(db.appointments, "appointment_id")
         .groupBy("doctor_id", "procedure_id")
-        .agg(F.count("*").alias("weight"))
-        .withColumn("own_lines", F.expr("sum(weight) OVER (PARTITION BY doctor_id)"))
-        .join(db.doctors.selectExpr("doctor_id", PEER_GROUP), "doctor_id")
+        .agg(F.count("*").alias("uses"))
+        .withColumn("lines", F.sum("uses").over(Window.partitionBy("doctor_id")))
+        .join(peer_groups(db.doctors), "doctor_id")
     )
+
+
+def _surprises(uses: DataFrame) -> DataFrame:
+    """Each line's surprise: minus the logarithm of its procedure's share among the colleagues."""
     usual = (
         uses.groupBy("peer_group", "procedure_id")
-        .agg(F.sum("weight").alias("group_uses"))
-        .withColumn("group_lines", F.expr("sum(group_uses) OVER (PARTITION BY peer_group)"))
+        .agg(F.sum("uses").alias("group_uses"))
+        .withColumn("group_lines", F.sum("group_uses").over(Window.partitionBy("peer_group")))
     )
-    surprise = "-ln((group_uses - weight + 0.5D) / (group_lines - own_lines + 1))"
-    return lookup(uses, usual, ["peer_group", "procedure_id"]).selectExpr(
-        "doctor_id", "weight", "'mix' AS measure", f"{surprise} AS value"
+    share = (_of_colleagues("uses") + 0.5) / (_of_colleagues("lines") + 1)
+    return lookup(uses, usual, ["peer_group", "procedure_id"]).withColumns(
+        {"measure": F.lit("mix"), "value": -F.ln(share), "weight": F.col("uses")}
     )
 
 
 def _charges(db: Tables) -> DataFrame:
     """The logarithms of each item's amount and of its ratio to the list value."""
     visits = db.appointments.join(list_values(db), "appointment_id", "left")
-    items = lookup(db.invoice_items.where("amount > 0"), visits, ["appointment_id"], "inner")
-    both = "stack(2, 'charge', ln(amount), 'markup', ln(amount) - ln(list_value))"
-    values = items.selectExpr("doctor_id", "1L AS weight", f"{both} AS (measure, value)")
-    return values.where("value IS NOT NULL")
+    return (
+        lookup(db.invoice_items.where("amount > 0"), visits, ["appointment_id"], "inner")
+        .withColumns({"charge": F.ln("amount"), "markup": F.ln("amount") - F.ln("list_value")})
+        .unpivot("doctor_id", ["charge", "markup"], "measure", "value")
+        .where("value IS NOT NULL")
+        .withColumn("weight", F.lit(1))
+    )
 
 
 def _moments(db: Tables, values: DataFrame) -> DataFrame:
+    """Count, sum and sum of squares per doctor and measure, from which any group's follow."""
+    weight, value = F.col("weight"), F.col("value")
     moments = values.groupBy("doctor_id", "measure").agg(
-        F.expr("sum(weight) AS n"),
-        F.expr("sum(weight * value) AS total"),
-        F.expr("sum(weight * value * value) AS squares"),
+        F.sum(weight).alias("n"),
+        F.sum(weight * value).alias("total"),
+        F.sum(weight * value * value).alias("squares"),
     )
-    return materialize(moments.join(db.doctors.selectExpr("doctor_id", PEER_GROUP), "doctor_id"))
+    return moments.join(peer_groups(db.doctors), "doctor_id")
 
 
 def _against_colleagues(moments: DataFrame) -> DataFrame:
     """Add ``z``: the doctor's mean against that of the peer group without the doctor."""
-    moments = moments.withColumn("peer_group", F.expr("IF(measure = 'markup', '', peer_group)"))
+    everyone = F.when(F.col("measure") == "markup", "")
+    moments = moments.withColumn("peer_group", F.coalesce(everyone, "peer_group"))
     peers = moments.groupBy("peer_group", "measure").agg(
         *(F.sum(name).alias(f"group_{name}") for name in ("n", "total", "squares"))
     )
-    variance = "(group_squares - squares) / others - usual * usual"
-    spread = f"sqrt(greatest({variance}, {MIN_SPREAD**2}D))"
-    error = f"{spread} * sqrt(1 / n + 1 / others + {ORDINARY_DIFFERENCE**2}D)"
-    return (
-        lookup(moments, peers, ["peer_group", "measure"])
-        .withColumn("others", F.expr("nullif(group_n - n, 0)"))
-        .withColumn("usual", F.expr("(group_total - total) / others"))
-        .withColumn("z", F.expr(f"(total / n - usual) / ({error})"))
-    )
+    n, others = F.col("n"), F.nullifzero(_of_colleagues("n"))
+    usual = _of_colleagues("total") / others
+    variance = F.greatest(_of_colleagues("squares") / others - usual * usual, F.lit(MIN_SPREAD**2))
+    error = F.sqrt(variance * (1 / n + 1 / others + ORDINARY_DIFFERENCE**2))
+    compared = lookup(moments, peers, ["peer_group", "measure"])
+    return compared.withColumn("z", (F.col("total") / n - usual) / error)
+
+
+def _of_colleagues(figure: str) -> Column:
+    """A sum over the peer group, less the doctor's own part."""
+    return F.col(f"group_{figure}") - F.col(figure)
+
+
+def _with_score(figures: DataFrame) -> DataFrame:
+    departures = {"mix": F.col("mix_z"), "charge": F.abs("charge_z"), "markup": F.abs("markup_z")}
+    sizes = {measure: F.greatest(z, F.lit(0)) for measure, z in departures.items()}
+    largest = F.nullifzero(F.greatest(*sizes.values()))
+    score = F.bround(reduce(F.hypot, sizes.values()), 4)
+    signal = F.coalesce(*(F.when(size == largest, measure) for measure, size in sizes.items()))
+    return figures.withColumns({"score": score, "main_signal": signal})

@@ -1,4 +1,12 @@
 """Which doctors count as colleagues."""
 
-# The specialty regardless of case and spacing. Doctors without one have no group.
-PEER_GROUP = "nullif(lower(replace(specialty, ' ', '')), '') AS peer_group"
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def peer_groups(doctors: DataFrame) -> DataFrame:
+    """``(doctor_id, peer_group)``: the specialty regardless of case and spacing, or null."""
+    plain = F.lower(F.replace("specialty", F.lit(" ")))
+    return doctors.select("doctor_id", F.nullif(plain, F.lit("")).alias("peer_group"))

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carebill.reports.patients import patient_activity
@@ -25,32 +25,32 @@ def patient_segments(db: Tables, segments: int = 5, seed: int = 1) -> DataFrame:
     are only read to fill them and to be assigned to the nearest centre.
     """
     activity = materialize(patient_activity(db))
-    logs = [f"log1p(greatest(CAST({name} AS DOUBLE), 0D))" for name in MEASURES]
-    moments = activity.selectExpr(
-        *(f"array(avg({x}), IF(min({x}) < max({x}), stddev_pop({x}), 0))" for x in logs)
-    ).first()
-    if not any(deviation for _, deviation in moments):
+    axes = _standardized_logs(activity)
+    if not axes:
         return activity.withColumn("segment", F.lit(0))
-    axes = [
-        f"({x} - {mean!r}D) / {deviation!r}D" if deviation else "0D"
-        for x, (mean, deviation) in zip(logs, moments, strict=True)
+
+    model = _fit(activity, axes, segments, seed)
+    centres = [centre.tolist() for centre in model.clusterCenters()]
+    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
+    assigned = model.transform(activity.withColumn("features", array_to_vector(F.array(*axes))))
+    return assigned.select(*activity.columns, numbers[F.col("prediction")].alias("segment"))
+
+
+def _standardized_logs(activity: DataFrame) -> list[Column]:
+    """One coordinate per measure in which the patients differ at all."""
+    logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES]
+    moments = (F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in logs)
+    return [
+        (x - mean) / deviation
+        for x, (mean, deviation, varies) in zip(logs, activity.agg(*moments).first(), strict=True)
+        if varies
     ]
-    distances = ", ".join(
-        " + ".join(f"pow({axis} - {at!r}D, 2)" for axis, at in zip(axes, centre, strict=True))
-        for centre in _centres(activity, axes, segments, seed)
-    )
-    return activity.selectExpr("*", f"array({distances}) AS distances").selectExpr(
-        "patient_id",
-        *MEASURES,
-        "CAST(array_position(distances, array_min(distances)) - 1 AS INT) AS segment",
-    )
-
-
-def _centres(activity: DataFrame, axes: list[str], segments: int, seed: int) -> list[list[float]]:
-    middle = ", ".join(f"(floor({axis} / {GRID_STEP}D) + 0.5D) * {GRID_STEP}D" for axis in axes)
-    cells = activity.groupBy(F.expr(f"array({middle})").alias("cell")).count()
-    points = materialize(cells.sortWithinPartitions("cell")).select(
-        array_to_vector(F.col("cell")).alias("features"), "count"
-    )
+
+
+def _fit(activity: DataFrame, axes: list[Column], segments: int, seed: int) -> KMeansModel:
+    middle = F.array(*((F.floor(axis / GRID_STEP) + 0.5) * GRID_STEP for axis in axes))
+    cells = activity.groupBy(middle.alias("cell")).count()
+    # The first centres are drawn by position, so the cells are put in a repeatable order.
+    points = materialize(cells.sortWithinPartitions("cell"))
     kmeans = KMeans(k=segments, seed=seed, weightCol="count", maxIter=50, tol=GRID_STEP / 2)
-    return sorted(centre.tolist() for centre in kmeans.fit(points).clusterCenters())
+    return kmeans.fit(points.withColumn("features", array_to_vector(F.col("cell"))))

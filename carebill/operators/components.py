@@ -31,7 +31,7 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's higher neighbours over to its lowest neighbour."""
     onward = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return lookup(edges, onward, ["low"]).selectExpr("high", "coalesce(lowest, low) AS low")
+    return lookup(edges, onward, ["low"]).select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -42,6 +42,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other neighbour."""
-    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    nodes = ends.groupBy("node").agg(F.expr("count(*) > 1 AND max(is_high) AS unfinished"))
-    return nodes.where("unfinished").isEmpty()
+    nodes = (
+        edges.unpivot([], ["high", "low"], "end", "node")
+        .groupBy("node")
+        .agg(F.count("*").alias("neighbours"), F.bool_or(F.col("end") == "high").alias("has_lower"))
+    )
+    return nodes.where("has_lower AND neighbours > 1").isEmpty()

@@ -18,19 +18,20 @@ def frequent_pairs(rows: DataFrame, at_least: int, small_basket: int = SMALL_BAS
     all of them, are collapsed into distinct item sets and counted within one row each. Larger
     ones are never gathered; they are counted by joins, so the threshold changes no result.
     """
-    large = materialize(rows.groupBy("basket").count().where(f"count > {small_basket}"))
+    is_frequent = F.col("together") >= at_least
+    large = materialize(rows.groupBy("basket").count().where(F.col("count") > small_basket))
     if large.isEmpty():
-        return _count_small(rows).where(f"together >= {at_least}")
+        return _count_small(rows).where(is_frequent)
 
     in_small = materialize(_count_small(lookup(rows, large, ["basket"], "left_anti")))
     members = lookup(rows, large, ["basket"], "left_semi").distinct()
-    spread = members.groupBy("item").agg(F.expr(f"count(*) >= {at_least} AS widespread"))
+    spread = members.groupBy("item").agg((F.count("*") >= at_least).alias("widespread"))
     members = materialize(lookup(members, spread, ["item"]))
     return (
         union_all([in_small, _probe_large(in_small, members), _count_widespread(members)])
         .groupBy("a", "b")
         .agg(F.sum("together").alias("together"))
-        .where(f"together >= {at_least}")
+        .where(is_frequent)
     )
 
 
@@ -70,7 +71,7 @@ def _count_widespread(members: DataFrame) -> DataFrame:
     its own, so the work of one basket spreads over many tasks.
     """
     common = members.where("widespread")
-    tiles = common.groupBy("basket").agg(F.expr(f"ceil(count(*) / {SMALL_BASKET}) AS tiles"))
+    tiles = common.groupBy("basket").agg(F.ceil(F.count("*") / SMALL_BASKET).alias("tiles"))
     tiled = lookup(common, tiles, ["basket"])
     firsts = tiled.selectExpr("basket", "pmod(xxhash64(item), tiles) AS tile", "item AS a")
     seconds = tiled.selectExpr("basket", "explode(sequence(0, tiles - 1)) AS tile", "item AS b")

@@ -7,7 +7,7 @@ import sys
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carebill.operators.joins import lookup
@@ -37,12 +37,11 @@ def first_fit(claims: DataFrame, taken: DataFrame, block_rows: int = BLOCK_ROWS)
     of ``block_rows``, and each block is served on its own, knowing only those counts for all
     that came before it. A task holds one block and one count per distinct place named.
     """
-    blocks = assign_ids(claims, "turn", -1, ["queue", "claim"]).selectExpr(
-        f"turn DIV {block_rows} AS block", "queue", "claim", "place"
-    )
+    in_turn = assign_ids(claims, "turn", -1, ["queue", "claim"])
+    blocks = in_turn.select(F.floor(F.col("turn") / block_rows).alias("block"), *claims.columns)
     work = blocks.unionByName(_demand_ahead(blocks, taken), allowMissingColumns=True)
     return (
-        work.withColumn("bundle", F.expr(f"pmod(xxhash64(queue), {_BUNDLES})"))
+        work.withColumn("bundle", F.pmod(F.xxhash64("queue"), _BUNDLES))
         .groupBy("block", "bundle")
         .applyInArrow(_serve, "claim long, place long")
     )
@@ -56,15 +55,15 @@ def _demand_ahead(blocks: DataFrame, taken: DataFrame) -> DataFrame:
     named = blocks.selectExpr("queue", "place", "block + 1 AS known_from").unionByName(
         taken.selectExpr("queue", "place", "0L AS known_from")
     )
-    by_place = "(PARTITION BY queue, place ORDER BY known_from)"
+    by_place = Window.partitionBy("queue", "place").orderBy("known_from")
     return (
         lookup(named.groupBy("queue", "place", "known_from").count(), spans, ["queue"], "inner")
-        .selectExpr(
+        .select(
             "queue",
             "place",
-            f"sum(count) OVER {by_place} AS ahead",
-            "greatest(known_from, first_block) AS from_block",
-            f"least(lead(known_from) OVER {by_place} - 1, last_block) AS to_block",
+            F.sum("count").over(by_place).alias("ahead"),
+            F.greatest("known_from", "first_block").alias("from_block"),
+            F.least(F.lead("known_from").over(by_place) - 1, "last_block").alias("to_block"),
         )
         .where("from_block <= to_block")
         .selectExpr("explode(sequence(from_block, to_block)) AS block", "queue", "place", "ahead")

@@ -16,12 +16,18 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     partitions. But it splits only when both sides come straight from a shuffle and nothing
     after the join counts on its partitioning, which a ``table`` aggregated on the key, or a later
     step on the same key, would silently prevent. Recomputing the key on either side of the join
-    removes both obstacles.
+    removes both obstacles. Unlike a fixed salt, this repeats only the partitions that are hot.
     """
-    recomputed = {name: F.expr(f"greatest({name}, {name})") for name in key}
+    recomputed = {name: F.greatest(name, name) for name in key}
     return rows.join(table.withColumns(recomputed), list(key), how).withColumns(recomputed)
 
 
+def flag(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """Add the boolean ``name``: whether the row's key is in ``keys``, which must be distinct."""
+    found = lookup(rows, keys.withColumn(name, F.lit(True)), keys.columns)
+    return found.withColumn(name, F.isnotnull(name))
+
+
 def narrow(
     table: DataFrame, rows: DataFrame, key: Sequence[str], bound: DataFrame | None = None
 ) -> DataFrame:
@@ -46,12 +52,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def flag(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
-    """Add the boolean ``name``: whether the row's key is in ``keys``, which must be distinct."""
-    found = lookup(rows, keys.selectExpr("*", f"true AS {name}"), keys.columns)
-    return found.withColumn(name, F.expr(f"{name} IS NOT NULL"))
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames with the same columns."""
     return reduce(DataFrame.unionByName, frames)

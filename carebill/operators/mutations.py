@@ -28,14 +28,18 @@ class Change:
     edit: Callable[[DataFrame], DataFrame] | None = None
 
     def apply(self, table: DataFrame) -> DataFrame:
-        kept = table if self.edit is None else self.edit(table).select(*table.columns)
-        return kept if self.added is None else kept.union(self.added.select(*table.columns))
+        """``table`` after the change, with the same columns in the same types."""
+        kept = table if self.edit is None else _shaped_like(table, self.edit(table))
+        return kept if self.added is None else kept.union(_shaped_like(table, self.added))
 
     def touched_rows(self, table: DataFrame) -> DataFrame:
-        """The rows of ``table`` that the edit needs to see. A null in a key matches a null."""
-        key = f"struct({', '.join(self.touched.columns)}) AS _key"
-        keyed = table.selectExpr("*", key)
-        return keyed.join(self.touched.selectExpr(key), "_key", "left_semi").drop("_key")
+        """The rows of ``table`` that the edit needs to see.
+
+        Keys are compared by hash, so a null matches a null. A collision only adds a row.
+        """
+        key_hash = F.xxhash64(*self.touched.columns).alias("_hash")
+        hits = table.select("*", key_hash).join(self.touched.select(key_hash), "_hash", "left_semi")
+        return hits.drop("_hash")
 
 
 def append(rows: DataFrame) -> Change:
@@ -63,15 +67,15 @@ def update_rows(values: DataFrame, key: Sequence[str], newer: str | None = None)
     overwritten by values in which that column is higher, so they may arrive in any order.
     """
     updated = [name for name in values.columns if name not in key]
-    new = values.selectExpr(*key, f"struct({', '.join(updated)}) AS _new")
-    applies = "_new IS NOT NULL"
+    packed = values.select(*key, F.struct(*updated).alias("_new"))
+    new = F.col("_new")
+    applies = new.isNotNull()
     if newer:
-        applies += f" AND ({newer} IS NULL OR _new.{newer} > {newer})"
+        applies &= F.isnull(newer) | (new[newer] > F.col(newer))
 
     def edit(table: DataFrame) -> DataFrame:
-        return table.join(new, list(key), "left").selectExpr(
-            *(f"IF({applies}, _new.{c}, {c}) AS {c}" if c in updated else c for c in table.columns)
-        )
+        overwritten = {name: F.when(applies, new[name]).otherwise(F.col(name)) for name in updated}
+        return table.join(packed, list(key), "left").withColumns(overwritten)
 
     return Change(touched=values.select(*key), edit=edit)
 
@@ -99,6 +103,11 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     return _one_per_key(rows, key, order, F.max_by)
 
 
+def _shaped_like(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """A union would widen the table's types instead, away from those of its other files."""
+    return rows.to(table.schema.toNullable())
+
+
 def _one_per_key(
     rows: DataFrame, key: Sequence[str], order: str, pick: Callable[[str, str], Column]
 ) -> DataFrame:

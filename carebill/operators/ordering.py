@@ -2,100 +2,100 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carebill.operators.joins import lookup, narrow
 from carebill.runtime import materialize
 
-# monotonically_increasing_id() keeps the partition above this many bits of row position.
-_POSITION_BITS = 33
+# monotonically_increasing_id() counts the rows of each partition from a multiple of this.
+_PARTITION_STRIDE = 2**33
 
 
 def first_valid(
-    rows: DataFrame, key: Sequence[str], order: str, valid: str, held: DataFrame | None = None
+    rows: DataFrame, key: Sequence[str], order: str, valid: Column, held: DataFrame | None = None
 ) -> DataFrame:
     """Let the first valid row per key win, as if the rows had arrived one at a time.
 
-    Adds ``too_late``: true when the row's key is in ``held``, or a row that satisfies the SQL
-    predicate ``valid`` has that key and a lower ``order``. Null keys are never contested.
+    Adds ``too_late``: true when the row's key is in ``held``, or a ``valid`` row has that key and
+    a lower ``order``. Null keys are never contested.
 
     Winners come from an aggregate rather than a window, so a hot key shrinks before the shuffle,
     and only contested keys are joined back. ``rows`` is read more than once.
     """
-    claims = rows.selectExpr(
-        *key, f"IF({valid}, {order}, NULL) AS _first", f"{order} AS _last", "false AS _held"
+    turn = F.col(order)
+    claims = rows.select(
+        *key, F.when(valid, turn).alias("_winner"), turn.alias("_last"), F.lit(False).alias("_held")
     )
     if held is not None:
-        stored = narrow(held.select(*key), rows, key).selectExpr("*", "true AS _held")
+        stored = narrow(held.select(*key), rows, key).withColumn("_held", F.lit(True))
         claims = claims.unionByName(stored, allowMissingColumns=True)
     contested = (
         claims.groupBy(*key)
         .agg(
-            F.min("_first").alias("_first"),
+            F.min("_winner").alias("_winner"),
             F.max("_last").alias("_last"),
-            F.max("_held").alias("_held"),
+            F.bool_or("_held").alias("_held"),
         )
-        .where("_held AND _last IS NOT NULL OR _last > _first")
-    )
-    return (
-        lookup(rows, contested, key)
-        .withColumn("too_late", F.expr(f"coalesce(_held OR {order} > _first, false)"))
-        .drop("_first", "_last", "_held")
+        .where("(_held AND _last IS NOT NULL) OR _last > _winner")
     )
+    too_late = F.coalesce(F.col("_held") | (turn > F.col("_winner")), F.lit(False))
+    return lookup(rows, contested, key).select(*rows.columns, too_late.alias("too_late"))
 
 
 def assign_ids(
-    rows: DataFrame, name: str, last_id: int, order: Sequence[str | Column], only: str = "true"
+    rows: DataFrame,
+    name: str,
+    last_id: int,
+    order: Sequence[str | Column],
+    only: Column | None = None,
 ) -> DataFrame:
     """Add ``name``: consecutive ids after ``last_id``, following ``order``, which has no ties.
 
-    Rows for which the SQL predicate ``only`` isn't true get null and use up no id. The rows are
-    sorted into ranges and written once, so the ids can't change afterwards. Only one count per
-    range is collected; a row's id is its place in its range plus the sizes of the ranges before.
+    If ``only`` is given, rows for which it isn't true get null and use up no id. The rows are
+    sorted into even ranges and written once, so the ids can't change afterwards. A row's id is
+    its place in its range plus the sizes of the ranges before.
     """
+    numbered = F.lit(True) if only is None else only.eqNullSafe(True)
+    place = F.monotonically_increasing_id() % _PARTITION_STRIDE
     ranged = materialize(
         rows.repartitionByRange(*order)
-        .withColumn("_skipped", F.expr(f"({only}) IS NOT TRUE"))
-        .sortWithinPartitions("_skipped", *order)
-        .withColumn("_position", F.monotonically_increasing_id())
+        .withColumn("_numbered", numbered)
+        .sortWithinPartitions(F.desc("_numbered"), *order)
+        .withColumns({"_range": F.spark_partition_id(), "_place": place})
     )
-    which_range = f"CAST(shiftright(_position, {_POSITION_BITS}) AS INT)"
-    place = f"(_position & {2**_POSITION_BITS - 1})"
-    if len(ranged.inputFiles()) > 1:
-        sizes = dict(ranged.where("NOT _skipped").groupBy(F.expr(which_range)).count().collect())
-        starts = accumulate((sizes.get(r, 0) for r in range(max(sizes, default=0))), initial=0)
-        place += f" + array({', '.join(f'{start}L' for start in starts)})[{which_range}]"
-    numbered = ranged.withColumn(name, F.expr(f"IF(_skipped, NULL, {last_id + 1}L + {place})"))
-    return numbered.drop("_skipped", "_position")
+    new_id = _rows_before(ranged.where("_numbered")) + F.col("_place") + (last_id + 1)
+    return ranged.select(*rows.columns, F.when(F.col("_numbered"), new_id).alias(name))
 
 
 def running_sums(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], sums: Mapping[str, str]
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str | Column],
+    sums: Mapping[str, Column],
 ) -> DataFrame:
-    """Add each of ``sums``: its SQL term added up within ``group``, up to and including the row.
+    """Add each of ``sums``: its term added up within ``group``, up to and including the row.
 
     Null terms count as 0 and ``order`` must have no ties within a group. The rows are cut into
     even ranges, through large groups too, and each range is summed on its own. A group that
     continues from earlier ranges then gets their subtotal. At most one group continues into each
     range, which bounds the broadcast. The result's partitions follow ``group`` and ``order``.
     """
-    terms = {name: F.sum(F.expr(f"coalesce({term}, 0)")) for name, term in sums.items()}
+    totals = {name: F.sum(F.zeroifnull(term)) for name, term in sums.items()}
     ranged = materialize(
         rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
     )
+    part = F.struct("_range", *group).alias("_part")
 
     before = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         ranged.groupBy("_range", *group)
-        .agg(*(term.alias(name) for name, term in terms.items()))
-        .select(
-            F.struct("_range", *group).alias("_part"),
-            *(F.sum(name).over(before).alias(f"_{name}_before") for name in sums),
-        )
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        .select(part, *(F.sum(name).over(before).alias(f"_{name}_before") for name in sums))
         .dropna()
     )
 
@@ -104,13 +104,26 @@ def running_sums(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    conf = rows.sparkSession.conf
-    ranges = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return (
-        ranged.repartitionById(int(ranges or conf.get("spark.sql.shuffle.partitions")), "_range")
-        .withColumns({name: term.over(within) for name, term in terms.items()})
-        .withColumn("_part", F.struct("_range", *group))
+        ranged.repartitionById(_most_ranges(rows.sparkSession), "_range")
+        .select("*", part, *(total.over(within).alias(name) for name, total in totals.items()))
         .join(F.broadcast(carried), "_part", "left")
-        .withColumns({name: F.expr(f"{name} + coalesce(_{name}_before, 0)") for name in sums})
+        .withColumns({name: F.col(name) + F.zeroifnull(f"_{name}_before") for name in sums})
         .select(*rows.columns, *sums)
     )
+
+
+def _rows_before(ranged: DataFrame) -> Column:
+    """How many rows the ranges before a row's own hold. Only one count per range is collected."""
+    if len(ranged.inputFiles()) <= 1:
+        return F.lit(0)
+    sizes = dict(ranged.groupBy("_range").count().collect())
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
+    # One JSON literal, because F.lit would make a call to the JVM for every range.
+    return F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[F.col("_range")]
+
+
+def _most_ranges(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with, before small ones are merged."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

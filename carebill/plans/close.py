@@ -8,18 +8,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carebill.commands.base import REQUEST_ID, Command
+from carebill.commands.base import Command
 from carebill.commands.invoices import recompute_invoice_totals
 from carebill.filesystem import Location
 from carebill.functions.money import total
 from carebill.operators.joins import union_all
 from carebill.operators.mutations import Change
 from carebill.plans.queues import QUEUES
-from carebill.plans.requests import records, unseen
+from carebill.plans.requests import records, undecided
 from carebill.plans.upkeep import raise_counters
 from carebill.reports.appointments import agenda
 from carebill.reports.billing import monthly_billing
-from carebill.schema import DECLARED, FEEDS, TABLES
+from carebill.schema import DECLARED, FEEDS, TABLES, TEXT, TOTAL
 from carebill.sources.files import read_tables, verify_schemas
 from carebill.sources.store import Snapshot, Store
 from carebill.tables import Tables
@@ -75,7 +75,7 @@ def daily_close(spark: SparkSession, input_folder: str, output_folder: str, now:
 def control_totals(db: Tables) -> DataFrame:
     """``(table_name, status, row_count, amount)`` for the four tables that the jobs change."""
     rows = F.count("*").alias("row_count")
-    no_status, no_amount = F.expr("CAST(NULL AS STRING)"), F.expr("CAST(NULL AS DECIMAL(18, 2))")
+    no_status, no_amount = F.lit(None).cast(TEXT), F.lit(None).cast(TOTAL)
     lines = db.appointment_procedures.distinct()
     figures = {
         "appointments": db.appointments.groupBy("status").agg(rows, no_amount),
@@ -94,7 +94,7 @@ def _decide_once(
 ) -> DataFrame | None:
     with journal.transaction() as entry:
         if command.name not in entry:
-            pending = unseen(start, command.outcomes_dataset, requests, REQUEST_ID)
+            pending = undecided(start, command, requests)
             if pending is None:
                 return None
             entry.write({command.name: command.decide(db, pending)})

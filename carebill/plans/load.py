@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from carebill.commands.base import REQUEST_ID
 from carebill.commands.invoices import recompute_invoice_totals
 from carebill.filesystem import Location
-from carebill.functions.reasons import ACCEPTED
+from carebill.functions.reasons import is_accepted
 from carebill.operators.joins import union_all
 from carebill.plans.upkeep import raise_counters
 from carebill.quality.screening import screen, screen_unique, with_defaults
@@ -84,7 +84,7 @@ def _load(tx: Transaction, name: str, rows: DataFrame) -> dict[str, Dataset]:
     absent = rows.join(db[name], table.key, "left_anti")
     screened = screen_unique(db[name], screen(db, table, absent), rules, order)
     screened = screened.select(*table.columns, "reason")
-    folder = tx.stage(name, screened.withColumn("loaded", F.expr(ACCEPTED)), ["loaded"])
+    folder = tx.stage(name, screened.withColumn("loaded", is_accepted()), ["loaded"])
 
     def written(loaded: str) -> tuple[str, ...]:
         path = f"{folder}/loaded={loaded}"
@@ -98,15 +98,16 @@ def _load(tx: Transaction, name: str, rows: DataFrame) -> dict[str, Dataset]:
 
 def _summary(before: Snapshot, after: Snapshot, name: str, offered: DataFrame) -> DataFrame:
     """A first load is counted from what it wrote. Only a later one has to read the input again."""
-    rejected = after.read(f"{name}_quarantine").selectExpr("true AS rejected")
+    rejected = F.count_if("rejected")
     if before.has_files(name):
-        counted, rows_read = offered, "count_if(NOT rejected)"
+        counted, read = offered, F.count("*") - rejected
     else:
-        counted, rows_read = after.read(name), "count(*)"
-    return rejected.union(counted.selectExpr("false")).selectExpr(
-        f"'{name}' AS table_name",
-        f"{rows_read} AS rows_read",
-        f"{rows_read} - count_if(rejected) AS rows_loaded",
-        "count_if(rejected) AS rows_rejected",
-        f"CAST({after.counters.get(name, 'NULL')} AS BIGINT) AS last_id",
+        counted, read = after.read(name), F.count("*")
+    quarantined = after.read(f"{name}_quarantine").select(F.lit(True).alias("rejected"))
+    return quarantined.union(counted.select(F.lit(False))).agg(
+        F.lit(name).alias("table_name"),
+        read.alias("rows_read"),
+        (read - rejected).alias("rows_loaded"),
+        rejected.alias("rows_rejected"),
+        F.lit(after.counters.get(name)).cast("bigint").alias("last_id"),
     )

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carebill.commands.base import REQUEST_ID, Command
-from carebill.functions.reasons import REJECTED
+from carebill.commands.base import REQUEST_ID, Command, without_repeats
+from carebill.functions.reasons import is_rejected
+from carebill.operators.joins import narrow
 from carebill.operators.mutations import Change, append
 from carebill.runtime import materialize
 from carebill.sources.store import Snapshot, Store
@@ -20,7 +21,7 @@ def apply_requests(store: Store, command: Command, requests: DataFrame) -> None:
     in a replayed micro-batch or as a repeated delivery.
     """
     with store.transaction() as tx:
-        pending = unseen(tx, command.outcomes_dataset, requests, REQUEST_ID)
+        pending = undecided(tx, command, requests)
         if pending is None:
             return
         db = tx.tables()
@@ -32,21 +33,21 @@ def records(command: Command, decisions: DataFrame) -> dict[str, Change]:
     """What is kept about the decisions: every outcome and, for some commands, a quarantine."""
     kept = {command.outcomes_dataset: append(command.outcomes(decisions))}
     if command.quarantines:
-        kept[command.quarantine_dataset] = append(decisions.where(REJECTED))
+        kept[command.quarantine_dataset] = append(decisions.where(is_rejected()))
     return kept
 
 
-def unseen(snapshot: Snapshot, ledger: str, rows: DataFrame, key: str) -> DataFrame | None:
-    """One of each row whose ``key`` isn't in the dataset ``ledger``; None if it has them all.
+def undecided(snapshot: Snapshot, command: Command, requests: DataFrame) -> DataFrame | None:
+    """One of each request that has no outcome yet, or None if they all have one.
 
-    Keys are arrival numbers, so only the part of the ledger within the batch's range is read.
+    Request ids are arrival numbers, so only the outcomes within the batch's range are read.
     """
-    distinct = rows.dropDuplicates([key])
-    if not snapshot.has_files(ledger):
-        return distinct
-    low, high = rows.agg(F.min(key), F.max(key)).first()
-    if low is None:
+    if not snapshot.has_files(command.outcomes_dataset):
+        return without_repeats(requests)
+    first, last = requests.agg(F.min(REQUEST_ID), F.max(REQUEST_ID)).first()
+    if first is None:
         return None
-    seen = snapshot.read(ledger).where(f"{key} BETWEEN {low} AND {high}")
-    fresh = materialize(distinct.join(seen, key, "left_anti"))
-    return None if fresh.isEmpty() else fresh
+    outcomes = snapshot.read(command.outcomes_dataset).where(F.col(REQUEST_ID).between(first, last))
+    decided = narrow(outcomes.select(REQUEST_ID), requests, [REQUEST_ID])
+    pending = materialize(without_repeats(requests).join(decided, REQUEST_ID, "left_anti"))
+    return None if pending.isEmpty() else pending

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from carebill.commands.deletion import Deletion, deleted_ids
@@ -30,8 +31,8 @@ def raise_counters(tx: Transaction) -> None:
 
 def stored_counters(snapshot: Snapshot) -> DataFrame:
     """``(table_name, last_id)`` as a store with aligned counters holds them."""
-    values = ", ".join(f"('{name}', {last_id}L)" for name, last_id in snapshot.counters.items())
-    return snapshot.spark.sql(f"VALUES {values} AS counters(table_name, last_id)")
+    counters = {"table_name": list(snapshot.counters), "last_id": list(snapshot.counters.values())}
+    return snapshot.spark.createDataFrame(pa.table(counters))
 
 
 def repair_invoice_totals(store: Store) -> None:

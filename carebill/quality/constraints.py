@@ -7,14 +7,16 @@ still collides with others.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Collection, Iterator
+from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carebill.functions.money import overflows
-from carebill.functions.reasons import one_of
 from carebill.operators.joins import lookup, union_all
 from carebill.schema import DOCTOR_SLOT, TABLES, Field, Table, Unique
 from carebill.tables import Tables
@@ -27,31 +29,30 @@ FOREIGN_KEYS = "check_foreign_keys"
 UNIQUE = "check_unique"
 SLOT_CONFLICTS = "check_slot_conflicts"
 
+# The checks that look at one row at a time.
+ROW_CHECKS = (NOT_NULL, STATUSES, RANGES, WIDTHS)
+
 
 class RowRule(NamedTuple):
-    """A rule that one row can break on its own, when the SQL predicate ``broken`` is true."""
+    """A rule that one row can break on its own."""
 
     check: str
     column: str
-    broken: str
-
-
-# Totals are derived from items and may outgrow the money range. That is reported, not refused.
-_REPORTED_ONLY = {"invoices": [RowRule(WIDTHS, "total", overflows("total"))]}
+    broken: Column
 
 
-def row_rules(table: Table) -> Iterator[RowRule]:
+def row_rules(table: Table, checks: Collection[str] = ROW_CHECKS) -> Iterator[RowRule]:
     """The required, status, range and width rules of a table. Nulls only break the first kind."""
     for field in table.fields:
         name = field.name
-        if field.required:
-            yield RowRule(NOT_NULL, name, f"{name} IS NULL")
-        if field.allowed:
-            yield RowRule(STATUSES, name, f"NOT {one_of(name, field.allowed)}")
-        if field.minimum is not None:
-            yield RowRule(RANGES, name, f"{name} < {field.minimum}")
-        if field.width is not None:
-            yield RowRule(WIDTHS, name, f"char_length(rtrim({name})) > {field.width}")
+        if field.required and NOT_NULL in checks:
+            yield RowRule(NOT_NULL, name, F.isnull(name))
+        if field.allowed and STATUSES in checks:
+            yield RowRule(STATUSES, name, ~F.col(name).isin(*field.allowed))
+        if field.minimum is not None and RANGES in checks:
+            yield RowRule(RANGES, name, F.col(name) < field.minimum)
+        if field.width is not None and WIDTHS in checks:
+            yield RowRule(WIDTHS, name, F.char_length(F.rtrim(name)) > field.width)
 
 
 def check_of(rule: Unique) -> str:
@@ -61,7 +62,8 @@ def check_of(rule: Unique) -> str:
 
 def parent_keys(db: Tables, field: Field) -> DataFrame:
     """The values that a referring column may have, under that column's name."""
-    return db[field.references].selectExpr(f"{TABLES[field.references].id_column} AS {field.name}")
+    parent = TABLES[field.references]
+    return db[parent.name].select(F.col(parent.id_column).alias(field.name))
 
 
 def check_not_null(db: Tables) -> DataFrame:
@@ -103,7 +105,7 @@ def audit(db: Tables) -> DataFrame:
     """All violations, with ``check_name``. The four single-row checks share one scan per table."""
     return union_all(
         [
-            *_row_violations(db, [NOT_NULL, STATUSES, RANGES, WIDTHS]),
+            *_row_violations(db, ROW_CHECKS),
             *_unique_violations(db, UNIQUE),
             *_unique_violations(db, SLOT_CONFLICTS),
             *_foreign_key_violations(db),
@@ -120,19 +122,21 @@ def summarize_violations(violations: DataFrame) -> DataFrame:
 
 def _row_violations(db: Tables, checks: Collection[str]) -> Iterator[DataFrame]:
     for table in TABLES.values():
-        declared = [*row_rules(table), *_REPORTED_ONLY.get(table.name, [])]
-        rules = [rule for rule in declared if rule.check in checks]
+        rules = list(row_rules(table, checks))
+        if table.name == "invoices" and WIDTHS in checks:
+            # A total is derived from items, so one beyond the range is reported but never refused.
+            rules.append(RowRule(WIDTHS, "total", overflows("total")))
         if not rules:
             continue
-        verdicts = ", ".join(f"'{rule.check}', '{rule.column}', {rule.broken}" for rule in rules)
-        one_per_rule = f"stack({len(rules)}, {verdicts}) AS (check_name, rule, broken)"
+        verdicts = chain(*((F.lit(rule.check), F.lit(rule.column), rule.broken) for rule in rules))
+        one_per_rule = F.stack(F.lit(len(rules)), *verdicts).alias("check_name", "rule", "broken")
         broken = (
             db[table.name]
-            .where(" OR ".join(f"({rule.broken})" for rule in rules))
-            .selectExpr(*table.key, one_per_rule)
+            .where(reduce(operator.or_, (rule.broken for rule in rules)))
+            .select(*table.key, one_per_rule)
             .where("broken")
         )
-        yield _describe(table, _without_copies(table, broken), "check_name", "rule")
+        yield _describe(table, _without_copies(table, broken), F.col("check_name"), F.col("rule"))
 
 
 def _unique_violations(db: Tables, check: str) -> Iterator[DataFrame]:
@@ -140,33 +144,31 @@ def _unique_violations(db: Tables, check: str) -> Iterator[DataFrame]:
         for rule in (table.primary_key, *table.unique):
             if check_of(rule) != check:
                 continue
-            filled = " AND ".join(f"{column} IS NOT NULL" for column in rule.columns)
-            rows = db[table.name].where(f"{rule.scope} AND {filled}")
+            rows = db[table.name].where(rule.scope).dropna(subset=rule.columns)
             sharers = rows.groupBy(*rule.columns).count().where("count > 1")
             if rule != table.primary_key:
                 sharers = lookup(rows, sharers, rule.columns, "left_semi")
-            yield _describe(table, sharers, f"'{check}'", f"'{rule.name}'")
+            yield _describe(table, sharers, F.lit(check), F.lit(rule.name))
 
 
 def _foreign_key_violations(db: Tables) -> Iterator[DataFrame]:
     for table in TABLES.values():
         for field in table.fields:
             if field.references:
-                referring = db[table.name].where(f"{field.name} IS NOT NULL")
+                referring = db[table.name].where(F.isnotnull(field.name))
                 orphans = lookup(referring, parent_keys(db, field), [field.name], "left_anti")
                 orphans = _without_copies(table, orphans)
-                yield _describe(table, orphans, f"'{FOREIGN_KEYS}'", f"'{field.name}'")
+                yield _describe(table, orphans, F.lit(FOREIGN_KEYS), F.lit(field.name))
 
 
 def _without_copies(table: Table, rows: DataFrame) -> DataFrame:
     return rows if table.id_column else rows.distinct()
 
 
-def _describe(table: Table, rows: DataFrame, check: str, rule: str) -> DataFrame:
-    key = ", ".join(f"CAST({column} AS STRING)" for column in table.key)
-    return rows.selectExpr(
-        f"{check} AS check_name",
-        f"'{table.name}' AS table_name",
-        f"{rule} AS rule",
-        f"concat_ws(':', {key}) AS row_key",
+def _describe(table: Table, rows: DataFrame, check: Column, rule: Column) -> DataFrame:
+    return rows.select(
+        check.alias("check_name"),
+        F.lit(table.name).alias("table_name"),
+        rule.alias("rule"),
+        F.concat_ws(":", *table.key).alias("row_key"),
     )

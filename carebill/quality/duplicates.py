@@ -4,19 +4,12 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carebill.operators.components import connected_components
 from carebill.operators.joins import lookup
 
-# Households share phones and emails, so those identify a person only with the birth date.
-_IDENTIFIERS = f"""stack(3,
-    'tax_id', regexp_replace(tax_id, '[^0-9]', ''), CAST(NULL AS DATE),
-    'phone', regexp_replace(phone, '[^0-9]', ''), birth_date,
-    'email', translate(trim(email), '{ascii_uppercase}', '{ascii_lowercase}'), birth_date
-) AS (kind, value, born)"""
-
 
 def duplicate_patient_groups(patients: DataFrame) -> DataFrame:
     """``(patient_id, group_id, group_size)``, where ``group_id`` is the group's lowest id.
@@ -25,11 +18,9 @@ def duplicate_patient_groups(patients: DataFrame) -> DataFrame:
     of a phone or a case-blind email, and links chain. Each record is linked only to the first
     holder of an identifier, so a much-used stand-in value costs one link per record.
     """
-    identifiers = (
-        patients.selectExpr("patient_id AS high", _IDENTIFIERS)
-        .where("value != '' AND (kind = 'tax_id' OR born IS NOT NULL)")
-        .selectExpr("high", "concat_ws('|', kind, unix_date(born), value) AS identifier")
-    )
+    identifiers = patients.select(
+        F.col("patient_id").alias("high"), F.explode(_identifiers()).alias("identifier")
+    ).dropna()
     shared = (
         identifiers.groupBy("identifier")
         .agg(F.min("high").alias("low"), F.count("*").alias("holders"))
@@ -38,12 +29,29 @@ def duplicate_patient_groups(patients: DataFrame) -> DataFrame:
     links = lookup(identifiers, shared, ["identifier"], "inner").where("high > low")
     members = connected_components(links.select("high", "low")).toDF("patient_id", "group_id")
 
-    sizes = members.groupBy("group_id").agg(F.expr("count(*) + 1 AS group_size"))
-    grouped = lookup(members, sizes, ["group_id"]).unionByName(
-        sizes.selectExpr("*", "group_id AS patient_id")
-    )
-    return patients.join(grouped, "patient_id", "left").selectExpr(
+    sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
+    roots = sizes.withColumn("patient_id", F.col("group_id"))
+    grouped = lookup(members, sizes, ["group_id"]).unionByName(roots)
+    return patients.join(grouped, "patient_id", "left").select(
         "patient_id",
-        "coalesce(group_id, patient_id) AS group_id",
-        "coalesce(group_size, 1) AS group_size",
+        F.coalesce("group_id", "patient_id").alias("group_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+    )
+
+
+def _identifiers() -> Column:
+    """A record's three identifiers as text, each null if a part of it is missing.
+
+    Households share phones and emails, so those identify a person only with the birth date.
+    """
+
+    def identifier(kind: str, value: Column, born: Column) -> Column:
+        return F.concat(F.lit(f"{kind}:"), born, F.lit(":"), F.nullif(value, F.lit("")))
+
+    birth_day = F.unix_date("birth_date").cast("string")
+    email = F.translate(F.trim("email"), ascii_uppercase, ascii_lowercase)
+    return F.array(
+        identifier("tax_id", F.regexp_replace("tax_id", "[^0-9]", ""), F.lit("")),
+        identifier("phone", F.regexp_replace("phone", "[^0-9]", ""), birth_day),
+        identifier("email", email, birth_day),
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carebill.operators.joins import union_all
 from carebill.schema import TABLES
@@ -11,13 +12,23 @@ from carebill.tables import Tables
 
 def profile_columns(db: Tables) -> DataFrame:
     """``(table_name, column_name, row_count, null_count, distinct_count)``, one scan per table."""
-    return union_all(_profile(name, db[name]) for name in TABLES)
+    return union_all(_counts(name, db[name]) for name in TABLES).selectExpr(
+        "table_name",
+        "column_name",
+        "row_count",
+        "row_count - filled AS null_count",
+        "distinct_count",
+    )
 
 
-def _profile(name: str, rows: DataFrame) -> DataFrame:
-    figures = ", ".join(
-        f"struct('{name}' AS table_name, '{column}' AS column_name, count(*) AS row_count, "
-        f"count(*) - count({column}) AS null_count, count(DISTINCT {column}) AS distinct_count)"
+def _counts(name: str, rows: DataFrame) -> DataFrame:
+    per_column = (
+        F.struct(F.lit(column), F.count(column), F.count_distinct(column))
         for column in rows.columns
     )
-    return rows.selectExpr(f"array({figures}) AS figures").selectExpr("inline(figures)")
+    counted = rows.agg(F.count("*").alias("row_count"), F.array(*per_column).alias("columns"))
+    return counted.select(
+        F.lit(name).alias("table_name"),
+        "row_count",
+        F.inline("columns").alias("column_name", "filled", "distinct_count"),
+    )

@@ -9,11 +9,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carebill.functions.calendar import sql_day
-from carebill.functions.reasons import ACCEPTED, first_failure, quoted
+from carebill.functions.calendar import calendar_day
+from carebill.functions.reasons import first_failure, is_accepted
 from carebill.operators.joins import flag, narrow
 from carebill.operators.ordering import first_valid
 from carebill.quality.constraints import FOREIGN_KEYS, check_of, parent_keys, row_rules
@@ -29,13 +29,14 @@ def with_defaults(table: Table, rows: DataFrame, today: date | None = None) -> D
     """
     filled = {}
     for field in table.fields:
-        if field.name == table.id_column:
+        name = field.name
+        if name == table.id_column:
             continue
-        if field.name not in rows.columns:
-            filled[field.name] = F.expr(_default(field, today))
+        if name not in rows.columns:
+            filled[name] = _default(field, today)
         elif field.default and "omitted" in rows.columns:
-            omitted = f"array_contains(omitted, '{field.name}')"
-            filled[field.name] = F.expr(f"IF({omitted}, {_default(field, today)}, {field.name})")
+            is_omitted = F.array_contains("omitted", name)
+            filled[name] = F.when(is_omitted, _default(field, today)).otherwise(F.col(name))
     return (rows.withColumns(filled) if filled else rows).drop("omitted")
 
 
@@ -49,9 +50,9 @@ def screen(db: Tables, table: Table, rows: DataFrame) -> DataFrame:
     flagged = rows
     for field in table.fields:
         if field.references:
-            known = narrow(parent_keys(db, field), rows, [field.name])
-            flagged = flag(flagged, known, f"_known_{field.name}")
-            checks[f"{FOREIGN_KEYS}:{field.name}"] = f"NOT _known_{field.name}"
+            known = f"_known_{field.name}"
+            flagged = flag(flagged, narrow(parent_keys(db, field), rows, [field.name]), known)
+            checks[f"{FOREIGN_KEYS}:{field.name}"] = ~F.col(known)
     return flagged.select(*rows.columns, first_failure(checks).alias("reason"))
 
 
@@ -60,17 +61,16 @@ def screen_unique(
 ) -> DataFrame:
     """Also reject rows whose unique value is stored or taken by a passing row of lower order."""
     for rule in rules:
-        competes = f"{ACCEPTED} AND {rule.scope}"
+        competes = is_accepted() & F.expr(rule.scope)
         marked = first_valid(screened, rule.columns, order, competes, stored.where(rule.scope))
-        reason = f"IF({competes} AND too_late, '{check_of(rule)}:{rule.name}', reason)"
-        screened = marked.withColumn("reason", F.expr(reason)).drop("too_late")
+        lost = F.when(competes & F.col("too_late"), f"{check_of(rule)}:{rule.name}")
+        screened = marked.withColumn("reason", F.coalesce("reason", lost)).drop("too_late")
     return screened
 
 
-def _default(field: Field, today: date | None) -> str:
+def _default(field: Field, today: date | None) -> Column:
     if field.default != TODAY:
-        value = "NULL" if field.default is None else quoted(field.default)
-        return f"CAST({value} AS {field.type.simpleString()})"
+        return F.lit(field.default).cast(field.type)
     if today is None:
         raise ValueError(f"{field.name} defaults to the current day, so a clock is needed")
-    return sql_day(today)
+    return calendar_day(today)

@@ -52,11 +52,11 @@ def update_appointment_status(spark: SparkSession, folder: str) -> DataFrame:
     return (
         after.read("appointments")
         .join(deciding, "appointment_id", "left")
-        .selectExpr(
+        .select(
             "appointment_id",
-            f"IF({REQUEST_ID} IS NULL, status, old_status) AS old_status",
+            F.nvl2(REQUEST_ID, "old_status", "status").alias("old_status"),
             "status",
-            f"{REQUEST_ID} AS action_id",
+            F.col(REQUEST_ID).alias("action_id"),
         )
     )
 

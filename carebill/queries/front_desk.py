@@ -6,7 +6,6 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carebill.functions.calendar import sql_day
 from carebill.queries.trial import CLOCK
 from carebill.reports import appointments, catalog, patients, schedule
 from carebill.sources.store import open_tables
@@ -14,7 +13,7 @@ from carebill.sources.store import open_tables
 
 def agenda(spark: SparkSession, folder: str) -> DataFrame:
     """Every appointment with its doctor, patient and status, by day and time."""
-    return appointments.in_agenda_order(appointments.agenda(open_tables(spark, folder)))
+    return appointments.agenda(open_tables(spark, folder), ordered=True)
 
 
 def appointments_on(
@@ -32,14 +31,13 @@ def completed_by_insurer(spark: SparkSession, folder: str, insurer_id: int = 1)
 def sql_table_functions(spark: SparkSession, folder: str, now: datetime = CLOCK) -> DataFrame:
     """Both reports called from SQL: for insurers 1 and 2, and for today and tomorrow."""
     catalog.register_functions(open_tables(spark, folder))
-    days = (now.date(), now.date() + timedelta(days=1))
-    calls = [("completed_by_insurer", insurer, insurer) for insurer in ("1", "2")]
-    calls += [("appointments_on", day.isoformat(), sql_day(day)) for day in days]
+    calls = [("completed_by_insurer", insurer_id) for insurer_id in (1, 2)]
+    calls += [("appointments_on", now.date() + timedelta(days)) for days in (0, 1)]
     return spark.sql(
         " UNION ALL ".join(
-            f"SELECT '{report}' AS report, '{label}' AS argument, patient, doctor, starts_at"
-            f" FROM {report}({argument})"
-            for report, label, argument in calls
+            f"SELECT '{report}' AS report, '{argument}' AS argument, patient, doctor, starts_at"
+            f" FROM {report}('{argument}')"
+            for report, argument in calls
         )
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from carebill.commands.base import REQUEST_ID
 from carebill.commands.edits import StatusUpdate
 from carebill.commands.items import ItemAdmission, admitted_per_invoice
+from carebill.functions.status import has_status
 from carebill.plans.queues import QUEUES
 from carebill.plans.requests import apply_requests
 from carebill.plans.upkeep import refresh_monthly_billing, repair_invoice_totals
@@ -21,7 +22,7 @@ from carebill.schema import PAID
 def admit_invoice_items(spark: SparkSession, folder: str) -> DataFrame:
     """Gate the directly entered items: only completed appointments are billed, and only once."""
     outcomes = after_queue(spark, folder, "items").read("item_outcomes")
-    return outcomes.selectExpr(f"{REQUEST_ID} AS action_id", "reason", "item_id")
+    return outcomes.select(F.col(REQUEST_ID).alias("action_id"), "reason", "item_id")
 
 
 def update_invoice_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,8 +67,8 @@ def settle_invoices(spark: SparkSession, folder: str) -> DataFrame:
     after = after_queue(spark, folder, "invoice-statuses")
     payments = (
         command.deciding(after.read(command.outcomes_dataset))
-        .where(f"status = '{PAID}'")
-        .selectExpr("invoice_id", "CAST(logged_at AS DATE) AS paid_on")
+        .where(has_status(PAID))
+        .select("invoice_id", F.to_date("logged_at").alias("paid_on"))
     )
     return (
         after.read("invoices")

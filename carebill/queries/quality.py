@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carebill import access
+from carebill.access import audit as access
 from carebill.plans.upkeep import audit_store
 from carebill.quality import constraints, duplicates
 from carebill.queries.trial import trial_store

@@ -10,14 +10,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carebill.functions.calendar import sql_day, time_label
+from carebill.functions.calendar import calendar_day, time_label
+from carebill.functions.status import has_status
 from carebill.operators.joins import lookup
 from carebill.schema import COMPLETED
 from carebill.tables import Tables
 
-BY_DAY_COLUMNS = ("patient", "doctor", "starts_at")
-BY_INSURER_COLUMNS = ("appointment_id", "patient", "doctor", "starts_at", "note")
-
 
 def named_appointments(db: Tables) -> DataFrame:
     """The appointments with ``patient`` and ``doctor`` added."""
@@ -27,15 +25,22 @@ def named_appointments(db: Tables) -> DataFrame:
 def completed_by_card(db: Tables) -> DataFrame:
     """Each completed, named appointment once per card of its patient, with its ``insurer_id``."""
     holders = db.coverages.select("patient_id", "insurer_id").join(_patients(db), "patient_id")
-    completed = db.appointments.where(f"status = '{COMPLETED}'")
+    completed = db.appointments.where(has_status(COMPLETED))
     return lookup(completed, holders, ["patient_id"], "inner").join(_doctors(db), "doctor_id")
 
 
-def agenda(db: Tables) -> DataFrame:
-    """``(appointment_id, day, time_of_day, doctor, patient, status)`` for all days and statuses."""
-    return named_appointments(db).select(
+def agenda(db: Tables, ordered: bool = False) -> DataFrame:
+    """``(appointment_id, day, time_of_day, doctor, patient, status)`` for all days and statuses.
+
+    ``ordered`` sorts the rows by day, then time, with undated ones last.
+    """
+    rows = named_appointments(db)
+    if ordered:
+        # The id spreads a busy time over several tasks.
+        rows = rows.orderBy(F.asc_nulls_last("starts_at"), "appointment_id")
+    return rows.select(
         "appointment_id",
-        F.expr("CAST(starts_at AS DATE) AS day"),
+        F.to_date("starts_at").alias("day"),
         time_label("starts_at").alias("time_of_day"),
         "doctor",
         "patient",
@@ -43,17 +48,12 @@ def agenda(db: Tables) -> DataFrame:
     )
 
 
-def in_agenda_order(rows: DataFrame) -> DataFrame:
-    """Agenda rows by day, then time, undated ones last. The id spreads a busy time over tasks."""
-    return rows.orderBy(F.asc_nulls_last("day"), F.asc_nulls_last("time_of_day"), "appointment_id")
-
-
 def appointments_on(db: Tables, day: date, status: str | None = None) -> DataFrame:
     """``(patient, doctor, starts_at)`` for one day, in any status unless one is given."""
-    rows = named_appointments(db).where(f"CAST(starts_at AS DATE) = {sql_day(day)}")
+    rows = named_appointments(db).where(F.to_date("starts_at") == calendar_day(day))
     if status is not None:
-        rows = rows.where(F.col("status") == status)
-    return rows.select(*BY_DAY_COLUMNS)
+        rows = rows.where(has_status(status))
+    return rows.select("patient", "doctor", "starts_at")
 
 
 def completed_by_insurer(db: Tables, insurer_id: int) -> DataFrame:
@@ -62,7 +62,7 @@ def completed_by_insurer(db: Tables, insurer_id: int) -> DataFrame:
     Expired cards count, and it doesn't matter whether or to whom the appointment was billed.
     """
     rows = completed_by_card(db).where(F.col("insurer_id") == insurer_id)
-    return rows.select(*BY_INSURER_COLUMNS)
+    return rows.select("appointment_id", "patient", "doctor", "starts_at", "note")
 
 
 def _patients(db: Tables) -> DataFrame:

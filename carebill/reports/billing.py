@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carebill.commands.coverage import CARD_ORDER
+from carebill.commands.coverage import of_preferred_card
 from carebill.commands.invoices import with_item_totals
-from carebill.functions.calendar import month_of, sql_day
+from carebill.functions.calendar import calendar_day, month_number, month_of
 from carebill.functions.money import or_zero, total
+from carebill.functions.status import has_status
 from carebill.operators.joins import lookup
 from carebill.operators.ordering import running_sums
-from carebill.schema import CANCELLED, PENDING
+from carebill.schema import CANCELLED, PENDING, TOTAL
 from carebill.tables import Tables
 
 MONTH_KEY = ("insurer_id", "billing_month")
@@ -21,6 +22,9 @@ MONTH_KEY = ("insurer_id", "billing_month")
 # Age bands of pending invoices, by the highest age in days that each includes.
 AGE_BANDS = {30: "0-30", 60: "31-60", 90: "61-90"}
 
+# The levels of the revenue report, by how many of its two groupings are summed over.
+REVENUE_LEVELS = ["doctor", "specialty", "total"]
+
 
 def invoice_months(db: Tables) -> DataFrame:
     """``(invoice_id, insurer_id, billing_month)`` for invoices of known insurers, in any status."""
@@ -53,7 +57,7 @@ def monthly_billing(db: Tables) -> DataFrame:
         "insurer_id",
         F.col("name").alias("insurer"),
         "billing_month",
-        F.expr("coalesce(visits, 0) AS billed_appointments"),
+        F.zeroifnull("visits").alias("billed_appointments"),
         or_zero("amount").alias("billed_total"),
     )
 
@@ -67,40 +71,43 @@ def in_billing_order(report: DataFrame) -> DataFrame:
 def billing_trend(db: Tables) -> DataFrame:
     """Each insurer's ``billed_total``, ``monthly_change`` and ``year_to_date`` per month.
 
-    Months between an insurer's first and last invoice are filled in with 0.00.
+    Months between an insurer's first and last invoice are filled in with 0.00. The windows hold
+    one row per month.
     """
-    dated = invoice_months(db).where("billing_month IS NOT NULL")
-    in_order = "(PARTITION BY insurer_id ORDER BY billing_month)"
-    in_year = "(PARTITION BY insurer_id, year(billing_month) ORDER BY billing_month)"
-    month_no = "(year(billing_month) * 12 + month(billing_month))"
+    by_month = Window.partitionBy("insurer_id").orderBy("billing_month")
+    within_year = Window.partitionBy("insurer_id", F.year("billing_month")).orderBy("billing_month")
+    month = month_number("billing_month")
+    empty_months_after = F.zeroifnull(F.lead(month).over(by_month) - month - 1)
     months = (
-        with_item_totals(dated, db.invoice_items)
+        with_item_totals(invoice_months(db).where("billing_month IS NOT NULL"), db.invoice_items)
         .groupBy(*MONTH_KEY)
         .agg(F.sum("item_total").alias("amount"))
-        .withColumn("gap", F.expr(f"coalesce(lead({month_no}) OVER {in_order} - {month_no}, 1)"))
-        .selectExpr("*", "explode(sequence(0, gap - 1)) AS later")
+        .withColumn("gap", empty_months_after)
+        .withColumn("later", F.explode(F.sequence(F.lit(0), "gap")))
         .select(
             "insurer_id",
-            F.expr("add_months(billing_month, later) AS billing_month"),
-            or_zero("IF(later = 0, amount, 0)").alias("billed_total"),
+            F.add_months("billing_month", "later").alias("billing_month"),
+            or_zero(F.when(F.col("later") == 0, F.col("amount"))).alias("billed_total"),
         )
     )
-    change = f"billed_total - lag(billed_total) OVER {in_order}"
-    return months.selectExpr(
-        "*",
-        f"CAST({change} AS DECIMAL(18, 2)) AS monthly_change",
-        f"CAST(sum(billed_total) OVER {in_year} AS DECIMAL(18, 2)) AS year_to_date",
+    billed = F.col("billed_total")
+    return months.withColumns(
+        {
+            "monthly_change": (billed - F.lag(billed).over(by_month)).cast(TOTAL),
+            "year_to_date": F.sum(billed).over(within_year).cast(TOTAL),
+        }
     )
 
 
 def receivables_aging(db: Tables, today: date) -> DataFrame:
     """What each insurer owes on pending invoices, by the age of the invoice."""
-    age = f"datediff({sql_day(today)}, issued_on)"
-    bands = " ".join(f"WHEN {age} <= {days} THEN '{band}'" for days, band in AGE_BANDS.items())
-    band = f"CASE WHEN issued_on IS NULL THEN 'undated' {bands} ELSE 'over_{max(AGE_BANDS)}' END"
+    age = F.datediff(calendar_day(today), "issued_on")
+    band = F.when(age.isNull(), "undated")
+    for days, label in AGE_BANDS.items():
+        band = band.when(age <= days, label)
     return (
-        with_item_totals(db.invoices.where(f"status = '{PENDING}'"), db.invoice_items)
-        .groupBy("insurer_id", F.expr(band).alias("age_band"))
+        with_item_totals(db.invoices.where(has_status(PENDING)), db.invoice_items)
+        .groupBy("insurer_id", band.otherwise(f"over_{max(AGE_BANDS)}").alias("age_band"))
         .agg(
             F.count("*").alias("invoice_count"),
             total("item_total").alias("amount_due"),
@@ -114,15 +121,15 @@ def revenue_by_specialty(db: Tables) -> DataFrame:
 
     Items on cancelled invoices are left out. The total is there even when nothing was billed.
     """
-    live = db.invoices.where(f"status IS DISTINCT FROM '{CANCELLED}'")
-    level = "CASE grouping_id() WHEN 0 THEN 'doctor' WHEN 1 THEN 'specialty' ELSE 'total' END"
+    live = db.invoices.where(~F.col("status").eqNullSafe(CANCELLED))
+    summed_over = F.grouping("specialty") + F.grouping("doctor_id")
     levels = (
         db.invoice_items.join(live, "invoice_id", "left_semi")
         .join(db.appointments, "appointment_id")
         .join(db.doctors, "doctor_id")
         .rollup("specialty", "doctor_id")
         .agg(
-            F.expr(level).alias("level"),
+            F.lit(REVENUE_LEVELS)[summed_over].alias("level"),
             F.count("*").alias("items"),
             F.count_distinct("patient_id").alias("patients"),
             F.sum("amount").alias("amount"),
@@ -147,25 +154,21 @@ def invoice_statements(db: Tables) -> DataFrame:
     statement order, and an invoice of any size is spread over as many tasks as it needs.
     """
     invoice = ["insurer_id", "invoice_id"]
+    holder = ["patient_id", "insurer_id"]
     shown = ["item_id", "starts_at", "patient", "card_no", "amount"]
-    pending = db.invoices.where(f"status = '{PENDING}'").select(*invoice)
-    cards = db.coverages.groupBy("patient_id", "insurer_id").agg(
-        F.expr(f"min_by(card_no, {CARD_ORDER}) AS card_no")
-    )
+    pending = db.invoices.where(has_status(PENDING)).select(*invoice)
+    cards = db.coverages.groupBy(*holder).agg(of_preferred_card("card_no").alias("card_no"))
     items = (
         db.invoice_items.join(pending.join(db.insurers, "insurer_id", "left_semi"), "invoice_id")
         .join(db.appointments, "appointment_id", "left")
         .join(db.patients.selectExpr("patient_id", "name AS patient"), "patient_id", "left")
     )
     lines = running_sums(
-        lookup(items, cards, ["patient_id", "insurer_id"]).select(*invoice, *shown),
+        lookup(items, cards, holder).select(*invoice, *shown),
         group=invoice,
         order=[F.asc_nulls_last("starts_at"), "item_id"],
-        sums={"line_no": "1", "running_total": "amount"},
+        sums={"line_no": F.lit(1), "running_total": F.col("amount")},
     )
-    return lines.selectExpr(
-        *invoice,
-        "CAST(line_no AS INT) AS line_no",
-        *shown,
-        "CAST(running_total AS DECIMAL(18, 2)) AS running_total",
+    return lines.select(
+        *invoice, F.col("line_no").cast("int"), *shown, F.col("running_total").cast(TOTAL)
     ).sortWithinPartitions(*invoice, "line_no")

@@ -2,13 +2,7 @@
 
 from __future__ import annotations
 
-from carebill.reports.appointments import (
-    BY_DAY_COLUMNS,
-    BY_INSURER_COLUMNS,
-    agenda,
-    completed_by_card,
-    named_appointments,
-)
+from carebill.reports.appointments import agenda, completed_by_card, named_appointments
 from carebill.reports.billing import monthly_billing
 from carebill.schema import TABLES
 from carebill.sources.store import Snapshot
@@ -16,16 +10,17 @@ from carebill.tables import Tables
 
 VIEW_NAMES = (*TABLES, "agenda", "monthly_billing")
 
-_COMPLETED_BY_INSURER = f"""
+_COMPLETED_BY_INSURER = """
     CREATE OR REPLACE TEMPORARY FUNCTION completed_by_insurer(insurer BIGINT)
     RETURNS TABLE RETURN
-    SELECT {", ".join(BY_INSURER_COLUMNS)} FROM completed_by_card WHERE insurer_id = insurer
+    SELECT appointment_id, patient, doctor, starts_at, note FROM completed_by_card
+    WHERE insurer_id = insurer
 """
 
-_APPOINTMENTS_ON = f"""
+_APPOINTMENTS_ON = """
     CREATE OR REPLACE TEMPORARY FUNCTION appointments_on(day DATE, in_status STRING DEFAULT NULL)
     RETURNS TABLE RETURN
-    SELECT {", ".join(BY_DAY_COLUMNS)} FROM named_appointments
+    SELECT patient, doctor, starts_at FROM named_appointments
     WHERE CAST(starts_at AS DATE) = day AND (in_status IS NULL OR status = in_status)
 """
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carebill.functions.calendar import month_of
-from carebill.reports.billing import items_by_insurer
+from carebill.functions.money import from_cents, to_cents
+from carebill.reports.billing import MONTH_KEY, items_by_insurer
 from carebill.tables import Tables
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -25,9 +26,9 @@ def approx_patients_billed(db: Tables, log2_buckets: int = 13) -> DataFrame:
         .join(visits, "appointment_id")
         .groupBy("insurer_id", month_of("issued_on").alias("billing_month"))
         .agg(F.hll_sketch_agg("patient_id", log2_buckets).alias("sketch"))
-        .selectExpr("insurer_id", "explode(array(billing_month, NULL)) AS billing_month", "sketch")
-        .groupBy("insurer_id", "billing_month")
-        .agg(F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS patient_estimate"))
+        .withColumn("billing_month", F.explode(F.array("billing_month", F.lit(None))))
+        .groupBy(*MONTH_KEY)
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("patient_estimate"))
     )
 
 
@@ -36,15 +37,14 @@ def approx_amount_quantiles(db: Tables, accuracy: int = 2000) -> DataFrame:
 
     Every value is a real amount whose rank is off by about ``1 / accuracy`` of the items at most.
     """
-    fractions = list(QUANTILES.values())
-    cents = F.percentile_approx(F.expr("CAST(amount * 100 AS BIGINT)"), fractions, accuracy)
-    amounts = (f"CAST(cents[{i}] * 0.01 AS DECIMAL(10, 2)) AS {p}" for i, p in enumerate(QUANTILES))
+    cents = F.percentile_approx(to_cents("amount"), list(QUANTILES.values()), accuracy)
+    amounts = (from_cents(F.col("cents")[i]).alias(name) for i, name in enumerate(QUANTILES))
     return (
         items_by_insurer(db)
         .where("amount IS NOT NULL")
         .groupBy("insurer_id")
         .agg(F.count("*").alias("item_count"), cents.alias("cents"))
-        .selectExpr("insurer_id", "item_count", *amounts)
+        .select("insurer_id", "item_count", *amounts)
     )
 
 
@@ -54,10 +54,10 @@ def approx_frequent_patients(db: Tables, share: float = 0.002) -> DataFrame:
     A fixed-size frequent-items summary proposes at most ``2 / share`` candidates and misses no
     record above ``share``. A second scan counts only those, so nothing is shuffled per patient.
     """
-    patients = db.appointments.where("patient_id IS NOT NULL")
-    candidates = patients.freqItems(["patient_id"], share / 2).first()[0]
-    listed = f"patient_id IN ({', '.join(map(str, candidates))})" if candidates else "false"
-    counts = patients.groupBy(F.expr(f"IF({listed}, patient_id, NULL)").alias("patient_id")).count()
+    patient = F.col("patient_id")
+    visits = db.appointments.where(patient.isNotNull())
+    candidates = visits.freqItems(["patient_id"], share / 2).first()[0]
+    counts = visits.groupBy(F.when(patient.isin(candidates), patient).alias("patient_id")).count()
     # The cut lies a little below the share, so that floating point can't drop a record right on it.
     cut = counts.agg(F.sum("count")).scalar() * (0.99 * share)
     frequent = counts.where(F.col("count") >= cut).dropna()
@@ -72,9 +72,10 @@ def audit_sample_items(db: Tables, size: int = 25, seed: int = 0) -> DataFrame:
     """
     items = items_by_insurer(db)
     populations = items.groupBy("insurer_id").agg(F.count("*").alias("population"))
-    by_chance = f"(PARTITION BY insurer_id ORDER BY xxhash64({seed:d}L, item_id), item_id)"
+    chance = F.xxhash64(F.lit(seed).cast("bigint"), "item_id")
+    by_chance = Window.partitionBy("insurer_id").orderBy(chance, "item_id")
     return (
-        items.withColumn("draw", F.expr(f"row_number() OVER {by_chance}"))
+        items.withColumn("draw", F.row_number().over(by_chance))
         .where(F.col("draw") <= size)
         .join(populations, "insurer_id")
         .select("item_id", "insurer_id", "amount", "population")

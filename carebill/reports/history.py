@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carebill.commands.base import REQUEST_ID
-from carebill.commands.edits import StatusUpdate
+from carebill.functions.status import has_allowed_status
 from carebill.operators.joins import flag
 from carebill.operators.ordering import assign_ids
 from carebill.schema import COMPLETED
@@ -23,23 +23,25 @@ def appointment_status_history(db: Tables, actions: DataFrame) -> DataFrame:
     an appointment may have any share of the updates.
     """
     updates = staff_log.status_updates(actions, "appointments")
-    valid = updates.where(f"NOT ({StatusUpdate('appointments').invalid})").distinct()
+    valid = updates.where(has_allowed_status("appointments")).distinct()
     steps = assign_ids(valid, "step", 0, ["appointment_id", REQUEST_ID])
+
+    # The structs tell a null status from a missing row.
     previous = steps.selectExpr("appointment_id", "step + 1 AS step", "struct(status) AS previous")
     stored = db.appointments.selectExpr("appointment_id", "struct(status) AS stored")
+    old_status = F.coalesce("previous", "stored")["status"]
+    reopens = old_status.eqNullSafe(COMPLETED) & ~F.col("status").eqNullSafe(COMPLETED)
     billed = db.invoice_items.select("appointment_id").distinct()
-    reopens = f"billed AND old_status <=> '{COMPLETED}' AND NOT status <=> old_status"
     return (
         flag(steps.join(previous, ["appointment_id", "step"], "left"), billed, "billed")
         .join(stored, "appointment_id")
-        .withColumn("old_status", F.expr("coalesce(previous, stored).status"))
-        .selectExpr(
-            f"{REQUEST_ID} AS action_id",
+        .select(
+            F.col(REQUEST_ID).alias("action_id"),
             "appointment_id",
             "user_name",
             "logged_at",
-            "old_status",
+            old_status.alias("old_status"),
             "status",
-            f"{reopens} AS reopens_billed",
+            (F.col("billed") & reopens).alias("reopens_billed"),
         )
     )

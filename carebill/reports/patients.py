@@ -7,12 +7,12 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carebill.commands.coverage import CARD_ORDER, valid_on, with_paying_card
-from carebill.functions.calendar import is_future
+from carebill.commands.coverage import is_valid_on, of_preferred_card, with_paying_card
 from carebill.functions.money import or_zero
+from carebill.functions.status import has_status, is_upcoming
 from carebill.operators.joins import lookup
 from carebill.reports.billing import items_by_insurer
-from carebill.schema import CANCELLED, COMPLETED, SCHEDULED
+from carebill.schema import CANCELLED, COMPLETED
 from carebill.tables import Tables
 
 
@@ -26,8 +26,8 @@ def patient_activity(db: Tables, *extra: Column) -> DataFrame:
         db.appointments.join(billed, "appointment_id", "left")
         .groupBy("patient_id")
         .agg(
-            F.expr(f"count_if(status = '{COMPLETED}') AS completed_count"),
-            F.expr(f"count_if(status = '{CANCELLED}') AS cancelled_count"),
+            F.count_if(has_status(COMPLETED)).alias("completed_count"),
+            F.count_if(has_status(CANCELLED)).alias("cancelled_count"),
             F.sum("amount").alias("billed_total"),
             *extra,
         )
@@ -42,37 +42,31 @@ def patient_activity(db: Tables, *extra: Column) -> DataFrame:
 
 def patient_summary(db: Tables, now: datetime) -> DataFrame:
     """One line per patient for the front desk: visits, next appointment, cards, amount billed."""
-    upcoming = f"status = '{SCHEDULED}' AND {is_future('starts_at', now)}"
+    starts_at = F.col("starts_at")
     activity = patient_activity(
         db,
-        F.expr(f"max(starts_at) FILTER (WHERE status = '{COMPLETED}') AS last_visit_at"),
-        F.expr(f"min(starts_at) FILTER (WHERE {upcoming}) AS next_visit_at"),
+        F.max(F.when(has_status(COMPLETED), starts_at)).alias("last_visit_at"),
+        F.min(F.when(is_upcoming(now), starts_at)).alias("next_visit_at"),
     )
-    cards = db.coverages.where(valid_on(now)).groupBy("patient_id").count()
-    return activity.join(cards, "patient_id", "left").selectExpr(
+    cards = db.coverages.where(is_valid_on(now)).groupBy("patient_id").count()
+    return activity.join(cards, "patient_id", "left").select(
         "patient_id",
         "completed_count",
         "cancelled_count",
         "last_visit_at",
         "next_visit_at",
-        "coalesce(count, 0) AS valid_cards",
+        F.zeroifnull("count").alias("valid_cards"),
         "billed_total",
     )
 
 
 def upcoming_without_coverage(db: Tables, now: datetime) -> DataFrame:
     """Future appointments that could not be billed: ``NO_CARD``, or all cards ``EXPIRED``."""
-    upcoming = db.appointments.where(f"status = '{SCHEDULED}' AND {is_future('starts_at', now)}")
+    reason = F.when(F.isnull("last_valid_until"), "NO_CARD").otherwise("EXPIRED").alias("reason")
     return (
-        with_paying_card(db, upcoming)
+        with_paying_card(db, db.appointments.where(is_upcoming(now)))
         .where("coverage_id IS NULL")
-        .selectExpr(
-            "appointment_id",
-            "patient_id",
-            "starts_at",
-            "IF(last_valid_until IS NULL, 'NO_CARD', 'EXPIRED') AS reason",
-            "last_valid_until",
-        )
+        .select("appointment_id", "patient_id", "starts_at", reason, "last_valid_until")
     )
 
 
@@ -80,12 +74,12 @@ def overlapping_cards(db: Tables, today: date) -> DataFrame:
     """Patients with several valid cards of one insurer, and the card that billing prefers."""
     return (
         db.coverages.where("patient_id IS NOT NULL AND insurer_id IS NOT NULL")
-        .where(valid_on(today))
+        .where(is_valid_on(today))
         .groupBy("patient_id", "insurer_id")
         .agg(
             F.count("*").alias("card_count"),
             F.count_distinct("card_no").alias("card_numbers"),
-            F.expr(f"min_by(coverage_id, {CARD_ORDER}) AS preferred_coverage_id"),
+            of_preferred_card("coverage_id").alias("preferred_coverage_id"),
         )
         .where("card_count > 1")
     )
@@ -99,7 +93,7 @@ def insurer_activity(db: Tables) -> DataFrame:
     """
     holder = ["patient_id", "insurer_id"]
     held = db.coverages.where("patient_id IS NOT NULL")
-    completed = db.appointments.where(f"status = '{COMPLETED}' AND patient_id IS NOT NULL")
+    completed = db.appointments.where(has_status(COMPLETED) & F.isnotnull("patient_id"))
     cards = held.groupBy(*holder).agg(F.count("*").alias("cards"))
     visits = completed.groupBy("patient_id").agg(F.count("*").alias("visits"))
     billed = (
@@ -116,36 +110,38 @@ def insurer_activity(db: Tables) -> DataFrame:
         .agg(
             F.count("*").alias("holder_count"),
             F.sum("visits").alias("completed_count"),
-            F.expr("sum(visits * cards) AS card_rows"),
+            F.sum(F.col("visits") * F.col("cards")).alias("card_rows"),
             F.sum("billed").alias("billed_count"),
         )
     )
     return db.insurers.select("insurer_id").join(figures, "insurer_id", "left").fillna(0)
 
 
+def completed_visits(db: Tables) -> DataFrame:
+    """The completed appointments that have a patient and a time."""
+    known = F.isnotnull("patient_id") & F.isnotnull("starts_at")
+    return db.appointments.where(has_status(COMPLETED) & known)
+
+
 def return_visits(db: Tables, within_days: int = 30) -> DataFrame:
     """Per specialty, how often the patient of a completed visit is seen again on a later day.
 
     Visits are counted per patient, day and specialty first, so even the shared walk-in record
     brings no more rows into the window than the calendar has days for each specialty.
     """
-    visits = db.appointments.where(
-        f"status = '{COMPLETED}' AND patient_id IS NOT NULL AND starts_at IS NOT NULL"
-    )
     doctors = db.doctors.selectExpr("doctor_id", "specialty", "true AS doctor_known")
-    day = F.expr("unix_date(CAST(starts_at AS DATE))").alias("day")
+    day = F.unix_date(F.to_date("starts_at")).alias("day")
     latest_first = Window.partitionBy("patient_id").orderBy(F.desc("day"))
     next_day = F.min("day").over(latest_first.rangeBetween(Window.unboundedPreceding, -1))
+    returned = F.when(next_day - F.col("day") <= within_days, F.col("count")).otherwise(0)
     return (
-        visits.join(doctors, "doctor_id", "left")
+        completed_visits(db)
+        .join(doctors, "doctor_id", "left")
         .groupBy("patient_id", day, "specialty", "doctor_known")
         .count()
-        .withColumn("returned", next_day - F.col("day") <= within_days)
+        .withColumn("returned", returned)
         .where("doctor_known")
         .groupBy("specialty")
-        .agg(
-            F.sum("count").alias("visit_count"),
-            F.expr("sum(IF(returned, count, 0)) AS returned_count"),
-        )
-        .withColumn("return_rate", F.expr("returned_count / visit_count"))
+        .agg(F.sum("count").alias("visit_count"), F.sum("returned").alias("returned_count"))
+        .withColumn("return_rate", F.col("returned_count") / F.col("visit_count"))
     )

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carebill.functions.money import WIDE_DIGITS, total
+from carebill.functions.money import WIDE_TOTAL, from_cents, to_cents, total
 from carebill.operators.cooccurrence import frequent_pairs
 from carebill.operators.joins import lookup
 from carebill.reports.billing import items_by_insurer
@@ -15,7 +15,8 @@ from carebill.tables import Tables
 def priced_lines(db: Tables) -> DataFrame:
     """``(appointment_id, procedure_id, units, price)`` per distinct line that has a list price.
 
-    A null quantity counts as one unit.
+    A null quantity counts as one unit. An appointment has at most one such line per entry of the
+    price list, however many rows it has in the table.
     """
     prices = db.price_list.where("price IS NOT NULL").select("procedure_id", "price")
     return (
@@ -27,8 +28,8 @@ def priced_lines(db: Tables) -> DataFrame:
 
 def list_values(db: Tables) -> DataFrame:
     """``(appointment_id, list_value)``: what each appointment's lines cost at today's prices."""
-    value = total("price * units", WIDE_DIGITS).alias("list_value")
-    return priced_lines(db).groupBy("appointment_id").agg(value)
+    value = total(F.col("price") * F.col("units"), WIDE_TOTAL)
+    return priced_lines(db).groupBy("appointment_id").agg(value.alias("list_value"))
 
 
 def invoice_item_details(db: Tables) -> DataFrame:
@@ -38,33 +39,31 @@ def invoice_item_details(db: Tables) -> DataFrame:
     list values, by cutting the running share to whole cents, so the parts add up to it exactly.
     An item without a line of positive value stays whole, with a null procedure.
     """
-    # An appointment has at most one priced line per entry of the price list.
-    visit = "PARTITION BY appointment_id"
+    visit = Window.partitionBy("appointment_id")
     lines = (
         priced_lines(db)
         .where("units > 0 AND price > 0")
-        .withColumn("worth", F.expr("CAST(price * 100 * units AS DECIMAL(20, 0))"))
-        .selectExpr(
-            "*",
-            f"CAST(sum(worth) OVER ({visit} ORDER BY procedure_id) AS DECIMAL(26, 0)) AS so_far",
-            f"CAST(sum(worth) OVER ({visit}) AS DECIMAL(26, 0)) AS in_all",
-        )
+        .withColumn("worth", to_cents("price").cast("decimal(10, 0)") * F.col("units"))
+        .withColumn("so_far", F.sum("worth").over(visit.orderBy("procedure_id")))
+        .withColumn("in_all", F.sum("worth").over(visit))
     )
-    cents = "CAST(amount * 100 AS DECIMAL(10, 0))"
-    share = f"({cents} * so_far DIV in_all - {cents} * (so_far - worth) DIV in_all) * 0.01"
-    return lookup(db.invoice_items, lines, ["appointment_id"]).selectExpr(
-        "item_id",
-        "invoice_id",
-        "procedure_id",
-        "units",
-        f"coalesce(CAST({share} AS DECIMAL(10, 2)), amount) AS amount",
+
+    def cents_for(worth: Column) -> Column:
+        return F.call_function("div", to_cents("amount") * worth, "in_all")
+
+    so_far = F.col("so_far")
+    share = from_cents(cents_for(so_far) - cents_for(so_far - F.col("worth")))
+    return (
+        lookup(db.invoice_items, lines, ["appointment_id"])
+        .withColumn("amount", F.coalesce(share, "amount"))
+        .select("item_id", "invoice_id", "procedure_id", "units", "amount")
     )
 
 
 def top_procedures_by_insurer(db: Tables, places: int = 10) -> DataFrame:
     """The procedures worth most at list price among the appointments billed to each insurer."""
     billed = items_by_insurer(db).select("appointment_id", "insurer_id").distinct()
-    by_value = "(PARTITION BY insurer_id ORDER BY list_value DESC, procedure_id)"
+    by_value = Window.partitionBy("insurer_id").orderBy(F.desc("list_value"), "procedure_id")
     return (
         priced_lines(db)
         .where("units > 0")
@@ -72,8 +71,8 @@ def top_procedures_by_insurer(db: Tables, places: int = 10) -> DataFrame:
         .groupBy("insurer_id", "procedure_id")
         .agg(F.sum("units").alias("units"))
         .join(db.price_list, "procedure_id")
-        .withColumn("list_value", F.expr(f"CAST(units * price AS DECIMAL({WIDE_DIGITS}, 2))"))
-        .withColumn("place", F.expr(f"row_number() OVER {by_value}"))
+        .withColumn("list_value", (F.col("units") * F.col("price")).cast(WIDE_TOTAL))
+        .withColumn("place", F.row_number().over(by_value))
         .where(F.col("place") <= places)
         .select("insurer_id", "place", "procedure_id", "description", "units", "list_value")
     )
@@ -89,10 +88,11 @@ def procedure_pairs(db: Tables, at_least: int = 3) -> DataFrame:
     appointments = lines.agg(F.count_distinct("basket")).scalar()
     uses = lines.groupBy("item").agg(F.count_distinct("basket"))
     pairs = lookup(frequent_pairs(lines, at_least), uses.toDF("a", "with_a"), ["a"])
+    confidence = F.col("together") / F.col("with_a")
     return lookup(pairs, uses.toDF("b", "with_b"), ["b"]).select(
         F.col("a").alias("procedure_a"),
         F.col("b").alias("procedure_b"),
         "together",
-        F.expr("together / with_a AS confidence"),
-        (F.expr("together / with_a / with_b") * appointments).alias("lift"),
+        confidence.alias("confidence"),
+        (confidence / F.col("with_b") * appointments).alias("lift"),
     )

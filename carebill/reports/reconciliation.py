@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from carebill.commands.coverage import with_paying_card
 from carebill.commands.invoices import with_item_totals
-from carebill.functions.calendar import sql_day
-from carebill.functions.money import WIDE_DIGITS, or_zero
+from carebill.functions.calendar import calendar_day
+from carebill.functions.money import WIDE_TOTAL, or_zero
 from carebill.functions.reasons import first_failure
+from carebill.functions.status import has_status
 from carebill.operators.joins import lookup
 from carebill.reports.procedures import list_values
 from carebill.schema import COMPLETED
@@ -45,46 +46,40 @@ def invoice_total_drift(db: Tables) -> DataFrame:
 def unbilled_appointments(db: Tables, today: date) -> DataFrame:
     """Completed appointments without an item, with their age and their worth at list price."""
     billed = db.invoice_items.select("appointment_id").distinct()
-    completed = db.appointments.where(f"status = '{COMPLETED}'")
     return (
-        completed.join(billed, "appointment_id", "left_anti")
+        db.appointments.where(has_status(COMPLETED))
+        .join(billed, "appointment_id", "left_anti")
         .join(list_values(db), "appointment_id", "left")
         .select(
             "appointment_id",
             "patient_id",
-            F.expr(f"datediff({sql_day(today)}, CAST(starts_at AS DATE)) AS days_waiting"),
-            or_zero("list_value", WIDE_DIGITS).alias("list_value"),
+            F.datediff(calendar_day(today), "starts_at").alias("days_waiting"),
+            or_zero("list_value", WIDE_TOTAL).alias("list_value"),
         )
     )
 
 
 def item_price_reconciliation(db: Tables) -> DataFrame:
     """Items whose amount is null or differs from their appointment's lines at today's prices."""
+    difference = (F.col("amount") - F.col("list_value")).cast(WIDE_TOTAL).alias("difference")
     return (
         lookup(db.invoice_items, list_values(db), ["appointment_id"])
-        .withColumn("list_value", or_zero("list_value", WIDE_DIGITS))
+        .withColumn("list_value", or_zero("list_value", WIDE_TOTAL))
         .where("amount IS DISTINCT FROM list_value")
-        .selectExpr(
-            "item_id",
-            "appointment_id",
-            "amount",
-            "list_value",
-            f"CAST(amount - list_value AS DECIMAL({WIDE_DIGITS}, 2)) AS difference",
-        )
+        .select("item_id", "appointment_id", "amount", "list_value", difference)
     )
 
 
 def billed_item_audit(db: Tables) -> DataFrame:
     """Stored items that billing would not produce today, each with its first ``finding``."""
-    visits = with_paying_card(db, db.appointments).selectExpr(
-        "appointment_id", "status", "insurer_id AS expected_insurer_id", "true AS has_appointment"
-    )
     invoices = db.invoices.selectExpr(
         "invoice_id", "insurer_id AS billed_insurer_id", "true AS has_invoice"
     )
+    visits = db.appointments.withColumn("has_appointment", F.lit(True))
+    items = db.invoice_items.join(invoices, "invoice_id", "left")
     return (
-        db.invoice_items.join(invoices, "invoice_id", "left")
-        .join(visits, "appointment_id", "left")
+        with_paying_card(db, items.join(visits, "appointment_id", "left"))
+        .withColumnRenamed("insurer_id", "expected_insurer_id")
         .withColumn("finding", first_failure(FINDINGS))
         .where("finding IS NOT NULL")
         .select("item_id", "finding", "billed_insurer_id", "expected_insurer_id", "amount")

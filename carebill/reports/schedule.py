@@ -21,6 +21,7 @@ from carebill.functions.calendar import (
     slot_start,
     workdays_in_month,
 )
+from carebill.functions.status import has_status
 from carebill.operators.joins import lookup
 from carebill.schema import CANCELLED, COMPLETED, SCHEDULED
 from carebill.tables import Tables
@@ -33,35 +34,35 @@ def free_slots(db: Tables, now: datetime, days: int = 14) -> DataFrame:
     bounds, so the many free slots are generated last and never shuffled.
     """
     until = now + timedelta(days=days)
-    first, beyond = next_slot_number(now), next_slot_number(until)
+    first, last = next_slot_number(now), next_slot_number(until) - 1
+    calendar = F.sequence(F.lit(first), F.lit(last)) if first <= last else F.array()
     taken = (
         held_slots(db, now)
-        .where(f"{is_slot_start('starts_at')} AND NOT {is_future('starts_at', until)}")
+        .where(is_slot_start("starts_at") & ~is_future("starts_at", until))
         .groupBy("doctor_id")
         .agg(F.collect_set(slot_number("starts_at")).alias("taken"))
     )
-    calendar = f"sequence({first}L, {beyond - 1}L)" if first < beyond else "array()"
-    free = f"array_except({calendar}, coalesce(taken, array()))"
+    free = F.array_except(calendar, F.coalesce("taken", F.array()))
     return (
         db.doctors.join(taken, "doctor_id", "left")
-        .selectExpr("doctor_id", f"explode({free}) AS slot")
+        .select("doctor_id", F.explode(free).alias("slot"))
         .select("doctor_id", slot_start("slot").alias("starts_at"))
     )
 
 
 def doctor_utilization(db: Tables, now: datetime) -> DataFrame:
     """Each doctor's monthly load, and the share of the month's slots in which a visit starts."""
-    uses_slot = F.expr(f"status IN ('{COMPLETED}', '{SCHEDULED}') AND {is_open('starts_at')}")
-    overdue = f"status = '{SCHEDULED}' AND NOT {is_future('starts_at', now)}"
+    completed, scheduled = has_status(COMPLETED), has_status(SCHEDULED)
+    used_slot = F.when((completed | scheduled) & is_open("starts_at"), slot_number("starts_at"))
     months = (
         db.appointments.where("starts_at IS NOT NULL")
         .groupBy("doctor_id", month_of("starts_at").alias("visit_month"))
         .agg(
             F.count("*").alias("appointment_count"),
-            F.expr(f"count_if(status = '{COMPLETED}') AS completed_count"),
-            F.expr(f"count_if(status = '{CANCELLED}') AS cancelled_count"),
-            F.expr(f"count_if({overdue}) AS overdue_count"),
-            F.count_distinct(F.when(uses_slot, slot_number("starts_at"))).alias("slots_used"),
+            F.count_if(completed).alias("completed_count"),
+            F.count_if(has_status(CANCELLED)).alias("cancelled_count"),
+            F.count_if(scheduled & ~is_future("starts_at", now)).alias("overdue_count"),
+            F.count_distinct(used_slot).alias("slots_used"),
         )
     )
     bookable = workdays_in_month("visit_month") * SLOTS_PER_DAY
@@ -90,22 +91,24 @@ def doctor_near_conflicts(db: Tables, minutes: int = SLOT_MINUTES) -> DataFrame:
     Clashes are counted, never listed. Equal times collapse into one weighted row, and each
     doctor's timeline is cut into short stretches that also see the edges of their neighbours.
     """
-    reach = minutes * 60_000_000
+    reach = timedelta(minutes=minutes) // timedelta(microseconds=1)
     length = 8 * reach
-    stretches = f"sequence((at - {reach}) DIV {length}, (at + {reach}) DIV {length})"
+    at = F.col("at")
+    stretches_in_reach = F.sequence(F.floor((at - reach) / length), F.floor((at + reach) / length))
     scheduled = _scheduled(db, "doctor_id").select("appointment_id", "doctor_id", "starts_at")
     times = (
         scheduled.groupBy("doctor_id", "starts_at")
         .count()
         .withColumn("at", microseconds("starts_at"))
-        .selectExpr("*", f"explode({stretches}) AS stretch")
+        .withColumn("stretch", F.explode(stretches_in_reach))
     )
-    timeline = Window.partitionBy("doctor_id", "stretch").orderBy("at")
+    # Two growing frames take linear time, where one sliding frame is summed anew for every row.
+    timeline = Window.partitionBy("doctor_id", "stretch").orderBy(at)
     until_reach = F.sum("count").over(timeline.rangeBetween(Window.unboundedPreceding, reach - 1))
     too_early = F.sum("count").over(timeline.rangeBetween(Window.unboundedPreceding, -reach))
     clashes = (
         times.withColumn("clash_count", until_reach - F.zeroifnull(too_early) - 1)
-        .where(f"stretch = at DIV {length} AND clash_count > 0")
+        .where((F.col("stretch") == F.floor(at / length)) & (F.col("clash_count") > 0))
         .select("doctor_id", "starts_at", "clash_count")
     )
     found = lookup(scheduled, clashes, ["doctor_id", "starts_at"], "inner")
@@ -123,6 +126,5 @@ def booking_demand(requests: DataFrame, doctors: DataFrame) -> DataFrame:
 
 
 def _scheduled(db: Tables, person: str) -> DataFrame:
-    return db.appointments.where(
-        f"status = '{SCHEDULED}' AND {person} IS NOT NULL AND starts_at IS NOT NULL"
-    )
+    known = F.isnotnull(person) & F.isnotnull("starts_at")
+    return db.appointments.where(has_status(SCHEDULED) & known)

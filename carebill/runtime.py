@@ -61,18 +61,24 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table in the checkpoint folder.
 
     Every reader then sees the same rows even if executors are lost, reads only the columns it
-    needs, and plans its joins from the real size.
+    needs, and plans its joins from the real size. Pass ``spark`` to go on in another session than
+    that of the rows, such as outside a stream's own.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "rows")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` several independent frames at once."""
+    return list(concurrently(frames[0].sparkSession, materialize, frames).values())
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from carebill.runtime import concurrently
@@ -78,11 +79,10 @@ def from_rows(
     columns = list(columns or table.columns)
     records = [dict(zip(columns, row, strict=True)) for row in rows]
     text = {c: _as_text(table.field(c), [record[c] for record in records]) for c in columns}
-    typed = [f"CAST({c} AS {table.field(c).type.simpleString()}) AS {c}" for c in columns]
     if numbered:
         text["request_id"] = pa.array(range(1, len(records) + 1), "int64")
-        typed.append("request_id")
-    return spark.createDataFrame(pa.table(text)).selectExpr(*typed)
+    typed = {column: F.col(column).cast(table.field(column).type) for column in columns}
+    return spark.createDataFrame(pa.table(text)).withColumns(typed)
 
 
 def _as_text(field: Field, values: list[object]) -> pa.Array:
@@ -93,5 +93,5 @@ def _as_text(field: Field, values: list[object]) -> pa.Array:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
-    return spark.sql(f"SELECT {columns} WHERE false")
+    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*columns).limit(0)

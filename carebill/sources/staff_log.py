@@ -8,6 +8,7 @@ streams too.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carebill.schema import TABLES
 
@@ -42,5 +43,5 @@ def appointment_deletes(actions: DataFrame) -> DataFrame:
 
 
 def _requests(actions: DataFrame, privilege: str, table: str, *arguments: str) -> DataFrame:
-    chosen = actions.where(f"privilege = '{privilege}' AND object_name = '{table}'")
+    chosen = actions.where((F.col("privilege") == privilege) & (F.col("object_name") == table))
     return chosen.selectExpr("action_id AS request_id", *arguments)

@@ -61,7 +61,11 @@ class Dataset:
 
 
 class Snapshot:
-    """One version of a store: its datasets, id counters and the named runs that it includes."""
+    """One version of a store.
+
+    Beside its ``datasets`` it has the last id per table in ``counters``, the names of the closes
+    that it includes in ``runs``, and in ``batches`` how many micro-batches each report has had.
+    """
 
     def __init__(self, store: Store, manifest: Mapping) -> None:
         self.store = store
@@ -69,6 +73,7 @@ class Snapshot:
         self.version: int = manifest.get("version", 0)
         self.counters: dict[str, int] = dict(manifest.get("counters", {}))
         self.runs: list[str] = list(manifest.get("runs", []))
+        self.batches: dict[str, int] = dict(manifest.get("batches", {}))
         self.datasets = {name: Dataset(table.schema) for name, table in TABLES.items()}
         for name, entry in manifest.get("datasets", {}).items():
             paths = [f"{store.root}/{path}" for path in entry["paths"]] + entry["attached"]
@@ -105,6 +110,7 @@ class Snapshot:
             "version": self.version,
             "counters": dict(self.counters),
             "runs": list(self.runs),
+            "batches": dict(self.batches),
             "datasets": datasets,
         }
 
@@ -117,9 +123,9 @@ class Transaction(Snapshot):
         written = concurrently(self.spark, lambda name: self._write(name, changes[name]), changes)
         self.datasets.update(written)
 
-    def declare(self, name: str, schema: StructType) -> None:
-        """Make sure that a dataset exists, without rows if it is new."""
-        self.datasets.setdefault(name, Dataset(schema))
+    def clear(self, name: str, schema: StructType) -> None:
+        """Replace a dataset with one that has no rows."""
+        self.datasets[name] = Dataset(schema)
 
     def write_partitioned(self, name: str, rows: DataFrame, column: str) -> None:
         """Replace a dataset with one sub-folder per value of ``column``."""

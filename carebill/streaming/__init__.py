@@ -1,9 +1,7 @@
 """Structured Streaming jobs that keep a store current.
 
-"Billed once", "counted once" and "however late" never expire, so no watermark could ever evict
-streaming state. The jobs keep none. Each micro-batch is instead checked against what the store
-already holds and publishes one version, which makes replays and repeated rows harmless even if
-the stream's checkpoint is lost.
+Each micro-batch publishes one version of the store, and that version also records what it has
+taken in. So a batch that Spark replays after a stop changes nothing.
 
 Every job takes a streaming DataFrame and returns a ``DataStreamWriter``; set a trigger on it if
 you like, then ``start()``.

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from carebill.filesystem import Location
-from carebill.runtime import scratch_folder, scratch_scope
+from carebill.runtime import concurrently, scratch_folder, scratch_scope
 from carebill.schema import DECLARED
 
 MAX_BATCH_BYTES = 64 * 1024**3
@@ -26,11 +27,10 @@ def read_inbox(
 
 
 def each_batch(
-    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame], None]
+    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """A writer that passes each micro-batch to ``handle``, at least once."""
-    writer = stream.writeStream.option("checkpointLocation", str(checkpoint))
-    return writer.foreachBatch(lambda batch, _: handle(batch))
+    """A writer that passes each micro-batch and its number to ``handle``, at least once."""
+    return stream.writeStream.option("checkpointLocation", str(checkpoint)).foreachBatch(handle)
 
 
 def replay(
@@ -38,30 +38,31 @@ def replay(
 ) -> None:
     """Run ``job(stream, checkpoint)`` over a stored feed, in about equal batches in arrival order.
 
-    Use it to backfill a streaming job from history. The rows are passed on unchanged.
+    Use it to backfill a streaming job from history. The rows are passed on unchanged. Each batch
+    is moved into the inbox as one folder, so the stream never sees only a part of it.
     """
     spark = rows.sparkSession
+    parts = _in_arrival_order(rows, DECLARED[name].id_column, batches)
+    numbers = range(len(parts))
     with scratch_scope():
         work = scratch_folder(spark, "replay")
-        _write_in_batches(rows, DECLARED[name].id_column, batches, f"{work}/waiting")
+        concurrently(spark, lambda n: parts[n].write.parquet(f"{work}/waiting/{n}"), numbers)
         Location(spark, f"{work}/inbox").make_folder()
         inbox = read_inbox(spark, f"{work}/inbox", name, max_batch_bytes=None)
         query = job(inbox, f"{work}/checkpoint").start()
         try:
-            for number in range(batches):
-                waiting = Location(spark, f"{work}/waiting/batch={number}")
-                if waiting.exists():
-                    waiting.move_to(f"{work}/inbox/{number}")
-                    query.processAllAvailable()
+            for number in numbers:
+                Location(spark, f"{work}/waiting/{number}").move_to(f"{work}/inbox/{number}")
+                query.processAllAvailable()
         finally:
             query.stop()
 
 
-def _write_in_batches(rows: DataFrame, arrival: str, batches: int, folder: str) -> None:
-    """One sub-folder per range of arrival numbers, without a shuffle. No rows make one batch."""
-    cuts = rows.approxQuantile(arrival, [i / batches for i in range(1, batches)], 0.01)
-    if cuts:
-        batch = F.expr(" + ".join(f"IF({arrival} > {cut!r}D, 1, 0)" for cut in cuts))
-        rows.withColumn("batch", batch).write.parquet(folder, partitionBy="batch")
-    else:
-        rows.write.parquet(f"{folder}/batch=0")
+def _in_arrival_order(rows: DataFrame, arrival: str, batches: int) -> list[DataFrame]:
+    """All rows, cut into consecutive ranges of their arrival numbers."""
+    quantiles = rows.approxQuantile(arrival, [n / batches for n in range(1, batches)], 0.01)
+    if not quantiles:
+        return [rows]
+    number, cuts = F.col(arrival), [int(quantile) for quantile in quantiles]
+    inner = ((number > low) & (number <= high) for low, high in pairwise(cuts))
+    return [rows.where(within) for within in (number <= cuts[0], *inner, number > cuts[-1])]

@@ -2,27 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from carebill.access import PRACTICE_POLICY, Policy, access_by_hour
+from carebill.access.audit import access_by_hour, timed_verdicts
+from carebill.access.policy import PRACTICE_POLICY, Policy
 from carebill.commands.base import REQUEST_ID
-from carebill.commands.edits import StatusUpdate
 from carebill.functions.money import total
-from carebill.operators.joins import narrow
-from carebill.operators.mutations import add_to_sums, append, last_per_key, update_rows
-from carebill.plans.requests import unseen
+from carebill.functions.status import has_allowed_status
+from carebill.operators.joins import lookup
+from carebill.operators.mutations import Change, append, last_per_key, update_rows
 from carebill.reports.appointments import agenda
 from carebill.reports.billing import MONTH_KEY, invoice_months, monthly_billing
 from carebill.reports.schedule import booking_demand
 from carebill.sources import staff_log
-from carebill.sources.files import no_rows
-from carebill.sources.store import Snapshot, Store
+from carebill.sources.store import Snapshot, Store, Transaction
 from carebill.streaming.feeds import each_batch
+from carebill.streaming.running import RunningReport
 
 LIVE_AGENDA = "live_agenda"
 LIVE_MONTHLY_BILLING = "live_monthly_billing"
@@ -30,36 +27,6 @@ HOURLY_ACCESS = "hourly_access"
 BOOKING_DEMAND = "booking_demand"
 
 
-@dataclass(frozen=True)
-class RunningReport:
-    """A stored report of sums per ``key``, to which each row of a stream is added exactly once.
-
-    ``increments`` turns rows not counted before into what they add. Their ``remembered`` columns,
-    the id first, go to a ledger that is published together with the report.
-    """
-
-    name: str
-    key: Sequence[str]
-    remembered: Sequence[str]
-    increments: Callable[[Snapshot, DataFrame], DataFrame]
-
-    def follow(self, store: Store, stream: DataFrame, checkpoint: str) -> DataStreamWriter:
-        ledger = _ledger(self.name)
-        with store.transaction() as tx:
-            nothing = no_rows(tx.spark, stream.schema)
-            tx.declare(ledger, nothing.select(*self.remembered).schema)
-            tx.declare(self.name, self.increments(tx, nothing).schema)
-
-        def add(batch: DataFrame) -> None:
-            with store.transaction() as tx:
-                fresh = unseen(tx, ledger, batch, self.remembered[0])
-                if fresh is not None:
-                    sums = add_to_sums(self.increments(tx, fresh), self.key)
-                    tx.write({self.name: sums, ledger: append(fresh)})
-
-        return each_batch(stream, checkpoint, add)
-
-
 def stream_agenda(store: Store, actions: DataFrame, checkpoint: str) -> DataStreamWriter:
     """Keep ``live_agenda`` current with the status updates in the staff log.
 
@@ -69,16 +36,16 @@ def stream_agenda(store: Store, actions: DataFrame, checkpoint: str) -> DataStre
     key = ["appointment_id"]
     with store.transaction() as tx:
         if LIVE_AGENDA not in tx:
-            rows = agenda(tx.tables()).selectExpr("*", f"CAST(NULL AS BIGINT) AS {REQUEST_ID}")
+            rows = agenda(tx.tables()).withColumn(REQUEST_ID, F.lit(None).cast("bigint"))
             tx.write({LIVE_AGENDA: rows.repartitionByRange(*key)})
 
-    def merge(updates: DataFrame) -> None:
+    def merge(updates: DataFrame, _: int) -> None:
         latest = last_per_key(updates, key, REQUEST_ID)
         with store.transaction() as tx:
             tx.write({LIVE_AGENDA: update_rows(latest, key, newer=REQUEST_ID)})
 
     updates = staff_log.status_updates(actions, "appointments")
-    valid = updates.where(f"NOT ({StatusUpdate('appointments').invalid})")
+    valid = updates.where(has_allowed_status("appointments"))
     return each_batch(valid.select(*key, "status", REQUEST_ID), checkpoint, merge)
 
 
@@ -88,61 +55,70 @@ def stream_monthly_billing(store: Store, items: DataFrame, checkpoint: str) -> D
     The report starts at zero for every month of the store's invoices, so the stream has to begin
     with the first item.
     """
-    with store.transaction() as tx:
-        if LIVE_MONTHLY_BILLING not in tx:
-            unbilled = tx.tables().replace(invoice_items=no_rows(tx.spark, items.schema))
-            tx.write({LIVE_MONTHLY_BILLING: monthly_billing(unbilled).drop("insurer")})
-    report = RunningReport(
-        LIVE_MONTHLY_BILLING,
-        key=MONTH_KEY,
-        remembered=["item_id", "invoice_id", "appointment_id"],
-        increments=_billing_increments,
-    )
-    return report.follow(store, items, checkpoint)
+    return _MonthlyBilling().follow(store, items, checkpoint)
 
 
 def stream_denied_access(
     store: Store, actions: DataFrame, checkpoint: str, policy: Policy = PRACTICE_POLICY
 ) -> DataStreamWriter:
     """Keep ``hourly_access`` current: all statements and denied ones, per login and hour."""
-    report = RunningReport(
-        HOURLY_ACCESS,
-        key=["user_name", "hour_start"],
-        remembered=["action_id"],
-        increments=lambda _, fresh: access_by_hour(fresh, policy),
-    )
-    needed = ["action_id", "logged_at", "user_name", "user_roles", "privilege", "object_name"]
-    return report.follow(store, actions.select(*needed), checkpoint)
+    return _HourlyAccess().follow(store, timed_verdicts(actions, policy), checkpoint)
 
 
 def stream_booking_demand(store: Store, requests: DataFrame, checkpoint: str) -> DataStreamWriter:
     """Keep ``booking_demand`` current: requests per specialty over a sliding day."""
-    report = RunningReport(
-        BOOKING_DEMAND,
-        key=["window_start", "specialty"],
-        remembered=[REQUEST_ID],
-        increments=lambda snapshot, fresh: booking_demand(fresh, snapshot.read("doctors")),
-    )
-    needed = [REQUEST_ID, "requested_at", "doctor_id"]
-    return report.follow(store, requests.select(*needed), checkpoint)
+    needed = requests.select(REQUEST_ID, "requested_at", "doctor_id")
+    return _BookingDemand().follow(store, needed, checkpoint)
+
+
+class _HourlyAccess(RunningReport):
+    name = HOURLY_ACCESS
+    key = ("user_name", "hour_start")
+    row_id = "action_id"
+
+    def increments(self, before: Snapshot, rows: DataFrame) -> DataFrame:
+        return access_by_hour(rows)
 
 
-def _billing_increments(snapshot: Snapshot, fresh: DataFrame) -> DataFrame:
+class _BookingDemand(RunningReport):
+    name = BOOKING_DEMAND
+    key = ("window_start", "specialty")
+    row_id = REQUEST_ID
+
+    def increments(self, before: Snapshot, rows: DataFrame) -> DataFrame:
+        return booking_demand(rows, before.read("doctors"))
+
+
+class _MonthlyBilling(RunningReport):
     """An item adds its amount, and its appointment unless that is counted in the month already."""
-    counted = narrow(snapshot.read(_ledger(LIVE_MONTHLY_BILLING)), fresh, ["appointment_id"])
-    return (
-        fresh.selectExpr("invoice_id", "appointment_id", "amount", "false AS counted")
-        .union(counted.selectExpr("invoice_id", "appointment_id", "NULL", "true"))
-        .join(invoice_months(snapshot.tables()), "invoice_id")
-        .groupBy(*MONTH_KEY, "appointment_id")
-        .agg(F.sum("amount").alias("amount"), F.max("counted").alias("counted"))
-        .groupBy(*MONTH_KEY)
-        .agg(
-            F.expr("count(IF(counted, NULL, appointment_id)) AS billed_appointments"),
-            total("amount").alias("billed_total"),
+
+    name = LIVE_MONTHLY_BILLING
+    key = MONTH_KEY
+    row_id = "item_id"
+
+    # The invoice and appointment of every item so far, which an exact distinct count needs.
+    counted = f"{LIVE_MONTHLY_BILLING}_counted"
+
+    def increments(self, before: Snapshot, rows: DataFrame) -> DataFrame:
+        named = rows.select("appointment_id").distinct()
+        earlier = lookup(before.read(self.counted), named, named.columns, "left_semi")
+        first_time = F.when(F.isnull("counted"), F.col("appointment_id"))
+        return (
+            rows.unionByName(earlier.withColumn("counted", F.lit(True)), allowMissingColumns=True)
+            .join(invoice_months(before.tables()), "invoice_id")
+            .groupBy(*MONTH_KEY, "appointment_id")
+            .agg(F.sum("amount").alias("amount"), F.bool_or("counted").alias("counted"))
+            .groupBy(*MONTH_KEY)
+            .agg(
+                F.count(first_time).alias("billed_appointments"),
+                total("amount").alias("billed_total"),
+            )
         )
-    )
 
+    def changes(self, before: Snapshot, rows: DataFrame) -> dict[str, Change]:
+        return super().changes(before, rows) | {self.counted: append(rows)}
 
-def _ledger(report: str) -> str:
-    return f"{report}_counted"
+    def start_from_zero(self, tx: Transaction, nothing: DataFrame) -> None:
+        unbilled = tx.tables().replace(invoice_items=nothing)
+        tx.write({self.name: monthly_billing(unbilled).drop("insurer")})
+        tx.clear(self.counted, nothing.select("invoice_id", "appointment_id").schema)

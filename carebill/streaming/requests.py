@@ -2,6 +2,9 @@
 
 Requests must first arrive in ``request_id`` order; repeats may come at any time. The result then
 equals that of one batch run, whatever the batch boundaries.
+
+These streams keep no state of their own. A request is new if the store has no outcome for it, so
+streams and batch jobs can share a queue, and even a lost checkpoint does no harm.
 """
 
 from __future__ import annotations
@@ -44,7 +47,7 @@ def stream_queue(
 ) -> DataStreamWriter:
     """Apply any queue from a stream of its feed. The clock is read anew for each batch."""
 
-    def apply(requests: DataFrame) -> None:
+    def apply(requests: DataFrame, _: int) -> None:
         apply_requests(store, queue.command(clock()), requests)
 
     return each_batch(queue.pick(feed), checkpoint, apply)

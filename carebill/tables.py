@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carebill.operators.joins import union_all
 from carebill.operators.mutations import Change
@@ -63,6 +64,5 @@ def id_high_water(db: Tables) -> DataFrame:
 
 
 def _highest_id(db: Tables, name: str) -> DataFrame:
-    return db[name].selectExpr(
-        f"'{name}' AS table_name", f"coalesce(max({TABLES[name].id_column}), 1) AS last_id"
-    )
+    highest = F.coalesce(F.max(TABLES[name].id_column), F.lit(1))
+    return db[name].agg(F.lit(name).alias("table_name"), highest.alias("last_id"))

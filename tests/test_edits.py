@@ -3,7 +3,8 @@ from datetime import date, datetime
 import pytest
 
 from carebill import append_rows, delete_appointments, from_rows
-from carebill.access import READ, Policy, audit_access, effective_privileges
+from carebill.access.audit import audit_access, effective_privileges
+from carebill.access.policy import READ, Policy
 from tests.practice import NOW
 from tests.support import listed, reasons, with_tables
 

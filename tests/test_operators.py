@@ -27,7 +27,7 @@ def test_ids_are_consecutive_however_the_input_is_split(spark, chance, partition
     rows = [(n, chance.choice([None, 1, 1, 2]), chance.choice([True, None])) for n in range(300)]
     rows += [(n, 0, False) for n in range(300, 400)]
     given = frame(spark, "n long, rank int, wanted boolean", rows).repartition(partitions)
-    found = assign_ids(given, "id", 2**40, [F.asc_nulls_last("rank"), "n"], only="wanted")
+    found = assign_ids(given, "id", 2**40, [F.asc_nulls_last("rank"), "n"], only=F.col("wanted"))
     ids = count(2**40 + 1)
     in_order = sorted(rows, key=lambda row: (row[1] is None, row[1] or 0, row[0]))
     assert dict(listed(found, "n", "id")) == {n: next(ids) if w else None for n, _, w in in_order}
@@ -37,7 +37,7 @@ def test_running_sums_carry_over_between_ranges(spark, chance):
     groups = ["hot"] * 6 + [None] * 3 + ["a", "z"]
     rows = [(chance.choice(groups), n, chance.choice([None, -3, 5])) for n in range(400)]
     given = frame(spark, "g string, n long, v long", rows).repartition(3)
-    found = running_sums(given, ["g"], ["n"], {"place": "1", "total": "v"})
+    found = running_sums(given, ["g"], ["n"], {"place": F.lit(1), "total": F.col("v")})
     places, totals, expected = Counter(), Counter(), []
     for group, n, value in rows:
         places[group] += 1
@@ -51,7 +51,8 @@ def test_the_first_valid_row_wins_unless_the_key_is_held(spark):
     rows = [("a", 1, False), ("a", 2, True), ("a", 3, None), ("held", 4, True)]
     rows += [(None, 5, True), (None, 6, True), ("b", 7, False), ("b", 8, False)]
     held = frame(spark, "k string", [("held",), ("held",), (None,)])
-    found = first_valid(frame(spark, "k string, n int, ok boolean", rows), ["k"], "n", "ok", held)
+    given = frame(spark, "k string, n int, ok boolean", rows)
+    found = first_valid(given, ["k"], "n", F.col("ok"), held)
     assert dict(listed(found, "n", "too_late")) == {n: n in (3, 4) for n in range(1, 9)}
 
 

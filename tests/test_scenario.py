@@ -4,7 +4,6 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import carebill
-from carebill.reports.appointments import in_agenda_order
 from carebill.reports.billing import in_billing_order
 from tests.practice import NOW
 from tests.support import frame, listed, reasons
@@ -37,7 +36,7 @@ def test_a_day_from_booking_to_the_monthly_report(spark, db):
     assert sorted(listed(db.appointment_procedures))[2:] == [(2, 1, 1), (2, 2, 1)]
     assert dict(listed(db.invoices, "invoice_id", "total")) == {1: 480, 2: 0}
 
-    agenda = in_agenda_order(carebill.agenda(db))
+    agenda = carebill.agenda(db, ordered=True)
     assert listed(agenda, "appointment_id", "time_of_day", "status") == [
         (1, "08:00", "COMPLETED"),
         (2, "09:00", "COMPLETED"),
