@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 
+from carebill.functions.reasons import is_accepted
 from carebill.operators.mutations import Change
 from carebill.tables import Tables
 
@@ -33,6 +34,10 @@ class Command(ABC):
     def changes(self, db: Tables, decisions: DataFrame) -> dict[str, Change]:
         """What the decisions do to each table."""
 
+    def accepted(self, decisions: DataFrame) -> DataFrame:
+        """The decisions that take effect."""
+        return decisions.where(is_accepted())
+
     def outcomes(self, decisions: DataFrame) -> DataFrame:
         """The part of the decisions that callers are told and that is kept."""
         return decisions

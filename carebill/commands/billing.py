@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 
 from carebill.commands.base import REQUEST_ID, Command
 from carebill.commands.coverage import with_paying_card
-from carebill.commands.invoices import find_or_open_invoices, update_invoice_totals
+from carebill.commands.invoices import find_or_open_invoices, invoice_changes
 from carebill.commands.pricing import quote_requests
 from carebill.functions.money import MAX_AMOUNT
 from carebill.functions.payload import MAX_PROCEDURES
 from carebill.functions.reasons import first_failure, is_accepted, message
 from carebill.operators.joins import flag, lookup, narrow
-from carebill.operators.mutations import Change, append, update_rows, upsert
+from carebill.operators.mutations import Change, update_rows, upsert
 from carebill.operators.ordering import assign_ids, first_valid
-from carebill.quality.screening import with_defaults
 from carebill.runtime import materialize
 from carebill.schema import CANCELLED, COMPLETED, TABLES
 from carebill.tables import Tables
@@ -120,24 +119,20 @@ class Billing(Command):
     def decide(self, db: Tables, requests: DataFrame) -> DataFrame:
         checked = _check_each(db, requests)
         # An insurer's first passing request always wins, so rivals needn't be settled for this.
-        invoices = find_or_open_invoices(db, checked.where(is_accepted()), self.now)
+        invoices = find_or_open_invoices(db, checked.where(is_accepted()), REQUEST_ID, self.now)
         invoiced = _bill_once(checked).join(invoices, "insurer_id", "left")
         last_id = db.last_id("invoice_items")
         return assign_ids(invoiced, "item_id", last_id, [REQUEST_ID], only=is_accepted())
 
     def changes(self, db: Tables, decisions: DataFrame) -> dict[str, Change]:
-        accepted = decisions.where(is_accepted())
+        accepted = self.accepted(decisions)
         completed = accepted.select("appointment_id", F.lit(COMPLETED).alias("status"))
         elements = accepted.select("appointment_id", F.posexplode("lines").alias("place", "line"))
         lines = elements.select("appointment_id", "line.procedure_id", "line.quantity", "place")
-        opened = accepted.where("opened").select("invoice_id", "insurer_id").distinct()
-        opened = with_defaults(TABLES["invoices"], opened, self.now)
-        totals = update_invoice_totals(db, accepted)
         return {
             "appointments": update_rows(completed, ["appointment_id"]),
             "appointment_procedures": upsert(lines, TABLES["appointment_procedures"].key, "place"),
-            "invoices": replace(totals, added=totals.apply(opened)),
-            "invoice_items": append(accepted),
+            **invoice_changes(db, accepted, self.now),
         }
 
     def outcomes(self, decisions: DataFrame) -> DataFrame:

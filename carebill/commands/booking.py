@@ -87,7 +87,7 @@ class Booking(Command):
         return assign_ids(checked, "appointment_id", last_id, [REQUEST_ID], only=is_accepted())
 
     def changes(self, db: Tables, decisions: DataFrame) -> dict[str, Change]:
-        booked = decisions.where(is_accepted()).withColumn("status", F.lit(SCHEDULED))
+        booked = self.accepted(decisions).withColumn("status", F.lit(SCHEDULED))
         return {"appointments": append(booked)}
 
     def outcomes(self, decisions: DataFrame) -> DataFrame:

@@ -37,11 +37,6 @@ def outcomes_by_appointment(outcomes: DataFrame) -> DataFrame:
     return outcomes.where("outcome IS NOT NULL").drop(REQUEST_ID).distinct()
 
 
-def deleted_ids(outcomes: DataFrame) -> DataFrame:
-    """The ``appointment_id`` of each deleted appointment."""
-    return outcomes.where("outcome = 'DELETED'").select("appointment_id").distinct()
-
-
 class Deletion(Command):
     """Takes ``(request_id, appointment_id)``. The outcome is null if the id matches nothing."""
 
@@ -65,4 +60,11 @@ class Deletion(Command):
         return materialize(lookup(requests, judged, key).select(REQUEST_ID, *judged.columns))
 
     def changes(self, db: Tables, decisions: DataFrame) -> dict[str, Change]:
-        return {"appointments": delete_rows(deleted_ids(decisions))}
+        return {"appointments": delete_rows(self.deleted_ids(decisions))}
+
+    def accepted(self, decisions: DataFrame) -> DataFrame:
+        return decisions.where("outcome = 'DELETED'")
+
+    def deleted_ids(self, decisions: DataFrame) -> DataFrame:
+        """The ``appointment_id`` of each deleted appointment."""
+        return self.accepted(decisions).select("appointment_id").distinct()

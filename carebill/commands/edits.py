@@ -68,7 +68,7 @@ class Insert(Command):
         return assign_ids(screened, table.id_column, last_id, [REQUEST_ID], only=is_accepted())
 
     def changes(self, db: Tables, decisions: DataFrame) -> dict[str, Change]:
-        return {self.table: append(decisions.where(is_accepted()))}
+        return {self.table: append(self.accepted(decisions))}
 
 
 @dataclass(frozen=True)
@@ -91,7 +91,7 @@ class LineEntry(Command):
         return materialize(screen(db, _LINES, with_defaults(_LINES, requests)))
 
     def changes(self, db: Tables, decisions: DataFrame) -> dict[str, Change]:
-        valid = decisions.where(is_accepted()).select(REQUEST_ID, *_LINES.columns)
+        valid = self.accepted(decisions).select(REQUEST_ID, *_LINES.columns)
         if self.overwrite:
             return {_LINES.name: upsert(valid, _LINES.key, REQUEST_ID)}
         return {_LINES.name: insert_if_absent(db[_LINES.name], valid, _LINES.key, REQUEST_ID)}
@@ -128,4 +128,4 @@ class StatusUpdate(Command):
 
     def deciding(self, outcomes: DataFrame) -> DataFrame:
         """The request that gave each updated row its status."""
-        return last_per_key(outcomes.where(is_accepted()), TABLES[self.table].key, REQUEST_ID)
+        return last_per_key(self.accepted(outcomes), TABLES[self.table].key, REQUEST_ID)

@@ -8,40 +8,48 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carebill.commands.base import REQUEST_ID
 from carebill.functions.calendar import calendar_day
 from carebill.functions.money import or_zero, total
 from carebill.functions.status import has_status
 from carebill.operators.joins import narrow
-from carebill.operators.mutations import Change, update_rows
+from carebill.operators.mutations import Change, append, update_rows
 from carebill.operators.ordering import assign_ids
-from carebill.schema import PENDING
+from carebill.quality.screening import with_defaults
+from carebill.schema import PENDING, TABLES
 from carebill.tables import Tables
 
 
-def find_or_open_invoices(db: Tables, charges: DataFrame, today: date) -> DataFrame:
-    """``(insurer_id, invoice_id, opened)`` for each insurer in ``(request_id, insurer_id)`` rows.
+def find_or_open_invoices(db: Tables, charges: DataFrame, order: str, today: date) -> DataFrame:
+    """``(insurer_id, invoice_id, opened)`` for each ``insurer_id`` in ``charges``.
 
     That is the insurer's newest pending invoice of this month. Insurers without one get new ids
-    in the order of their first request.
+    in the ``order`` of their first charge.
     """
     day = calendar_day(today)
     this_month = F.col("issued_on").between(F.trunc(day, "month"), F.last_day(day))
     pending = db.invoices.where(has_status(PENDING) & this_month).select("insurer_id", "invoice_id")
     insurers = (
-        charges.select("insurer_id", REQUEST_ID)
+        charges.select("insurer_id", order)
         .unionByName(pending, allowMissingColumns=True)
         .groupBy("insurer_id")
-        .agg(F.min(REQUEST_ID).alias("first_request"), F.max("invoice_id").alias("pending_id"))
-        .where("first_request IS NOT NULL")
+        .agg(F.min(order).alias("first_charge"), F.max("invoice_id").alias("pending_id"))
+        .where("first_charge IS NOT NULL")
     )
     opened = F.isnull("pending_id")
-    numbered = assign_ids(insurers, "new_id", db.last_id("invoices"), ["first_request"], opened)
+    numbered = assign_ids(insurers, "new_id", db.last_id("invoices"), ["first_charge"], opened)
     return numbered.select(
         "insurer_id", F.coalesce("pending_id", "new_id").alias("invoice_id"), opened.alias("opened")
     )
 
 
+def invoice_changes(db: Tables, items: DataFrame, today: date) -> dict[str, Change]:
+    """Add ``items`` that carry the result of ``find_or_open_invoices``, with all that follows."""
+    opened = items.where("opened").select("invoice_id", "insurer_id").distinct()
+    totals = update_invoice_totals(db, items)
+    new_invoices = totals.apply(with_defaults(TABLES["invoices"], opened, today))
+    return {"invoices": replace(totals, added=new_invoices), "invoice_items": append(items)}
+
+
 def update_invoice_totals(db: Tables, new_items: DataFrame) -> Change:
     """Re-sum all items, stored and new, of the invoices that get a new item.
 

@@ -72,7 +72,7 @@ class ItemAdmission(Command):
         return assign_ids(checked, "item_id", last_id, [REQUEST_ID], only=is_accepted())
 
     def changes(self, db: Tables, decisions: DataFrame) -> dict[str, Change]:
-        admitted = decisions.where(is_accepted())
+        admitted = self.accepted(decisions)
         return {"invoice_items": append(admitted), "invoices": update_invoice_totals(db, admitted)}
 
     def outcomes(self, decisions: DataFrame) -> DataFrame:

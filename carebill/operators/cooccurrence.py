@@ -12,42 +12,59 @@ SMALL_BASKET = 32
 
 
 def frequent_pairs(rows: DataFrame, at_least: int, small_basket: int = SMALL_BASKET) -> DataFrame:
-    """``(a, b, together)`` for items ``a < b`` that share ``at_least`` baskets.
+    """The items ``a < b`` that are ``together`` in ``at_least`` baskets.
+
+    ``with_a`` and ``with_b`` count the baskets that hold each item, and ``baskets`` all of them.
 
     ``rows`` is ``(basket, item)`` and may repeat. Baskets of up to ``small_basket`` rows, normally
     all of them, are collapsed into distinct item sets and counted within one row each. Larger
     ones are never gathered; they are counted by joins, so the threshold changes no result.
     """
-    is_frequent = F.col("together") >= at_least
     large = materialize(rows.groupBy("basket").count().where(F.col("count") > small_basket))
-    if large.isEmpty():
-        return _count_small(rows).where(is_frequent)
-
-    in_small = materialize(_count_small(lookup(rows, large, ["basket"], "left_anti")))
-    members = lookup(rows, large, ["basket"], "left_semi").distinct()
-    spread = members.groupBy("item").agg((F.count("*") >= at_least).alias("widespread"))
-    members = materialize(lookup(members, spread, ["item"]))
-    return (
-        union_all([in_small, _probe_large(in_small, members), _count_widespread(members)])
-        .groupBy("a", "b")
-        .agg(F.sum("together").alias("together"))
-        .where(is_frequent)
-    )
+    item_sets = materialize(_item_sets(lookup(rows, large, ["basket"], "left_anti")))
+    pairs = _count_small(item_sets)
+    uses = item_sets.select(F.explode("items").alias("item"), "count")
+    if not large.isEmpty():
+        members = _members(lookup(rows, large, ["basket"], "left_semi"), at_least)
+        pairs = _add_large(materialize(pairs), members)
+        uses = uses.union(members.select("item", F.lit(1)))
+
+    frequent = pairs.where(F.col("together") >= at_least)
+    per_item = uses.groupBy("item").agg(F.sum("count"))
+    for item in ("a", "b"):
+        frequent = lookup(frequent, per_item.toDF(item, f"with_{item}"), [item])
+    baskets = item_sets.select("count").union(large.select(F.lit(1))).agg(F.sum("count")).scalar()
+    return frequent.select("a", "b", "together", "with_a", "with_b", baskets.alias("baskets"))
+
+
+def _item_sets(rows: DataFrame) -> DataFrame:
+    """``(items, count)``: how many baskets hold exactly these items."""
+    baskets = rows.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    return baskets.groupBy("items").count()
 
 
-def _count_small(rows: DataFrame) -> DataFrame:
-    baskets = rows.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
+def _count_small(item_sets: DataFrame) -> DataFrame:
+    later_items = F.slice("items", F.col("position") + 2, F.size("items"))
     return (
-        baskets.where("size(items) > 1")
-        .groupBy("items")
-        .count()
-        .selectExpr("*", "posexplode(items) AS (position, a)")
-        .selectExpr("count", "a", "explode(slice(items, position + 2, size(items))) AS b")
+        item_sets.select("*", F.posexplode("items").alias("position", "a"))
+        .select("count", "a", F.explode(later_items).alias("b"))
         .groupBy("a", "b")
         .agg(F.sum("count").alias("together"))
     )
 
 
+def _members(rows: DataFrame, at_least: int) -> DataFrame:
+    """The large baskets' items, ``widespread`` if they are in ``at_least`` of these baskets."""
+    members = rows.distinct()
+    spread = members.groupBy("item").agg((F.count("*") >= at_least).alias("widespread"))
+    return materialize(lookup(members, spread, ["item"]))
+
+
+def _add_large(in_small: DataFrame, members: DataFrame) -> DataFrame:
+    counts = union_all([in_small, _probe_large(in_small, members), _count_widespread(members)])
+    return counts.groupBy("a", "b").agg(F.sum("together").alias("together"))
+
+
 def _probe_large(seen: DataFrame, members: DataFrame) -> DataFrame:
     """Count pairs with an item that is in too few large baskets to make them frequent there.
 

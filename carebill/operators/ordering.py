@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from carebill.operators.joins import lookup, narrow
 from carebill.runtime import materialize
 
+Order = Sequence[str | Column]
+
 # monotonically_increasing_id() counts the rows of each partition from a multiple of this.
 _PARTITION_STRIDE = 2**33
 
@@ -48,11 +50,7 @@ def first_valid(
 
 
 def assign_ids(
-    rows: DataFrame,
-    name: str,
-    last_id: int,
-    order: Sequence[str | Column],
-    only: Column | None = None,
+    rows: DataFrame, name: str, last_id: int, order: Order, only: Column | None = None
 ) -> DataFrame:
     """Add ``name``: consecutive ids after ``last_id``, following ``order``, which has no ties.
 
@@ -73,19 +71,38 @@ def assign_ids(
 
 
 def running_sums(
+    rows: DataFrame, group: Sequence[str], order: Order, sums: Mapping[str, Column]
+) -> DataFrame:
+    """Add each of ``sums``: its term added up within ``group``, up to and including the row.
+
+    Null terms count as 0 and ``order`` must have no ties within a group. A group of any size is
+    spread over many tasks, and the result's partitions follow ``group`` and ``order``.
+    """
+    terms = {name: F.zeroifnull(term) for name, term in sums.items()}
+    return _running(rows, group, order, terms, F.sum, lambda own, rest: own + F.zeroifnull(rest))
+
+
+def running_maxima(
+    rows: DataFrame, group: Sequence[str], order: Order, maxima: Mapping[str, Column]
+) -> DataFrame:
+    """Like ``running_sums``, for the highest term so far. It is null while all terms are."""
+    return _running(rows, group, order, maxima, F.max, F.greatest)
+
+
+def _running(
     rows: DataFrame,
     group: Sequence[str],
-    order: Sequence[str | Column],
-    sums: Mapping[str, Column],
+    order: Order,
+    terms: Mapping[str, Column],
+    aggregate: Callable[[Column | str], Column],
+    combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """Add each of ``sums``: its term added up within ``group``, up to and including the row.
+    """Cut the rows into even ranges, through large groups too, and aggregate each on its own.
 
-    Null terms count as 0 and ``order`` must have no ties within a group. The rows are cut into
-    even ranges, through large groups too, and each range is summed on its own. A group that
-    continues from earlier ranges then gets their subtotal. At most one group continues into each
-    range, which bounds the broadcast. The result's partitions follow ``group`` and ``order``.
+    A group that continues from earlier ranges is then combined with their aggregate. At most one
+    group continues into each range, which bounds the broadcast.
     """
-    totals = {name: F.sum(F.zeroifnull(term)) for name, term in sums.items()}
+    totals = {name: aggregate(term) for name, term in terms.items()}
     ranged = materialize(
         rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
     )
@@ -95,8 +112,9 @@ def running_sums(
     carried = (
         ranged.groupBy("_range", *group)
         .agg(*(total.alias(name) for name, total in totals.items()))
-        .select(part, *(F.sum(name).over(before).alias(f"_{name}_before") for name in sums))
-        .dropna()
+        .select(part, *(aggregate(name).over(before).alias(name) for name in terms))
+        .dropna("all", subset=list(terms))
+        .select("_part", F.struct(*terms).alias("_carried"))
     )
 
     within = (
@@ -108,8 +126,8 @@ def running_sums(
         ranged.repartitionById(_most_ranges(rows.sparkSession), "_range")
         .select("*", part, *(total.over(within).alias(name) for name, total in totals.items()))
         .join(F.broadcast(carried), "_part", "left")
-        .withColumns({name: F.col(name) + F.zeroifnull(f"_{name}_before") for name in sums})
-        .select(*rows.columns, *sums)
+        .withColumns({name: combine(F.col(name), F.col("_carried")[name]) for name in terms})
+        .select(*rows.columns, *terms)
     )
 
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from carebill.commands.deletion import Deletion, deleted_ids
-from carebill.commands.invoices import recompute_invoice_totals
+from carebill.commands.catch_up import decide_catch_up
+from carebill.commands.deletion import Deletion
+from carebill.commands.invoices import invoice_changes, recompute_invoice_totals
+from carebill.functions.reasons import is_accepted
 from carebill.quality.constraints import audit
 from carebill.reports.billing import invoice_statements, monthly_billing
 from carebill.sources.store import Snapshot, Store, Transaction
@@ -21,9 +25,9 @@ def align_counters(store: Store) -> None:
 
 def raise_counters(tx: Transaction) -> None:
     """Bring every counter up to the highest id ever stored. A counter never goes back."""
-    db, deletions = tx.tables(), Deletion().outcomes_dataset
-    if deletions in tx:
-        deleted = deleted_ids(tx.read(deletions))
+    db, deletion = tx.tables(), Deletion()
+    if deletion.outcomes_dataset in tx:
+        deleted = deletion.deleted_ids(tx.read(deletion.outcomes_dataset))
         db = db.replace(appointments=db.appointments.select(*deleted.columns).union(deleted))
     for name, highest in id_high_water(db).collect():
         tx.counters[name] = max(highest, tx.counters.get(name, highest))
@@ -41,6 +45,18 @@ def repair_invoice_totals(store: Store) -> None:
         tx.write({"invoices": recompute_invoice_totals(tx.tables())})
 
 
+def catch_up_billing(store: Store, today: date) -> None:
+    """Bill the completed appointments that have no item, as far as they can be billed.
+
+    ``catch_up_outcomes`` is replaced by this run's. The next run tries the refused ones again.
+    """
+    with store.transaction() as tx:
+        db = tx.tables()
+        decisions = decide_catch_up(db, today)
+        changes = invoice_changes(db, decisions.where(is_accepted()), today)
+        tx.write({**changes, "catch_up_outcomes": decisions.drop("opened")})
+
+
 def refresh_monthly_billing(store: Store) -> None:
     """Rebuild the dataset ``monthly_billing``. Between refreshes it stays as it is."""
     with store.transaction() as tx:

@@ -88,12 +88,12 @@ def check_widths(db: Tables) -> DataFrame:
 
 def check_unique(db: Tables) -> DataFrame:
     """Every row that shares its key, or a value declared unique, with another."""
-    return union_all(_unique_violations(db, UNIQUE)).drop("check_name")
+    return union_all(_unique_violations(db)).drop("check_name")
 
 
 def check_slot_conflicts(db: Tables) -> DataFrame:
     """Every scheduled appointment that shares its doctor and exact time with another."""
-    return union_all(_unique_violations(db, SLOT_CONFLICTS)).drop("check_name")
+    return _sharers(db, TABLES["appointments"], DOCTOR_SLOT).drop("check_name")
 
 
 def check_foreign_keys(db: Tables) -> DataFrame:
@@ -106,8 +106,8 @@ def audit(db: Tables) -> DataFrame:
     return union_all(
         [
             *_row_violations(db, ROW_CHECKS),
-            *_unique_violations(db, UNIQUE),
-            *_unique_violations(db, SLOT_CONFLICTS),
+            *_unique_violations(db),
+            _sharers(db, TABLES["appointments"], DOCTOR_SLOT),
             *_foreign_key_violations(db),
         ]
     )
@@ -139,16 +139,38 @@ def _row_violations(db: Tables, checks: Collection[str]) -> Iterator[DataFrame]:
         yield _describe(table, _without_copies(table, broken), F.col("check_name"), F.col("rule"))
 
 
-def _unique_violations(db: Tables, check: str) -> Iterator[DataFrame]:
+def _unique_violations(db: Tables) -> Iterator[DataFrame]:
+    suspect = _tables_with_repeated_ids(db)
     for table in TABLES.values():
-        for rule in (table.primary_key, *table.unique):
-            if check_of(rule) != check:
-                continue
-            rows = db[table.name].where(rule.scope).dropna(subset=rule.columns)
-            sharers = rows.groupBy(*rule.columns).count().where("count > 1")
-            if rule != table.primary_key:
-                sharers = lookup(rows, sharers, rule.columns, "left_semi")
-            yield _describe(table, sharers, F.lit(check), F.lit(rule.name))
+        if table.id_column is None or table.name in suspect:
+            yield _sharers(db, table, table.primary_key)
+        yield from (_sharers(db, table, rule) for rule in table.unique if check_of(rule) == UNIQUE)
+
+
+def _tables_with_repeated_ids(db: Tables) -> set[str]:
+    """The few tables, normally none, whose ids have to be compared one by one.
+
+    Ids lie close together, so each block of 64 shrinks to one bit mask before the shuffle. A block
+    holds an id twice exactly if it has more rows than bits.
+    """
+    ids = union_all(
+        db[name].select(F.lit(name), table.id_column).toDF("table_name", "id")
+        for name, table in TABLES.items()
+        if table.id_column
+    )
+    blocks = ids.groupBy("table_name", F.shiftright("id", 6)).agg(
+        F.expr("count(id) > bit_count(bit_or(1L << (id & 63))) AS has_repeats")
+    )
+    names = blocks.where("has_repeats").select("table_name").distinct()
+    return {row["table_name"] for row in names.collect()}
+
+
+def _sharers(db: Tables, table: Table, rule: Unique) -> DataFrame:
+    rows = db[table.name].where(rule.scope).dropna(subset=rule.columns)
+    sharers = rows.groupBy(*rule.columns).count().where("count > 1")
+    if rule != table.primary_key:
+        sharers = lookup(rows, sharers, rule.columns, "left_semi")
+    return _describe(table, sharers, F.lit(check_of(rule)), F.lit(rule.name))
 
 
 def _foreign_key_violations(db: Tables) -> Iterator[DataFrame]:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carebill.commands import coverage, dry_run, pricing
 from carebill.commands.base import REQUEST_ID, without_repeats
+from carebill.plans import upkeep
 from carebill.plans.queues import QUEUES
-from carebill.queries.trial import CLOCK, after_queue
+from carebill.queries.trial import CLOCK, after_queue, trial_store
 from carebill.sources.files import read_table
 from carebill.sources.store import open_tables
 
@@ -37,6 +38,13 @@ def billing_lines(spark: SparkSession, folder: str, now: datetime = CLOCK) -> Da
     return after_queue(spark, folder, "billing", now).read("appointment_procedures").distinct()
 
 
+def catch_up_billing(spark: SparkSession, folder: str, now: datetime = CLOCK) -> DataFrame:
+    """Bill the completed appointments that never were, and say why the others can't be."""
+    store = trial_store(spark, folder)
+    upkeep.catch_up_billing(store, now)
+    return store.read("catch_up_outcomes")
+
+
 def resolve_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """The card and insurer that would pay for each appointment."""
     return coverage.resolve_coverage(open_tables(spark, folder))

@@ -60,7 +60,7 @@ PARSE_PAYLOAD = f"WITH {PAYLOAD_STEPS} SELECT * FROM parsed_lines"
 
 PRICE_LINES = f"WITH {PAYLOAD_STEPS} SELECT * EXCLUDE (bad_integer) FROM priced_lines"
 
-BILLING_STEPS = f"""{PAYLOAD_STEPS},
+_DECIDING_STEPS = f"""{PAYLOAD_STEPS},
 checked_lines AS (
     SELECT *, CASE
         WHEN bad_integer THEN 'INVALID_INTEGER'
@@ -106,7 +106,9 @@ bills AS (
         PARTITION BY appointment_id ORDER BY request_id
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
     )
-),
+)"""
+
+_INVOICING_STEPS = f"""
 pending_invoices AS (
     SELECT insurer_id, max(invoice_id) AS pending_id FROM invoices
     WHERE status = 'PENDING' AND last_day(issued_on) = last_day({TODAY})
@@ -130,6 +132,8 @@ billed_items AS (
     FROM bills JOIN chosen_invoices USING (insurer_id)
 )"""
 
+BILLING_STEPS = f"{_DECIDING_STEPS}, {_INVOICING_STEPS}"
+
 COMPLETE_AND_BILL = f"""
 WITH {BILLING_STEPS}
 SELECT request_id, reason, insurer_id, amount, CASE reason
@@ -186,6 +190,36 @@ FROM (
 QUALIFY row_number() OVER (PARTITION BY appointment_id, procedure_id ORDER BY element_no DESC) = 1
 """
 
+CATCH_UP_BILLING = f"""
+WITH quotes AS (
+    SELECT appointment_id, count(*) AS line_count,
+        bool_or(price IS NULL OR price < 0 OR quantity < 1) AS has_invalid_line,
+        sum(CAST(price AS DECIMAL(28, 2)) * coalesce(quantity, 1)) AS quoted
+    FROM (SELECT DISTINCT * FROM appointment_procedures) LEFT JOIN price_list USING (procedure_id)
+    GROUP BY appointment_id
+),
+bills AS (
+    SELECT appointment_id AS request_id, appointment_id,
+        CASE
+            WHEN line_count IS NULL THEN 'NO_PROCEDURES'
+            WHEN line_count > 3 THEN 'TOO_MANY_PROCEDURES'
+            WHEN card.insurer_id IS NULL THEN 'NO_VALID_COVERAGE'
+            WHEN has_invalid_line THEN 'INVALID_LINE'
+            WHEN quoted > 99999999.99 THEN 'AMOUNT_OVERFLOW'
+        END AS reason,
+        CASE WHEN reason IS NULL THEN card.insurer_id END AS insurer_id,
+        CASE WHEN reason IS NULL THEN CAST(quoted AS DECIMAL(10, 2)) END AS amount
+    FROM appointments
+    ANTI JOIN invoice_items USING (appointment_id)
+    LEFT JOIN quotes USING (appointment_id)
+    JOIN ({RESOLVE_COVERAGE}) card USING (appointment_id)
+    WHERE status = 'COMPLETED'
+),
+{_INVOICING_STEPS}
+SELECT appointment_id, reason, insurer_id, bills.amount, invoice_id, item_id
+FROM bills LEFT JOIN billed_items USING (appointment_id)
+"""
+
 REJECTION_SUMMARY = f"""
 WITH {BOOKING_STEPS}, {BILLING_STEPS}, {ADMISSION_STEPS}
 SELECT job, coalesce(reason, 'ACCEPTED') AS outcome, count(*) AS request_count,

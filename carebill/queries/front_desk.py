@@ -58,6 +58,11 @@ def free_slots(spark: SparkSession, folder: str, now: datetime = CLOCK) -> DataF
     return schedule.free_slots(open_tables(spark, folder), now)
 
 
+def next_free_slots(spark: SparkSession, folder: str, now: datetime = CLOCK) -> DataFrame:
+    """Each doctor's next and third next free slot: how long a patient has to wait."""
+    return schedule.next_free_slots(open_tables(spark, folder), now)
+
+
 def doctor_utilization(spark: SparkSession, folder: str, now: datetime = CLOCK) -> DataFrame:
     """Each doctor's monthly load, cancellations and share of slots in use."""
     return schedule.doctor_utilization(open_tables(spark, folder), now)

@@ -52,6 +52,21 @@ EXCEPT
 SELECT doctor_id, starts_at FROM appointments WHERE status = 'SCHEDULED'
 """
 
+# A week has 120 slots, so a doctor with n bookings has three free ones within n // 120 + 2 weeks.
+NEXT_FREE_SLOTS = f"""
+WITH held AS (SELECT doctor_id, starts_at FROM appointments WHERE status = 'SCHEDULED'),
+half_hours AS (
+    SELECT doctor_id, unnest(generate_series(
+        {NOW}, {NOW} + to_weeks(count(held.starts_at) // 120 + 2), INTERVAL 30 MINUTE
+    )) AS slot
+    FROM doctors LEFT JOIN held USING (doctor_id) GROUP BY doctor_id
+)
+SELECT doctor_id, min(slot) AS next_free_at, min(slot, 3)[3] AS third_free_at
+FROM (SELECT * FROM half_hours EXCEPT SELECT * FROM held)
+WHERE slot > {NOW} AND isodow(slot) <= 5 AND hour(slot) BETWEEN 7 AND 18
+GROUP BY doctor_id
+"""
+
 DOCTOR_UTILIZATION = f"""
 WITH months AS (
     SELECT doctor_id, CAST(date_trunc('month', starts_at) AS DATE) AS visit_month,

@@ -64,21 +64,27 @@ FROM insurers LEFT JOIN invoices USING (insurer_id) LEFT JOIN all_items USING (i
 GROUP BY ALL
 """
 
-APPEND_WITH_DEFAULTS = f"""
-WITH offered AS (
+NEW_INVOICE_STEPS = f"""
+offered_invoices AS (
     SELECT DISTINCT action_id, insurer_id,
         CASE WHEN list_contains(omitted, 'issued_on') THEN {TODAY} ELSE issued_on END AS issued_on,
         CASE WHEN list_contains(omitted, 'amount') THEN 0.00 ELSE amount END AS total,
         CASE WHEN list_contains(omitted, 'status') THEN 'PENDING' ELSE status END AS status
     FROM staff_actions WHERE privilege = 'INSERT' AND object_name = 'invoices'
-)
+),
+valid_invoices AS (
+    SELECT * FROM offered_invoices
+    WHERE insurer_id IN (SELECT insurer_id FROM insurers)
+        AND (status IS NULL OR status IN ('PENDING', 'PAID', 'CANCELLED'))
+)"""
+
+APPEND_WITH_DEFAULTS = f"""
+WITH {NEW_INVOICE_STEPS}
 SELECT * FROM invoices
 UNION ALL
 SELECT (SELECT coalesce(max(invoice_id), 1) FROM invoices) + row_number() OVER (ORDER BY action_id),
     insurer_id, issued_on, total, status
-FROM offered
-WHERE insurer_id IN (SELECT insurer_id FROM insurers)
-    AND (status IS NULL OR status IN ('PENDING', 'PAID', 'CANCELLED'))
+FROM valid_invoices
 """
 
 SETTLE_INVOICES = """
@@ -95,8 +101,8 @@ SELECT invoice_id, i.insurer_id, total,
 FROM invoices i LEFT JOIN deciding d USING (invoice_id)
 """
 
-_LINE_STEPS = """
-offered AS (
+LINE_STEPS = """
+offered_lines AS (
     SELECT appointment_id, procedure_id,
         CASE WHEN list_contains(omitted, 'quantity') THEN 1 ELSE quantity END AS quantity, action_id
     FROM staff_actions
@@ -104,20 +110,17 @@ offered AS (
         AND appointment_id IN (SELECT appointment_id FROM appointments)
         AND procedure_id IN (SELECT procedure_id FROM price_list)
 ),
-lines AS (
-    SELECT * FROM appointment_procedures
-    UNION ALL BY NAME
-    SELECT * FROM offered WHERE quantity IS NULL OR quantity > 0
-)"""
+valid_lines AS (SELECT * FROM offered_lines WHERE quantity IS NULL OR quantity > 0),
+lines AS (SELECT * FROM appointment_procedures UNION ALL BY NAME SELECT * FROM valid_lines)"""
 
 INSERT_IF_ABSENT = f"""
-WITH {_LINE_STEPS}
+WITH {LINE_STEPS}
 SELECT appointment_id, procedure_id, first(quantity ORDER BY action_id NULLS FIRST) AS quantity
 FROM lines GROUP BY ALL
 """
 
 UPSERT_PROCEDURE_LINES = f"""
-WITH {_LINE_STEPS}
+WITH {LINE_STEPS}
 SELECT appointment_id, procedure_id, last(quantity ORDER BY action_id NULLS FIRST) AS quantity
 FROM lines GROUP BY ALL
 """

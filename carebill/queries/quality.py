@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from carebill.access import audit as access
+from carebill.access import audit, changes
 from carebill.plans.upkeep import audit_store
-from carebill.quality import constraints, duplicates
-from carebill.queries.trial import trial_store
+from carebill.quality import constraints, duplicates, feeds
+from carebill.queries.trial import CLOCK, trial_store
+from carebill.schema import FEEDS
 from carebill.sources.files import read_table
 from carebill.sources.store import open_tables
 
@@ -59,21 +62,32 @@ def duplicate_patient_groups(spark: SparkSession, folder: str) -> DataFrame:
     return duplicates.duplicate_patient_groups(open_tables(spark, folder).patients)
 
 
+def feed_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed and day, how many rows came, how many came again and how late they were."""
+    return feeds.feed_health({name: read_table(spark, folder, name) for name in FEEDS})
+
+
+def unauthorized_changes(spark: SparkSession, folder: str, now: datetime = CLOCK) -> DataFrame:
+    """The logged statements that no grant covers but that would change the tables."""
+    actions = read_table(spark, folder, "staff_actions")
+    return changes.unauthorized_changes(open_tables(spark, folder), actions, now)
+
+
 def audit_access(spark: SparkSession, folder: str) -> DataFrame:
     """Each logged statement, and whether a grant covers it."""
-    return access.audit_access(read_table(spark, folder, "staff_actions"))
+    return audit.audit_access(read_table(spark, folder, "staff_actions"))
 
 
 def effective_privileges(spark: SparkSession, folder: str) -> DataFrame:
     """What each login may do through its groups."""
-    return access.effective_privileges(read_table(spark, folder, "staff_actions"))
+    return audit.effective_privileges(read_table(spark, folder, "staff_actions"))
 
 
 def unused_privileges(spark: SparkSession, folder: str) -> DataFrame:
     """The privileges that each login holds but never used."""
-    return access.unused_privileges(read_table(spark, folder, "staff_actions"))
+    return audit.unused_privileges(read_table(spark, folder, "staff_actions"))
 
 
 def routine_privilege_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The table privileges that logins lack for routines that they may run."""
-    return access.routine_privilege_gaps(read_table(spark, folder, "staff_actions"))
+    return audit.routine_privilege_gaps(read_table(spark, folder, "staff_actions"))

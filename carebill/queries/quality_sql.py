@@ -4,6 +4,9 @@ The rules are spelled out here a second time, not taken from ``carebill.schema``
 ``carebill.access``, so that a slip in either place shows as a difference.
 """
 
+from carebill.queries.booking_sql import DELETE_APPOINTMENTS
+from carebill.queries.invoices_sql import ADMISSION_STEPS, LINE_STEPS, NEW_INVOICE_STEPS
+
 ROW_KEYS = {
     "patients": "patient_id",
     "doctors": "doctor_id",
@@ -152,6 +155,23 @@ SELECT patient_id, min(origin) AS group_id, count(*) OVER (PARTITION BY min(orig
 FROM reached GROUP BY patient_id
 """
 
+FEED_HEALTH = """
+WITH deliveries (feed, arrival, sent_at) AS (
+    SELECT 'booking_requests', request_id, requested_at FROM booking_requests
+    UNION ALL SELECT 'billing_requests', request_id, requested_at FROM billing_requests
+    UNION ALL SELECT 'staff_actions', action_id, logged_at FROM staff_actions
+),
+delays AS (
+    SELECT *, (epoch_us(max(sent_at) OVER so_far) - epoch_us(sent_at)) // 1000000 AS delay
+    FROM deliveries WINDOW so_far AS (PARTITION BY feed ORDER BY arrival)
+)
+SELECT feed, CAST(sent_at AS DATE) AS day, count(DISTINCT arrival) AS row_count,
+    count(*) - row_count AS repeat_count,
+    count(DISTINCT arrival) FILTER (delay > 3600) AS late_count,
+    max(delay) AS longest_delay_seconds
+FROM delays GROUP BY feed, day
+"""
+
 _GRANT_STEPS = """
 staff_grants (role, privileges, objects) AS (
     VALUES
@@ -189,6 +209,26 @@ SELECT DISTINCT action_id, user_name, object_name, privilege, action_id IN (
 FROM staff_actions
 """
 
+UNAUTHORIZED_CHANGES = f"""
+WITH {ADMISSION_STEPS}, {LINE_STEPS}, {NEW_INVOICE_STEPS},
+accepted AS (
+    SELECT action_id FROM admitted_items
+    UNION SELECT action_id FROM valid_lines
+    UNION SELECT action_id FROM valid_invoices
+    UNION SELECT action_id FROM staff_actions SEMI JOIN invoices USING (invoice_id)
+    WHERE privilege = 'UPDATE' AND object_name = 'invoices'
+        AND (status IS NULL OR status IN ('PENDING', 'PAID', 'CANCELLED'))
+    UNION SELECT action_id FROM staff_actions SEMI JOIN appointments USING (appointment_id)
+    WHERE privilege = 'UPDATE' AND object_name = 'appointments'
+        AND (status IS NULL OR status IN ('SCHEDULED', 'COMPLETED', 'CANCELLED'))
+    UNION SELECT action_id FROM staff_actions JOIN ({DELETE_APPOINTMENTS}) USING (appointment_id)
+    WHERE privilege = 'DELETE' AND object_name = 'appointments' AND outcome = 'DELETED'
+)
+SELECT DISTINCT action_id, logged_at, user_name, privilege, object_name, appointment_id, invoice_id
+FROM staff_actions SEMI JOIN accepted USING (action_id)
+WHERE action_id IN (SELECT action_id FROM ({AUDIT_ACCESS}) WHERE NOT allowed)
+"""
+
 EFFECTIVE_PRIVILEGES = f"""
 WITH {_GRANT_STEPS}
 SELECT DISTINCT user_name, object_name, privilege

@@ -70,12 +70,13 @@ def audit_sample_items(db: Tables, size: int = 25, seed: int = 0) -> DataFrame:
     The items with the lowest hash of id and ``seed`` are drawn, so the sample repeats whatever
     the order of the input. Each task passes on only its own ``size`` lowest per insurer.
     """
-    items = items_by_insurer(db)
-    populations = items.groupBy("insurer_id").agg(F.count("*").alias("population"))
+    per_invoice = db.invoice_items.groupBy("invoice_id").count().join(db.invoices, "invoice_id")
+    populations = per_invoice.groupBy("insurer_id").agg(F.sum("count").alias("population"))
     chance = F.xxhash64(F.lit(seed).cast("bigint"), "item_id")
     by_chance = Window.partitionBy("insurer_id").orderBy(chance, "item_id")
     return (
-        items.withColumn("draw", F.row_number().over(by_chance))
+        items_by_insurer(db)
+        .withColumn("draw", F.row_number().over(by_chance))
         .where(F.col("draw") <= size)
         .join(populations, "insurer_id")
         .select("item_id", "insurer_id", "amount", "population")

@@ -117,12 +117,6 @@ def insurer_activity(db: Tables) -> DataFrame:
     return db.insurers.select("insurer_id").join(figures, "insurer_id", "left").fillna(0)
 
 
-def completed_visits(db: Tables) -> DataFrame:
-    """The completed appointments that have a patient and a time."""
-    known = F.isnotnull("patient_id") & F.isnotnull("starts_at")
-    return db.appointments.where(has_status(COMPLETED) & known)
-
-
 def return_visits(db: Tables, within_days: int = 30) -> DataFrame:
     """Per specialty, how often the patient of a completed visit is seen again on a later day.
 
@@ -135,7 +129,8 @@ def return_visits(db: Tables, within_days: int = 30) -> DataFrame:
     next_day = F.min("day").over(latest_first.rangeBetween(Window.unboundedPreceding, -1))
     returned = F.when(next_day - F.col("day") <= within_days, F.col("count")).otherwise(0)
     return (
-        completed_visits(db)
+        db.appointments.where(has_status(COMPLETED))
+        .where("patient_id IS NOT NULL AND starts_at IS NOT NULL")
         .join(doctors, "doctor_id", "left")
         .groupBy("patient_id", day, "specialty", "doctor_known")
         .count()

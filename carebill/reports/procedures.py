@@ -39,13 +39,13 @@ def invoice_item_details(db: Tables) -> DataFrame:
     list values, by cutting the running share to whole cents, so the parts add up to it exactly.
     An item without a line of positive value stays whole, with a null procedure.
     """
-    visit = Window.partitionBy("appointment_id")
+    in_turn = Window.partitionBy("appointment_id").orderBy("procedure_id")
+    whole = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     lines = (
         priced_lines(db)
         .where("units > 0 AND price > 0")
         .withColumn("worth", to_cents("price").cast("decimal(10, 0)") * F.col("units"))
-        .withColumn("so_far", F.sum("worth").over(visit.orderBy("procedure_id")))
-        .withColumn("in_all", F.sum("worth").over(visit))
+        .withColumns({"so_far": F.sum("worth").over(in_turn), "in_all": F.sum("worth").over(whole)})
     )
 
     def cents_for(worth: Column) -> Column:
@@ -85,14 +85,10 @@ def procedure_pairs(db: Tables, at_least: int = 3) -> DataFrame:
     ``procedure_b``, and ``lift`` compares that with the share of all appointments that have it.
     """
     lines = db.appointment_procedures.selectExpr("appointment_id AS basket", "procedure_id AS item")
-    appointments = lines.agg(F.count_distinct("basket")).scalar()
-    uses = lines.groupBy("item").agg(F.count_distinct("basket"))
-    pairs = lookup(frequent_pairs(lines, at_least), uses.toDF("a", "with_a"), ["a"])
-    confidence = F.col("together") / F.col("with_a")
-    return lookup(pairs, uses.toDF("b", "with_b"), ["b"]).select(
-        F.col("a").alias("procedure_a"),
-        F.col("b").alias("procedure_b"),
+    return frequent_pairs(lines, at_least).selectExpr(
+        "a AS procedure_a",
+        "b AS procedure_b",
         "together",
-        confidence.alias("confidence"),
-        (confidence / F.col("with_b") * appointments).alias("lift"),
+        "together / with_a AS confidence",
+        "together / with_a / with_b * baskets AS lift",
     )

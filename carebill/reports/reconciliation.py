@@ -7,12 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carebill.commands.catch_up import unbilled_part
 from carebill.commands.coverage import with_paying_card
 from carebill.commands.invoices import with_item_totals
 from carebill.functions.calendar import calendar_day
 from carebill.functions.money import WIDE_TOTAL, or_zero
 from carebill.functions.reasons import first_failure
-from carebill.functions.status import has_status
 from carebill.operators.joins import lookup
 from carebill.reports.procedures import list_values
 from carebill.schema import COMPLETED
@@ -45,17 +45,12 @@ def invoice_total_drift(db: Tables) -> DataFrame:
 
 def unbilled_appointments(db: Tables, today: date) -> DataFrame:
     """Completed appointments without an item, with their age and their worth at list price."""
-    billed = db.invoice_items.select("appointment_id").distinct()
-    return (
-        db.appointments.where(has_status(COMPLETED))
-        .join(billed, "appointment_id", "left_anti")
-        .join(list_values(db), "appointment_id", "left")
-        .select(
-            "appointment_id",
-            "patient_id",
-            F.datediff(calendar_day(today), "starts_at").alias("days_waiting"),
-            or_zero("list_value", WIDE_TOTAL).alias("list_value"),
-        )
+    unbilled = unbilled_part(db)
+    return unbilled.appointments.join(list_values(unbilled), "appointment_id", "left").select(
+        "appointment_id",
+        "patient_id",
+        F.datediff(calendar_day(today), "starts_at").alias("days_waiting"),
+        or_zero("list_value", WIDE_TOTAL).alias("list_value"),
     )
 
 

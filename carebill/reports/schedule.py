@@ -50,6 +50,32 @@ def free_slots(db: Tables, now: datetime, days: int = 14) -> DataFrame:
     )
 
 
+def next_free_slots(db: Tables, now: datetime) -> DataFrame:
+    """``(doctor_id, next_free_at, third_free_at)``, however far ahead that is.
+
+    The third free slot is the usual measure of waiting time, as the first is often a chance gap.
+    Nothing is searched: each taken slot with fewer than n free ones before it puts the n-th free
+    slot off by one. The window holds each slot of a doctor's calendar at most once.
+    """
+    first = next_slot_number(now)
+    taken_before = F.row_number().over(Window.partitionBy("doctor_id").orderBy("slot")) - 1
+    places = {"next_free_at": 1, "third_free_at": 3}
+    delays = (
+        held_slots(db, now)
+        .where(is_slot_start("starts_at"))
+        .select("doctor_id", slot_number("starts_at").alias("slot"))
+        .distinct()
+        .withColumn("free_before", F.col("slot") - first - taken_before)
+        .groupBy("doctor_id")
+        .agg(*(F.count_if(F.col("free_before") < n).alias(name) for name, n in places.items()))
+    )
+    return (
+        db.doctors.join(delays, "doctor_id", "left")
+        .withColumns({name: first + n - 1 + F.zeroifnull(name) for name, n in places.items()})
+        .select("doctor_id", *(slot_start(name).alias(name) for name in places))
+    )
+
+
 def doctor_utilization(db: Tables, now: datetime) -> DataFrame:
     """Each doctor's monthly load, and the share of the month's slots in which a visit starts."""
     completed, scheduled = has_status(COMPLETED), has_status(SCHEDULED)

@@ -94,14 +94,16 @@ def test_pair_counts_do_not_depend_on_which_baskets_count_as_large(spark, chance
         baskets[basket].add(item)
     pairs = Counter(pair for items in baskets.values() for pair in combinations(sorted(items), 2))
     found = frequent_pairs(frame(spark, "basket long, item long", rows), 3, small_basket)
-    assert bag(found) == bag([(*pair, n) for pair, n in pairs.items() if n >= 3])
+    uses = Counter(item for items in baskets.values() for item in items)
+    frequent = [(a, b, n, uses[a], uses[b], len(baskets)) for (a, b), n in pairs.items() if n >= 3]
+    assert bag(found) == bag(frequent)
 
 
 def test_a_giant_basket_counts_without_being_paired_up(spark):
     giant = spark.range(200_000).selectExpr("0L AS basket", "id AS item")
     small = [(1, 5), (1, 6), (2, 5), (2, 6), (3, 5), (3, 7)]
     found = frequent_pairs(giant.union(frame(spark, "basket long, item long", small)), 3)
-    assert listed(found) == [(5, 6, 3)]
+    assert listed(found) == [(5, 6, 3, 4, 3, 4)]
 
 
 class TestMutations:
