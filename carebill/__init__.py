@@ -9,6 +9,7 @@ from carebill.commands.items import ItemAdmission, admit_invoice_items
 from carebill.plans.close import daily_close
 from carebill.plans.load import initial_load, load_rows
 from carebill.plans.requests import apply_requests
+from carebill.plans.upkeep import catch_up_billing, refresh_monthly_billing
 from carebill.quality.constraints import audit
 from carebill.reports.appointments import agenda, appointments_on, completed_by_insurer
 from carebill.reports.billing import monthly_billing
@@ -36,6 +37,7 @@ __all__ = [
     "audit",
     "book_appointments",
     "build_session",
+    "catch_up_billing",
     "complete_and_bill",
     "completed_by_insurer",
     "daily_close",
@@ -47,6 +49,7 @@ __all__ = [
     "read_table",
     "read_tables",
     "recompute_invoice_totals",
+    "refresh_monthly_billing",
     "register_functions",
     "register_store",
     "register_views",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -47,6 +48,8 @@ _FROM_TEXT = {int: int, date: date.fromisoformat, datetime: datetime.fromisoform
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and return the exit status."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("carebill").setLevel(logging.INFO)
     return args.job(build_session(args.master), args) or 0
 
 
@@ -75,6 +78,13 @@ def _close(spark: SparkSession, args: argparse.Namespace) -> None:
     control_totals(daily_close(spark, args.input, args.store, args.now).tables()).show(100)
 
 
+def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bill the completed appointments that have no invoice item."""
+    store = _existing(spark, args.store)
+    upkeep.catch_up_billing(store, args.now or datetime.now())
+    store.read("catch_up_outcomes").groupBy("reason").count().show()
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply a queue, or keep a report current, from the files that arrive in a folder."""
     store = _existing(spark, args.store)
@@ -114,10 +124,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a report, or try a job without changing anything."""
     query = all_queries()[args.name]
-    types = typing.get_type_hints(query)
-    settings = dict(setting.split("=", 1) for setting in args.set)
-    options = {name: _FROM_TEXT.get(types.get(name), str)(text) for name, text in settings.items()}
-    _deliver(query(spark, args.input, **options), args)
+    _deliver(query(spark, args.input, **_parameters(query, args.set)), args)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -143,6 +150,19 @@ def _existing(spark: SparkSession, folder: str) -> Store:
     return store
 
 
+def _parameters(query: Callable, settings: Sequence[str]) -> dict[str, object]:
+    """``PARAMETER=VALUE`` texts as the query's keyword arguments, in their annotated types."""
+    _, _, *known = inspect.signature(query).parameters
+    types = typing.get_type_hints(query)
+    parameters = {}
+    for setting in settings:
+        name, _, text = setting.partition("=")
+        if name not in known:
+            raise SystemExit(f"{query.__name__} has no parameter {name!r}; it takes {known}.")
+        parameters[name] = _FROM_TEXT.get(types[name], str)(text)
+    return parameters
+
+
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.out:
         result.write.parquet(args.out)
@@ -156,8 +176,8 @@ def _parser() -> argparse.ArgumentParser:
     jobs = parser.add_subparsers(required=True, metavar="JOB")
 
     def add(job: Callable, *plain: str, **chosen: Sequence[str]) -> argparse.ArgumentParser:
-        about = inspect.getdoc(job)
-        sub = jobs.add_parser(job.__name__.lstrip("_"), help=about, description=about)
+        title, about = job.__name__.lstrip("_").replace("_", "-"), inspect.getdoc(job)
+        sub = jobs.add_parser(title, help=about, description=about)
         sub.set_defaults(job=job)
         for name, choices in chosen.items():
             sub.add_argument(name, choices=choices, metavar=name, help=", ".join(choices))
@@ -170,6 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_attach, "input", "store")
     add(_apply, "input", "store", queue=list(QUEUES)).add_argument("--now", **clock)
     add(_close, "input", "store").add_argument("--now", required=True, **clock)
+    add(_catch_up, "store").add_argument("--now", **clock)
     stream = add(_stream, "inbox", "store", "checkpoint", name=[*QUEUES, *LIVE_REPORTS])
     stream.add_argument("--now", **clock)
     stream.add_argument("--once", action="store_true", help="stop after the files that are there")

@@ -68,10 +68,14 @@ def check_billing(db: Tables, requests: DataFrame) -> DataFrame:
 
 
 def _check_each(db: Tables, requests: DataFrame) -> DataFrame:
-    """Check every request as if it were the only one."""
-    visits = _with_visit(db, requests.select(REQUEST_ID, "appointment_id", "payload"))
+    """Check every request as if it were the only one. Payloads are only parsed where needed."""
+    visits = (
+        _with_visit(db, requests.select(REQUEST_ID, "appointment_id", "payload"))
+        .withColumn("reason", first_failure(APPOINTMENT_CHECKS))
+        .withColumn("payload", F.when(is_accepted(), F.col("payload")))
+    )
     reason = F.coalesce(
-        first_failure(APPOINTMENT_CHECKS),
+        "reason",
         "payload_error",
         F.when(F.isnull("insurer_id"), "NO_VALID_COVERAGE"),
         "failed_line.reason",

@@ -28,7 +28,7 @@ def parse_payload(requests: DataFrame) -> DataFrame:
     An absent or null quantity is 1. A field that is present but isn't an integer is null and
     sets ``bad_integer``. Payloads that aren't JSON arrays give no rows.
     """
-    elements = F.posexplode(payload_lines(F.col("payload"))).alias("position", "line")
+    elements = F.posexplode(payload_lines("payload")).alias("position", "line")
     lines = requests.select(REQUEST_ID, elements)
     return lines.selectExpr(REQUEST_ID, "position + 1 AS element_no", "line.*")
 
@@ -61,7 +61,7 @@ def quote_requests(requests: DataFrame, price_list: DataFrame) -> DataFrame:
     Only a few elements can be billed at all. So they are priced in turn within the request's own
     row, which saves splitting it into lines and gathering those again.
     """
-    parsed = requests.withColumn("lines", payload_lines(F.col("payload"))).drop("payload")
+    parsed = requests.withColumn("lines", payload_lines("payload")).drop("payload")
     quotes = parsed.withColumns({"amount": F.lit(0), "failed_line": F.lit(None)})
     amount = F.col("amount") + F.zeroifnull("line_amount")
     reason = first_failure({**LINE_CHECKS, "AMOUNT_OVERFLOW": overflows(amount)})

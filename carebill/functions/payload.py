@@ -6,6 +6,8 @@ from outside, so no content may fail the job.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,12 +25,14 @@ _ESCAPED_QUOTE_OR_BACKSLASH = r'\\(\\|"|u0022)'
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 
 
-def payload_lines(payload: Column) -> Column:
+@cache
+def payload_lines(column: str) -> Column:
     """One ``(procedure_id, quantity, bad_integer)`` per element; null unless it is a JSON array.
 
     An absent or null quantity is 1, and an element that isn't an object has neither field. A
     field that is present but isn't an integer, quoted or not, is null and sets ``bad_integer``.
     """
+    payload = F.col(column)
     typed = F.from_json(payload, "array<struct<procedure_id: bigint, quantity: int>>")
     usual = F.transform(typed, _usual_line)
     checked = F.transform(F.transform(_elements(payload), _fields_as_text), _checked_line)

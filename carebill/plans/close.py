@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import logging
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +23,13 @@ from carebill.reports.appointments import agenda
 from carebill.reports.billing import monthly_billing
 from carebill.schema import DECLARED, FEEDS, TABLES, TEXT, TOTAL
 from carebill.sources.files import read_tables, verify_schemas
-from carebill.sources.store import Snapshot, Store
+from carebill.sources.store import Snapshot, Store, Transaction
 from carebill.tables import Tables
 
 CLOSING_ORDER = tuple(QUEUES[name] for name in ("bookings", "billing", "items", "deletions"))
 
+_log = logging.getLogger(__name__)
+
 
 def daily_close(spark: SparkSession, input_folder: str, output_folder: str, now: datetime) -> Store:
     """Book, bill, admit items, delete, repair totals and refresh the reports, in this order.
@@ -34,38 +38,30 @@ def daily_close(spark: SparkSession, input_folder: str, output_folder: str, now:
     nine tables. Later closes continue from the output store's own tables and pass over requests
     that an earlier one decided.
 
-    Each job's decisions go to a journal as soon as they are made, and a close that was stopped
-    picks them up instead of deciding again. Each job sees the tables as a plan over that journal.
-    Only at the end are the tables, the outcomes, ``agenda`` and ``monthly_billing`` written and
-    published as one version. The first close writes all nine tables, so the output doesn't depend
-    on the input folder; later ones rewrite only the files that they change.
+    Each job's decisions go to a journal as soon as they are made. A close that was stopped picks
+    them up when it is run again with the same arguments and input, and one that was finished does
+    nothing. The tables, the outcomes, ``agenda`` and ``monthly_billing`` are published as one
+    version. The first close writes all nine tables, so the output doesn't depend on the input
+    folder; later ones rewrite only the files that they change.
     """
     store = Store(spark, output_folder)
     source = hashlib.sha256(Location(spark, input_folder).qualified().encode()).hexdigest()
     run = f"close-{now:%Y%m%dT%H%M%S}-{source[:8]}"
     with store.transaction() as tx:
         if run in tx.runs:
+            _log.info("%s was finished earlier", run)
             return store
-        continuing = tx.version > 0
-        verify_schemas(spark, input_folder, FEEDS if continuing else DECLARED)
-        db = tx.tables() if continuing else read_tables(spark, input_folder)
+        is_first = tx.version == 0
+        verify_schemas(spark, input_folder, DECLARED if is_first else FEEDS)
+        work = _Work(read_tables(spark, input_folder) if is_first else tx.tables())
         journal = Store(spark, f"{store.root}/journal/{run}-after-v{tx.version}")
-
-        steps: list[dict[str, Change]] = []
-        kept: dict[str, Change] = {}
         for queue in CLOSING_ORDER:
-            command = queue.command(now)
-            decisions = _decide_once(journal, tx, command, db, queue.read(spark, input_folder))
+            command, requests = queue.command(now), queue.read(spark, input_folder)
+            decisions = _decide_once(journal, tx, command, work.db, requests)
             if decisions is not None:
-                steps.append(command.changes(db, decisions))
-                db = db.apply(steps[-1])
-                kept |= records(command, decisions)
+                work.add(command, decisions)
 
-        whole = {} if continuing else {name: db[name] for name in TABLES}
-        whole["invoices"] = recompute_invoice_totals(db)
-        for changes in steps:
-            tx.write({name: change for name, change in changes.items() if name not in whole})
-        tx.write(whole | kept)
+        work.write(tx, rewrite=TABLES if is_first else ())
         tx.write({"agenda": agenda(tx.tables()), "monthly_billing": monthly_billing(tx.tables())})
         raise_counters(tx)
         tx.runs.append(run)
@@ -89,13 +85,40 @@ def control_totals(db: Tables) -> DataFrame:
     )
 
 
+class _Work:
+    """What the jobs of a close have decided so far.
+
+    ``db`` shows the next job the tables as a plan over those decisions, so that no table has to
+    be written between two jobs.
+    """
+
+    def __init__(self, db: Tables) -> None:
+        self.db = db
+        self._steps: list[dict[str, Change]] = []
+        self._records: dict[str, Change] = {}
+
+    def add(self, command: Command, decisions: DataFrame) -> None:
+        changes = command.changes(self.db, decisions)
+        self.db = self.db.apply(changes)
+        self._steps.append(changes)
+        self._records |= records(command, decisions)
+
+    def write(self, tx: Transaction, rewrite: Iterable[str]) -> None:
+        """Write the outcomes and tables: those in ``rewrite`` and the re-summed invoices whole."""
+        whole = {name: self.db[name] for name in rewrite}
+        whole["invoices"] = recompute_invoice_totals(self.db)
+        for changes in self._steps:
+            tx.write({name: change for name, change in changes.items() if name not in whole})
+        tx.write(whole | self._records)
+
+
 def _decide_once(
     journal: Store, start: Snapshot, command: Command, db: Tables, requests: DataFrame
 ) -> DataFrame | None:
+    """The journal's decisions of one job, made now if need be. None if no request is new."""
     with journal.transaction() as entry:
-        if command.name not in entry:
-            pending = undecided(start, command, requests)
-            if pending is None:
-                return None
+        if command.name in entry:
+            _log.info("Resuming with the %s decisions in %s", command.name, journal.root)
+        elif (pending := undecided(start, command, requests)) is not None:
             entry.write({command.name: command.decide(db, pending)})
-    return entry.read(command.name)
+    return entry.read(command.name) if command.name in entry else None

@@ -54,14 +54,17 @@ def approx_frequent_patients(db: Tables, share: float = 0.002) -> DataFrame:
     A fixed-size frequent-items summary proposes at most ``2 / share`` candidates and misses no
     record above ``share``. A second scan counts only those, so nothing is shuffled per patient.
     """
-    patient = F.col("patient_id")
-    visits = db.appointments.where(patient.isNotNull())
-    candidates = visits.freqItems(["patient_id"], share / 2).first()[0]
-    counts = visits.groupBy(F.when(patient.isin(candidates), patient).alias("patient_id")).count()
+    visits = db.appointments.where("patient_id IS NOT NULL")
+    summary = visits.freqItems(["patient_id"], share / 2)
+    candidates = summary.select(F.explode("patient_id_freqItems").alias("candidate"))
+    counts = (
+        visits.join(F.broadcast(candidates), F.col("patient_id") == F.col("candidate"), "left")
+        .groupBy("candidate")
+        .count()
+    )
     # The cut lies a little below the share, so that floating point can't drop a record right on it.
     cut = counts.agg(F.sum("count")).scalar() * (0.99 * share)
-    frequent = counts.where(F.col("count") >= cut).dropna()
-    return frequent.withColumnRenamed("count", "appointment_estimate")
+    return counts.where(F.col("count") >= cut).dropna().toDF("patient_id", "appointment_estimate")
 
 
 def audit_sample_items(db: Tables, size: int = 25, seed: int = 0) -> DataFrame:

@@ -15,6 +15,7 @@ writing. Let one application write at a time: one that finds its version number
 from __future__ import annotations
 
 import json
+import logging
 import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -40,6 +41,9 @@ REWRITE_WHOLE_BYTES = 32 * 1024 * 1024
 # Once this many of the latest appends are below that size together, the next one merges them.
 MERGE_APPENDS = 16
 
+_log = logging.getLogger(__name__)
+
+# One lock per store, by which the jobs and streams of this application take turns.
 _turns: dict[str, threading.RLock] = {}
 
 
@@ -55,6 +59,7 @@ class Dataset:
     paths: tuple[str, ...] = ()
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The rows of all paths, without looking into the files for their schema."""
         if not self.paths:
             return no_rows(spark, self.schema)
         return spark.read.schema(self.schema).parquet(*self.paths)
@@ -87,11 +92,13 @@ class Snapshot:
         return name in self and bool(self.datasets[name].paths)
 
     def read(self, name: str) -> DataFrame:
+        """A dataset as it is in this version."""
         if name not in self:
             raise KeyError(f"The store at {self.store.root} has no dataset {name!r}")
         return self.datasets[name].read(self.spark)
 
     def tables(self) -> Tables:
+        """The nine tables as they are now. Later writes of a transaction don't show in them."""
         datasets = dict(self.datasets)
         return Tables(lambda name: datasets[name].read(self.spark), self.counters)
 
@@ -151,7 +158,10 @@ class Transaction(Snapshot):
         return Dataset(rows.schema, (*kept, folder))
 
     def _split(self, dataset: Dataset, change: Change) -> tuple[tuple[str, ...], tuple[str, ...]]:
-        """The paths that ``change`` leaves alone, and those that it needs rewritten."""
+        """The paths that ``change`` leaves alone, and those that it needs rewritten.
+
+        The touched rows are found by a join on the cluster; only their file names are collected.
+        """
         paths = dataset.paths
         if change.edit is None:
             older, latest = paths[:-MERGE_APPENDS], paths[-MERGE_APPENDS:]
@@ -187,9 +197,11 @@ class Store:
         return Snapshot(self, self._read_manifest(version))
 
     def read(self, name: str) -> DataFrame:
+        """A dataset as it is in the latest version."""
         return self.snapshot().read(name)
 
     def tables(self) -> Tables:
+        """The nine tables as they are in the latest version."""
         return self.snapshot().tables()
 
     @contextmanager
@@ -203,10 +215,7 @@ class Store:
             before = draft.manifest()
             yield draft
             if draft.manifest() != before:
-                draft.version += 1
-                target = Location(self.spark, self._manifest_path(draft.version))
-                if not target.create_text(json.dumps(draft.manifest())):
-                    raise ConcurrentWriteError(f"{self.root} already has version {draft.version}")
+                self._publish(draft)
 
     def attach(self, folder: str) -> Store:
         """Start a new store from a plain folder of tables or another store, copying nothing.
@@ -217,7 +226,7 @@ class Store:
         with self.transaction() as tx:
             if tx.version:
                 raise ValueError(f"The store at {self.root} is already in use")
-            tx.datasets, tx.counters = source.datasets, source.counters
+            tx.datasets, tx.counters, tx.batches = source.datasets, source.counters, source.batches
         return self
 
     def obsolete_files(self, keep_versions: int = 1) -> list[str]:
@@ -238,6 +247,13 @@ class Store:
         files = map(_path_of, listing.load(self.root).inputFiles())
         return sorted(file for file in files if used.isdisjoint(_with_parents(file)))
 
+    def _publish(self, draft: Transaction) -> None:
+        draft.version += 1
+        target = Location(self.spark, self._manifest_path(draft.version))
+        if not target.create_text(json.dumps(draft.manifest())):
+            raise ConcurrentWriteError(f"{self.root} already has version {draft.version}")
+        _log.info("Published version %d of %s", draft.version, self.root)
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/_versions/{version:010}.json"
 

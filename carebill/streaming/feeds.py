@@ -38,7 +38,7 @@ def replay(
 ) -> None:
     """Run ``job(stream, checkpoint)`` over a stored feed, in about equal batches in arrival order.
 
-    Use it to backfill a streaming job from history. The rows are passed on unchanged. Each batch
+    Use it to try a streaming job on past traffic. The rows are passed on unchanged. Each batch
     is moved into the inbox as one folder, so the stream never sees only a part of it.
     """
     spark = rows.sparkSession

@@ -7,8 +7,15 @@ from carebill import Store, build_session, read_tables
 from tests import awkward, practice
 from tests.support import write_folder
 
-# The tests run thousands of tiny stages, for which quick compilation beats optimized code.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# The tests run thousands of tiny stages, for which quick compilation beats optimized code and
+# small memory pages beat large ones.
+FOR_TINY_STAGES = {
+    "spark.buffer.pageSize": "1m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=1g"
+        " -XX:+UseParallelGC -Xms2g"
+    ),
+}
 
 
 @pytest.fixture(scope="session")
@@ -17,8 +24,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            **FOR_TINY_STAGES,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.sql.shuffle.partitions": "8",

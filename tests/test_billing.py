@@ -1,13 +1,21 @@
 import json
 from datetime import date, datetime
 
-from carebill import admit_invoice_items, complete_and_bill, from_rows, read_table
+from carebill import (
+    Store,
+    admit_invoice_items,
+    catch_up_billing,
+    complete_and_bill,
+    from_rows,
+    load_rows,
+    read_table,
+)
 from carebill.commands import billing, items
 from carebill.commands.coverage import resolve_coverage
 from carebill.sources import staff_log
 from tests.one_at_a_time import Practice
 from tests.practice import NOW, ROWS
-from tests.support import assert_same_tables, bag, listed, reasons, with_tables
+from tests.support import assert_same_tables, bag, listed, reasons, with_tables, write_folder
 
 
 def payload(*lines):
@@ -104,3 +112,25 @@ def test_a_batch_of_items_equals_one_insert_per_item(
     assert {reason for _, reason in expected} == {None, *items.MESSAGES}
     assert bag(outcomes, "request_id", "reason") == bag(expected)
     assert_same_tables(after, model)
+
+
+def test_catching_up_bills_once_and_tries_refused_appointments_again(spark, tmp_path):
+    rows = {
+        **ROWS,
+        "appointments": [(*visit[:4], "COMPLETED", None) for visit in ROWS["appointments"]],
+        "appointment_procedures": [(2, 2, None), (2, 3, 2), (2, 3, 2)],
+    }
+    store = Store(spark, str(tmp_path / "store")).attach(write_folder(tmp_path / "input", rows))
+    catch_up_billing(store, NOW)
+    assert sorted(listed(store.read("catch_up_outcomes"))) == [
+        (2, None, 1, 360, 1, 2),
+        (3, "NO_PROCEDURES", None, None, None, None),
+    ]
+    assert dict(listed(store.read("invoices"), "invoice_id", "total")) == {1: 540, 2: 0}
+
+    late_line = from_rows(spark, "appointment_procedures", [(3, 1, 1)])
+    load_rows(store, {"appointment_procedures": late_line})
+    catch_up_billing(store, date(2026, 4, 1))
+    assert listed(store.read("catch_up_outcomes")) == [(3, None, 2, 100, 3, 3)]
+    assert max(listed(store.read("invoices"))) == (3, 2, date(2026, 4, 1), 100, "PENDING")
+    assert sorted(listed(store.read("invoice_items"), "appointment_id")) == [(1,), (2,), (3,)]

@@ -5,10 +5,10 @@ from itertools import islice
 import pytest
 
 from carebill.functions import calendar
-from carebill.reports.schedule import free_slots
+from carebill.reports.schedule import free_slots, next_free_slots
 from tests.one_at_a_time import slots_after
 from tests.practice import NOW
-from tests.support import frame, listed
+from tests.support import frame, listed, with_tables
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/Sao_Paulo", "Asia/Kathmandu"])
@@ -50,3 +50,11 @@ def test_workdays_in_month(spark):
 def test_a_horizon_within_a_weekend_has_no_free_slots(db):
     assert free_slots(db, datetime(2026, 3, 28, 9), days=1).count() == 0
     assert free_slots(db, NOW).count() == 2 * 240
+
+
+def test_the_next_free_slots_are_found_beyond_a_month_of_bookings(db):
+    slots = list(islice(slots_after(NOW), 700))
+    taken = slots[:500] + slots[501:600] + slots[:10] + [slots[500] + timedelta(seconds=15)]
+    visits = [(n, 1, 1, slot, "SCHEDULED", None) for n, slot in enumerate(taken)]
+    found = next_free_slots(with_tables(db, appointments=visits), NOW)
+    assert sorted(listed(found)) == [(1, slots[500], slots[601]), (2, slots[0], slots[2])]

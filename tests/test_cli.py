@@ -25,6 +25,7 @@ def test_from_load_to_export(tmp_path, capsys):
     assert run("load", given, store) == 0
     assert run("apply", "bookings", given, store, now) == 0
     assert run("stream", "bookings", inbox, store, tmp_path / "checkpoint", now, "--once") == 0
+    assert run("catch-up", store, now) == 0
     assert run("compact", store, "appointments") == 0
 
     run("sql", store, "SELECT request_id, reason FROM booking_outcomes", "--out", tmp_path / "sql")
@@ -48,3 +49,8 @@ def test_the_audit_tells_clean_from_broken(tmp_path, practice_folder, awkward_fo
 def test_a_mistyped_store_path_is_not_taken_for_an_empty_store(tmp_path):
     with pytest.raises(SystemExit, match="no store"):
         run("refresh", "totals", tmp_path)
+
+
+def test_a_mistyped_parameter_is_named(practice_folder):
+    with pytest.raises(SystemExit, match="no parameter 'date'.*day"):
+        run("query", "appointments_on", practice_folder, "--set", "date=2026-03-25")

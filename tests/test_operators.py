@@ -11,7 +11,7 @@ from carebill.operators import mutations
 from carebill.operators.components import connected_components
 from carebill.operators.cooccurrence import frequent_pairs
 from carebill.operators.first_fit import first_fit
-from carebill.operators.ordering import assign_ids, first_valid, running_sums
+from carebill.operators.ordering import assign_ids, first_valid, running_maxima, running_sums
 from tests.support import bag, frame, listed
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -47,6 +47,17 @@ def test_running_sums_carry_over_between_ranges(spark, chance):
     assert max(bag(found.select(F.spark_partition_id())).values()) < places["hot"] / 2
 
 
+def test_running_maxima_carry_over_ranges_without_values(spark, chance):
+    rows = [("hot", n, None if n < 80 or 120 < n < 300 else chance.random()) for n in range(400)]
+    rows += [(None, n, chance.random()) for n in range(100)]
+    given = frame(spark, "g string, n long, v double", rows).repartition(3)
+    seen, expected = defaultdict(list), []
+    for group, n, value in rows:
+        seen[group] += [] if value is None else [value]
+        expected.append((group, n, value, max(seen[group], default=None)))
+    assert bag(running_maxima(given, ["g"], ["n"], {"highest": F.col("v")})) == bag(expected)
+
+
 def test_the_first_valid_row_wins_unless_the_key_is_held(spark):
     rows = [("a", 1, False), ("a", 2, True), ("a", 3, None), ("held", 4, True)]
     rows += [(None, 5, True), (None, 6, True), ("b", 7, False), ("b", 8, False)]
@@ -134,6 +145,12 @@ class TestMutations:
         change = mutations.update_rows(frame(spark, "k int, v int", [(1, 9), (2, 1)]), ["k"], "v")
         assert bag(change.apply(table)) == bag([(1, 10), (2, 1)])
 
+    def test_changed_and_added_rows_take_the_types_of_the_table(self, spark, table):
+        wider = frame(spark, "v long, k long", [(7, 1)])
+        for change in (mutations.append(wider), mutations.update_rows(wider, ["k"])):
+            assert change.apply(table).dtypes == table.dtypes
+            assert (1, 7) in listed(change.apply(table))
+
     def test_sums_grow_under_a_null_key_too(self, spark):
         sums = frame(spark, "k int, v int", [(None, 1), (1, 1)])
         change = mutations.add_to_sums(frame(spark, "k int, v int", [(None, 2), (2, 5)]), ["k"])

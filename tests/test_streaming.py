@@ -3,32 +3,44 @@
 from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from carebill import Store
 from carebill.queries import streams_sql
+from carebill.schema import TABLES
 from carebill.streaming import reports, requests
 from carebill.streaming.feeds import read_inbox
 from tests.one_at_a_time import Practice
 from tests.practice import NOW
-from tests.support import assert_same_tables, bag, duck, write_file
+from tests.support import assert_same_tables, bag, duck, listed, write_file
 
 
 @pytest.fixture
-def follow(spark, tmp_path, awkward_folder, awkward_rows):
-    """Run a job over two deliveries, with a restart between them and a full replay after them."""
-    store = Store(spark, str(tmp_path / "store")).attach(awkward_folder)
+def drain(spark, tmp_path):
+    """Run a job until it has read all files of the inbox."""
 
-    def drain(job, feed, checkpoint):
+    def run(job, store, feed, checkpoint="checkpoint"):
         writer = job(store, read_inbox(spark, tmp_path / "inbox", feed), tmp_path / checkpoint)
         writer.trigger(availableNow=True).start().awaitTermination()
 
+    return run
+
+
+@pytest.fixture
+def follow(spark, tmp_path, drain, awkward_folder, awkward_rows):
+    """Run a job over two deliveries, with a restart between them and a full replay after them."""
+    store = Store(spark, str(tmp_path / "store")).attach(awkward_folder)
+
     def run(job, feed, newest_first=False):
         rows = sorted(awkward_rows[feed], key=lambda row: row[0], reverse=newest_first)
         half = len(rows) // 2
         for number, delivery in enumerate([rows[:half], rows[half:] + rows[:half:3]]):
             write_file(tmp_path / "inbox" / f"{number}.parquet", feed, delivery)
-            drain(job, feed, "checkpoint")
-        drain(job, feed, "new checkpoint")
+            drain(job, store, feed)
+        before_replay = store.snapshot()
+        drain(job, store, feed, "new checkpoint")
+        for name in before_replay.datasets.keys() - TABLES.keys():
+            assert bag(store.read(name)) == bag(before_replay.read(name)), name
         return store
 
     return run
@@ -72,3 +84,43 @@ def test_reports_take_rows_out_of_order(follow, awkward_folder, job, feed, datas
     store = follow(job, feed, newest_first=True)
     expected = duck(awkward_folder).sql(getattr(streams_sql, job.__name__.upper())).to_arrow_table()
     assert bag(store.read(dataset).where(shown), *expected.column_names) == bag(expected)
+
+
+class TestRunningReports:
+    @pytest.fixture
+    def deliver(self, tmp_path, drain):
+        """Send requests for one doctor, all at the same time, and return how many are counted."""
+
+        def run(store, *request_ids):
+            if request_ids:
+                rows = [(number, NOW, 1, 1, None, None) for number in request_ids]
+                file = tmp_path / "inbox" / f"{max(request_ids)}.parquet"
+                write_file(file, "booking_requests", rows)
+            drain(reports.stream_booking_demand, store, "booking_requests")
+            [(count,)] = set(listed(store.read(reports.BOOKING_DEMAND), "request_count"))
+            return count
+
+        return run
+
+    @pytest.mark.parametrize("published", [False, True])
+    def test_a_batch_counts_once_wherever_it_is_stopped(self, store, deliver, published):
+        publish = Store._publish
+
+        def stop(self, draft):
+            if published:
+                publish(self, draft)
+            raise InterruptedError
+
+        assert deliver(store, 1, 2) == 2
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(Store, "_publish", stop)
+            deliver(store, 2, 3)
+        assert deliver(store) == 3
+        assert deliver(store, 1, 3, 4) == 4
+
+    def test_a_checkpoint_that_is_ahead_of_the_store_is_refused(
+        self, spark, tmp_path, store, deliver
+    ):
+        deliver(store, 1)
+        with pytest.raises(StreamingQueryException, match="lacks batch 0"):
+            deliver(Store(spark, str(tmp_path / "other")), 2)
