@@ -22,10 +22,6 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def size(self) -> int:
-        """Bytes in the file, or in all files below the folder."""
-        return self._fs.getContentSummary(self._path).getLength()
-
     def last_match(self) -> str | None:
         """The last path, by name, that this path matches when it is read as a glob."""
         matches = self._fs.globStatus(self._path)

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carebill.runtime import estimated_bytes
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """An equi-join that Spark can always spread over many tasks when ``rows`` has a hot key.
@@ -47,9 +49,8 @@ def narrow(
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size that Spark derives from the input files is within its broadcast limit."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether ``rows`` measure no more than ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

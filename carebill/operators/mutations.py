@@ -37,9 +37,10 @@ class Change:
 
         Keys are compared by hash, so a null matches a null. A collision only adds a row.
         """
-        key_hash = F.xxhash64(*self.touched.columns).alias("_hash")
-        hits = table.select("*", key_hash).join(self.touched.select(key_hash), "_hash", "left_semi")
-        return hits.drop("_hash")
+        key = self.touched.columns
+        key_hash = F.xxhash64(*key).alias("_hash")
+        wanted = _shaped_like(table.select(*key), self.touched).select(key_hash)
+        return table.select("*", key_hash).join(wanted, "_hash", "left_semi").drop("_hash")
 
 
 def append(rows: DataFrame) -> Change:

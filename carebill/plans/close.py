@@ -22,7 +22,7 @@ from carebill.plans.upkeep import raise_counters
 from carebill.reports.appointments import agenda
 from carebill.reports.billing import monthly_billing
 from carebill.schema import DECLARED, FEEDS, TABLES, TEXT, TOTAL
-from carebill.sources.files import read_tables, verify_schemas
+from carebill.sources.files import verify_schemas
 from carebill.sources.store import Snapshot, Store, Transaction
 from carebill.tables import Tables
 
@@ -53,7 +53,9 @@ def daily_close(spark: SparkSession, input_folder: str, output_folder: str, now:
             return store
         is_first = tx.version == 0
         verify_schemas(spark, input_folder, DECLARED if is_first else FEEDS)
-        work = _Work(read_tables(spark, input_folder) if is_first else tx.tables())
+        if is_first:
+            tx.attach(input_folder)
+        work = _Work(tx.tables())
         journal = Store(spark, f"{store.root}/journal/{run}-after-v{tx.version}")
         for queue in CLOSING_ORDER:
             command, requests = queue.command(now), queue.read(spark, input_folder)

@@ -18,9 +18,9 @@ from carebill.plans.upkeep import raise_counters
 from carebill.quality.screening import screen, screen_unique, with_defaults
 from carebill.reports.billing import monthly_billing
 from carebill.runtime import concurrently
-from carebill.schema import TABLES
+from carebill.schema import TABLES, TEXT
 from carebill.sources.files import read_tables
-from carebill.sources.store import Dataset, Snapshot, Store, Transaction
+from carebill.sources.store import Dataset, Snapshot, Store, Transaction, in_key_ranges
 
 
 def initial_load(spark: SparkSession, input_folder: str, store_folder: str) -> DataFrame:
@@ -83,7 +83,7 @@ def _load(tx: Transaction, name: str, rows: DataFrame) -> dict[str, Dataset]:
         rules, order = table.unique, table.key[0]
     absent = rows.join(db[name], table.key, "left_anti")
     screened = screen_unique(db[name], screen(db, table, absent), rules, order)
-    screened = screened.select(*table.columns, "reason")
+    screened = in_key_ranges(screened.to(table.schema.add("reason", TEXT)), table.key, like=rows)
     folder = tx.stage(name, screened.withColumn("loaded", is_accepted()), ["loaded"])
 
     def written(loaded: str) -> tuple[str, ...]:

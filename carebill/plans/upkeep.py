@@ -81,10 +81,7 @@ def audit_store(store: Store) -> bool:
 
 
 def compact(store: Store, name: str) -> None:
-    """Rewrite a dataset that many batches have added to, sorted by its first column.
-
-    Sorted files let later changes and lookups skip most of the dataset.
-    """
+    """Rewrite a dataset that many batches have added to, in ranges of its first column."""
     with store.transaction() as tx:
         rows = tx.read(name)
-        tx.write({name: rows.orderBy(rows.columns[0])})
+        tx.write({name: rows.repartitionByRange(rows.columns[0])})

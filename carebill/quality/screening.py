@@ -59,12 +59,20 @@ def screen(db: Tables, table: Table, rows: DataFrame) -> DataFrame:
 def screen_unique(
     stored: DataFrame, screened: DataFrame, rules: Iterable[Unique], order: str
 ) -> DataFrame:
-    """Also reject rows whose unique value is stored or taken by a passing row of lower order."""
+    """Also reject rows whose unique value is stored or taken by a passing row of lower order.
+
+    Rows outside a rule's scope, such as all past visits for the slot rule, bypass its shuffle.
+    """
     for rule in rules:
-        competes = is_accepted() & F.expr(rule.scope)
-        marked = first_valid(screened, rule.columns, order, competes, stored.where(rule.scope))
-        lost = F.when(competes & F.col("too_late"), f"{check_of(rule)}:{rule.name}")
-        screened = marked.withColumn("reason", F.coalesce("reason", lost)).drop("too_late")
+        in_scope = F.expr(rule.scope).eqNullSafe(True)
+        rivals, held = screened.where(in_scope), stored.where(in_scope)
+        lost = F.when(F.col("too_late"), f"{check_of(rule)}:{rule.name}")
+        screened = (
+            first_valid(rivals, rule.columns, order, is_accepted(), held)
+            .withColumn("reason", F.coalesce("reason", lost))
+            .drop("too_late")
+            .unionByName(screened.where(~in_scope))
+        )
     return screened
 
 

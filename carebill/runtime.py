@@ -79,6 +79,11 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return list(concurrently(frames[0].sparkSession, materialize, frames).values())
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with, which it derives from the input files without a job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 
 from carebill.filesystem import Location
 from carebill.operators.mutations import Change
-from carebill.runtime import concurrently, scratch_scope
+from carebill.runtime import concurrently, estimated_bytes, scratch_scope
 from carebill.schema import TABLES
 from carebill.sources.files import no_rows, table_path
 from carebill.tables import Tables
@@ -41,6 +41,11 @@ REWRITE_WHOLE_BYTES = 32 * 1024 * 1024
 # Once this many of the latest appends are below that size together, the next one merges them.
 MERGE_APPENDS = 16
 
+# From this size on, rows are written in ranges of their key. Less than this fills few files anyway.
+KEY_RANGES_BYTES = 4 * 1024**3
+
+Paths = tuple[str, ...]
+
 _log = logging.getLogger(__name__)
 
 # One lock per store, by which the jobs and streams of this application take turns.
@@ -56,7 +61,7 @@ class Dataset:
     """The Parquet files and folders that together hold a table, a report or a list of outcomes."""
 
     schema: StructType
-    paths: tuple[str, ...] = ()
+    paths: Paths = ()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of all paths, without looking into the files for their schema."""
@@ -125,39 +130,59 @@ class Snapshot:
 class Transaction(Snapshot):
     """The next version of a store. It reads its own writes; nobody else does until it ends."""
 
+    def attach(self, folder: str) -> None:
+        """Take over the datasets of a plain folder or another store, in a store that has none."""
+        if self.version:
+            raise ValueError(f"The store at {self.store.root} is already in use")
+        source = _contents(self.spark, folder)
+        self.datasets, self.counters = source.datasets, source.counters
+        self.batches = source.batches
+
     def write(self, changes: Mapping[str, DataFrame | Change]) -> None:
         """Write several datasets at once. A DataFrame replaces its dataset as a whole."""
-        written = concurrently(self.spark, lambda name: self._write(name, changes[name]), changes)
-        self.datasets.update(written)
 
-    def clear(self, name: str, schema: StructType) -> None:
-        """Replace a dataset with one that has no rows."""
-        self.datasets[name] = Dataset(schema)
+        def write_one(name: str) -> Dataset:
+            change = changes[name]
+            if isinstance(change, DataFrame):
+                return self._replace(name, change)
+            return self._apply(name, change) if name in self else self._replace(name, change.added)
+
+        self.datasets.update(concurrently(self.spark, write_one, changes))
 
     def write_partitioned(self, name: str, rows: DataFrame, column: str) -> None:
         """Replace a dataset with one sub-folder per value of ``column``."""
         self.datasets[name] = Dataset(rows.schema, (self.stage(name, rows, [column]),))
 
+    def clear(self, name: str, schema: StructType) -> None:
+        """Replace a dataset with one that has no rows."""
+        self.datasets[name] = Dataset(schema)
+
     def stage(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write rows to a new folder that no dataset lists yet, and return its path."""
         folder = f"{self.store.root}/{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(folder, partitionBy=list(partition_by) or None)
         return folder
 
-    def _write(self, name: str, change: DataFrame | Change) -> Dataset:
-        if isinstance(change, DataFrame):
-            kept, rows = (), change
-        elif name not in self:
-            kept, rows = (), change.added
-        else:
-            kept, rewritten = self._split(self.datasets[name], change)
-            rows = change.apply(Dataset(self.datasets[name].schema, rewritten).read(self.spark))
-        folder = self.stage(name, rows)
-        if name in self.counters and (rows is change or change.added is not None):
-            self._advance_counter(name, Dataset(rows.schema, (folder,)))
-        return Dataset(rows.schema, (*kept, folder))
-
-    def _split(self, dataset: Dataset, change: Change) -> tuple[tuple[str, ...], tuple[str, ...]]:
+    def _replace(self, name: str, rows: DataFrame) -> Dataset:
+        if name in TABLES:
+            rows = in_key_ranges(rows, TABLES[name].key, like=self.read(name))
+        written = Dataset(rows.schema, (self.stage(name, rows),))
+        self._advance_counter(name, written)
+        return written
+
+    def _apply(self, name: str, change: Change) -> Dataset:
+        schema = self.datasets[name].schema
+        kept, rewritten = self._split(self.datasets[name], change)
+        before = Dataset(schema, rewritten).read(self.spark)
+        rows = change.apply(before)
+        if change.edit is not None:
+            rows = in_key_ranges(rows, change.touched.columns, like=before)
+        written = Dataset(schema, (self.stage(name, rows),))
+        if change.added is not None:
+            self._advance_counter(name, written)
+        return Dataset(schema, kept + written.paths)
+
+    def _split(self, dataset: Dataset, change: Change) -> tuple[Paths, Paths]:
         """The paths that ``change`` leaves alone, and those that it needs rewritten.
 
         The touched rows are found by a join on the cluster; only their file names are collected.
@@ -165,24 +190,21 @@ class Transaction(Snapshot):
         paths = dataset.paths
         if change.edit is None:
             older, latest = paths[:-MERGE_APPENDS], paths[-MERGE_APPENDS:]
-            merge = len(latest) == MERGE_APPENDS and self._are_small(latest)
+            piled_up = len(latest) == MERGE_APPENDS
+            merge = piled_up and _is_small(Dataset(dataset.schema, latest).read(self.spark))
             return (older, latest) if merge else (paths, ())
-        if self._are_small(paths):
-            return (), paths
         stored = dataset.read(self.spark)
-        hits = change.touched_rows(stored.selectExpr("*", "_metadata.file_path AS _file"))
+        if _is_small(stored):
+            return (), paths
+        hits = change.touched_rows(stored.withColumn("_file", F.col("_metadata.file_path")))
         touched = {_path_of(row["_file"]) for row in hits.select("_file").distinct().collect()}
         untouched = set(map(_path_of, stored.inputFiles())) - touched
         return tuple(sorted(untouched)), tuple(sorted(touched))
 
-    def _are_small(self, paths: Sequence[str]) -> bool:
-        sizes = accumulate(Location(self.spark, path).size() for path in paths)
-        return all(size <= REWRITE_WHOLE_BYTES for size in sizes)
-
     def _advance_counter(self, name: str, written: Dataset) -> None:
-        highest = written.read(self.spark).agg(F.max(TABLES[name].id_column)).first()[0]
-        if highest is not None:
-            self.counters[name] = max(self.counters[name], highest)
+        if name in self.counters:
+            highest = F.greatest(F.max(TABLES[name].id_column), F.lit(self.counters[name]))
+            self.counters[name] = written.read(self.spark).agg(highest).first()[0]
 
 
 class Store:
@@ -222,11 +244,8 @@ class Store:
 
         The folder's files are taken unchecked, are only ever read, and must stay where they are.
         """
-        source = _contents(self.spark, folder)
         with self.transaction() as tx:
-            if tx.version:
-                raise ValueError(f"The store at {self.root} is already in use")
-            tx.datasets, tx.counters, tx.batches = source.datasets, source.counters, source.batches
+            tx.attach(folder)
         return self
 
     def obsolete_files(self, keep_versions: int = 1) -> list[str]:
@@ -270,6 +289,19 @@ def open_tables(spark: SparkSession, folder: str) -> Tables:
     return _contents(spark, folder).tables()
 
 
+def in_key_ranges(rows: DataFrame, key: Sequence[str], like: DataFrame) -> DataFrame:
+    """``rows`` with one range of ``key`` per file, if they come from a large table ``like``.
+
+    A join scatters neighbouring keys over all files. The next change would then have to rewrite
+    them all, even if it only concerns recent rows, and no scan could skip any.
+    """
+    return rows.repartitionByRange(*key) if estimated_bytes(like) > KEY_RANGES_BYTES else rows
+
+
+def _is_small(stored: DataFrame) -> bool:
+    return estimated_bytes(stored) <= REWRITE_WHOLE_BYTES
+
+
 def _contents(spark: SparkSession, folder: str) -> Snapshot:
     snapshot = Store(spark, folder).snapshot()
     if not snapshot.version:

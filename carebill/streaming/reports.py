@@ -17,7 +17,7 @@ from carebill.reports.appointments import agenda
 from carebill.reports.billing import MONTH_KEY, invoice_months, monthly_billing
 from carebill.reports.schedule import booking_demand
 from carebill.sources import staff_log
-from carebill.sources.store import Snapshot, Store, Transaction
+from carebill.sources.store import Snapshot, Store, Transaction, in_key_ranges
 from carebill.streaming.feeds import each_batch
 from carebill.streaming.running import RunningReport
 
@@ -37,7 +37,7 @@ def stream_agenda(store: Store, actions: DataFrame, checkpoint: str) -> DataStre
     with store.transaction() as tx:
         if LIVE_AGENDA not in tx:
             rows = agenda(tx.tables()).withColumn(REQUEST_ID, F.lit(None).cast("bigint"))
-            tx.write({LIVE_AGENDA: rows.repartitionByRange(*key)})
+            tx.write({LIVE_AGENDA: in_key_ranges(rows, key, like=tx.read("appointments"))})
 
     def merge(updates: DataFrame, _: int) -> None:
         latest = last_per_key(updates, key, REQUEST_ID)
@@ -73,7 +73,7 @@ def stream_booking_demand(store: Store, requests: DataFrame, checkpoint: str) ->
 
 class _HourlyAccess(RunningReport):
     name = HOURLY_ACCESS
-    key = ("user_name", "hour_start")
+    key = ("hour_start", "user_name")
     row_id = "action_id"
 
     def increments(self, before: Snapshot, rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from carebill.operators.mutations import Change, add_to_sums
@@ -19,10 +20,10 @@ from carebill.streaming.feeds import each_batch
 class RunningReport(ABC):
     """The dataset ``name``, with sums per ``key`` over all rows that a stream has brought.
 
-    Spark's state store drops repeated rows by ``row_id``. It has no watermark, because rows count
-    however late they are, so give it the RocksDB provider as ``build_session`` does. The state
-    holds nothing but ids, which spread evenly. Joins and sums run per micro-batch, where adaptive
-    execution can split hot keys as it can't in a stateful plan.
+    Spark's state store drops repeated deliveries, which are exact copies with the same ``row_id``.
+    It has no watermark, because rows count however late they are, so give it the RocksDB provider
+    as ``build_session`` does. Joins and sums run per micro-batch, where adaptive execution can
+    split hot keys as it can't in a stateful plan.
 
     A report belongs to its checkpoint: a stream that begins with a new one counts from zero.
     """
@@ -45,11 +46,11 @@ class RunningReport(ABC):
 
     def follow(self, store: Store, stream: DataFrame, checkpoint: str) -> DataStreamWriter:
         """A writer that keeps the report current with ``stream``."""
-        first_deliveries = stream.dropDuplicates([self.row_id]).drop(self.row_id)
+        rows = _first_deliveries(stream).drop(self.row_id)
         with store.transaction() as tx:
             if self.name not in tx:
-                self.start_from_zero(tx, no_rows(tx.spark, first_deliveries.schema))
-        return each_batch(first_deliveries, checkpoint, partial(self._add_batch, store))
+                self.start_from_zero(tx, no_rows(tx.spark, rows.schema))
+        return each_batch(rows, checkpoint, partial(self._add_batch, store)).outputMode("update")
 
     def _add_batch(self, store: Store, batch: DataFrame, number: int) -> None:
         with store.transaction() as tx:
@@ -64,3 +65,19 @@ class RunningReport(ABC):
                 return
             tx.write(self.changes(tx, rows))
             tx.batches[self.name] = number + 1
+
+
+def _first_deliveries(stream: DataFrame) -> DataFrame:
+    """In update mode, each distinct row once: in the micro-batch that brings it first.
+
+    A streaming ``dropDuplicates`` would send all copies of a row to one task, while an aggregate
+    merges them before the shuffle. In a stream, the current time is that of the micro-batch.
+    """
+    in_one_batch = F.min("_batch_time") == F.max("_batch_time")
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg(in_one_batch.alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )

@@ -1,7 +1,9 @@
 import shutil
 from concurrent.futures import ThreadPoolExecutor
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,6 +17,7 @@ from carebill import (
     Store,
     apply_requests,
     from_rows,
+    load_rows,
     read_table,
     read_tables,
     write_tables,
@@ -32,7 +35,7 @@ from tests.support import assert_same_tables, bag, frame, listed, write_folder
 
 
 def local(path):
-    return Path(path.removeprefix("file:"))
+    return Path(unquote(path.removeprefix("file:")))
 
 
 def test_tables_survive_a_copy_exactly(spark, awkward_db, awkward_rows, tmp_path):
@@ -99,7 +102,7 @@ def test_a_change_rewrites_only_the_files_that_it_touches(spark, store, monkeypa
         tx.write({"numbers": spark.range(0, 40, 1, 4).selectExpr("id", "0 AS v")})
     before = set(store.read("numbers").inputFiles())
     with store.transaction() as tx:
-        tx.write({"numbers": update_rows(frame(spark, "id long, v int", [(15, 1)]), ["id"])})
+        tx.write({"numbers": update_rows(frame(spark, "id int, v int", [(15, 1)]), ["id"])})
     assert len(before & set(store.read("numbers").inputFiles())) == 3
     assert bag(store.read("numbers")) == bag([(n, int(n == 15)) for n in range(40)])
     assert bag(store.snapshot(2).read("numbers"), "v") == {(0,): 40}
@@ -109,6 +112,27 @@ def test_a_change_rewrites_only_the_files_that_it_touches(spark, store, monkeypa
     assert store.obsolete_files(keep_versions=2) == []
 
 
+def test_large_tables_stay_in_key_ranges_through_joins(
+    spark, store, monkeypatch, configure, many_partitions
+):
+    monkeypatch.setattr(store_module, "KEY_RANGES_BYTES", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def files_hold_ranges():
+        files = map(local, store.read("invoices").inputFiles())
+        parts = sorted(sorted(listed(pq.ParquetFile(f).read(), "invoice_id")) for f in files)
+        return len(parts) > 4 and all(low[-1] < high[0] for low, high in pairwise(parts))
+
+    invoices = spark.range(3, 400).selectExpr("CAST(id AS INT) AS invoice_id", "id % 2 + 1")
+    load_rows(store, {"invoices": invoices.toDF("invoice_id", "insurer_id")}, NOW)
+    assert files_hold_ranges()
+    with store.transaction() as tx:
+        paid = invoices.selectExpr("CAST(invoice_id AS BIGINT)", "'PAID' AS status")
+        tx.write({"invoices": update_rows(paid, ["invoice_id"])})
+    assert files_hold_ranges()
+    assert bag(store.read("invoices"), "status") == {("PAID",): 397, ("PENDING",): 2}
+
+
 def test_small_appends_are_merged_as_they_pile_up(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "MERGE_APPENDS", 3)
     folders = []
