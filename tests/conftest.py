@@ -7,13 +7,11 @@ from carebill import Store, build_session, read_tables
 from tests import awkward, practice
 from tests.support import write_folder
 
-# The tests run thousands of tiny stages, for which quick compilation beats optimized code and
-# small memory pages beat large ones.
+# The tests run thousands of tiny stages, each of which generates classes and claims memory pages.
 FOR_TINY_STAGES = {
     "spark.buffer.pageSize": "1m",
     "spark.driver.extraJavaOptions": (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=1g"
-        " -XX:+UseParallelGC -Xms2g"
+        "-XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=1g -XX:+UseParallelGC -Xms2g"
     ),
 }
 
