@@ -3,7 +3,7 @@
 from carebill.commands.billing import Billing, complete_and_bill
 from carebill.commands.booking import Booking, book_appointments
 from carebill.commands.deletion import Deletion, delete_appointments
-from carebill.commands.edits import Insert, LineEntry, StatusUpdate, append_rows
+from carebill.commands.edits import Insert, LineEntry, StatusUpdate, Update, append_rows, edit_rows
 from carebill.commands.invoices import recompute_invoice_totals
 from carebill.commands.items import ItemAdmission, admit_invoice_items
 from carebill.plans.close import daily_close
@@ -29,6 +29,7 @@ __all__ = [
     "StatusUpdate",
     "Store",
     "Tables",
+    "Update",
     "admit_invoice_items",
     "agenda",
     "append_rows",
@@ -42,6 +43,7 @@ __all__ = [
     "completed_by_insurer",
     "daily_close",
     "delete_appointments",
+    "edit_rows",
     "from_rows",
     "initial_load",
     "load_rows",

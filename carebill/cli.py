@@ -11,6 +11,8 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carebill.commands.base import Command
+from carebill.commands.edits import Insert, Update
 from carebill.plans import upkeep
 from carebill.plans.close import control_totals, daily_close
 from carebill.plans.load import initial_load
@@ -57,7 +59,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a folder of tables into a store, quarantining rows that break a rule."""
-    initial_load(spark, args.input, args.store).show()
+    _show_summary(initial_load(spark, args.input, args.store))
 
 
 def _attach(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -70,21 +72,29 @@ def _apply(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the requests of one queue that the store hasn't decided yet."""
     queue = QUEUES[args.queue]
     verify_schemas(spark, args.input, [queue.feed])
-    command = queue.command(args.now or datetime.now())
-    apply_requests(_existing(spark, args.store), command, queue.read(spark, args.input))
-    print(f"The outcomes are in the dataset {command.outcomes_dataset}.")
+    _run(queue.command(args.now or datetime.now()), queue.read(spark, args.input), args.store)
+
+
+def _insert(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Insert Parquet rows, each with a request_id, into a table under its rules."""
+    _run(Insert(args.table, args.now or datetime.now()), spark.read.parquet(args.rows), args.store)
+
+
+def _update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Update a table from Parquet rows with a request_id, the key and the new values."""
+    _run(Update(args.table), spark.read.parquet(args.rows), args.store)
 
 
 def _close(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply all waiting work, repair totals and refresh the reports."""
-    control_totals(daily_close(spark, args.input, args.store, args.now).tables()).show(100)
+    _show_summary(control_totals(daily_close(spark, args.input, args.store, args.now).tables()))
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bill the completed appointments that have no invoice item."""
     store = _existing(spark, args.store)
     upkeep.catch_up_billing(store, args.now or datetime.now())
-    store.read("catch_up_outcomes").groupBy("reason").count().show()
+    _show_summary(store.read("catch_up_outcomes").groupBy("reason").count())
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -113,7 +123,7 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
     if upkeep.audit_store(store):
         print("No rule is broken.")
         return 0
-    summarize_violations(store.read("violations")).show(100, truncate=False)
+    _show_summary(summarize_violations(store.read("violations")))
     return 1
 
 
@@ -145,6 +155,11 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     write_tables(_existing(spark, args.store).tables(), args.output)
 
 
+def _run(command: Command, requests: DataFrame, folder: str) -> None:
+    apply_requests(_existing(requests.sparkSession, folder), command, requests)
+    print(f"The outcomes are in the dataset {command.outcomes_dataset}.")
+
+
 def _existing(spark: SparkSession, folder: str) -> Store:
     store = Store(spark, folder)
     if not store.snapshot().version:
@@ -165,6 +180,10 @@ def _parameters(query: Callable, settings: Sequence[str]) -> dict[str, object]:
     return parameters
 
 
+def _show_summary(figures: DataFrame) -> None:
+    figures.orderBy(*figures.columns).show(100, truncate=False)
+
+
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.out:
         result.write.parquet(args.out)
@@ -191,6 +210,8 @@ def _parser() -> argparse.ArgumentParser:
     add(_load, "input", "store")
     add(_attach, "input", "store")
     add(_apply, "input", "store", queue=list(QUEUES)).add_argument("--now", **clock)
+    add(_insert, "rows", "store", table=list(TABLES)).add_argument("--now", **clock)
+    add(_update, "rows", "store", table=list(TABLES))
     add(_close, "input", "store").add_argument("--now", required=True, **clock)
     add(_catch_up, "store").add_argument("--now", **clock)
     stream = add(_stream, "inbox", "store", "checkpoint", name=[*QUEUES, *LIVE_REPORTS])

@@ -1,11 +1,11 @@
-"""Plain inserts and status updates by staff, held to the declared rules."""
+"""Plain inserts and updates by staff, held to the declared rules."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carebill.commands.base import REQUEST_ID, Command
@@ -23,7 +23,7 @@ from carebill.operators.mutations import (
 from carebill.operators.ordering import assign_ids
 from carebill.quality.screening import screen, screen_unique, with_defaults
 from carebill.runtime import materialize
-from carebill.schema import TABLES
+from carebill.schema import TABLES, Unique
 from carebill.tables import Tables
 
 _LINES = TABLES["appointment_procedures"]
@@ -38,6 +38,16 @@ def append_rows(db: Tables, table: str, rows: DataFrame, now: datetime) -> tuple
     return Insert(table, now).run(db, rows)
 
 
+def edit_rows(db: Tables, table: str, rows: DataFrame) -> tuple[Tables, DataFrame]:
+    """Overwrite stored rows with ``rows``: a ``request_id``, the table's key and the new values.
+
+    The row as it would be afterwards has to keep every rule, and the last such request per row
+    wins. A unique value that one request gives up can't be taken again within the same batch.
+    Returns the tables afterwards and each request's row, with the ``reason`` of refused ones.
+    """
+    return Update(table).run(db, rows)
+
+
 @dataclass(frozen=True)
 class Insert(Command):
     """The command behind ``append_rows``. ``now`` supplies the defaults that mean "today"."""
@@ -71,6 +81,44 @@ class Insert(Command):
         return {self.table: append(self.accepted(decisions))}
 
 
+@dataclass(frozen=True)
+class Update(Command):
+    """The command behind ``edit_rows``."""
+
+    table: str
+
+    quarantines = True
+
+    @property
+    def name(self) -> str:
+        return f"{self.table}_update"
+
+    def decide(self, db: Tables, requests: DataFrame) -> DataFrame:
+        table, stored = TABLES[self.table], db[self.table]
+        reason = F.when(F.isnull("_old"), "NOT_FOUND").otherwise(F.col("reason"))
+        checked = screen(db, table, self._rows_after(stored, requests)).withColumn("reason", reason)
+        for rule in table.unique:
+            unchanged = _held_value(rule).eqNullSafe(F.col(f"_old_{rule.name}"))
+            moved = screen_unique(stored, checked.where(~unchanged), [rule], REQUEST_ID)
+            checked = moved.unionByName(checked.where(unchanged))
+        return materialize(checked.select(REQUEST_ID, *table.columns, "reason"))
+
+    def changes(self, db: Tables, decisions: DataFrame) -> dict[str, Change]:
+        table = TABLES[self.table]
+        last = last_per_key(self.accepted(decisions), table.key, REQUEST_ID)
+        return {self.table: update_rows(last.select(*table.columns), table.key)}
+
+    def _rows_after(self, stored: DataFrame, requests: DataFrame) -> DataFrame:
+        """The requests, filled up from the ``_old`` row, with the unique values that it held."""
+        table = TABLES[self.table]
+        held = (_held_value(rule).alias(f"_old_{rule.name}") for rule in table.unique)
+        old = narrow(stored, requests, table.key).select(
+            *table.key, F.struct(*table.columns).alias("_old"), *held
+        )
+        kept = (f"_old.{name}" for name in table.columns if name not in requests.columns)
+        return materialize(lookup(requests, old, table.key).select("*", *kept))
+
+
 @dataclass(frozen=True)
 class LineEntry(Command):
     """Enters ``(request_id, appointment_id, procedure_id, quantity)`` procedure lines.
@@ -129,3 +177,8 @@ class StatusUpdate(Command):
     def deciding(self, outcomes: DataFrame) -> DataFrame:
         """The request that gave each updated row its status."""
         return last_per_key(self.accepted(outcomes), TABLES[self.table].key, REQUEST_ID)
+
+
+def _held_value(rule: Unique) -> Column:
+    """What a row holds under a uniqueness rule; null if the rule doesn't apply to it."""
+    return F.when(F.expr(rule.scope), F.struct(*rule.columns))

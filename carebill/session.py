@@ -11,6 +11,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows with one key compress well, so their partition looks smaller than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128m",
     # Joins skip their sorts when every partition of one side measures smaller than this.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The ids that streams have seen are kept on disk, and only changes to them are checkpointed.

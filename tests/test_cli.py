@@ -1,11 +1,12 @@
 from datetime import datetime
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from carebill.cli import main
 from tests.practice import NOW, ROWS
-from tests.support import listed, write_file, write_folder
+from tests.support import listed, reasons, write_file, write_folder
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -40,6 +41,19 @@ def test_from_load_to_export(tmp_path, capsys):
     assert "/appointments/" in capsys.readouterr().out
 
 
+def test_inserts_and_updates_with_changing_columns(store, tmp_path):
+    batches = [
+        ("insert", {"request_id": [1], "description": ["Stitches"], "price": [40.5]}),
+        ("update", {"request_id": [1, 2], "procedure_id": [1, 4], "price": [-1, 45]}),
+        ("update", {"request_id": [3], "procedure_id": [4], "description": ["Suture"]}),
+    ]
+    for number, (job, columns) in enumerate(batches):
+        pq.write_table(pa.table(columns), tmp_path / f"{number}.parquet")
+        assert run(job, "price_list", tmp_path / f"{number}.parquet", store.root) == 0
+    assert sorted(listed(store.read("price_list"))) == [*ROWS["price_list"], (4, "Suture", 45)]
+    assert reasons(store.read("price_list_update_outcomes")) == ["check_ranges:price", None, None]
+
+
 def test_the_audit_tells_clean_from_broken(tmp_path, practice_folder, awkward_folder):
     for status, folder in enumerate([practice_folder, awkward_folder]):
         run("attach", folder, tmp_path / str(status))

@@ -1,11 +1,13 @@
+"""Inserts, updates and deletes. All names and numbers are made up for the tests."""
+
 from datetime import date, datetime
 
 import pytest
 
-from carebill import append_rows, delete_appointments, from_rows
+from carebill import append_rows, audit, delete_appointments, edit_rows, from_rows
 from carebill.access.audit import audit_access, effective_privileges
 from carebill.access.policy import READ, Policy
-from tests.practice import NOW
+from tests.practice import NOW, ROWS
 from tests.support import listed, reasons, with_tables
 
 
@@ -14,6 +16,11 @@ def insert(db, table, columns, rows):
     return append_rows(db, table, given, NOW)
 
 
+def update(db, table, columns, rows):
+    given = from_rows(db.patients.sparkSession, table, rows, columns, numbered=True)
+    return edit_rows(db, table, given)
+
+
 def test_omitted_columns_take_defaults_and_given_nulls_stay(db):
     after, outcomes = insert(db, "invoices", ["insurer_id", "status"], [(9, "PAID"), (2, None)])
     assert reasons(outcomes) == ["check_foreign_keys:insurer_id", None]
@@ -45,6 +52,39 @@ def test_items_cannot_bypass_their_gate(db):
         insert(db, "invoice_items", ["invoice_id", "appointment_id", "amount"], [(1, 2, 5)])
 
 
+def test_the_last_valid_update_wins_and_other_columns_stay(db):
+    cases = [
+        ((1, "900-01", "555-0111"), None),
+        ((1, "900-07", "555-0112"), None),
+        ((1, None, "555-0113"), "check_not_null:tax_id"),
+        ((2, "900-03", None), "check_unique:tax_id"),
+        ((3, "900-07", None), "check_unique:tax_id"),
+        ((9, "900-09", None), "NOT_FOUND"),
+    ]
+    columns = ["patient_id", "tax_id", "phone"]
+    after, outcomes = update(db, "patients", columns, [row for row, _ in cases])
+    assert reasons(outcomes) == [reason for _, reason in cases]
+    (_, name, _, born, _, email), *others = ROWS["patients"]
+    assert sorted(listed(after.patients)) == [(1, name, "900-07", born, "555-0112", email), *others]
+
+
+def test_a_scheduled_appointment_can_only_move_to_a_free_slot(db):
+    held, free = datetime(2026, 3, 25, 10), datetime(2026, 3, 26, 10)
+    cases = [
+        ((2, 1, held), "check_slot_conflicts:doctor_slot"),
+        ((1, 1, held), None),
+        ((3, 9, free), "check_foreign_keys:doctor_id"),
+        ((2, 1, free), None),
+        ((3, 1, free), "check_slot_conflicts:doctor_slot"),
+    ]
+    columns = ["appointment_id", "doctor_id", "starts_at"]
+    after, outcomes = update(db, "appointments", columns, [row for row, _ in cases])
+    assert reasons(outcomes) == [reason for _, reason in cases]
+    times = dict(listed(after.appointments, "appointment_id", "starts_at"))
+    assert times == {1: held, 2: free, 3: held}
+    assert listed(audit(after)) == []
+
+
 def test_only_completed_or_referenced_appointments_survive_a_delete(db):
     statuses = ["COMPLETED", "SCHEDULED", "CANCELLED", None, "completed", "SCHEDULED"]
     db = with_tables(
