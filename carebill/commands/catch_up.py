@@ -17,7 +17,7 @@ from carebill.functions.money import overflows
 from carebill.functions.payload import MAX_PROCEDURES
 from carebill.functions.reasons import first_failure, is_accepted
 from carebill.functions.status import has_status
-from carebill.operators.joins import lookup, narrow
+from carebill.operators.joins import flag, lookup, narrow
 from carebill.operators.ordering import assign_ids
 from carebill.runtime import materialize
 from carebill.schema import AMOUNT, COMPLETED
@@ -28,7 +28,8 @@ def unbilled_part(db: Tables) -> Tables:
     """``db`` with only the completed appointments that have no item, and only their lines."""
     key = ["appointment_id"]
     completed = db.appointments.where(has_status(COMPLETED)).select(*key, "patient_id", "starts_at")
-    visits = materialize(completed.join(db.invoice_items.select(*key).distinct(), key, "left_anti"))
+    flagged = flag(completed, db.invoice_items.select(*key).distinct(), "billed")
+    visits = materialize(flagged.where("NOT billed").drop("billed"))
     lines = lookup(db.appointment_procedures, visits, key, "left_semi")
     return db.replace(appointments=visits, appointment_procedures=lines)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carebill.commands.base import REQUEST_ID, Command
 from carebill.functions.reasons import first_failure
-from carebill.operators.joins import lookup, narrow
+from carebill.operators.joins import flag, lookup, narrow
 from carebill.operators.mutations import Change, delete_rows
 from carebill.runtime import materialize
 from carebill.schema import COMPLETED
@@ -45,19 +45,11 @@ class Deletion(Command):
     def decide(self, db: Tables, requests: DataFrame) -> DataFrame:
         key = ["appointment_id"]
         children = db.appointment_procedures.select(*key).union(db.invoice_items.select(*key))
-        named = requests.select(*key, F.lit(True).alias("named"))
-        mentions = (
-            narrow(children, requests, key)
-            .withColumn("referenced", F.lit(True))
-            .unionByName(named, allowMissingColumns=True)
-            .groupBy(*key)
-            .agg(F.bool_or("referenced").alias("referenced"), F.bool_or("named").alias("named"))
-        )
-        targets = narrow(db.appointments.select(*key, "status"), requests, key)
-        judged = targets.join(mentions.where("named"), key).select(
-            *key, "status", first_failure(OUTCOMES).alias("outcome")
-        )
-        return materialize(lookup(requests, judged, key).select(REQUEST_ID, *judged.columns))
+        visits = narrow(db.appointments.select(*key, "status"), requests, key)
+        found = lookup(requests, visits.withColumn("found", F.lit(True)), key)
+        flagged = flag(found, narrow(children, requests, key).distinct(), "referenced")
+        outcome = F.when(F.col("found"), first_failure(OUTCOMES)).alias("outcome")
+        return materialize(flagged.select(REQUEST_ID, *key, "status", outcome))
 
     def changes(self, db: Tables, decisions: DataFrame) -> dict[str, Change]:
         return {"appointments": delete_rows(self.deleted_ids(decisions))}

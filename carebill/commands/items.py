@@ -19,7 +19,7 @@ from carebill.tables import Tables
 CHECKS = {
     "NOT_COMPLETED": "NOT completed",
     "INVALID_ITEM": "invoice_id IS NULL OR amount IS NULL OR amount < 0",
-    "ALREADY_BILLED": "too_late",
+    "ALREADY_BILLED": "billed OR too_late",
     "UNKNOWN_INVOICE": "NOT invoice_known",
 }
 
@@ -46,10 +46,11 @@ def check_items(db: Tables, items: DataFrame) -> DataFrame:
     key = ["appointment_id"]
     completed = db.appointments.where(has_status(COMPLETED)).select(*key)
     invoices = narrow(db.invoices.select("invoice_id"), items, ["invoice_id"])
+    billed = narrow(db.invoice_items.select(*key), items, key).distinct()
     known = flag(items, narrow(completed, items, key), "completed")
-    known = materialize(flag(known, invoices, "invoice_known"))
-    valid = F.expr("completed AND invoice_known AND amount >= 0")
-    marked = first_valid(known, key, REQUEST_ID, valid, held=db.invoice_items)
+    known = materialize(flag(flag(known, billed, "billed"), invoices, "invoice_known"))
+    valid = F.expr("completed AND NOT billed AND invoice_known AND amount >= 0")
+    marked = first_valid(known, key, REQUEST_ID, valid)
     return marked.select(*items.columns, first_failure(CHECKS).alias("reason"))
 
 

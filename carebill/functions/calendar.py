@@ -20,6 +20,7 @@ SLOT_MINUTES = 30
 
 SLOTS_PER_DAY = (CLOSING_HOUR - OPENING_HOUR) * 60 // SLOT_MINUTES
 SLOTS_PER_WEEK = WORKDAYS * SLOTS_PER_DAY
+MOST_SLOTS_PER_MONTH = 4 * SLOTS_PER_WEEK + 3 * SLOTS_PER_DAY
 
 # Slots are numbered from this Monday on, so that no number is negative.
 _FIRST_MONDAY = datetime(1, 1, 1)

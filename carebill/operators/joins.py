@@ -8,8 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carebill.functions.bitmasks import block_of, is_in_mask, mask_of
 from carebill.runtime import estimated_bytes
 
+# Above this size, a set of ids is joined as bit masks. Fewer would leave too few keys to spread.
+MASKED_IDS_BYTES = 10 * 1024 * 1024
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """An equi-join that Spark can always spread over many tasks when ``rows`` has a hot key.
@@ -24,10 +28,19 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     return rows.join(table.withColumns(recomputed), list(key), how).withColumns(recomputed)
 
 
-def flag(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
-    """Add the boolean ``name``: whether the row's key is in ``keys``, which must be distinct."""
-    found = lookup(rows, keys.withColumn(name, F.lit(True)), keys.columns)
-    return found.withColumn(name, F.isnotnull(name))
+def flag(rows: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+    """Add the boolean ``name``: whether the row's id is in ``ids``, one column of distinct ids.
+
+    Ids come from counters, so those of a large table are shuffled 64 to a row.
+    """
+    [key] = ids.columns
+    if estimated_bytes(ids) <= MASKED_IDS_BYTES:
+        found = lookup(rows, ids.withColumn(name, F.lit(True)), [key])
+        return found.withColumn(name, F.isnotnull(name))
+    block = block_of(key).alias("_block")
+    masks = ids.groupBy(block).agg(mask_of(key).alias("_mask"))
+    found = lookup(rows.select("*", block), masks, ["_block"])
+    return found.withColumn(name, is_in_mask(key, "_mask")).drop("_block", "_mask")
 
 
 def narrow(

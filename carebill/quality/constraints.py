@@ -16,8 +16,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carebill.functions.bitmasks import block_of, distinct_in_block
 from carebill.functions.money import overflows
-from carebill.operators.joins import lookup, union_all
+from carebill.operators.joins import flag, lookup, union_all
 from carebill.schema import DOCTOR_SLOT, TABLES, Field, Table, Unique
 from carebill.tables import Tables
 
@@ -148,19 +149,14 @@ def _unique_violations(db: Tables) -> Iterator[DataFrame]:
 
 
 def _tables_with_repeated_ids(db: Tables) -> set[str]:
-    """The few tables, normally none, whose ids have to be compared one by one.
-
-    Ids lie close together, so each block of 64 shrinks to one bit mask before the shuffle. A block
-    holds an id twice exactly if it has more rows than bits.
-    """
+    """The tables, normally none, whose ids have to be shuffled one by one to find the repeats."""
     ids = union_all(
         db[name].select(F.lit(name), table.id_column).toDF("table_name", "id")
         for name, table in TABLES.items()
         if table.id_column
     )
-    blocks = ids.groupBy("table_name", F.shiftright("id", 6)).agg(
-        F.expr("count(id) > bit_count(bit_or(1L << (id & 63))) AS has_repeats")
-    )
+    has_repeats = F.count("id") > distinct_in_block("id")
+    blocks = ids.groupBy("table_name", block_of("id")).agg(has_repeats.alias("has_repeats"))
     names = blocks.where("has_repeats").select("table_name").distinct()
     return {row["table_name"] for row in names.collect()}
 
@@ -178,8 +174,8 @@ def _foreign_key_violations(db: Tables) -> Iterator[DataFrame]:
         for field in table.fields:
             if field.references:
                 referring = db[table.name].where(F.isnotnull(field.name))
-                orphans = lookup(referring, parent_keys(db, field), [field.name], "left_anti")
-                orphans = _without_copies(table, orphans)
+                flagged = flag(referring, parent_keys(db, field), "has_parent")
+                orphans = _without_copies(table, flagged.where("NOT has_parent").select(*table.key))
                 yield _describe(table, orphans, F.lit(FOREIGN_KEYS), F.lit(field.name))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from carebill.commands.coverage import of_preferred_card
 from carebill.commands.invoices import with_item_totals
+from carebill.functions.bitmasks import block_of, distinct_in_block
 from carebill.functions.calendar import calendar_day, month_number, month_of
 from carebill.functions.money import or_zero, total
 from carebill.functions.status import has_status
@@ -50,8 +51,10 @@ def monthly_billing(db: Tables) -> DataFrame:
     months = (
         db.invoice_items.join(invoices, "invoice_id")
         .unionByName(invoices, allowMissingColumns=True)
+        .groupBy(*MONTH_KEY, block_of("appointment_id"))
+        .agg(distinct_in_block("appointment_id").alias("visits"), F.sum("amount").alias("amount"))
         .groupBy(*MONTH_KEY)
-        .agg(F.count_distinct("appointment_id").alias("visits"), F.sum("amount").alias("amount"))
+        .agg(F.sum("visits").alias("visits"), F.sum("amount").alias("amount"))
     )
     return db.insurers.join(months, "insurer_id", "left").select(
         "insurer_id",

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carebill.commands.booking import held_slots
+from carebill.functions.bitmasks import distinct_in_span
 from carebill.functions.calendar import (
+    MOST_SLOTS_PER_MONTH,
     SLOT_MINUTES,
     SLOTS_PER_DAY,
     is_future,
@@ -82,13 +84,14 @@ def doctor_utilization(db: Tables, now: datetime) -> DataFrame:
     used_slot = F.when((completed | scheduled) & is_open("starts_at"), slot_number("starts_at"))
     months = (
         db.appointments.where("starts_at IS NOT NULL")
+        .withColumn("used_slot", used_slot)
         .groupBy("doctor_id", month_of("starts_at").alias("visit_month"))
         .agg(
             F.count("*").alias("appointment_count"),
             F.count_if(completed).alias("completed_count"),
             F.count_if(has_status(CANCELLED)).alias("cancelled_count"),
             F.count_if(scheduled & ~is_future("starts_at", now)).alias("overdue_count"),
-            F.count_distinct(used_slot).alias("slots_used"),
+            distinct_in_span("used_slot", MOST_SLOTS_PER_MONTH).alias("slots_used"),
         )
     )
     bookable = workdays_in_month("visit_month") * SLOTS_PER_DAY

@@ -94,4 +94,4 @@ def _as_text(field: Field, values: list[object]) -> pa.Array:
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(0).select(*columns).limit(0)
+    return spark.range(0).select(*columns).where(F.lit(False))

@@ -194,7 +194,7 @@ class Transaction(Snapshot):
             merge = piled_up and _is_small(Dataset(dataset.schema, latest).read(self.spark))
             return (older, latest) if merge else (paths, ())
         stored = dataset.read(self.spark)
-        if _is_small(stored):
+        if not paths or _is_small(stored):
             return (), paths
         hits = change.touched_rows(stored.withColumn("_file", F.col("_metadata.file_path")))
         touched = {_path_of(row["_file"]) for row in hits.select("_file").distinct().collect()}

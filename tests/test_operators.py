@@ -7,7 +7,8 @@ from itertools import combinations, count, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from carebill.operators import mutations
+from carebill.functions.bitmasks import distinct_in_span
+from carebill.operators import joins, mutations
 from carebill.operators.components import connected_components
 from carebill.operators.cooccurrence import frequent_pairs
 from carebill.operators.first_fit import first_fit
@@ -22,6 +23,24 @@ def chance():
     return random.Random(7)
 
 
+@pytest.mark.parametrize("masked_above", [0, 2**40])
+def test_flags_are_the_same_with_and_without_bit_masks(spark, chance, monkeypatch, masked_above):
+    monkeypatch.setattr(joins, "MASKED_IDS_BYTES", masked_above)
+    stored = [None, -(2**63), 2**63 - 1, *chance.sample(range(-200, 200), 150)]
+    asked = [*stored, 2**63 - 2, *range(-300, 300), *[7] * 300]
+    rows, ids = (frame(spark, "id long", zip(values)) for values in (asked, stored))
+    expected = [(value, value is not None and value in stored) for value in asked]
+    assert bag(joins.flag(rows, ids, "known")) == bag(expected)
+
+
+def test_distinct_counts_within_a_span_wherever_it_starts(spark, chance):
+    rows = [(first, first + n) for first in range(-70, 70) for n in (0, 0, 1, 64, 65, 128, 129)]
+    rows += [(first, first + chance.randrange(130)) for first, _ in rows] + [(0, None), (99, None)]
+    counted = frame(spark, "g int, n long", rows).groupBy("g").agg(distinct_in_span("n", 130))
+    expected = Counter(group for group, number in set(rows) if number is not None)
+    assert dict(listed(counted)) == {**expected, 99: 0}
+
+
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_ids_are_consecutive_however_the_input_is_split(spark, chance, partitions):
     rows = [(n, chance.choice([None, 1, 1, 2]), chance.choice([True, None])) for n in range(300)]

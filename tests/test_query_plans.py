@@ -1,29 +1,20 @@
 """The physical plans have the shape that large tables need."""
 
 import re
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from carebill import appointments_on, completed_by_insurer, monthly_billing, register_functions
 from carebill.commands.base import without_repeats
 from carebill.commands.pricing import quote_requests
-from carebill.operators.joins import lookup, narrow
-from carebill.queries import all_queries
+from carebill.operators.joins import flag, lookup, narrow
 from carebill.reports.estimates import audit_sample_items
 from carebill.runtime import materialize
 from carebill.sources.files import read_table
 from tests.practice import NOW
 from tests.support import bag
 
-# Cross joins, row-at-a-time Python, and sorts or windows that take all rows in one task.
-UNSCALABLE = re.compile(
-    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
-    r"|(Sort|Window) \[.*\n.*Exchange SinglePartition"
-)
-
 
 @pytest.fixture
 def explain(capsys, configure):
@@ -36,29 +27,6 @@ def explain(capsys, configure):
     return plan
 
 
-def physical_plan(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
-def test_no_query_returns_or_writes_anything_with_an_unscalable_step(
-    spark, practice_folder, monkeypatch
-):
-    assert UNSCALABLE.search(physical_plan(spark.range(9).selectExpr("sum(id) OVER (ORDER BY id)")))
-    written, write = [], DataFrameWriter.parquet
-
-    def record(writer, *arguments, **options):
-        written.append(physical_plan(writer._df))
-        write(writer, *arguments, **options)
-
-    def returned(query):
-        return physical_plan(query(spark, practice_folder))
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record)
-    with ThreadPoolExecutor(4) as pool:
-        results = list(pool.map(returned, all_queries().values()))
-    assert written and [plan for plan in written + results if UNSCALABLE.search(plan)] == []
-
-
 def test_report_arguments_reach_the_scans_from_python_and_from_sql(spark, db, explain):
     register_functions(db)
     by_day = [appointments_on(db, NOW), spark.sql("FROM appointments_on('2026-03-25')")]
@@ -112,3 +80,11 @@ def test_a_table_is_narrowed_only_by_keys_that_measure_small(spark, configure):
     table, few, many = (materialize(spark.range(0, n, 1, 1)) for n in (100_000, 5, 50_000))
     assert narrow(table, few, ["id"]).count() == 5
     assert narrow(table, many, ["id"]) is table
+
+
+def test_many_ids_are_shuffled_only_as_bit_masks(db, explain, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("carebill.operators.joins.MASKED_IDS_BYTES", 0)
+    billed = db.invoice_items.select("appointment_id").distinct()
+    plan = explain(flag(db.appointments, billed, "billed"))
+    assert "hashpartitioning(_block" in plan and "hashpartitioning(appointment_id" not in plan

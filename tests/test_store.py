@@ -83,6 +83,7 @@ def test_small_batches_against_large_tables_equal_one_batch(
     spark, tmp_path, awkward_folder, awkward_rows, monkeypatch, configure
 ):
     """With these limits the tables count as large, so they are narrowed and rewritten by file."""
+    monkeypatch.setattr("carebill.operators.joins.MASKED_IDS_BYTES", 0)
     monkeypatch.setattr(store_module, "REWRITE_WHOLE_BYTES", 0)
     configure({"spark.sql.autoBroadcastJoinThreshold": "2500"})
     store = Store(spark, str(tmp_path)).attach(awkward_folder)
