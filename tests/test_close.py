@@ -2,7 +2,18 @@ from datetime import datetime
 
 import pytest
 
-from carebill import Billing, Booking, ItemAdmission, Store, agenda, daily_close, monthly_billing
+from carebill import (
+    Billing,
+    Booking,
+    ItemAdmission,
+    Store,
+    agenda,
+    daily_close,
+    initial_load,
+    monthly_billing,
+    read_table,
+)
+from carebill.schema import FEEDS, TABLES
 from tests.one_at_a_time import Practice
 from tests.practice import NOW, ROWS
 from tests.support import assert_same_tables, bag, listed, reasons, write_folder
@@ -49,3 +60,22 @@ def test_the_next_close_continues_from_the_last(spark, tmp_path):
     assert reasons(store.read("billing_outcomes")) == [None]
     assert dict(listed(store.read("agenda"), "appointment_id", "status"))[4] == "COMPLETED"
     assert dict(listed(store.read("invoices"), "invoice_id", "total")) == {1: 260, 2: 0}
+
+
+def test_a_close_changes_a_loaded_store_file_by_file(
+    spark, tmp_path, sample_data, monkeypatch, many_partitions
+):
+    monkeypatch.setattr("carebill.sources.store.REWRITE_WHOLE_BYTES", 0)
+    monkeypatch.setattr("carebill.sources.store.KEY_RANGES_BYTES", 0)
+    given, books = str(sample_data / "sf0.001"), str(tmp_path)
+    initial_load(spark, given, books)
+    loaded = Store(spark, books).snapshot()
+    rows = {name: listed(loaded.read(name)) for name in TABLES}
+    model = Practice(rows | {name: listed(read_table(spark, given, name)) for name in FEEDS}, NOW)
+
+    closed = daily_close(spark, given, books, NOW).snapshot()
+    model.close()
+    assert_same_tables(closed.tables(), model)
+    lines_before, lines_after = (one.read("appointment_procedures") for one in (loaded, closed))
+    assert set(lines_before.inputFiles()) - set(lines_after.inputFiles())
+    assert closed.datasets["patients"] == loaded.datasets["patients"]
