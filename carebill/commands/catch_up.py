@@ -25,12 +25,12 @@ from carebill.tables import Tables
 
 
 def unbilled_part(db: Tables) -> Tables:
-    """``db`` with only the completed appointments that have no item, and only their lines."""
+    """``db`` with only the completed appointments that have no item, and their distinct lines."""
     key = ["appointment_id"]
     completed = db.appointments.where(has_status(COMPLETED)).select(*key, "patient_id", "starts_at")
     flagged = flag(completed, db.invoice_items.select(*key).distinct(), "billed")
     visits = materialize(flagged.where("NOT billed").drop("billed"))
-    lines = lookup(db.appointment_procedures, visits, key, "left_semi")
+    lines = lookup(db.appointment_procedures.distinct(), visits, key, "left_semi")
     return db.replace(appointments=visits, appointment_procedures=lines)
 
 
