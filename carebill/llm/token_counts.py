@@ -41,13 +41,14 @@ class PairMerger:
             for number in numbers
             if not any(is_special(number) for is_special in special)
         }
-        self._adjacent = np.zeros(2**16, bool)
+        # A pair whose second byte continues a character is never cut.
+        self._adjacent = np.arange(2**16) >> 14 == 0b10
         for piece in self._ranks:
             self._adjacent[_byte_pairs(piece.encode())] = True
         self._count_again = lru_cache(_REMEMBERED)(self.count_chunk)
 
     def count_texts(self, texts: pa.Array) -> pa.Array:
-        """Cut texts between bytes that no piece has side by side, and merge each chunk once."""
+        """Cut texts where no piece has the two bytes side by side, and merge each chunk once."""
         normalised = [
             self._library.normalize(text).replace(_SPACE_MARK.encode(), b" ")
             for text in texts.cast(pa.large_binary()).to_pylist()
