@@ -133,7 +133,7 @@ def _assign(members: pa.Table, pivots: pa.Table, percent: int) -> pa.Table:
 
     parts = []
     for n, pivot in enumerate(pivots["doc_id"].to_pylist()):
-        name = f"{members['region'][0].as_py()}/{n}"
+        name = f"{pivots['region'][0].as_py()}/{n}"
         for zone, at_home, as_partner in (
             ("i", home[:, n] & inner[:, n], partner[:, n] & ~inner[:, n]),
             ("o", home[:, n] & ~inner[:, n], partner[:, n]),
