@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +35,10 @@ _MIN_LOAD = 2048
 _MATRIX_CELLS = 2**22
 
 _SET = ["doc_id", "copies", "shingles", "earlier"]
-_MEMBERS = (
+
+# A split makes three kinds of row: members; links of a core set to its pivot, which name the inner
+# region if the set is at home there; and the ``core_copies`` that such a set links with.
+_ROWS = (
     "doc_id long, copies long, shingles array<long>, earlier array<long>, region string, "
     "home boolean, partner boolean, parent_load long, core_pivot long, core_copies long"
 )
@@ -74,7 +78,7 @@ def _measure(members: DataFrame, task_load: int) -> DataFrame:
     homes, partners = load_of("home"), load_of("partner")
     shrunk = F.coalesce(partners <= _PROGRESS * F.max("parent_load"), F.lit(True))
     return members.groupBy("region").agg(
-        ((homes > 0) & (partners > 0) & (F.count("doc_id") > 1)).alias("has_pairs"),
+        ((homes > 0) & (partners > 0) & (F.count("shingles") > 1)).alias("has_pairs"),
         ((homes > task_load) & (F.count_if("home") > 1) & shrunk).alias("crowded"),
         F.ceil(homes / task_load).alias("home_slices"),
         F.ceil(partners / task_load).alias("partner_slices"),
@@ -84,10 +88,10 @@ def _measure(members: DataFrame, task_load: int) -> DataFrame:
 
 
 def _core_links(members: DataFrame, regions: DataFrame) -> DataFrame:
-    return lookup(members.where("core_pivot IS NOT NULL"), regions, ["region"], "inner").select(
+    return lookup(members.where("core_pivot IS NOT NULL"), regions, ["region"]).select(
         "doc_id",
         F.col("core_pivot").alias("linked_to"),
-        (F.col("core_copies") - F.col("copies")).alias("links"),
+        F.zeroifnull(F.col("core_copies") - F.col("copies")).alias("links"),
     )
 
 
@@ -106,7 +110,7 @@ def _split(members: DataFrame, percent: int) -> DataFrame:
         "region", _slice(slices).alias("slice"), "home", "partner", "load", *_SET
     )
     together = sliced.groupBy("region", "slice").cogroup(pivots.groupBy("region", "slice"))
-    return together.applyInArrow(lambda some, drawn: _assign(some, drawn, percent), _MEMBERS)
+    return together.applyInArrow(lambda some, drawn: _assign(some, drawn, percent), _ROWS)
 
 
 def _assign(members: pa.Table, pivots: pa.Table, percent: int) -> pa.Table:
@@ -131,27 +135,31 @@ def _assign(members: pa.Table, pivots: pa.Table, percent: int) -> pa.Table:
     met = overlaps(earlier, pivots_earlier.heads(np.minimum(pivots_earlier.sizes, 1))) > 0
     inner = core | met
 
+    as_partners = members["copies"].to_numpy() * members["partner"].to_numpy()
     parts = []
-    for n, pivot in enumerate(pivots["doc_id"].to_pylist()):
-        name = f"{pivots['region'][0].as_py()}/{n}"
-        for zone, at_home, as_partner in (
-            ("i", home[:, n] & inner[:, n], partner[:, n] & ~inner[:, n]),
-            ("o", home[:, n] & ~inner[:, n], partner[:, n]),
-        ):
-            roles = {
-                "region": pa.repeat(name + zone, len(members)),
-                "home": at_home,
-                "partner": as_partner,
-                "parent_load": members["load"],
-                "core_pivot": pa.array(np.full(len(members), pivot), mask=~(at_home & core[:, n])),
-            }
-            placed = pa.table({column: members[column] for column in _SET} | roles)
-            parts.append(placed.filter(at_home | as_partner))
-        core_copies = members["copies"].to_numpy()[core[:, n]].sum()
-        parts.append(pa.table({"region": [name + "i"], "core_copies": [core_copies]}))
+    for n, pivot in enumerate(pivots["doc_id"]):
+        name, inside = f"{pivots['region'][0].as_py()}/{n}", inner[:, n]
+        links = {
+            "doc_id": members["doc_id"],
+            "copies": as_partners,
+            "region": pc.if_else(home[:, n], f"{name}i", None),
+            "core_pivot": pa.repeat(pivot, len(members)),
+        }
+        parts += [
+            _placed(members, f"{name}i", home[:, n] & inside, partner[:, n] & ~inside),
+            _placed(members, f"{name}o", home[:, n] & ~inside, partner[:, n]),
+            pa.table(links).filter(core[:, n]),
+            pa.table({"region": [f"{name}i"], "core_copies": [as_partners[core[:, n]].sum()]}),
+        ]
     return pa.concat_tables(parts, promote_options="default").combine_chunks()
 
 
+def _placed(members: pa.Table, region: str, home: np.ndarray, partner: np.ndarray) -> pa.Table:
+    roles = {"region": pa.repeat(region, len(members)), "home": home, "partner": partner}
+    sets = {column: members[column] for column in _SET}
+    return pa.table(sets | roles | {"parent_load": members["load"]}).filter(home | partner)
+
+
 def _compare(members: DataFrame, percent: int) -> DataFrame:
     """Cut each region into a grid of tiles, a slice of its homes by a slice of its partners."""
     rows, columns = F.col("home_slices"), F.col("partner_slices")
