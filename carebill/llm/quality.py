@@ -29,14 +29,15 @@ def fit_log_ratios(
     docs: DataFrame,
     trusted: DataFrame,
     buckets: int = 2**15,
-    prior: float = 1.0,
+    prior: float = 2.0,
     max_trusted: int = 50_000,
 ) -> list[int]:
     """Per bucket, the log of its probability in trusted text over that in all of ``docs``.
 
     The raw counts cover every row. The trusted ones cover the documents whose ``doc_id`` is in a
-    sample of at most ``max_trusted`` ids of ``trusted``. They are smoothed with ``prior`` raw
-    n-grams per bucket, so ratios shrink towards 0 with less trusted text, and are 0 with none.
+    sample of at most ``max_trusted`` ids of ``trusted``. The raw counts are scaled to the same
+    total and both get ``prior`` more per bucket, so a ratio is near 0 where there is little
+    evidence, and 0 everywhere without trusted text.
     """
     sample = trusted.select("doc_id", F.lit(True).alias("label"))
     ngrams = _let(_hashes(_words()), lambda words: F.concat(words, _doubled(words, 1)))
@@ -48,9 +49,9 @@ def fit_log_ratios(
         .collect()
     )
     n_trusted, n_raw = (sum(row[name] for row in counts) for name in ("trusted", "raw"))
-    ratios, added = [0] * buckets, prior * buckets
+    ratios = [0] * buckets
     for bucket, in_trusted, in_raw in counts:
-        ratio = (in_trusted * n_raw / in_raw + added) / (n_trusted + added)
+        ratio = (in_trusted + prior) / (in_raw * n_trusted / n_raw + prior)
         ratios[bucket] = round(_UNITS * log(ratio))
     return ratios
 
