@@ -45,6 +45,7 @@ MESSAGES = {
     "INVALID_QUANTITY": "Element {element_no} has a quantity below 1.",
     "UNKNOWN_PROCEDURE": "Element {element_no} names a procedure without a list price.",
     "AMOUNT_OVERFLOW": f"Element {{element_no}} takes the amount beyond {MAX_AMOUNT}.",
+    "NEGATIVE_AMOUNT": "The procedures add up to less than 0.00.",
 }
 
 # What an accepted request charges, and to whom.
@@ -79,6 +80,7 @@ def _check_each(db: Tables, requests: DataFrame) -> DataFrame:
         "payload_error",
         F.when(F.isnull("insurer_id"), "NO_VALID_COVERAGE"),
         "failed_line.reason",
+        F.when(F.col("amount") < 0, "NEGATIVE_AMOUNT"),
     )
     checked = quote_requests(visits, db.price_list).select(
         REQUEST_ID, "appointment_id", reason.alias("reason"), "failed_line.element_no", *_CHARGE

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from carebill.commands.coverage import with_paying_card
 from carebill.commands.invoices import find_or_open_invoices
 from carebill.functions.money import overflows
-from carebill.functions.payload import MAX_PROCEDURES
 from carebill.functions.reasons import first_failure, is_accepted
 from carebill.functions.status import has_status
 from carebill.operators.joins import flag, lookup, narrow
@@ -38,7 +37,8 @@ def decide_catch_up(db: Tables, today: date) -> DataFrame:
     """Charge each unbilled appointment's stored lines at list price, in the order of the ids.
 
     Returns ``(appointment_id, reason, insurer_id, amount, invoice_id, opened, item_id)``. Card
-    and invoice are chosen as in ``complete_and_bill``, and ``opened`` marks a new invoice.
+    and invoice are chosen as in ``complete_and_bill``, and ``opened`` marks a new invoice. The
+    limit on the procedures of a request doesn't hold for stored lines.
     """
     checked = materialize(_check(unbilled_part(db)))
     invoices = find_or_open_invoices(db, checked.where(is_accepted()), "appointment_id", today)
@@ -57,7 +57,6 @@ def _check(db: Tables) -> DataFrame:
     visits = with_paying_card(db.replace(coverages=cards), db.appointments)
     checks = {
         "NO_PROCEDURES": F.isnull("line_count"),
-        "TOO_MANY_PROCEDURES": F.col("line_count") > MAX_PROCEDURES,
         "NO_VALID_COVERAGE": F.isnull("insurer_id"),
         "INVALID_LINE": F.col("valid_lines") < F.col("line_count"),
         "AMOUNT_OVERFLOW": overflows("amount"),

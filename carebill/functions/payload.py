@@ -22,6 +22,7 @@ _USUAL_PAYLOAD = rf"\A\[{_USUAL_ELEMENT}(?:,{_USUAL_ELEMENT})*+\]\z"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ESCAPED_QUOTE_OR_BACKSLASH = r'\\(\\|"|u0022)'
+_OVERLONG_DIGITS = "(0{40})0++|([1-9][0-9]{39})[0-9]++"
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 
 
@@ -57,8 +58,12 @@ def _elements(payload: Column) -> Column:
 
     Escaped quotes and backslashes become slashes first. No wanted name or value holds one, and
     without them the payload can't spell the end mark, nor a string element pose as an object.
+
+    Runs of digits are cut short too, as the parser gives up on a number of over 1,000. That turns
+    no integer into another and nothing else into one. It also gives up on nesting about as deep.
     """
     plain = F.regexp_replace(payload, _ESCAPED_QUOTE_OR_BACKSLASH, r"\\/")
+    plain = F.regexp_replace(plain, _OVERLONG_DIGITS, "$1$2")
     marked = F.concat(F.lit("["), plain, F.lit(r', ["\""]]'))
     parsed = F.from_json(marked, "array<array<string>>", _STRICT_JSON)
 

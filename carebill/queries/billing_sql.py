@@ -88,7 +88,7 @@ checked_bills AS (
         WHEN len(elements) = 0 THEN 'PAYLOAD_EMPTY'
         WHEN len(elements) > 3 THEN 'TOO_MANY_PROCEDURES'
         WHEN insurer_id IS NULL THEN 'NO_VALID_COVERAGE'
-        ELSE line_fault
+        ELSE coalesce(line_fault, if(quoted < 0, 'NEGATIVE_AMOUNT', NULL))
     END AS fault
     FROM payloads
     LEFT JOIN quotes USING (request_id)
@@ -148,6 +148,7 @@ SELECT request_id, reason, insurer_id, amount, CASE reason
     WHEN 'TOO_MANY_PROCEDURES' THEN 'The payload lists more than 3 procedures.'
     WHEN 'NO_VALID_COVERAGE'
         THEN 'No insurance card covers the day of appointment ' || appointment_id || '.'
+    WHEN 'NEGATIVE_AMOUNT' THEN 'The procedures add up to less than 0.00.'
     ELSE 'Element ' || failed_element || CASE reason
         WHEN 'INVALID_INTEGER' THEN ' has an id or quantity that is not an integer.'
         WHEN 'MISSING_PROCEDURE_ID' THEN ' names no procedure.'
@@ -202,7 +203,6 @@ bills AS (
     SELECT appointment_id AS request_id, appointment_id,
         CASE
             WHEN line_count IS NULL THEN 'NO_PROCEDURES'
-            WHEN line_count > 3 THEN 'TOO_MANY_PROCEDURES'
             WHEN card.insurer_id IS NULL THEN 'NO_VALID_COVERAGE'
             WHEN has_invalid_line THEN 'INVALID_LINE'
             WHEN quoted > 99999999.99 THEN 'AMOUNT_OVERFLOW'
