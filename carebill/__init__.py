@@ -6,8 +6,10 @@ from carebill.commands.deletion import Deletion, delete_appointments
 from carebill.commands.edits import Insert, LineEntry, StatusUpdate, Update, append_rows, edit_rows
 from carebill.commands.invoices import recompute_invoice_totals
 from carebill.commands.items import ItemAdmission, admit_invoice_items
+from carebill.commands.statements import StaffStatements
 from carebill.plans.close import daily_close
-from carebill.plans.load import initial_load, load_rows
+from carebill.plans.load import initial_load, load_outcomes, load_rows
+from carebill.plans.merge import merge_duplicate_patients
 from carebill.plans.requests import apply_requests
 from carebill.plans.upkeep import catch_up_billing, refresh_monthly_billing
 from carebill.quality.constraints import audit
@@ -26,6 +28,7 @@ __all__ = [
     "Insert",
     "ItemAdmission",
     "LineEntry",
+    "StaffStatements",
     "StatusUpdate",
     "Store",
     "Tables",
@@ -46,7 +49,9 @@ __all__ = [
     "edit_rows",
     "from_rows",
     "initial_load",
+    "load_outcomes",
     "load_rows",
+    "merge_duplicate_patients",
     "monthly_billing",
     "read_table",
     "read_tables",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carebill.commands.base import Command
 from carebill.commands.edits import Insert, Update
-from carebill.plans import upkeep
+from carebill.plans import merge, upkeep
 from carebill.plans.close import control_totals, daily_close
 from carebill.plans.load import initial_load
 from carebill.plans.queues import QUEUES
@@ -87,7 +87,8 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _close(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply all waiting work, repair totals and refresh the reports."""
-    _show_summary(control_totals(daily_close(spark, args.input, args.store, args.now).tables()))
+    store = daily_close(spark, args.input, args.store, args.now, args.feed_prefix)
+    _show_summary(control_totals(store.tables()))
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -140,14 +141,20 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the small files of one dataset."""
+    """Rewrite one dataset as a single folder."""
     upkeep.compact(_existing(spark, args.store), args.dataset)
 
 
-def _obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the files that the latest versions of an idle store no longer use."""
-    for path in _existing(spark, args.store).obsolete_files(args.keep):
-        print(path)
+def _merge_patients(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the records of people who were registered several times."""
+    merge.merge_duplicate_patients(_existing(spark, args.store))
+    print(f"The removed and kept ids are in the dataset {merge.MERGES}.")
+
+
+def _folders(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that the latest version of a store reads."""
+    datasets = _existing(spark, args.store).snapshot().datasets.values()
+    print(*sorted({folder.path for dataset in datasets for folder in dataset.folders}), sep="\n")
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -212,7 +219,9 @@ def _parser() -> argparse.ArgumentParser:
     add(_apply, "input", "store", queue=list(QUEUES)).add_argument("--now", **clock)
     add(_insert, "rows", "store", table=list(TABLES)).add_argument("--now", **clock)
     add(_update, "rows", "store", table=list(TABLES))
-    add(_close, "input", "store").add_argument("--now", required=True, **clock)
+    close = add(_close, "input", "store")
+    close.add_argument("--now", required=True, **clock)
+    close.add_argument("--feed-prefix", default="", help="what precedes the names of the feeds")
     add(_catch_up, "store").add_argument("--now", **clock)
     stream = add(_stream, "inbox", "store", "checkpoint", name=[*QUEUES, *LIVE_REPORTS])
     stream.add_argument("--now", **clock)
@@ -226,6 +235,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--out", help="write the whole result to this new Parquet folder")
         sub.add_argument("--rows", type=int, default=20, help="rows to show without --out")
     add(_compact, "store", "dataset")
-    add(_obsolete, "store").add_argument("--keep", type=int, default=2, help="versions to keep")
+    add(_merge_patients, "store")
+    add(_folders, "store")
     add(_export, "store", "output")
     return parser

@@ -26,6 +26,9 @@ class Command(ABC):
     # Whether a store also keeps the rejected requests whole, for someone to correct.
     quarantines = False
 
+    # Whether it removes rows, whose ids a store's counters must then keep from being used again.
+    deletes = False
+
     @abstractmethod
     def decide(self, db: Tables, requests: DataFrame) -> DataFrame:
         """One materialized decision per request. ``requests`` has no repeats."""
@@ -39,8 +42,8 @@ class Command(ABC):
         return decisions.where(is_accepted())
 
     def outcomes(self, decisions: DataFrame) -> DataFrame:
-        """The part of the decisions that callers are told and that is kept."""
-        return decisions
+        """What callers are told and what is kept of the decisions, ``request_id`` first."""
+        return decisions.select(REQUEST_ID, *decisions.drop(REQUEST_ID).columns)
 
     @property
     def outcomes_dataset(self) -> str:
@@ -50,6 +53,10 @@ class Command(ABC):
     def quarantine_dataset(self) -> str:
         return f"{self.name}_quarantine"
 
+    @property
+    def late_dataset(self) -> str:
+        return f"{self.name}_late"
+
     def run(self, db: Tables, requests: DataFrame) -> tuple[Tables, DataFrame]:
         """The tables afterwards and the outcomes. A request delivered twice counts once."""
         decisions = self.decide(db, without_repeats(requests))

@@ -41,6 +41,7 @@ class Deletion(Command):
     """Takes ``(request_id, appointment_id)``. The outcome is null if the id matches nothing."""
 
     name = "deletion"
+    deletes = True
 
     def decide(self, db: Tables, requests: DataFrame) -> DataFrame:
         key = ["appointment_id"]

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carebill.commands.base import REQUEST_ID, Command
+from carebill.commands.slots import SLOT, slot_refusals
 from carebill.functions.reasons import first_failure, is_accepted
 from carebill.functions.status import has_allowed_status
-from carebill.operators.joins import lookup, narrow
+from carebill.operators.joins import flag, lookup, narrow
 from carebill.operators.mutations import (
     Change,
     append,
@@ -99,7 +100,8 @@ class Update(Command):
         checked = screen(db, table, self._rows_after(stored, requests)).withColumn("reason", reason)
         for rule in table.unique:
             unchanged = _held_value(rule).eqNullSafe(F.col(f"_old_{rule.name}"))
-            moved = screen_unique(stored, checked.where(~unchanged), [rule], REQUEST_ID)
+            moving = checked.where(~unchanged)
+            moved = screen_unique(stored, moving, [rule], REQUEST_ID, owner=table.id_column)
             checked = moved.unionByName(checked.where(unchanged))
         return materialize(checked.select(REQUEST_ID, *table.columns, "reason"))
 
@@ -149,7 +151,8 @@ class LineEntry(Command):
 class StatusUpdate(Command):
     """Sets the status of appointments or invoices from ``(request_id, <id>, status)`` requests.
 
-    Any change to a listed status or to null is allowed, and the last valid request per row wins.
+    Any change to a listed status or to null is allowed, except that an appointment can't become
+    scheduled while another holds its slot (``SLOT_TAKEN``). The last accepted request per row wins.
     Outcomes keep ``old_status``, the row's status before the batch.
     """
 
@@ -163,12 +166,19 @@ class StatusUpdate(Command):
 
     def decide(self, db: Tables, requests: DataFrame) -> DataFrame:
         key = TABLES[self.table].key
-        stored = db[self.table].selectExpr(*key, "status AS old_status", "true AS found")
+        slot = SLOT if self.table == "appointments" else ()
+        stored = db[self.table].selectExpr(*key, *slot, "status AS old_status", "true AS found")
         reason = first_failure(
             {"INVALID_STATUS": ~has_allowed_status(self.table), "NOT_FOUND": F.isnull("found")}
         )
         checked = lookup(requests, narrow(stored, requests, key), key)
-        return materialize(checked.select(*requests.columns, "old_status", reason.alias("reason")))
+        told = [*requests.columns, "old_status"]
+        checked = materialize(checked.select(*told, *slot, reason.alias("reason")))
+        if not slot:
+            return checked
+        flagged = flag(checked, slot_refusals(db, checked.where(is_accepted())), "slot_taken")
+        reason = F.coalesce("reason", F.when(F.col("slot_taken"), "SLOT_TAKEN"))
+        return materialize(flagged.select(*told, reason.alias("reason")))
 
     def changes(self, db: Tables, decisions: DataFrame) -> dict[str, Change]:
         key = TABLES[self.table].key

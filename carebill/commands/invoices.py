@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from carebill.functions.calendar import calendar_day
 from carebill.functions.money import or_zero, total
 from carebill.functions.status import has_status
-from carebill.operators.joins import narrow
+from carebill.operators.joins import lookup, narrow
 from carebill.operators.mutations import Change, append, update_rows
 from carebill.operators.ordering import assign_ids
 from carebill.quality.screening import with_defaults
@@ -56,15 +56,11 @@ def update_invoice_totals(db: Tables, new_items: DataFrame) -> Change:
     ``db`` is the state before the items are added. Other invoices keep their stored total.
     """
     key = ["invoice_id"]
-    stored_items = narrow(db.invoice_items.select(*key, "amount"), new_items, key)
-    totals = (
-        new_items.select(*key, "amount", F.lit(True).alias("is_new"))
-        .unionByName(stored_items, allowMissingColumns=True)
-        .groupBy(*key)
-        .agg(total("amount").alias("total"), F.bool_or("is_new").alias("has_new"))
-    )
-    resummed = update_rows(totals.where("has_new").drop("has_new"), key)
-    return replace(resummed, touched=new_items.select(*key).distinct())
+    touched = new_items.select(*key).distinct()
+    in_range = narrow(db.invoice_items.select(*key, "amount"), touched, key)
+    items = lookup(in_range, touched, key, "left_semi").union(new_items.select(*key, "amount"))
+    totals = items.groupBy(*key).agg(total("amount").alias("total"))
+    return replace(update_rows(totals, key), touched=new_items.select(*key))
 
 
 def with_item_totals(invoices: DataFrame, items: DataFrame) -> DataFrame:

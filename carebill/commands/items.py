@@ -23,6 +23,9 @@ CHECKS = {
     "UNKNOWN_INVOICE": "NOT invoice_known",
 }
 
+# An item for which this holds is admitted unless an earlier one has its appointment.
+PASSES = "completed AND NOT billed AND invoice_known AND amount >= 0"
+
 MESSAGES = {
     "NOT_COMPLETED": "No completed appointment has the id {appointment_id}.",
     "INVALID_ITEM": "An item needs an invoice and an amount of 0.00 or more.",
@@ -41,16 +44,21 @@ def admit_invoice_items(db: Tables, items: DataFrame) -> tuple[Tables, DataFrame
     return ItemAdmission().run(db, items)
 
 
+def with_completed(db: Tables, items: DataFrame) -> DataFrame:
+    """Add ``completed``: whether the item's appointment is stored and completed."""
+    key = ["appointment_id"]
+    completed = db.appointments.where(has_status(COMPLETED)).select(*key)
+    return flag(items, narrow(completed, items, key), "completed")
+
+
 def check_items(db: Tables, items: DataFrame) -> DataFrame:
     """Add each item's ``reason``. A rejected item doesn't block a later one."""
     key = ["appointment_id"]
-    completed = db.appointments.where(has_status(COMPLETED)).select(*key)
     invoices = narrow(db.invoices.select("invoice_id"), items, ["invoice_id"])
     billed = narrow(db.invoice_items.select(*key), items, key).distinct()
-    known = flag(items, narrow(completed, items, key), "completed")
+    known = with_completed(db, items)
     known = materialize(flag(flag(known, billed, "billed"), invoices, "invoice_known"))
-    valid = F.expr("completed AND NOT billed AND invoice_known AND amount >= 0")
-    marked = first_valid(known, key, REQUEST_ID, valid)
+    marked = first_valid(known, key, REQUEST_ID, F.expr(PASSES))
     return marked.select(*items.columns, first_failure(CHECKS).alias("reason"))
 
 

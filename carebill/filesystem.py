@@ -22,11 +22,6 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def last_match(self) -> str | None:
-        """The last path, by name, that this path matches when it is read as a glob."""
-        matches = self._fs.globStatus(self._path)
-        return matches[-1].getPath().toString() if matches else None
-
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

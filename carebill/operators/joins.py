@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carebill.functions.bitmasks import block_of, is_in_mask, mask_of
-from carebill.runtime import estimated_bytes
+from carebill.operators.ranges import KeyRanges
+from carebill.runtime import estimated_bytes, materialize
 
 # Above this size, a set of ids is joined as bit masks. Fewer would leave too few keys to spread.
 MASKED_IDS_BYTES = 10 * 1024 * 1024
@@ -46,19 +47,22 @@ def flag(rows: DataFrame, ids: DataFrame, name: str) -> DataFrame:
 def narrow(
     table: DataFrame, rows: DataFrame, key: Sequence[str], bound: DataFrame | None = None
 ) -> DataFrame:
-    """``table``, less the rows whose key isn't in ``rows`` if those can be dropped in the scan.
+    """``table``, less the rows whose key isn't in ``rows`` where dropping those early pays.
 
     An outer join can't broadcast the side that it keeps, so looking up a small batch of requests
-    would shuffle a whole large table. When the batch's keys measure small enough they are
-    broadcast to filter the table first; a larger batch leaves the table as it is. ``bound`` is
-    measured in place of the keys, for keys that are known to be no larger than it.
+    would read and shuffle a whole large table. Here the ranges of the batch's keys go to the scan,
+    and its distinct keys filter the rest; Spark broadcasts them only if they measure small.
+    ``bound`` is measured in place of the keys, for keys that are known to be no larger than it.
     """
     if fits_broadcast(table):
         return table
     keys = rows.select(*key)
-    if not fits_broadcast(keys if bound is None else bound):
+    if estimated_bytes(keys if bound is None else bound) >= estimated_bytes(table):
         return table
-    return table.join(F.broadcast(keys), list(key), "left_semi")
+    keys = materialize(keys.dropna().distinct())
+    for column in key:
+        table = KeyRanges.covering(keys, column).keep(table, column)
+    return lookup(table, keys, key, "left_semi").select(*table.columns)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -1,18 +1,19 @@
 """Inserts, updates and deletes on immutable tables.
 
 Each function describes a ``Change``. ``change.apply(table)`` gives the changed DataFrame, and a
-store uses the same description to rewrite only the files that the change touches.
+store uses the same description to rewrite only the key ranges that the change touches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carebill.operators.joins import lookup, narrow
+from carebill.operators.joins import lookup, narrow, union_all
 
 
 @dataclass(frozen=True)
@@ -32,15 +33,21 @@ class Change:
         kept = table if self.edit is None else _shaped_like(table, self.edit(table))
         return kept if self.added is None else kept.union(_shaped_like(table, self.added))
 
-    def touched_rows(self, table: DataFrame) -> DataFrame:
-        """The rows of ``table`` that the edit needs to see.
+    def keys(self, column: str) -> DataFrame:
+        """The values of a key column in all rows that are added or touched."""
+        given = (rows for rows in (self.touched, self.added) if rows is not None)
+        return union_all(rows.select(column) for rows in given)
 
-        Keys are compared by hash, so a null matches a null. A collision only adds a row.
-        """
-        key = self.touched.columns
-        key_hash = F.xxhash64(*key).alias("_hash")
-        wanted = _shaped_like(table.select(*key), self.touched).select(key_hash)
-        return table.select("*", key_hash).join(wanted, "_hash", "left_semi").drop("_hash")
+
+def in_turn(table: DataFrame, *changes: Change) -> Change:
+    """Several changes to ``table`` as one, in which each sees the result of those before it."""
+
+    def edit(rows: DataFrame) -> DataFrame:
+        return reduce(lambda so_far, change: change.apply(so_far), changes, rows)
+
+    if all(change.edit is None for change in changes):
+        return append(edit(table.limit(0)))
+    return Change(touched=union_all(change.keys(table.columns[0]) for change in changes), edit=edit)
 
 
 def append(rows: DataFrame) -> Change:
@@ -56,9 +63,14 @@ def insert_if_absent(target: DataFrame, rows: DataFrame, key: Sequence[str], ord
 
 
 def upsert(rows: DataFrame, key: Sequence[str], order: str) -> Change:
-    """Add the last row, by ``order``, of each key, in place of any existing rows with that key."""
+    """Add the last row, by ``order``, of each key, in place of any existing rows with that key.
+
+    Exact copies among the existing rows are merged first. They would all go to one task of the
+    join, and they compress too well for Spark to notice.
+    """
     last = last_per_key(rows, key, order)
-    return replace(delete_rows(last.select(*key)), added=last)
+    removal = delete_rows(last.select(*key))
+    return Change(last, removal.touched, lambda table: removal.edit(table.distinct()))
 
 
 def update_rows(values: DataFrame, key: Sequence[str], newer: str | None = None) -> Change:

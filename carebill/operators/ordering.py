@@ -19,19 +19,29 @@ _PARTITION_STRIDE = 2**33
 
 
 def first_valid(
-    rows: DataFrame, key: Sequence[str], order: str, valid: Column, held: DataFrame | None = None
+    rows: DataFrame,
+    key: Sequence[str],
+    order: str,
+    valid: Column,
+    held: DataFrame | None = None,
+    owner: str | None = None,
 ) -> DataFrame:
     """Let the first valid row per key win, as if the rows had arrived one at a time.
 
     Adds ``too_late``: true when the row's key is in ``held``, or a ``valid`` row has that key and
-    a lower ``order``. Null keys are never contested.
+    a lower ``order``. Null keys are never contested, and rows with the winner's ``owner`` are no
+    rivals of it.
 
     Winners come from an aggregate rather than a window, so a hot key shrinks before the shuffle,
     and only contested keys are joined back. ``rows`` is read more than once.
     """
-    turn = F.col(order)
+    turn, claimant = F.col(order), F.col(owner or order)
     claims = rows.select(
-        *key, F.when(valid, turn).alias("_winner"), turn.alias("_last"), F.lit(False).alias("_held")
+        *key,
+        F.when(valid, turn).alias("_winner"),
+        claimant.alias("_owner"),
+        turn.alias("_last"),
+        F.lit(False).alias("_held"),
     )
     if held is not None:
         stored = narrow(held.select(*key), rows, key).withColumn("_held", F.lit(True))
@@ -40,12 +50,16 @@ def first_valid(
         claims.groupBy(*key)
         .agg(
             F.min("_winner").alias("_winner"),
+            F.min_by("_owner", "_winner").alias("_owner"),
             F.max("_last").alias("_last"),
             F.bool_or("_held").alias("_held"),
         )
         .where("(_held AND _last IS NOT NULL) OR _last > _winner")
     )
-    too_late = F.coalesce(F.col("_held") | (turn > F.col("_winner")), F.lit(False))
+    beaten = turn > F.col("_winner")
+    if owner:
+        beaten &= claimant != F.col("_owner")
+    too_late = F.coalesce(F.col("_held") | beaten, F.lit(False))
     return lookup(rows, contested, key).select(*rows.columns, too_late.alias("too_late"))
 
 
@@ -89,6 +103,13 @@ def running_maxima(
     return _running(rows, group, order, maxima, F.max, F.greatest)
 
 
+def running_minima(
+    rows: DataFrame, group: Sequence[str], order: Order, minima: Mapping[str, Column]
+) -> DataFrame:
+    """Like ``running_maxima``, for the lowest term so far."""
+    return _running(rows, group, order, minima, F.min, F.least)
+
+
 def _running(
     rows: DataFrame,
     group: Sequence[str],

@@ -4,72 +4,91 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carebill.commands.base import Command
+from carebill.commands.base import REQUEST_ID
 from carebill.commands.invoices import recompute_invoice_totals
 from carebill.filesystem import Location
 from carebill.functions.money import total
-from carebill.operators.joins import union_all
-from carebill.operators.mutations import Change
+from carebill.operators.joins import lookup, narrow, union_all
+from carebill.operators.mutations import Change, append, in_turn
+from carebill.operators.ranges import ALL_KEYS, KeyRanges
 from carebill.plans.queues import QUEUES
-from carebill.plans.requests import records, undecided
+from carebill.plans.requests import first_deliveries, records, undecided
 from carebill.plans.upkeep import raise_counters
 from carebill.reports.appointments import agenda
 from carebill.reports.billing import monthly_billing
-from carebill.schema import DECLARED, FEEDS, TABLES, TEXT, TOTAL
-from carebill.sources.files import verify_schemas
+from carebill.runtime import concurrently, materialize, side_by_side
+from carebill.schema import FEEDS, TABLES, TEXT, TOTAL
+from carebill.sources.files import read_table, verify_schemas
 from carebill.sources.store import Snapshot, Store, Transaction
 from carebill.tables import Tables
 
-CLOSING_ORDER = tuple(QUEUES[name] for name in ("bookings", "billing", "items", "deletions"))
+# The queues of a close in their order, each with the name of its job.
+JOBS = {
+    "bookings": "book_appointments",
+    "billing": "complete_and_bill",
+    "items": "admit_invoice_items",
+    "deletions": "delete_appointments",
+}
+
+# The numbers of all statements that a close has been given, whatever their kind.
+_CLOSED_STATEMENTS = "closed_statements"
+
+_PER_VISIT = ("appointments", "appointment_procedures", "invoice_items")
+_CHANGED = (*_PER_VISIT, "invoices")
 
 _log = logging.getLogger(__name__)
 
 
-def daily_close(spark: SparkSession, input_folder: str, output_folder: str, now: datetime) -> Store:
+def daily_close(
+    spark: SparkSession, input_folder: str, output_folder: str, now: datetime, feed_prefix: str = ""
+) -> Store:
     """Book, bill, admit items, delete, repair totals and refresh the reports, in this order.
 
-    ``input_folder`` holds the three feeds and, for the first close into ``output_folder``, the
-    nine tables. Later closes continue from the output store's own tables and pass over requests
-    that an earlier one decided.
+    ``input_folder`` holds the three feeds, each with ``feed_prefix`` before its name, and for the
+    first close into ``output_folder`` also the nine tables. Later closes continue from the output
+    store's own tables and counters, and pass over the arrival numbers that an earlier one had.
 
     Each job's decisions go to a journal as soon as they are made. A close that was stopped picks
     them up when it is run again with the same arguments and input, and one that was finished does
     nothing. The tables, the outcomes, ``agenda`` and ``monthly_billing`` are published as one
     version. The first close writes all nine tables, so the output doesn't depend on the input
-    folder; later ones rewrite only the files that they change.
+    folder; later ones rewrite the invoices and the id ranges that they change.
     """
     store = Store(spark, output_folder)
-    source = hashlib.sha256(Location(spark, input_folder).qualified().encode()).hexdigest()
-    run = f"close-{now:%Y%m%dT%H%M%S}-{source[:8]}"
+    source = f"{Location(spark, input_folder).qualified()}/{feed_prefix}"
+    run = f"close-{now:%Y%m%dT%H%M%S}-{hashlib.sha256(source.encode()).hexdigest()[:8]}"
     with store.transaction() as tx:
         if run in tx.runs:
             _log.info("%s was finished earlier", run)
             return store
-        is_first = tx.version == 0
-        verify_schemas(spark, input_folder, DECLARED if is_first else FEEDS)
-        if is_first:
+        copied = () if tx.version else TABLES
+        verify_schemas(spark, input_folder, [*copied, *FEEDS], feed_prefix)
+        if copied:
             tx.attach(input_folder)
-        work = _Work(tx.tables())
         journal = Store(spark, f"{store.root}/journal/{run}-after-v{tx.version}")
-        for queue in CLOSING_ORDER:
-            command, requests = queue.command(now), queue.read(spark, input_folder)
-            decisions = _decide_once(journal, tx, command, work.db, requests)
-            if decisions is not None:
-                work.add(command, decisions)
-
-        work.write(tx, rewrite=TABLES if is_first else ())
-        tx.write({"agenda": agenda(tx.tables()), "monthly_billing": monthly_billing(tx.tables())})
-        raise_counters(tx)
-        tx.runs.append(run)
+        work = _Work(tx, journal, read_feeds(spark, input_folder, feed_prefix), now)
+        unchanged = {name: tx.read(name) for name in copied if name not in _CHANGED}
+        side_by_side(spark, work.decide_all, lambda: tx.write(unchanged))
+
+        db = work.write(whole=bool(copied))
+        summed = {"invoices": recompute_invoice_totals(db), "monthly_billing": monthly_billing(db)}
+        side_by_side(spark, lambda: tx.write(summed), lambda: _refresh_agenda(tx), work.count_ids)
+        tx.runs[run] = tx.version + 1
     return store
 
 
+def read_feeds(spark: SparkSession, folder: str, prefix: str = "") -> dict[str, DataFrame]:
+    """One delivery of the three feeds, by name."""
+    return {name: read_table(spark, folder, name, prefix) for name in FEEDS}
+
+
 def control_totals(db: Tables) -> DataFrame:
     """``(table_name, status, row_count, amount)`` for the four tables that the jobs change."""
     rows = F.count("*").alias("row_count")
@@ -87,40 +106,133 @@ def control_totals(db: Tables) -> DataFrame:
     )
 
 
+def close_outcomes(closed: Snapshot, feeds: Mapping[str, DataFrame], now: datetime) -> DataFrame:
+    """What became of each request in ``feeds``, given the version that their close published.
+
+    Returns ``(job, request_id, outcome, appointment_id, item_id, invoice_id, amount,
+    invoice_total)``. The outcome is ``REPEAT`` for an arrival number that came before.
+    """
+    before = closed.store.snapshot(closed.version - 1)
+    verdict = F.coalesce("reason", F.lit("ACCEPTED"))
+    told = {
+        "bookings": (verdict, "appointment_id", F.lit(None)),
+        "billing": (verdict, F.lit(None), "item_id"),
+        "items": (verdict, F.lit(None), "item_id"),
+        "deletions": (F.coalesce("outcome", F.lit("NOT_FOUND")), F.lit(None), F.lit(None)),
+    }
+
+    def of_queue(name: str) -> DataFrame:
+        queue = QUEUES[name]
+        outcomes = closed.added_since(before, queue.command(now).outcomes_dataset)
+        decided = outcomes.select(REQUEST_ID, *told[name])
+        asked = queue.pick(feeds[queue.feed]).select(F.lit(JOBS[name]).alias("job"), REQUEST_ID)
+        named = decided.toDF(REQUEST_ID, "outcome", "booked_id", "item_id")
+        return asked.distinct().join(named, REQUEST_ID, "left")
+
+    totals = closed.read("invoices").selectExpr("invoice_id", "total AS invoice_total")
+    itemized = lookup(
+        union_all(map(of_queue, JOBS)), closed.added_since(before, "invoice_items"), ["item_id"]
+    )
+    return lookup(itemized, totals, ["invoice_id"]).select(
+        "job",
+        REQUEST_ID,
+        F.coalesce("outcome", F.lit("REPEAT")).alias("outcome"),
+        F.coalesce("booked_id", "appointment_id").alias("appointment_id"),
+        "item_id",
+        "invoice_id",
+        "amount",
+        "invoice_total",
+    )
+
+
 class _Work:
-    """What the jobs of a close have decided so far.
+    """The jobs of one close, each decided on the tables as those before it left them.
 
-    ``db`` shows the next job the tables as a plan over those decisions, so that no table has to
-    be written between two jobs.
+    No table is written between two jobs. The rows of the appointments that the queues name are
+    fetched once, and each job sees that working set as a plan over the decisions so far.
     """
 
-    def __init__(self, db: Tables) -> None:
-        self.db = db
-        self._steps: list[dict[str, Change]] = []
+    def __init__(
+        self, tx: Transaction, journal: Store, feeds: Mapping[str, DataFrame], now: datetime
+    ) -> None:
+        self._tx, self._journal, self._feeds, self._now = tx, journal, feeds, now
+        self._stored = tx.tables()
+        self._requests = {name: QUEUES[name].pick(feeds[QUEUES[name].feed]) for name in JOBS}
+        self._steps: dict[str, list[Change]] = defaultdict(list)
         self._records: dict[str, Change] = {}
 
-    def add(self, command: Command, decisions: DataFrame) -> None:
-        changes = command.changes(self.db, decisions)
-        self.db = self.db.apply(changes)
-        self._steps.append(changes)
-        self._records |= records(command, decisions)
-
-    def write(self, tx: Transaction, rewrite: Iterable[str]) -> None:
-        """Write the outcomes and tables: those in ``rewrite`` and the re-summed invoices whole."""
-        whole = {name: self.db[name] for name in rewrite}
-        whole["invoices"] = recompute_invoice_totals(self.db)
-        for changes in self._steps:
-            tx.write({name: change for name, change in changes.items() if name not in whole})
-        tx.write(whole | self._records)
-
-
-def _decide_once(
-    journal: Store, start: Snapshot, command: Command, db: Tables, requests: DataFrame
-) -> DataFrame | None:
-    """The journal's decisions of one job, made now if need be. None if no request is new."""
-    with journal.transaction() as entry:
-        if command.name in entry:
-            _log.info("Resuming with the %s decisions in %s", command.name, journal.root)
-        elif (pending := undecided(start, command, requests)) is not None:
-            entry.write({command.name: command.decide(db, pending)})
-    return entry.read(command.name) if command.name in entry else None
+    def decide_all(self) -> None:
+        first, *later = JOBS
+        booked, db = side_by_side(
+            self._tx.spark, lambda: self._decide(first, self._stored), lambda: self._fetch(later)
+        )
+        db = self._take(first, db, booked)
+        for name in later:
+            db = self._take(name, db, self._decide(name, db))
+
+    def write(self, whole: bool) -> Tables:
+        """Write the outcomes and all changes but those of invoices, which the result has too."""
+        stored, tx = self._stored, self._tx
+        changes = {name: in_turn(stored[name], *self._steps[name]) for name in self._steps}
+        invoices = changes.pop("invoices").apply(stored.invoices)
+        if whole:
+            changes = {name: change.apply(stored[name]) for name, change in changes.items()}
+        numbers = self._feeds["staff_actions"].select(F.col("action_id").alias(REQUEST_ID))
+        tx.write(changes | self._records | {_CLOSED_STATEMENTS: append(numbers)})
+        return tx.tables().replace(invoices=invoices)
+
+    def count_ids(self) -> None:
+        """Count the ids of booked appointments as used, even if they were deleted again."""
+        booked, counters = self._steps["appointments"][0].added, self._tx.counters
+        highest = KeyRanges.covering(booked, "appointment_id").highest
+        counters["appointments"] = max(counters["appointments"], highest)
+
+    def _fetch(self, queues: list[str]) -> Tables:
+        """The tables, cut down to what concerns the appointments that the queues name."""
+        key = ["appointment_id"]
+        named = union_all(self._requests[name].select(*key) for name in queues)
+
+        def part_of(name: str) -> DataFrame:
+            part = narrow(self._stored[name], named, key)
+            return part if part is self._stored[name] else materialize(part)
+
+        raise_counters(self._tx)
+        return self._tx.tables().replace(**concurrently(self._tx.spark, part_of, _PER_VISIT))
+
+    def _decide(self, name: str, db: Tables) -> DataFrame:
+        """The journal's decisions of one job, made now if need be."""
+        command, requests = QUEUES[name].command(self._now), self._requests[name]
+        with self._journal.transaction() as entry:
+            if command.name in entry:
+                _log.info("Resuming with the %s decisions in %s", name, self._journal.root)
+            else:
+                if QUEUES[name].feed == "staff_actions" and _CLOSED_STATEMENTS in self._tx:
+                    requests = first_deliveries(self._tx, _CLOSED_STATEMENTS, requests, REQUEST_ID)
+                pending = undecided(self._tx, command, requests)
+                entry.write({command.name: command.decide(db, pending)})
+        return entry.read(command.name)
+
+    def _take(self, name: str, db: Tables, decisions: DataFrame) -> Tables:
+        """Note a job's changes and return the working set after them.
+
+        All totals are repaired at the end, so no stored item is summed and no invoice is edited.
+        """
+        command = QUEUES[name].command(self._now)
+        changes = command.changes(db.replace(invoice_items=db.invoice_items.limit(0)), decisions)
+        if "invoices" in changes:
+            changes["invoices"] = Change(added=changes["invoices"].added)
+        for table, change in changes.items():
+            self._steps[table].append(change)
+        self._records |= records(self._tx, command, decisions)
+        return db.apply(changes)
+
+
+def _refresh_agenda(tx: Transaction) -> None:
+    """Rebuild the id ranges that changed since the last close, or all if any name may have."""
+    ranges = ALL_KEYS
+    if tx.runs:
+        last = tx.store.snapshot(max(tx.runs.values())).datasets
+        if all(last[name].folders == tx.datasets[name].folders for name in ("patients", "doctors")):
+            ranges = tx.datasets["appointments"].written_since(last["appointments"]).ranges
+    changed = tx.tables().replace(appointments=tx.read("appointments", ranges))
+    tx.write_ranges("agenda", ranges, agenda(changed))

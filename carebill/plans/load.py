@@ -10,17 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carebill.commands.base import REQUEST_ID
-from carebill.commands.invoices import recompute_invoice_totals
+from carebill.commands.invoices import recompute_invoice_totals, update_invoice_totals
+from carebill.commands.items import with_completed
 from carebill.filesystem import Location
-from carebill.functions.reasons import is_accepted
-from carebill.operators.joins import union_all
+from carebill.functions.reasons import first_failure, is_accepted
+from carebill.operators.joins import narrow, union_all
 from carebill.plans.upkeep import raise_counters
+from carebill.quality.constraints import FOREIGN_KEYS, ROW_CHECKS, SLOT_CONFLICTS, UNIQUE
 from carebill.quality.screening import screen, screen_unique, with_defaults
 from carebill.reports.billing import monthly_billing
-from carebill.runtime import concurrently
+from carebill.runtime import concurrently, materialize, side_by_side
 from carebill.schema import TABLES, TEXT
 from carebill.sources.files import read_tables
-from carebill.sources.store import Dataset, Snapshot, Store, Transaction, in_key_ranges
+from carebill.sources.store import Dataset, Folder, Snapshot, Store, Transaction, in_key_ranges
 
 
 def initial_load(spark: SparkSession, input_folder: str, store_folder: str) -> DataFrame:
@@ -38,25 +40,56 @@ def load_rows(store: Store, rows: Mapping[str, DataFrame], today: date | None =
     is loaded. Ids must not repeat within the input, unless the rows carry a ``request_id``: then
     the first valid row wins, also over unique values.
 
-    The same version has aligned counters and, if billing tables were loaded, fresh invoice totals
-    and a fresh ``monthly_billing``. Returns ``(table_name, rows_read, rows_loaded, rows_rejected,
+    Only the load that sets up a store takes history as it is, and it resets all invoice totals and
+    builds ``monthly_billing``. In a store in use, an item needs a completed appointment like any
+    other (``NOT_COMPLETED``), and just the invoices that get an item are re-summed. The counters
+    are aligned either way. Returns ``(table_name, rows_read, rows_loaded, rows_rejected,
     last_id)``, in which rows that were there already count as loaded.
     """
     offered = {name: _completed(name, given, today) for name, given in rows.items()}
     with store.transaction() as tx:
-        before = store.snapshot()
+        before = store.snapshot(tx.version)
         for level in _parents_first():
             names = [name for name in level if name in offered]
             loaded = concurrently(tx.spark, lambda name: _load(tx, name, offered[name]), names)
             for datasets in loaded.values():
                 tx.datasets.update(datasets)
-        if offered.keys() & {"insurers", "invoices", "invoice_items"}:
-            invoices, report = recompute_invoice_totals(tx.tables()), monthly_billing(tx.tables())
-            tx.write({"invoices": invoices, "monthly_billing": report})
-        raise_counters(tx)
+        db, summed = tx.tables(), {}
+        if not tx.version:
+            summed["invoices"] = recompute_invoice_totals(db)
+            summed["monthly_billing"] = monthly_billing(db)
+        elif "invoice_items" in offered:
+            items = tx.read("invoice_items_loaded")
+            summed["invoices"] = update_invoice_totals(before.tables(), items)
+        side_by_side(tx.spark, lambda: tx.write(summed), lambda: raise_counters(tx))
     return union_all(_summary(before, tx, name, given) for name, given in offered.items())
 
 
+def load_outcomes(snapshot: Snapshot) -> DataFrame:
+    """``(table_name, row_key, reason)`` for the rows of each table's last load that were new.
+
+    The reason is null for a loaded row, and otherwise the kind of rule that the quarantine names:
+    ``NOT_COMPLETED``, ``INVALID_ROW``, ``DUPLICATE`` or ``UNKNOWN_REFERENCE``.
+    """
+    check = F.substring_index("reason", ":", 1)
+    kinds = {
+        "INVALID_ROW": check.isin(*ROW_CHECKS),
+        "DUPLICATE": check.isin(UNIQUE, SLOT_CONFLICTS),
+        "UNKNOWN_REFERENCE": check == FOREIGN_KEYS,
+    }
+    return union_all(
+        snapshot.read(f"{name}_quarantine")
+        .unionByName(snapshot.read(f"{name}_loaded"), allowMissingColumns=True)
+        .select(
+            F.lit(name).alias("table_name"),
+            F.concat_ws(":", *table.key).alias("row_key"),
+            F.coalesce(first_failure(kinds), "reason").alias("reason"),
+        )
+        for name, table in TABLES.items()
+        if f"{name}_loaded" in snapshot
+    )
+
+
 def _completed(name: str, rows: DataFrame, today: date | None) -> DataFrame:
     table = TABLES[name]
     return with_defaults(table, rows if table.id_column else rows.distinct(), today)
@@ -75,23 +108,32 @@ def _parents_first() -> Iterator[tuple[str, ...]]:
 
 
 def _load(tx: Transaction, name: str, rows: DataFrame) -> dict[str, Dataset]:
-    """Screen and write one table's rows in a single pass, into one folder per verdict."""
+    """Screen one table's rows, reading them and each parent once, and write them by verdict."""
     db, table = tx.tables(), TABLES[name]
     if REQUEST_ID in rows.columns:
         rules, order = (table.primary_key, *table.unique), REQUEST_ID
     else:
         rules, order = table.unique, table.key[0]
-    absent = rows.join(db[name], table.key, "left_anti")
-    screened = screen_unique(db[name], screen(db, table, absent), rules, order)
-    screened = in_key_ranges(screened.to(table.schema.add("reason", TEXT)), table.key, like=rows)
+    absent = rows
+    if tx.has_files(name):
+        stored = narrow(db[name].select(*table.key), rows, table.key)
+        absent = materialize(rows.join(stored.distinct(), table.key, "left_anti"))
+    screened = screen(db, table, absent)
+    if tx.version and name == "invoice_items":
+        reason = F.when(F.col("completed"), F.col("reason")).otherwise("NOT_COMPLETED")
+        screened = with_completed(db, materialize(screened)).withColumn("reason", reason)
+    if rules:
+        screened = screen_unique(db[name], materialize(screened), rules, order)
+    screened = in_key_ranges(screened.to(table.schema.add("reason", TEXT)), like=rows)
     folder = tx.stage(name, screened.withColumn("loaded", is_accepted()), ["loaded"])
 
-    def written(loaded: str) -> tuple[str, ...]:
+    def written(loaded: str) -> tuple[Folder, ...]:
         path = f"{folder}/loaded={loaded}"
-        return (path,) if Location(tx.spark, path).exists() else ()
+        return (Folder(path),) if Location(tx.spark, path).exists() else ()
 
     return {
-        name: Dataset(table.schema, tx.datasets[name].paths + written("true")),
+        name: tx.datasets[name].plus(*written("true")),
+        f"{name}_loaded": Dataset(table.schema, written("true")),
         f"{name}_quarantine": Dataset(screened.schema, written("false")),
     }
 

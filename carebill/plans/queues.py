@@ -15,6 +15,7 @@ from carebill.commands.booking import Booking
 from carebill.commands.deletion import Deletion
 from carebill.commands.edits import Insert, LineEntry, StatusUpdate
 from carebill.commands.items import ItemAdmission
+from carebill.commands.statements import StaffStatements
 from carebill.sources import staff_log
 from carebill.sources.files import read_table
 
@@ -46,4 +47,5 @@ QUEUES = {
     "merged-lines": Queue(lambda _: LineEntry(overwrite=True), staff_log.line_inserts),
     "appointment-statuses": _status_queue("appointments"),
     "invoice-statuses": _status_queue("invoices"),
+    "statements": Queue(StaffStatements, staff_log.changing_statements),
 }

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carebill.commands.base import REQUEST_ID, Command, without_repeats
+from carebill.commands.base import REQUEST_ID, Command
 from carebill.functions.reasons import is_rejected
-from carebill.operators.joins import narrow
 from carebill.operators.mutations import Change, append
+from carebill.operators.ranges import KeyRanges
+from carebill.plans.upkeep import raise_counters
 from carebill.runtime import materialize
 from carebill.sources.store import Snapshot, Store
 
@@ -22,32 +23,43 @@ def apply_requests(store: Store, command: Command, requests: DataFrame) -> None:
     """
     with store.transaction() as tx:
         pending = undecided(tx, command, requests)
-        if pending is None:
+        if tx.has_files(command.outcomes_dataset) and pending.isEmpty():
             return
+        if command.deletes and not tx.counters:
+            raise_counters(tx)
         db = tx.tables()
         decisions = command.decide(db, pending)
-        tx.write(command.changes(db, decisions) | records(command, decisions))
+        tx.write(command.changes(db, decisions) | records(tx, command, decisions))
 
 
-def records(command: Command, decisions: DataFrame) -> dict[str, Change]:
-    """What is kept about the decisions: every outcome and, for some commands, a quarantine."""
+def records(before: Snapshot, command: Command, decisions: DataFrame) -> dict[str, Change]:
+    """What is kept about the decisions: every outcome and, for some commands, a quarantine.
+
+    Requests that came after a higher number was decided are listed as well. They take effect when
+    they come, so they may have lost to a request that they should have preceded.
+    """
     kept = {command.outcomes_dataset: append(command.outcomes(decisions))}
     if command.quarantines:
         kept[command.quarantine_dataset] = append(decisions.where(is_rejected()))
+    if before.has_files(command.outcomes_dataset):
+        highest = F.lit(before.datasets[command.outcomes_dataset].highest).cast("bigint")
+        late = decisions.where(F.col(REQUEST_ID) < highest)
+        kept[command.late_dataset] = append(late.select(REQUEST_ID, highest.alias("decided_after")))
     return kept
 
 
-def undecided(snapshot: Snapshot, command: Command, requests: DataFrame) -> DataFrame | None:
-    """One of each request that has no outcome yet, or None if they all have one.
+def undecided(snapshot: Snapshot, command: Command, requests: DataFrame) -> DataFrame:
+    """One of each request that has no outcome yet."""
+    return first_deliveries(snapshot, command.outcomes_dataset, requests, REQUEST_ID)
+
+
+def first_deliveries(snapshot: Snapshot, seen: str, rows: DataFrame, number: str) -> DataFrame:
+    """One row for each ``number`` that the dataset ``seen`` doesn't have in its first column.
 
-    Request ids are arrival numbers, so only the outcomes within the batch's range are read.
+    These are arrival numbers, so only the folders within the batch's ranges are read.
     """
-    if not snapshot.has_files(command.outcomes_dataset):
-        return without_repeats(requests)
-    first, last = requests.agg(F.min(REQUEST_ID), F.max(REQUEST_ID)).first()
-    if first is None:
-        return None
-    outcomes = snapshot.read(command.outcomes_dataset).where(F.col(REQUEST_ID).between(first, last))
-    decided = narrow(outcomes.select(REQUEST_ID), requests, [REQUEST_ID])
-    pending = materialize(without_repeats(requests).join(decided, REQUEST_ID, "left_anti"))
-    return None if pending.isEmpty() else pending
+    once = rows.dropDuplicates([number])
+    if not snapshot.has_files(seen):
+        return once
+    earlier = snapshot.read(seen, KeyRanges.covering(rows, number)).select(number)
+    return materialize(once.join(earlier, number, "left_anti"))

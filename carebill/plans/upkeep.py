@@ -6,13 +6,14 @@ from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carebill.commands.catch_up import decide_catch_up
-from carebill.commands.deletion import Deletion
 from carebill.commands.invoices import invoice_changes, recompute_invoice_totals
 from carebill.functions.reasons import is_accepted
 from carebill.quality.constraints import audit
 from carebill.reports.billing import invoice_statements, monthly_billing
+from carebill.schema import TABLES
 from carebill.sources.store import Snapshot, Store, Transaction
 from carebill.tables import id_high_water
 
@@ -24,12 +25,16 @@ def align_counters(store: Store) -> None:
 
 
 def raise_counters(tx: Transaction) -> None:
-    """Bring every counter up to the highest id ever stored. A counter never goes back."""
-    db, deletion = tx.tables(), Deletion()
-    if deletion.outcomes_dataset in tx:
-        deleted = deletion.deleted_ids(tx.read(deletion.outcomes_dataset))
-        db = db.replace(appointments=db.appointments.select(*deleted.columns).union(deleted))
-    for name, highest in id_high_water(db).collect():
+    """Bring every counter up to the highest stored id. A counter never goes back.
+
+    Only the ids above a counter are read, so this costs little once there are counters.
+    """
+    db = tx.tables()
+    newer = {
+        name: db[name].where(F.col(TABLES[name].id_column) > last_id)
+        for name, last_id in tx.counters.items()
+    }
+    for name, highest in id_high_water(db.replace(**newer)).collect():
         tx.counters[name] = max(highest, tx.counters.get(name, highest))
 
 
@@ -69,8 +74,7 @@ def write_statements(store: Store) -> str:
     Read in name order, the files of an insurer's folder hold its lines in statement order.
     """
     with store.transaction() as tx:
-        tx.write_partitioned("statements", invoice_statements(tx.tables()), "insurer_id")
-    return tx.datasets["statements"].paths[0]
+        return tx.write_partitioned("statements", invoice_statements(tx.tables()), "insurer_id")
 
 
 def audit_store(store: Store) -> bool:
@@ -81,7 +85,7 @@ def audit_store(store: Store) -> bool:
 
 
 def compact(store: Store, name: str) -> None:
-    """Rewrite a dataset that many batches have added to, in ranges of its first column."""
+    """Rewrite a dataset that many batches have changed as one folder, in order of its key."""
     with store.transaction() as tx:
         rows = tx.read(name)
-        tx.write({name: rows.repartitionByRange(rows.columns[0])})
+        tx.write({name: rows.orderBy(*rows.columns[:2])})

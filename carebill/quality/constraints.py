@@ -99,17 +99,16 @@ def check_slot_conflicts(db: Tables) -> DataFrame:
 
 def check_foreign_keys(db: Tables) -> DataFrame:
     """Rows that point at a row that doesn't exist. A null points at nothing and passes."""
-    return union_all(_foreign_key_violations(db)).drop("check_name")
+    return union_all(_row_violations(db, [FOREIGN_KEYS])).drop("check_name")
 
 
 def audit(db: Tables) -> DataFrame:
-    """All violations, with ``check_name``. The four single-row checks share one scan per table."""
+    """All violations, with ``check_name``. Row and reference checks share one scan per table."""
     return union_all(
         [
-            *_row_violations(db, ROW_CHECKS),
+            *_row_violations(db, (*ROW_CHECKS, FOREIGN_KEYS)),
             *_unique_violations(db),
             _sharers(db, TABLES["appointments"], DOCTOR_SLOT),
-            *_foreign_key_violations(db),
         ]
     )
 
@@ -122,18 +121,23 @@ def summarize_violations(violations: DataFrame) -> DataFrame:
 
 
 def _row_violations(db: Tables, checks: Collection[str]) -> Iterator[DataFrame]:
+    """One pass over each table finds its rows' own faults and flags all their references."""
     for table in TABLES.values():
-        rules = list(row_rules(table, checks))
+        rows, rules = db[table.name], list(row_rules(table, checks))
         if table.name == "invoices" and WIDTHS in checks:
             # A total is derived from items, so one beyond the range is reported but never refused.
             rules.append(RowRule(WIDTHS, "total", overflows("total")))
+        for field in table.fields:
+            if field.references and FOREIGN_KEYS in checks:
+                rows = flag(rows, parent_keys(db, field), f"known_{field.name}")
+                orphan = F.isnotnull(field.name) & ~F.col(f"known_{field.name}")
+                rules.append(RowRule(FOREIGN_KEYS, field.name, orphan))
         if not rules:
             continue
         verdicts = chain(*((F.lit(rule.check), F.lit(rule.column), rule.broken) for rule in rules))
         one_per_rule = F.stack(F.lit(len(rules)), *verdicts).alias("check_name", "rule", "broken")
         broken = (
-            db[table.name]
-            .where(reduce(operator.or_, (rule.broken for rule in rules)))
+            rows.where(reduce(operator.or_, (rule.broken for rule in rules)))
             .select(*table.key, one_per_rule)
             .where("broken")
         )
@@ -169,16 +173,6 @@ def _sharers(db: Tables, table: Table, rule: Unique) -> DataFrame:
     return _describe(table, sharers, F.lit(check_of(rule)), F.lit(rule.name))
 
 
-def _foreign_key_violations(db: Tables) -> Iterator[DataFrame]:
-    for table in TABLES.values():
-        for field in table.fields:
-            if field.references:
-                referring = db[table.name].where(F.isnotnull(field.name))
-                flagged = flag(referring, parent_keys(db, field), "has_parent")
-                orphans = _without_copies(table, flagged.where("NOT has_parent").select(*table.key))
-                yield _describe(table, orphans, F.lit(FOREIGN_KEYS), F.lit(field.name))
-
-
 def _without_copies(table: Table, rows: DataFrame) -> DataFrame:
     return rows if table.id_column else rows.distinct()
 

@@ -51,25 +51,33 @@ def screen(db: Tables, table: Table, rows: DataFrame) -> DataFrame:
     for field in table.fields:
         if field.references:
             known = f"_known_{field.name}"
-            flagged = flag(flagged, narrow(parent_keys(db, field), rows, [field.name]), known)
+            parents = narrow(parent_keys(db, field), rows, [field.name], bound=rows)
+            flagged = flag(flagged, parents, known)
             checks[f"{FOREIGN_KEYS}:{field.name}"] = ~F.col(known)
     return flagged.select(*rows.columns, first_failure(checks).alias("reason"))
 
 
 def screen_unique(
-    stored: DataFrame, screened: DataFrame, rules: Iterable[Unique], order: str
+    stored: DataFrame,
+    screened: DataFrame,
+    rules: Iterable[Unique],
+    order: str,
+    owner: str | None = None,
 ) -> DataFrame:
     """Also reject rows whose unique value is stored or taken by a passing row of lower order.
 
-    Rows outside a rule's scope, such as all past visits for the slot rule, bypass its shuffle.
+    Rows with one ``owner`` don't take a value from each other. A taken value is reported before an
+    unknown reference. Rows outside a rule's scope, such as all past visits for the slot rule,
+    bypass its shuffle. ``screened`` is read more than once.
     """
+    own_fault = F.when(~F.col("reason").startswith(FOREIGN_KEYS), F.col("reason"))
     for rule in rules:
         in_scope = F.expr(rule.scope).eqNullSafe(True)
         rivals, held = screened.where(in_scope), stored.where(in_scope)
         lost = F.when(F.col("too_late"), f"{check_of(rule)}:{rule.name}")
         screened = (
-            first_valid(rivals, rule.columns, order, is_accepted(), held)
-            .withColumn("reason", F.coalesce("reason", lost))
+            first_valid(rivals, rule.columns, order, is_accepted(), held, owner)
+            .withColumn("reason", F.coalesce(own_fault, lost, "reason"))
             .drop("too_late")
             .unionByName(screened.where(~in_scope))
         )

@@ -65,11 +65,38 @@ SELECT request_id,
 FROM (SELECT DISTINCT * FROM booking_requests)
 """
 
-UPDATE_APPOINTMENT_STATUS = """
-WITH deciding AS (
-    SELECT * FROM staff_actions
+# The updates of each slot are taken one by one, with the list of its scheduled appointments.
+APPLIED_STATUS_UPDATES = """
+WITH RECURSIVE slots AS (
+    SELECT appointment_id, status AS stored,
+        coalesce(doctor_id || '@' || starts_at, 'only ' || appointment_id) AS slot
+    FROM appointments
+),
+updates AS (
+    SELECT *, row_number() OVER (PARTITION BY slot ORDER BY action_id) AS step
+    FROM (SELECT DISTINCT * FROM staff_actions) JOIN slots USING (appointment_id)
     WHERE privilege = 'UPDATE' AND object_name = 'appointments'
         AND (status IS NULL OR status IN ('SCHEDULED', 'COMPLETED', 'CANCELLED'))
+),
+states AS (
+    SELECT slot, CAST(0 AS BIGINT) AS step, false AS refused,
+        coalesce(list(appointment_id) FILTER (stored = 'SCHEDULED'), []) AS holders
+    FROM slots GROUP BY slot
+    UNION ALL
+    SELECT u.slot, u.step,
+        (status = 'SCHEDULED') IS TRUE AND len(holders) > 0
+            AND NOT list_contains(holders, appointment_id),
+        CASE WHEN status = 'SCHEDULED' THEN if(len(holders) > 0, holders, [appointment_id])
+            ELSE [id FOR id IN holders IF id <> appointment_id] END
+    FROM states s JOIN updates u ON u.slot = s.slot AND u.step = s.step + 1
+)
+SELECT action_id, appointment_id, status, user_name, logged_at
+FROM updates JOIN states USING (slot, step) WHERE NOT refused
+"""
+
+UPDATE_APPOINTMENT_STATUS = f"""
+WITH deciding AS (
+    SELECT * FROM ({APPLIED_STATUS_UPDATES})
     QUALIFY row_number() OVER (PARTITION BY appointment_id ORDER BY action_id DESC) = 1
 )
 SELECT appointment_id, a.status AS old_status,
@@ -77,12 +104,8 @@ SELECT appointment_id, a.status AS old_status,
 FROM appointments a LEFT JOIN deciding d USING (appointment_id)
 """
 
-APPOINTMENT_STATUS_HISTORY = """
-WITH updates AS (
-    SELECT DISTINCT * FROM staff_actions
-    WHERE privilege = 'UPDATE' AND object_name = 'appointments'
-        AND (status IS NULL OR status IN ('SCHEDULED', 'COMPLETED', 'CANCELLED'))
-)
+APPOINTMENT_STATUS_HISTORY = f"""
+WITH updates AS ({APPLIED_STATUS_UPDATES})
 SELECT action_id, appointment_id, user_name, logged_at,
     if(row_number() OVER trail = 1, a.status, lag(u.status) OVER trail) AS old_status, u.status,
     (

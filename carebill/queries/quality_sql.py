@@ -4,7 +4,7 @@ The rules are spelled out here a second time, not taken from ``carebill.schema``
 ``carebill.access``, so that a slip in either place shows as a difference.
 """
 
-from carebill.queries.booking_sql import DELETE_APPOINTMENTS
+from carebill.queries.booking_sql import APPLIED_STATUS_UPDATES, DELETE_APPOINTMENTS
 from carebill.queries.invoices_sql import ADMISSION_STEPS, LINE_STEPS, NEW_INVOICE_STEPS
 
 ROW_KEYS = {
@@ -218,9 +218,7 @@ accepted AS (
     UNION SELECT action_id FROM staff_actions SEMI JOIN invoices USING (invoice_id)
     WHERE privilege = 'UPDATE' AND object_name = 'invoices'
         AND (status IS NULL OR status IN ('PENDING', 'PAID', 'CANCELLED'))
-    UNION SELECT action_id FROM staff_actions SEMI JOIN appointments USING (appointment_id)
-    WHERE privilege = 'UPDATE' AND object_name = 'appointments'
-        AND (status IS NULL OR status IN ('SCHEDULED', 'COMPLETED', 'CANCELLED'))
+    UNION SELECT action_id FROM ({APPLIED_STATUS_UPDATES})
     UNION SELECT action_id FROM staff_actions JOIN ({DELETE_APPOINTMENTS}) USING (appointment_id)
     WHERE privilege = 'DELETE' AND object_name = 'appointments' AND outcome = 'DELETED'
 )

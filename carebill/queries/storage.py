@@ -6,10 +6,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carebill.plans import close, load
+from carebill.plans import close, load, merge
 from carebill.plans.upkeep import align_counters, stored_counters
 from carebill.quality.profile import profile_columns
-from carebill.queries.trial import CLOCK, trial_store
+from carebill.queries.trial import CLOCK, NEXT_CLOCK, NEXT_FEEDS, after_queue, trial_store
 from carebill.runtime import scratch_folder
 from carebill.sources.files import read_tables, write_tables
 
@@ -25,6 +25,29 @@ def daily_close(spark: SparkSession, folder: str, now: datetime = CLOCK) -> Data
     return close.control_totals(store.tables())
 
 
+def second_daily_close(
+    spark: SparkSession, folder: str, first: datetime = CLOCK, now: datetime = NEXT_CLOCK
+) -> DataFrame:
+    """Close with the feeds, close again with the next ones, and give each of those its outcome."""
+    books = scratch_folder(spark, "store")
+    close.daily_close(spark, folder, books, first)
+    closed = close.daily_close(spark, folder, books, now, NEXT_FEEDS).snapshot()
+    return close.close_outcomes(closed, close.read_feeds(spark, folder, NEXT_FEEDS), now)
+
+
+def apply_staff_actions(spark: SparkSession, folder: str, now: datetime = CLOCK) -> DataFrame:
+    """Apply the whole statement log in order, under the grants and the declared rules."""
+    outcomes = after_queue(spark, folder, "statements", now).read("statement_outcomes")
+    return outcomes.toDF("action_id", "outcome", "new_id")
+
+
+def merge_duplicate_patients(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge each person's records into one, and count what then belongs to it."""
+    store = trial_store(spark, folder)
+    merge.merge_duplicate_patients(store)
+    return merge.merged_patients(store.snapshot())
+
+
 def table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the nine tables and profile the copy, to show that storage loses nothing."""
     copy = scratch_folder(spark, "copy")

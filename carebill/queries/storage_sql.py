@@ -8,6 +8,7 @@ from carebill.queries.quality_sql import (
     CHECK_RANGES,
     CHECK_STATUSES,
     CHECK_WIDTHS,
+    DUPLICATE_PATIENT_GROUPS,
     REFERENCES,
     ROW_KEYS,
     UNIQUE_COLUMNS,
@@ -65,6 +66,25 @@ ID_HIGH_WATER = " UNION ALL ".join(
     if table.id_column
 )
 
+_FIRST_VALUES = ", ".join(
+    f"first({column} ORDER BY patient_id) FILTER ({column} IS NOT NULL) AS {column}"
+    for column in ("name", "tax_id", "birth_date", "phone", "email")
+)
+
+MERGE_DUPLICATE_PATIENTS = f"""
+WITH members AS ({DUPLICATE_PATIENT_GROUPS}),
+merged AS (
+    SELECT group_id AS kept, {_FIRST_VALUES}, count(*) AS record_count
+    FROM patients JOIN members USING (patient_id) GROUP BY group_id
+)
+SELECT kept AS patient_id, * EXCLUDE (kept),
+    (SELECT count(*) FROM coverages JOIN members USING (patient_id) WHERE group_id = kept)
+        AS card_count,
+    (SELECT count(*) FROM appointments JOIN members USING (patient_id) WHERE group_id = kept)
+        AS appointment_count
+FROM merged
+"""
+
 TABLE_ROUNDTRIP = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, '{column}' AS column_name, count(*) AS row_count,"
     f" count(*) FILTER ({column} IS NULL) AS null_count,"

@@ -53,7 +53,8 @@ def stream_monthly_billing(spark: SparkSession, folder: str) -> DataFrame:
 def stream_denied_access(spark: SparkSession, folder: str) -> DataFrame:
     """The hours in which a login tried statements that no grant covers."""
     after = _after(spark, folder, "staff_actions", reports.stream_denied_access)
-    return after.read(reports.HOURLY_ACCESS).where("denied_count > 0")
+    denied = after.read(reports.HOURLY_ACCESS).where("denied_count > 0")
+    return denied.select("user_name", "hour_start", "action_count", "denied_count")
 
 
 def stream_booking_demand(spark: SparkSession, folder: str) -> DataFrame:

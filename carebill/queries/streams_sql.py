@@ -1,7 +1,7 @@
 """What the streaming jobs must end with, in plain SQL over the whole feed, for DuckDB."""
 
 from carebill.queries.billing_sql import BILLING_STEPS
-from carebill.queries.booking_sql import BOOKING_STEPS, UPDATE_APPOINTMENT_STATUS
+from carebill.queries.booking_sql import BOOKING_STEPS
 from carebill.queries.finance_sql import MONTHLY_BILLING
 from carebill.queries.front_desk_sql import AGENDA
 from carebill.queries.invoices_sql import UPDATE_INVOICE_TOTALS
@@ -18,8 +18,15 @@ FROM bills LEFT JOIN billed_items USING (request_id)
 STREAM_INVOICE_TOTALS = UPDATE_INVOICE_TOTALS
 
 STREAM_AGENDA = f"""
-SELECT appointment_id, day, time_of_day, doctor, patient, updated.status
-FROM ({AGENDA}) JOIN ({UPDATE_APPOINTMENT_STATUS}) updated USING (appointment_id)
+WITH deciding AS (
+    SELECT * FROM staff_actions
+    WHERE privilege = 'UPDATE' AND object_name = 'appointments'
+        AND (status IS NULL OR status IN ('SCHEDULED', 'COMPLETED', 'CANCELLED'))
+    QUALIFY row_number() OVER (PARTITION BY appointment_id ORDER BY action_id DESC) = 1
+)
+SELECT appointment_id, day, time_of_day, doctor, patient,
+    CASE WHEN action_id IS NULL THEN a.status ELSE d.status END AS status
+FROM ({AGENDA}) a LEFT JOIN deciding d USING (appointment_id)
 """
 
 STREAM_MONTHLY_BILLING = f"SELECT * EXCLUDE (insurer) FROM ({MONTHLY_BILLING})"

@@ -14,6 +14,10 @@ from carebill.sources.store import Snapshot, Store
 # The moment as of which queries run unless they are given another.
 CLOCK = datetime(2026, 3, 25, 12)
 
+# The delivery that follows, a week later: its clock, and what precedes the names of its feeds.
+NEXT_CLOCK = datetime(2026, 4, 1, 12)
+NEXT_FEEDS = "next_"
+
 
 def trial_store(spark: SparkSession, folder: str) -> Store:
     """A new store in scratch space that starts from the folder's tables."""

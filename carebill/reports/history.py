@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carebill.commands.base import REQUEST_ID
-from carebill.functions.status import has_allowed_status
+from carebill.commands.base import REQUEST_ID, without_repeats
+from carebill.commands.edits import StatusUpdate
 from carebill.operators.joins import flag
 from carebill.operators.ordering import assign_ids
 from carebill.schema import COMPLETED
@@ -15,33 +15,29 @@ from carebill.tables import Tables
 
 
 def appointment_status_history(db: Tables, actions: DataFrame) -> DataFrame:
-    """Each valid status update of a stored appointment, with who sent it and what it replaced.
+    """Each status update of an appointment that takes effect, its sender and what it replaced.
 
     ``db`` is the state before the updates. ``reopens_billed`` marks those that take a billed
     appointment out of ``COMPLETED``, which nothing prevents because items are only checked when
     they are added. An update finds the one before it by number rather than through a window, so
     an appointment may have any share of the updates.
     """
-    updates = staff_log.status_updates(actions, "appointments")
-    valid = updates.where(has_allowed_status("appointments")).distinct()
-    steps = assign_ids(valid, "step", 0, ["appointment_id", REQUEST_ID])
+    command = StatusUpdate("appointments")
+    updates = without_repeats(staff_log.status_updates(actions, "appointments"))
+    applied = command.accepted(command.decide(db, updates))
+    steps = assign_ids(applied, "step", 0, ["appointment_id", REQUEST_ID])
 
-    # The structs tell a null status from a missing row.
+    # The struct tells a null status from a missing row.
     previous = steps.selectExpr("appointment_id", "step + 1 AS step", "struct(status) AS previous")
-    stored = db.appointments.selectExpr("appointment_id", "struct(status) AS stored")
-    old_status = F.coalesce("previous", "stored")["status"]
+    old_status = F.nvl2("previous", "previous.status", "old_status")
     reopens = old_status.eqNullSafe(COMPLETED) & ~F.col("status").eqNullSafe(COMPLETED)
     billed = db.invoice_items.select("appointment_id").distinct()
-    return (
-        flag(steps.join(previous, ["appointment_id", "step"], "left"), billed, "billed")
-        .join(stored, "appointment_id")
-        .select(
-            F.col(REQUEST_ID).alias("action_id"),
-            "appointment_id",
-            "user_name",
-            "logged_at",
-            old_status.alias("old_status"),
-            "status",
-            (F.col("billed") & reopens).alias("reopens_billed"),
-        )
+    return flag(steps.join(previous, ["appointment_id", "step"], "left"), billed, "billed").select(
+        F.col(REQUEST_ID).alias("action_id"),
+        "appointment_id",
+        "user_name",
+        "logged_at",
+        old_status.alias("old_status"),
+        "status",
+        (F.col("billed") & reopens).alias("reopens_billed"),
     )

@@ -97,3 +97,8 @@ def concurrently(
             for item in items
         }
         return {item: future.result() for item, future in running.items()}
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """The results of a few independent jobs, run at once."""
+    return list(concurrently(spark, lambda job: job(), jobs).values())

@@ -22,9 +22,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One stored table or feed, with its declared schema."""
-    return spark.read.schema(DECLARED[name].schema).parquet(table_path(folder, name))
+def read_folders(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
+    """Exactly the columns of ``schema`` in its order, however the files are partitioned."""
+    rows = spark.read.schema(schema).parquet(*paths)
+    return rows if rows.columns == schema.names else rows.select(*schema.names)
+
+
+def read_table(spark: SparkSession, folder: str, name: str, prefix: str = "") -> DataFrame:
+    """One stored table or feed, with its declared schema. ``prefix`` precedes its file's name."""
+    return read_folders(spark, DECLARED[name].schema, [table_path(folder, prefix + name)])
 
 
 def read_tables(spark: SparkSession, folder: str, verify: bool = False) -> Tables:
@@ -34,14 +40,17 @@ def read_tables(spark: SparkSession, folder: str, verify: bool = False) -> Table
     return Tables(lambda name: read_table(spark, folder, name))
 
 
-def verify_schemas(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
+def verify_schemas(
+    spark: SparkSession, folder: str, names: Iterable[str], feed_prefix: str = ""
+) -> None:
     """Raise ``SchemaError`` unless the files have every declared column in its declared type.
 
     A read with a declared schema alone would quietly fill a missing column with nulls.
     """
 
     def faults(name: str) -> list[str]:
-        found = dict(spark.read.parquet(table_path(folder, name)).dtypes)
+        path = table_path(folder, name if name in TABLES else feed_prefix + name)
+        found = dict(spark.read.parquet(path).dtypes)
         declared = {field.name: field.type.simpleString() for field in DECLARED[name].fields}
         return [
             f"{name}.{column} should be {wanted} but is {found.get(column, 'missing')}"

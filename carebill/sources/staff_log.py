@@ -12,6 +12,20 @@ from pyspark.sql import functions as F
 
 from carebill.schema import TABLES
 
+LOGGED_WITH_ARGUMENTS = {
+    "INSERT": ("invoice_items", "appointment_procedures", "invoices"),
+    "UPDATE": ("invoices", "appointments"),
+    "DELETE": ("appointments",),
+}
+
+
+def changing_statements(actions: DataFrame) -> DataFrame:
+    """The statements of all the kinds below, whole, so that those can still be picked from them."""
+    logged = F.lit(False)
+    for privilege, tables in LOGGED_WITH_ARGUMENTS.items():
+        logged |= (F.col("privilege") == privilege) & F.col("object_name").isin(*tables)
+    return actions.where(logged).selectExpr("action_id AS request_id", "*")
+
 
 def item_inserts(actions: DataFrame) -> DataFrame:
     """Invoice items that staff entered directly."""

@@ -1,12 +1,16 @@
 """A folder of Parquet datasets whose changes are published together or not at all.
 
-Data is only ever written to new folders. A small numbered manifest lists the paths that make up
+Data is only ever written to new folders. A small numbered manifest lists the folders that make up
 each dataset, and a job's last step is to add the next manifest. Until then readers see the
 previous version, so a job that stops part-way has changed nothing and can simply be run again::
 
     <root>/_versions/0000000007.json
     <root>/<dataset>/<unique name>/part-*.parquet
 
+An insert adds a folder. An edit writes the ranges of the dataset's first column that it touches to
+a new folder, and older folders are from then on read without those ranges. The store never looks
+at single files, so a folder may have any number of them, in any layout that Spark reads.
+
 Nothing in a store is overwritten or deleted. Jobs and streams of one application take turns at
 writing. Let one application write at a time: one that finds its version number taken fails with
 ``ConcurrentWriteError`` and publishes nothing.
@@ -16,36 +20,31 @@ from __future__ import annotations
 
 import json
 import logging
+import operator
 import threading
 import uuid
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from itertools import accumulate
-from urllib.parse import unquote
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carebill.filesystem import Location
+from carebill.operators.joins import union_all
 from carebill.operators.mutations import Change
+from carebill.operators.ranges import ALL_KEYS, LOWEST, KeyRanges
 from carebill.runtime import concurrently, estimated_bytes, scratch_scope
 from carebill.schema import TABLES
-from carebill.sources.files import no_rows, table_path
+from carebill.sources.files import no_rows, read_folders, table_path
 from carebill.tables import Tables
 
-# Below this size a dataset is rewritten whole, which costs less than finding the touched files.
-REWRITE_WHOLE_BYTES = 32 * 1024 * 1024
-
-# Once this many of the latest appends are below that size together, the next one merges them.
-MERGE_APPENDS = 16
-
 # From this size on, rows are written in ranges of their key. Less than this fills few files anyway.
 KEY_RANGES_BYTES = 4 * 1024**3
 
-Paths = tuple[str, ...]
-
 _log = logging.getLogger(__name__)
 
 # One lock per store, by which the jobs and streams of this application take turns.
@@ -56,25 +55,73 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer published first. Running the job again decides against its result."""
 
 
+@dataclass(frozen=True)
+class Folder:
+    """A path whose rows count if their key is in ``ranges``.
+
+    It is ``trimmed`` if it also has other rows, and ``flat`` if it has no partition folders.
+    """
+
+    path: str
+    ranges: KeyRanges = ALL_KEYS
+    trimmed: bool = False
+    flat: bool = True
+
+    def within(self, ranges: KeyRanges) -> Folder:
+        left = self.ranges & ranges
+        return replace(self, ranges=left, trimmed=self.trimmed or left != self.ranges)
+
+
 @dataclass(frozen=True)
 class Dataset:
-    """The Parquet files and folders that together hold a table, a report or a list of outcomes."""
+    """The folders that together hold a table, a report or a list of outcomes.
+
+    ``highest`` is the highest key that a change has ever brought.
+    """
 
     schema: StructType
-    paths: Paths = ()
+    folders: tuple[Folder, ...] = ()
+    highest: int = LOWEST
+
+    @property
+    def key(self) -> str:
+        return self.schema.names[0]
+
+    @property
+    def ranges(self) -> KeyRanges:
+        return reduce(operator.or_, (folder.ranges for folder in self.folders), KeyRanges())
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The rows of all paths, without looking into the files for their schema."""
-        if not self.paths:
-            return no_rows(spark, self.schema)
-        return spark.read.schema(self.schema).parquet(*self.paths)
+        """All rows. Flat folders with the same filter share a scan; each other has its own."""
+        scans = defaultdict(list)
+        for folder in self.folders:
+            ranges = folder.ranges if folder.trimmed else ALL_KEYS
+            scans[ranges, folder.flat or folder.path].append(folder.path)
+        parts = [
+            ranges.keep(read_folders(spark, self.schema, paths), self.key)
+            for (ranges, _), paths in scans.items()
+        ]
+        return union_all(parts) if parts else no_rows(spark, self.schema)
+
+    def within(self, ranges: KeyRanges) -> Dataset:
+        """The part whose keys are in ``ranges``."""
+        parts = (folder.within(ranges) for folder in self.folders)
+        return replace(self, folders=tuple(part for part in parts if part.ranges))
+
+    def plus(self, *folders: Folder) -> Dataset:
+        return replace(self, folders=self.folders + tuple(new for new in folders if new.ranges))
+
+    def written_since(self, earlier: Dataset) -> Dataset:
+        """The folders that an earlier version lacks. All that changed is within their ranges."""
+        known = {folder.path for folder in earlier.folders}
+        return replace(self, folders=tuple(new for new in self.folders if new.path not in known))
 
 
 class Snapshot:
     """One version of a store.
 
-    Beside its ``datasets`` it has the last id per table in ``counters``, the names of the closes
-    that it includes in ``runs``, and in ``batches`` how many micro-batches each report has had.
+    Beside its ``datasets`` it has the last id per table in ``counters``, the version that each
+    close published in ``runs``, and in ``batches`` how many micro-batches each report has had.
     """
 
     def __init__(self, store: Store, manifest: Mapping) -> None:
@@ -82,25 +129,31 @@ class Snapshot:
         self.spark = store.spark
         self.version: int = manifest.get("version", 0)
         self.counters: dict[str, int] = dict(manifest.get("counters", {}))
-        self.runs: list[str] = list(manifest.get("runs", []))
+        self.runs: dict[str, int] = dict(manifest.get("runs", {}))
         self.batches: dict[str, int] = dict(manifest.get("batches", {}))
         self.datasets = {name: Dataset(table.schema) for name, table in TABLES.items()}
         for name, entry in manifest.get("datasets", {}).items():
-            paths = [f"{store.root}/{path}" for path in entry["paths"]] + entry["attached"]
-            self.datasets[name] = Dataset(StructType.fromJson(entry["schema"]), tuple(paths))
+            schema, folders = StructType.fromJson(entry["schema"]), entry["folders"]
+            self.datasets[name] = Dataset(schema, (*map(self._folder, folders),), entry["highest"])
 
     def __contains__(self, name: str) -> bool:
         return name in self.datasets
 
     def has_files(self, name: str) -> bool:
         """Whether anything was ever written to a dataset."""
-        return name in self and bool(self.datasets[name].paths)
+        return name in self and bool(self.datasets[name].folders)
 
-    def read(self, name: str) -> DataFrame:
-        """A dataset as it is in this version."""
+    def read(self, name: str, ranges: KeyRanges = ALL_KEYS) -> DataFrame:
+        """A dataset as it is in this version, or some ranges of its first column."""
         if name not in self:
             raise KeyError(f"The store at {self.store.root} has no dataset {name!r}")
-        return self.datasets[name].read(self.spark)
+        return self.datasets[name].within(ranges).read(self.spark)
+
+    def added_since(self, earlier: Snapshot, name: str) -> DataFrame:
+        """The rows that were written to a dataset after an earlier version."""
+        dataset = self.datasets[name]
+        before = earlier.datasets.get(name, Dataset(dataset.schema))
+        return dataset.written_since(before).read(self.spark)
 
     def tables(self) -> Tables:
         """The nine tables as they are now. Later writes of a transaction don't show in them."""
@@ -109,23 +162,32 @@ class Snapshot:
 
     def manifest(self) -> dict:
         """Paths inside the store are kept relative to it, so the folder can be moved."""
-        inside = f"{self.store.root}/"
         datasets = {
             name: {
                 "schema": dataset.schema.jsonValue(),
-                "paths": [p.removeprefix(inside) for p in dataset.paths if p.startswith(inside)],
-                "attached": [p for p in dataset.paths if not p.startswith(inside)],
+                "folders": list(map(self._entry, dataset.folders)),
+                "highest": dataset.highest,
             }
             for name, dataset in self.datasets.items()
         }
         return {
             "version": self.version,
             "counters": dict(self.counters),
-            "runs": list(self.runs),
+            "runs": dict(self.runs),
             "batches": dict(self.batches),
             "datasets": datasets,
         }
 
+    def _entry(self, folder: Folder) -> dict:
+        path = folder.path.removeprefix(f"{self.store.root}/")
+        stated = {"path": path, "attached": path == folder.path, "ranges": folder.ranges.spans}
+        return vars(folder) | stated
+
+    def _folder(self, entry: Mapping) -> Folder:
+        path = entry["path"] if entry["attached"] else f"{self.store.root}/{entry['path']}"
+        ranges = KeyRanges(tuple(map(tuple, entry["ranges"])))
+        return Folder(path, ranges, entry["trimmed"], entry["flat"])
+
 
 class Transaction(Snapshot):
     """The next version of a store. It reads its own writes; nobody else does until it ends."""
@@ -141,17 +203,25 @@ class Transaction(Snapshot):
     def write(self, changes: Mapping[str, DataFrame | Change]) -> None:
         """Write several datasets at once. A DataFrame replaces its dataset as a whole."""
 
-        def write_one(name: str) -> Dataset:
+        def write_one(name: str) -> None:
             change = changes[name]
-            if isinstance(change, DataFrame):
-                return self._replace(name, change)
-            return self._apply(name, change) if name in self else self._replace(name, change.added)
+            (self._replace if isinstance(change, DataFrame) else self._apply)(name, change)
 
-        self.datasets.update(concurrently(self.spark, write_one, changes))
+        concurrently(self.spark, write_one, changes)
 
-    def write_partitioned(self, name: str, rows: DataFrame, column: str) -> None:
-        """Replace a dataset with one sub-folder per value of ``column``."""
-        self.datasets[name] = Dataset(rows.schema, (self.stage(name, rows, [column]),))
+    def write_ranges(self, name: str, ranges: KeyRanges, rows: DataFrame) -> None:
+        """Replace some ranges of a dataset's first column with ``rows``, which lie within them."""
+        if ranges:
+            dataset = self.datasets.get(name, Dataset(rows.schema))
+            rows = in_key_ranges(rows, like=dataset.within(ranges).read(self.spark))
+            written = Folder(self.stage(name, rows), ranges)
+            self.datasets[name] = replace(dataset.within(~ranges).plus(written), schema=rows.schema)
+
+    def write_partitioned(self, name: str, rows: DataFrame, column: str) -> str:
+        """Replace a dataset with one sub-folder per value of ``column``; return their parent."""
+        path = self.stage(name, rows, [column])
+        self.datasets[name] = Dataset(rows.schema, (Folder(path, flat=False),))
+        return path
 
     def clear(self, name: str, schema: StructType) -> None:
         """Replace a dataset with one that has no rows."""
@@ -163,48 +233,29 @@ class Transaction(Snapshot):
         rows.write.parquet(folder, partitionBy=list(partition_by) or None)
         return folder
 
-    def _replace(self, name: str, rows: DataFrame) -> Dataset:
-        if name in TABLES:
-            rows = in_key_ranges(rows, TABLES[name].key, like=self.read(name))
-        written = Dataset(rows.schema, (self.stage(name, rows),))
-        self._advance_counter(name, written)
-        return written
-
-    def _apply(self, name: str, change: Change) -> Dataset:
-        schema = self.datasets[name].schema
-        kept, rewritten = self._split(self.datasets[name], change)
-        before = Dataset(schema, rewritten).read(self.spark)
-        rows = change.apply(before)
-        if change.edit is not None:
-            rows = in_key_ranges(rows, change.touched.columns, like=before)
-        written = Dataset(schema, (self.stage(name, rows),))
-        if change.added is not None:
-            self._advance_counter(name, written)
-        return Dataset(schema, kept + written.paths)
-
-    def _split(self, dataset: Dataset, change: Change) -> tuple[Paths, Paths]:
-        """The paths that ``change`` leaves alone, and those that it needs rewritten.
+    def _replace(self, name: str, rows: DataFrame) -> None:
+        self.write_ranges(name, ALL_KEYS, rows)
+        if name in self.counters:
+            self._advance(name, KeyRanges.covering(self.read(name), TABLES[name].id_column))
 
-        The touched rows are found by a join on the cluster; only their file names are collected.
-        """
-        paths = dataset.paths
+    def _apply(self, name: str, change: Change) -> None:
+        dataset = self.datasets[name] if name in self else Dataset(change.added.schema)
         if change.edit is None:
-            older, latest = paths[:-MERGE_APPENDS], paths[-MERGE_APPENDS:]
-            piled_up = len(latest) == MERGE_APPENDS
-            merge = piled_up and _is_small(Dataset(dataset.schema, latest).read(self.spark))
-            return (older, latest) if merge else (paths, ())
-        stored = dataset.read(self.spark)
-        if not paths or _is_small(stored):
-            return (), paths
-        hits = change.touched_rows(stored.withColumn("_file", F.col("_metadata.file_path")))
-        touched = {_path_of(row["_file"]) for row in hits.select("_file").distinct().collect()}
-        untouched = set(map(_path_of, stored.inputFiles())) - touched
-        return tuple(sorted(untouched)), tuple(sorted(touched))
-
-    def _advance_counter(self, name: str, written: Dataset) -> None:
+            path = self.stage(name, change.apply(no_rows(self.spark, dataset.schema)))
+            written = read_folders(self.spark, dataset.schema, [path])
+            ranges = KeyRanges.covering(written, dataset.key)
+            self.datasets[name] = dataset.plus(Folder(path, ranges))
+        else:
+            ranges = KeyRanges.covering(change.keys(dataset.key), dataset.key)
+            self.write_ranges(name, ranges, change.apply(self.read(name, ranges)))
+        if change.added is not None:
+            self._advance(name, ranges)
+
+    def _advance(self, name: str, written: KeyRanges) -> None:
+        dataset = self.datasets[name]
+        self.datasets[name] = replace(dataset, highest=max(dataset.highest, written.highest))
         if name in self.counters:
-            highest = F.greatest(F.max(TABLES[name].id_column), F.lit(self.counters[name]))
-            self.counters[name] = written.read(self.spark).agg(highest).first()[0]
+            self.counters[name] = max(self.counters[name], written.highest)
 
 
 class Store:
@@ -216,7 +267,7 @@ class Store:
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The latest published version, or an earlier one."""
-        return Snapshot(self, self._read_manifest(version))
+        return Snapshot(self, self._read_manifest(self._latest() if version is None else version))
 
     def read(self, name: str) -> DataFrame:
         """A dataset as it is in the latest version."""
@@ -233,7 +284,7 @@ class Store:
         Intermediate results computed inside the block are gone after it; read from the store.
         """
         with _turns.setdefault(self.root, threading.RLock()), scratch_scope():
-            draft = Transaction(self, self._read_manifest())
+            draft = Transaction(self, self._read_manifest(self._latest()))
             before = draft.manifest()
             yield draft
             if draft.manifest() != before:
@@ -248,40 +299,28 @@ class Store:
             tx.attach(folder)
         return self
 
-    def obsolete_files(self, keep_versions: int = 1) -> list[str]:
-        """The data files that none of the latest versions uses, for an operator to clear away.
-
-        Ask only while no job is running or waiting to be resumed, as its files would be listed.
-        """
-        if keep_versions < 1:
-            raise ValueError("At least the latest version has to be kept")
-        latest = self.snapshot().version
-        used = {
-            path
-            for version in range(max(latest - keep_versions, 0) + 1, latest + 1)
-            for dataset in self.snapshot(version).datasets.values()
-            for path in dataset.paths
-        }
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = map(_path_of, listing.load(self.root).inputFiles())
-        return sorted(file for file in files if used.isdisjoint(_with_parents(file)))
-
     def _publish(self, draft: Transaction) -> None:
         draft.version += 1
-        target = Location(self.spark, self._manifest_path(draft.version))
-        if not target.create_text(json.dumps(draft.manifest())):
+        if not self._manifest(draft.version).create_text(json.dumps(draft.manifest())):
             raise ConcurrentWriteError(f"{self.root} already has version {draft.version}")
         _log.info("Published version %d of %s", draft.version, self.root)
 
-    def _manifest_path(self, version: int) -> str:
-        return f"{self.root}/_versions/{version:010}.json"
+    def _latest(self) -> int:
+        """Versions have no gaps, so the last is found by bisection, without listing them all."""
 
-    def _read_manifest(self, version: int | None = None) -> dict:
-        if version is None:
-            path = Location(self.spark, f"{self.root}/_versions/*.json").last_match()
-        else:
-            path = self._manifest_path(version)
-        return json.loads(Location(self.spark, path).read_text()) if path else {}
+        def is_missing(version: int) -> bool:
+            return not self._manifest(version).exists()
+
+        bound = 1
+        while not is_missing(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_missing) - 1
+
+    def _manifest(self, version: int) -> Location:
+        return Location(self.spark, f"{self.root}/_versions/{version:010}.json")
+
+    def _read_manifest(self, version: int) -> dict:
+        return json.loads(self._manifest(version).read_text()) if version else {}
 
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:
@@ -289,32 +328,21 @@ def open_tables(spark: SparkSession, folder: str) -> Tables:
     return _contents(spark, folder).tables()
 
 
-def in_key_ranges(rows: DataFrame, key: Sequence[str], like: DataFrame) -> DataFrame:
-    """``rows`` with one range of ``key`` per file, if they come from a large table ``like``.
+def in_key_ranges(rows: DataFrame, like: DataFrame) -> DataFrame:
+    """``rows`` with one range of the first column per file, if they come from a large ``like``.
 
-    A join scatters neighbouring keys over all files. The next change would then have to rewrite
-    them all, even if it only concerns recent rows, and no scan could skip any.
+    A join scatters neighbouring keys over all files, of which a scan could then skip none.
     """
-    return rows.repartitionByRange(*key) if estimated_bytes(like) > KEY_RANGES_BYTES else rows
-
-
-def _is_small(stored: DataFrame) -> bool:
-    return estimated_bytes(stored) <= REWRITE_WHOLE_BYTES
+    if estimated_bytes(like) <= KEY_RANGES_BYTES:
+        return rows
+    # The second column spreads a hot key.
+    return rows.repartitionByRange(*rows.columns[:2]).sortWithinPartitions(rows.columns[0])
 
 
 def _contents(spark: SparkSession, folder: str) -> Snapshot:
     snapshot = Store(spark, folder).snapshot()
     if not snapshot.version:
         for name, table in TABLES.items():
-            path = table_path(snapshot.store.root, name)
-            snapshot.datasets[name] = Dataset(table.schema, (path,))
+            given = Folder(table_path(snapshot.store.root, name), flat=False)
+            snapshot.datasets[name] = Dataset(table.schema, (given,))
     return snapshot
-
-
-def _with_parents(path: str) -> Iterator[str]:
-    return accumulate(path.split("/"), lambda parent, name: f"{parent}/{name}")
-
-
-def _path_of(uri: str) -> str:
-    """Spark reports files as URIs, with or without an empty host; manifests hold plain paths."""
-    return unquote(uri).replace(":///", ":/", 1)

@@ -13,16 +13,14 @@ from carebill.filesystem import Location
 from carebill.runtime import concurrently, scratch_folder, scratch_scope
 from carebill.schema import DECLARED
 
-MAX_BATCH_BYTES = 64 * 1024**3
 
+def read_inbox(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The Parquet files that appear below ``folder``, as rows of a declared feed.
 
-def read_inbox(
-    spark: SparkSession, folder: str, name: str, max_batch_bytes: int | None = MAX_BATCH_BYTES
-) -> DataFrame:
-    """The Parquet files that appear below ``folder``, oldest first, as rows of a declared feed."""
+    A micro-batch takes all files that are waiting. Cutting them by size or age could put a request
+    after one with a higher number, and so change which of them wins.
+    """
     reader = spark.readStream.schema(DECLARED[name].schema).option("recursiveFileLookup", True)
-    if max_batch_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(str(folder))
 
 
@@ -48,7 +46,7 @@ def replay(
         work = scratch_folder(spark, "replay")
         concurrently(spark, lambda n: parts[n].write.parquet(f"{work}/waiting/{n}"), numbers)
         Location(spark, f"{work}/inbox").make_folder()
-        inbox = read_inbox(spark, f"{work}/inbox", name, max_batch_bytes=None)
+        inbox = read_inbox(spark, f"{work}/inbox", name)
         query = job(inbox, f"{work}/checkpoint").start()
         try:
             for number in numbers:

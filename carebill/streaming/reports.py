@@ -11,11 +11,12 @@ from carebill.access.policy import PRACTICE_POLICY, Policy
 from carebill.commands.base import REQUEST_ID
 from carebill.functions.money import total
 from carebill.functions.status import has_allowed_status
-from carebill.operators.joins import lookup
+from carebill.operators.joins import lookup, narrow
 from carebill.operators.mutations import Change, append, last_per_key, update_rows
 from carebill.reports.appointments import agenda
 from carebill.reports.billing import MONTH_KEY, invoice_months, monthly_billing
 from carebill.reports.schedule import booking_demand
+from carebill.runtime import materialize
 from carebill.sources import staff_log
 from carebill.sources.store import Snapshot, Store, Transaction, in_key_ranges
 from carebill.streaming.feeds import each_batch
@@ -30,18 +31,18 @@ BOOKING_DEMAND = "booking_demand"
 def stream_agenda(store: Store, actions: DataFrame, checkpoint: str) -> DataStreamWriter:
     """Keep ``live_agenda`` current with the status updates in the staff log.
 
-    Each row remembers the update that set its status, and only a later one can replace it. The
-    files hold ranges of ids, so updates to recent appointments leave the old files alone.
+    Each row remembers the update that set its status, and only a later one can replace it. A
+    batch rewrites only the ranges of ids that it names.
     """
     key = ["appointment_id"]
     with store.transaction() as tx:
         if LIVE_AGENDA not in tx:
             rows = agenda(tx.tables()).withColumn(REQUEST_ID, F.lit(None).cast("bigint"))
-            tx.write({LIVE_AGENDA: in_key_ranges(rows, key, like=tx.read("appointments"))})
+            tx.write({LIVE_AGENDA: in_key_ranges(rows, like=tx.read("appointments"))})
 
     def merge(updates: DataFrame, _: int) -> None:
-        latest = last_per_key(updates, key, REQUEST_ID)
         with store.transaction() as tx:
+            latest = materialize(last_per_key(updates.dropna(subset=key), key, REQUEST_ID))
             tx.write({LIVE_AGENDA: update_rows(latest, key, newer=REQUEST_ID)})
 
     updates = staff_log.status_updates(actions, "appointments")
@@ -77,7 +78,7 @@ class _HourlyAccess(RunningReport):
     row_id = "action_id"
 
     def increments(self, before: Snapshot, rows: DataFrame) -> DataFrame:
-        return access_by_hour(rows)
+        return access_by_hour(rows).select(*self.key, "action_count", "denied_count")
 
 
 class _BookingDemand(RunningReport):
@@ -101,7 +102,8 @@ class _MonthlyBilling(RunningReport):
 
     def increments(self, before: Snapshot, rows: DataFrame) -> DataFrame:
         named = rows.select("appointment_id").distinct()
-        earlier = lookup(before.read(self.counted), named, named.columns, "left_semi")
+        in_range = narrow(before.read(self.counted), rows, named.columns)
+        earlier = lookup(in_range, named, named.columns, "left_semi")
         first_time = F.when(F.isnull("counted"), F.col("appointment_id"))
         return (
             rows.unionByName(earlier.withColumn("counted", F.lit(True)), allowMissingColumns=True)
@@ -121,4 +123,4 @@ class _MonthlyBilling(RunningReport):
     def start_from_zero(self, tx: Transaction, nothing: DataFrame) -> None:
         unbilled = tx.tables().replace(invoice_items=nothing)
         tx.write({self.name: monthly_billing(unbilled).drop("insurer")})
-        tx.clear(self.counted, nothing.select("invoice_id", "appointment_id").schema)
+        tx.clear(self.counted, nothing.select("appointment_id", "invoice_id").schema)

@@ -1,7 +1,8 @@
 """Booking, billing and admitting items continuously.
 
 Requests must first arrive in ``request_id`` order; repeats may come at any time. The result then
-equals that of one batch run, whatever the batch boundaries.
+equals that of one batch run, whatever the batch boundaries. One that first comes after a higher
+number was decided still runs, and is listed in the command's ``<name>_late`` dataset.
 
 These streams keep no state of their own. A request is new if the store has no outcome for it, so
 streams and batch jobs can share a queue, and even a lost checkpoint does no harm.
@@ -17,6 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from carebill.plans.queues import QUEUES, Queue
 from carebill.plans.requests import apply_requests
+from carebill.plans.upkeep import align_counters
 from carebill.sources.store import Store
 from carebill.streaming.feeds import each_batch
 
@@ -50,4 +52,6 @@ def stream_queue(
     def apply(requests: DataFrame, _: int) -> None:
         apply_requests(store, queue.command(clock()), requests)
 
+    # Without counters, every batch would scan for the highest id.
+    align_counters(store)
     return each_batch(queue.pick(feed), checkpoint, apply)

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from carebill.operators.mutations import Change, add_to_sums
+from carebill.operators.mutations import Change, add_to_sums, append
+from carebill.plans.requests import first_deliveries
 from carebill.runtime import materialize
 from carebill.sources.files import no_rows
 from carebill.sources.store import Snapshot, Store, Transaction
@@ -20,12 +20,10 @@ from carebill.streaming.feeds import each_batch
 class RunningReport(ABC):
     """The dataset ``name``, with sums per ``key`` over all rows that a stream has brought.
 
-    Spark's state store drops repeated deliveries, which are exact copies with the same ``row_id``.
-    It has no watermark, because rows count however late they are, so give it the RocksDB provider
-    as ``build_session`` does. Joins and sums run per micro-batch, where adaptive execution can
-    split hot keys as it can't in a stateful plan.
-
-    A report belongs to its checkpoint: a stream that begins with a new one counts from zero.
+    Repeated deliveries have the same ``row_id``. The ids that were counted are the only state, and
+    are published together with the sums, so neither a replay nor a new checkpoint counts a row
+    twice. They never expire, because rows count however late they are. A batch reads only the ids
+    within its own ranges, and rewrites only the ranges of the first ``key`` column that it has.
     """
 
     name: str
@@ -34,11 +32,11 @@ class RunningReport(ABC):
 
     @abstractmethod
     def increments(self, before: Snapshot, rows: DataFrame) -> DataFrame:
-        """What ``rows``, none of which was counted ``before``, add to the report."""
+        """What ``rows``, none of which was counted ``before``, add to the report, keys first."""
 
     def changes(self, before: Snapshot, rows: DataFrame) -> dict[str, Change]:
         """All that ``rows`` change in the store."""
-        return {self.name: add_to_sums(self.increments(before, rows), self.key)}
+        return {self.name: add_to_sums(materialize(self.increments(before, rows)), self.key)}
 
     def start_from_zero(self, tx: Transaction, nothing: DataFrame) -> None:
         """Store the report as it is before the first row. ``nothing`` has the rows' columns."""
@@ -46,38 +44,17 @@ class RunningReport(ABC):
 
     def follow(self, store: Store, stream: DataFrame, checkpoint: str) -> DataStreamWriter:
         """A writer that keeps the report current with ``stream``."""
-        rows = _first_deliveries(stream).drop(self.row_id)
         with store.transaction() as tx:
             if self.name not in tx:
-                self.start_from_zero(tx, no_rows(tx.spark, rows.schema))
-        return each_batch(rows, checkpoint, partial(self._add_batch, store)).outputMode("update")
+                self.start_from_zero(tx, no_rows(tx.spark, stream.schema))
+        return each_batch(stream, checkpoint, partial(self._add_batch, store))
 
     def _add_batch(self, store: Store, batch: DataFrame, number: int) -> None:
+        seen = f"{self.name}_seen"
         with store.transaction() as tx:
-            # Even a replayed batch has to be read to its end, as that is what saves its state.
-            rows = materialize(batch, tx.spark)
             added = tx.batches.get(self.name, 0)
             if number > added:
                 raise ValueError(f"{self.name} lacks batch {added}; begin with a new checkpoint")
-            if number == 0 and added:
-                self.start_from_zero(tx, no_rows(tx.spark, rows.schema))
-            elif number < added:
-                return
-            tx.write(self.changes(tx, rows))
+            rows = first_deliveries(tx, seen, materialize(batch, tx.spark), self.row_id)
+            tx.write(self.changes(tx, rows) | {seen: append(rows.select(self.row_id))})
             tx.batches[self.name] = number + 1
-
-
-def _first_deliveries(stream: DataFrame) -> DataFrame:
-    """In update mode, each distinct row once: in the micro-batch that brings it first.
-
-    A streaming ``dropDuplicates`` would send all copies of a row to one task, while an aggregate
-    merges them before the shuffle. In a stream, the current time is that of the micro-batch.
-    """
-    in_one_batch = F.min("_batch_time") == F.max("_batch_time")
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg(in_one_batch.alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )

@@ -8,6 +8,8 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+from carebill.queries.trial import NEXT_FEEDS
+from carebill.schema import FEEDS
 from tests.practice import NOW
 
 NAMES = ["Ada", "ada", "Ada ", "José", "José", "", "🙂" * 100, "x" * 100 + "  ", "y" * 101]
@@ -76,7 +78,17 @@ OMITTED = [[], ["quantity"], ["amount", "status"], ["issued_on", None], ["total"
 
 
 def make_rows(seed):
-    """Rows for all tables and feeds. References reach a little beyond the ids that exist."""
+    """Rows for all tables and two deliveries of the feeds.
+
+    The second has numbers of the first with other contents, lower new ones and higher new ones.
+    """
+    rows = _one_delivery(seed, range(2**40, 2**40 + 7000, 7))
+    later = _one_delivery(-seed - 1, range(2**40 + 1001, 2**40 + 11_001, 10))
+    return rows | {NEXT_FEEDS + name: later[name] for name in FEEDS}
+
+
+def _one_delivery(seed, arrivals):
+    """References reach a little beyond the ids that exist."""
     chance = random.Random(seed)
 
     def any_of(values):
@@ -95,7 +107,6 @@ def make_rows(seed):
     sizes = [0, 1, 1, 1, 2, 2, 3, 3, 4]
     patients, doctors, insurers, procedures = range(-1, 22), range(1, 10), range(1, 9), range(1, 8)
     visits, invoices, quantities = range(1, 400), range(1, 37), [-1, 0, 1, 1, 2, 2**31 - 1]
-    arrivals = range(2**40, 2**40 + 7000, 7)
     times = FUTURE + UNBOOKABLE
     tax_ids = [*map(str, range(30)), "1.2", "1-2 ", "", "none", "١٢", "9" * 15]
     phones = ["(0) 11", "011", "12", "no phone", "3" * 21]

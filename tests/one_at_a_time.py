@@ -59,6 +59,7 @@ class Practice:
             setattr(self, name, {})
             for row in sorted(rows.get(name, []), key=lambda row: row[0]):
                 self.put(name, *row)
+        self.last_ids = {name: max(getattr(self, name), default=1) for name in DECLARED}
 
     def put(self, name, *values):
         key = values[0] if DECLARED[name].id_column else values[:2]
@@ -67,7 +68,8 @@ class Practice:
         return key
 
     def add(self, name, *values):
-        return self.put(name, max(getattr(self, name), default=1) + 1, *values)
+        self.last_ids[name] += 1
+        return self.put(name, self.last_ids[name], *values)
 
     def rows(self, name):
         return [tuple(vars(row).values()) for row in getattr(self, name).values()]
@@ -107,7 +109,7 @@ class Practice:
         refuse_if(not 7 <= time.hour < 19, "OUTSIDE_HOURS")
         refuse_if(time.minute % 30, "OFF_GRID")
         refuse_if((doctor, time) in self.held_slots(), "SLOT_TAKEN")
-        self.add("appointments", patient, doctor, time, "SCHEDULED", request.note)
+        return self.add("appointments", patient, doctor, time, "SCHEDULED", request.note)
 
     def offers(self):
         """``(request_id, offered_at)`` for the booking requests that lose their slot."""
@@ -144,6 +146,7 @@ class Practice:
             refuse_if(price is None, "UNKNOWN_PROCEDURE")
             amount += price * quantity
             refuse_if(abs(amount) > Decimal("99999999.99"), "AMOUNT_OVERFLOW")
+        refuse_if(amount < 0, "NEGATIVE_AMOUNT")
         return amount
 
     def invoice_of(self, insurer):
@@ -170,7 +173,7 @@ class Practice:
         visit.status = "COMPLETED"
         for line in elements:
             self.put("appointment_procedures", key, *line)
-        self.charge(self.invoice_of(insurer), key, amount)
+        return self.charge(self.invoice_of(insurer), key, amount)
 
     def admit(self, item):
         visit = self.appointments.get(item.appointment_id)
@@ -178,11 +181,12 @@ class Practice:
         refuse_if(None in (item.invoice_id, item.amount) or item.amount < 0, "INVALID_ITEM")
         refuse_if(self.is_billed(item.appointment_id), "ALREADY_BILLED")
         refuse_if(item.invoice_id not in self.invoices, "UNKNOWN_INVOICE")
-        self.charge(item.invoice_id, item.appointment_id, item.amount)
+        return self.charge(item.invoice_id, item.appointment_id, item.amount)
 
     def charge(self, invoice_id, appointment_id, amount):
-        self.add("invoice_items", invoice_id, appointment_id, amount)
+        item_id = self.add("invoice_items", invoice_id, appointment_id, amount)
         self.resum(invoice_id)
+        return item_id
 
     def delete(self, request):
         key = request.appointment_id
@@ -192,6 +196,59 @@ class Practice:
             refuse_if(has_lines or self.is_billed(key), "REFERENCED")
             del self.appointments[key]
 
+    def set_status(self, update):
+        visit = self.appointments.get(update.appointment_id)
+        refuse_if(visit is None, "NOT_FOUND")
+        refuse_if(update.status not in (None, "SCHEDULED", "COMPLETED", "CANCELLED"), "INVALID")
+        slot = visit.doctor_id, visit.starts_at
+        if update.status == "SCHEDULED" != visit.status and None not in slot:
+            refuse_if(slot in self.held_slots(), "SLOT_TAKEN")
+        visit.status = update.status
+
+    def settle(self, update):
+        refuse_if(update.invoice_id not in self.invoices, "NOT_FOUND")
+        refuse_if(update.status not in (None, "PENDING", "PAID", "CANCELLED"), "INVALID")
+        self.invoices[update.invoice_id].status = update.status
+
+    def open_invoice(self, given):
+        defaults = {"issued_on": self.now.date(), "amount": 0, "status": "PENDING"}
+        values = [defaults[n] if n in (given.omitted or ()) else vars(given)[n] for n in defaults]
+        refuse_if(given.insurer_id not in self.insurers, "INVALID")
+        refuse_if(values[-1] not in (None, "PENDING", "PAID", "CANCELLED"), "INVALID")
+        return self.add("invoices", given.insurer_id, *values)
+
+    def enter_line(self, line):
+        quantity = 1 if "quantity" in (line.omitted or ()) else line.quantity
+        refuse_if(line.appointment_id not in self.appointments, "INVALID")
+        refuse_if(line.procedure_id not in self.price_list, "INVALID")
+        refuse_if(quantity is not None and quantity < 1, "INVALID")
+        self.put("appointment_procedures", line.appointment_id, line.procedure_id, quantity)
+
+    def delete_known(self, request):
+        refuse_if(request.appointment_id not in self.appointments, "NOT_FOUND")
+        self.delete(request)
+
+    def apply_log(self):
+        """``(action_id, outcome, new_id)`` for the statements that change tables."""
+        kinds = {
+            ("INSERT", "invoice_items"): (self.admit, "billing"),
+            ("INSERT", "appointment_procedures"): (self.enter_line, "billing"),
+            ("INSERT", "invoices"): (self.open_invoice, "billing"),
+            ("UPDATE", "invoices"): (self.settle, "billing"),
+            ("UPDATE", "appointments"): (self.set_status, "front_desk"),
+            ("DELETE", "appointments"): (self.delete_known, "admin"),
+        }
+        outcomes = []
+        for number, action in self.staff_actions.items():
+            if kind := kinds.get((action.privilege, action.object_name)):
+                handle, role = kind
+                try:
+                    refuse_if({role, "admin"}.isdisjoint(action.user_roles or ()), "DENIED")
+                    outcomes.append((number, "APPLIED", handle(action)))
+                except Refused as refusal:
+                    outcomes.append((number, str(refusal), None))
+        return outcomes
+
     def close(self):
         self.run(self.book, self.booking_requests)
         self.run(self.bill, self.billing_requests)

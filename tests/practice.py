@@ -3,6 +3,8 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+from carebill.schema import FEEDS
+
 NOW = datetime(2026, 3, 25, 12)
 
 ROWS = {
@@ -35,3 +37,10 @@ ROWS = {
     ],
     "invoice_items": [(1, 1, 1, Decimal("180.00"))],
 }
+
+
+def statement(action_id, privilege, object_name, **values):
+    """A row of the staff log, by default from an administrator."""
+    named = {"action_id": action_id, "privilege": privilege, "object_name": object_name}
+    row = {"logged_at": NOW, "user_name": "kim", "user_roles": ["admin"]} | named | values
+    return tuple(map(row.get, FEEDS["staff_actions"].columns))

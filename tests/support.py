@@ -9,7 +9,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from carebill import from_rows
-from carebill.schema import DECLARED
+from carebill.queries.trial import NEXT_FEEDS
+from carebill.schema import DECLARED, FEEDS
+
+# Each file of an input folder, with the table or feed that it holds.
+FILES = {name: name for name in DECLARED} | {NEXT_FEEDS + name: name for name in FEEDS}
 
 
 def arrow_table(schema, rows):
@@ -28,13 +32,18 @@ def write_file(path, name, rows):
     pq.write_table(arrow_table(DECLARED[name].schema, rows), path)
 
 
-def write_folder(folder, rows):
+def write_folder(folder, rows, without=()):
     """Write all tables and feeds, empty unless ``rows`` has some for them."""
-    for name in DECLARED:
-        write_file(folder / f"{name}.parquet", name, rows.get(name, []))
+    for file in FILES.keys() - without:
+        write_file(folder / f"{file}.parquet", FILES[file], rows.get(file, []))
     return str(folder)
 
 
+def rows_in(folder):
+    """The rows of all tables and feeds in a folder."""
+    return {file: listed(pq.read_table(f"{folder}/{file}.parquet")) for file in FILES}
+
+
 def with_tables(db, **rows):
     """``db`` with some tables replaced by literal rows."""
     spark = db.patients.sparkSession

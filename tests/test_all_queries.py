@@ -14,13 +14,27 @@ from tests.support import bag, duck, write_folder
 QUERIES = all_queries()
 
 # These have tests of their own, against a brute-force version or an error bound.
-WITHOUT_SQL = {"rebook_taken_slots"} | {n for n in QUERIES if hasattr(estimates, n)}
+WITHOUT_SQL = {"rebook_taken_slots", "second_daily_close", "apply_staff_actions"}
+WITHOUT_SQL |= {name for name in QUERIES if hasattr(estimates, name)}
+
+# One query for each way in which jobs edit, append to and stream into the tables.
+CHANGING = [
+    "booking_appointments",
+    "billing_invoices",
+    "settle_invoices",
+    "append_with_defaults",
+    "update_appointment_status",
+    "monthly_billing_snapshot",
+    "merge_duplicate_patients",
+    "daily_close",
+    "stream_bookings",
+    "stream_invoice_totals",
+]
 
 # With these sizes at zero, tiny tables take the paths that are meant for large ones.
 SIZE_LIMITS = (
     "carebill.operators.joins.MASKED_IDS_BYTES",
     "carebill.sources.store.KEY_RANGES_BYTES",
-    "carebill.sources.store.REWRITE_WHOLE_BYTES",
 )
 
 # Cross joins, row-at-a-time Python, and sorts or windows that take all rows in one task.
@@ -72,16 +86,32 @@ def run(request, spark, sample_data, awkward_folder, tmp_path_factory):
     return SimpleNamespace(folder=folder, results=results, plans=plans)
 
 
-@pytest.mark.parametrize("query", [name for name in QUERIES if name not in WITHOUT_SQL])
-def test_query_equals_its_sql(run, query):
+def assert_equals_sql(found, query, folder):
     definitions = importlib.import_module(f"{QUERIES[query].__module__}_sql")
-    expected = duck(run.folder).sql(getattr(definitions, query.upper())).to_arrow_table()
-    found = run.results[query].result()
+    expected = duck(folder).sql(getattr(definitions, query.upper())).to_arrow_table()
     assert found.schema.names == expected.schema.names
     assert found.schema.types == expected.schema.types
     assert bag(found) == bag(expected)
 
 
+@pytest.mark.parametrize("query", [name for name in QUERIES if name not in WITHOUT_SQL])
+def test_query_equals_its_sql(run, query):
+    assert_equals_sql(run.results[query].result(), query, run.folder)
+
+
+def test_partitioned_tables_give_the_same_rows_as_flat_ones(
+    spark, tmp_path, awkward_folder, awkward_rows, awkward_db
+):
+    folder = write_folder(tmp_path, awkward_rows, without={"invoices", "appointments"})
+    awkward_db.invoices.write.parquet(f"{folder}/invoices.parquet", partitionBy="status")
+    monthly = awkward_db.appointments.selectExpr("*", "trunc(starts_at, 'month') AS month")
+    monthly.write.parquet(f"{folder}/appointments.parquet", partitionBy="month")
+    with ThreadPoolExecutor(6) as pool:
+        results = pool.map(lambda query: QUERIES[query](spark, folder).toArrow(), CHANGING)
+    for query, found in zip(CHANGING, results, strict=True):
+        assert_equals_sql(found, query, awkward_folder)
+
+
 @pytest.mark.parametrize("query", sorted(WITHOUT_SQL))
 def test_other_queries_run_and_repeat_no_row(run, query):
     assert set(bag(run.results[query].result()).values()) <= {1}

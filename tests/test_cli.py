@@ -27,6 +27,7 @@ def test_from_load_to_export(tmp_path, capsys):
     assert run("apply", "bookings", given, store, now) == 0
     assert run("stream", "bookings", inbox, store, tmp_path / "checkpoint", now, "--once") == 0
     assert run("catch-up", store, now) == 0
+    assert run("merge-patients", store) == 0
     assert run("compact", store, "appointments") == 0
 
     run("sql", store, "SELECT request_id, reason FROM booking_outcomes", "--out", tmp_path / "sql")
@@ -37,7 +38,7 @@ def test_from_load_to_export(tmp_path, capsys):
     assert pq.read_table(tmp_path / "export" / "appointments.parquet").num_rows == 5
 
     capsys.readouterr()
-    run("obsolete", store, "--keep", 1)
+    run("folders", store)
     assert "/appointments/" in capsys.readouterr().out
 
 

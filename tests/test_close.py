@@ -13,11 +13,15 @@ from carebill import (
     monthly_billing,
     read_table,
 )
+from carebill.queries.storage import second_daily_close
+from carebill.queries.trial import NEXT_CLOCK, NEXT_FEEDS
 from carebill.schema import FEEDS, TABLES
-from tests.one_at_a_time import Practice
-from tests.practice import NOW, ROWS
+from tests.one_at_a_time import Practice, Refused, refuse_if
+from tests.practice import NOW, ROWS, statement
 from tests.support import assert_same_tables, bag, listed, reasons, write_folder
 
+DELETION = "DELETE", "appointments"
+
 
 def stop(*_):
     raise InterruptedError
@@ -44,7 +48,8 @@ def test_a_stopped_close_resumes_without_deciding_twice(
     assert bag(store.read("agenda")) == bag(agenda(store.tables()))
     assert bag(store.read("monthly_billing")) == bag(monthly_billing(store.tables()))
     assert store.read("billing_outcomes").count() == len(model.billing_requests)
-    assert not any(entry["attached"] for entry in store.snapshot().manifest()["datasets"].values())
+    folders = [one for dataset in store.snapshot().datasets.values() for one in dataset.folders]
+    assert all(folder.path.startswith(store.root) for folder in folders)
 
 
 def test_the_next_close_continues_from_the_last(spark, tmp_path):
@@ -60,12 +65,68 @@ def test_the_next_close_continues_from_the_last(spark, tmp_path):
     assert reasons(store.read("billing_outcomes")) == [None]
     assert dict(listed(store.read("agenda"), "appointment_id", "status"))[4] == "COMPLETED"
     assert dict(listed(store.read("invoices"), "invoice_id", "total")) == {1: 260, 2: 0}
+    assert bag(store.read("agenda")) == bag(agenda(store.tables()))
+    assert store.snapshot().added_since(store.snapshot(1), "agenda").count() == 1
+
+
+def second_close(rows):
+    """The outcomes of the next feeds, one request at a time."""
+    model = Practice(rows, NOW)
+    model.close()
+    model.now = NEXT_CLOCK
+    later = Practice({name: rows[NEXT_FEEDS + name] for name in FEEDS}, NEXT_CLOCK)
+    items, deleted = later.statements("INSERT", "invoice_items"), set()
+
+    def delete(request):
+        if request.appointment_id not in deleted:
+            model.delete_known(request)
+            deleted.add(request.appointment_id)
+        raise Refused("DELETED")
+
+    decided = []
+    for job, handle, requests, earlier in [
+        ("book_appointments", model.book, later.booking_requests, model.booking_requests),
+        ("complete_and_bill", model.bill, later.billing_requests, model.billing_requests),
+        ("admit_invoice_items", model.admit, items, model.staff_actions),
+        ("delete_appointments", delete, later.statements(*DELETION), model.staff_actions),
+    ]:
+        for number, request in requests.items():
+            try:
+                refuse_if(number in earlier, "REPEAT")
+                decided.append((job, number, "ACCEPTED", handle(request)))
+            except Refused as refusal:
+                decided.append((job, number, str(refusal), None))
+    for job, number, outcome, new_id in decided:
+        if new_id is None or job == "book_appointments":
+            yield job, number, outcome, new_id, None, None, None, None
+        else:
+            item = model.invoice_items[new_id]
+            charge = item.invoice_id, item.amount, model.invoices[item.invoice_id].total
+            yield job, number, outcome, item.appointment_id, new_id, *charge
+
+
+def test_a_second_close_skips_repeats_and_bills_into_the_new_month(
+    spark, awkward_folder, awkward_rows
+):
+    assert bag(second_daily_close(spark, awkward_folder)) == bag([*second_close(awkward_rows)])
+
+
+def test_the_id_of_an_appointment_that_one_close_books_and_deletes_stays_used(spark, tmp_path):
+    wish = (NOW, 2, 1, datetime(2026, 12, 1, 9), None)
+    feeds = {
+        "booking_requests": [(5, *wish)],
+        "staff_actions": [statement(1, *DELETION, appointment_id=4)],
+        "next_booking_requests": [(5, *wish), (2, *wish)],
+    }
+    found = second_daily_close(spark, write_folder(tmp_path, ROWS | feeds))
+    told = listed(found, "request_id", "outcome", "appointment_id")
+    assert sorted(told) == [(2, "ACCEPTED", 5), (5, "REPEAT", None)]
 
 
-def test_a_close_changes_a_loaded_store_file_by_file(
-    spark, tmp_path, sample_data, monkeypatch, many_partitions
+def test_a_close_changes_a_loaded_store_through_a_working_set(
+    spark, tmp_path, sample_data, monkeypatch, configure
 ):
-    monkeypatch.setattr("carebill.sources.store.REWRITE_WHOLE_BYTES", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
     monkeypatch.setattr("carebill.sources.store.KEY_RANGES_BYTES", 0)
     given, books = str(sample_data / "sf0.001"), str(tmp_path)
     initial_load(spark, given, books)
@@ -76,6 +137,5 @@ def test_a_close_changes_a_loaded_store_file_by_file(
     closed = daily_close(spark, given, books, NOW).snapshot()
     model.close()
     assert_same_tables(closed.tables(), model)
-    lines_before, lines_after = (one.read("appointment_procedures") for one in (loaded, closed))
-    assert set(lines_before.inputFiles()) - set(lines_after.inputFiles())
+    assert [one.trimmed for one in closed.datasets["appointments"].folders] == [True, False]
     assert closed.datasets["patients"] == loaded.datasets["patients"]

@@ -68,6 +68,13 @@ def test_the_last_valid_update_wins_and_other_columns_stay(db):
     assert sorted(listed(after.patients)) == [(1, name, "900-07", born, "555-0112", email), *others]
 
 
+def test_a_row_does_not_collide_with_its_own_new_unique_value(db):
+    rows = [(2, "900-07", "111"), (2, "900-07", "222"), (3, "900-07", "333")]
+    after, outcomes = update(db, "patients", ["patient_id", "tax_id", "phone"], rows)
+    assert reasons(outcomes) == [None, None, "check_unique:tax_id"]
+    assert dict(listed(after.patients, "patient_id", "phone"))[2] == "222"
+
+
 def test_a_scheduled_appointment_can_only_move_to_a_free_slot(db):
     held, free = datetime(2026, 3, 25, 10), datetime(2026, 3, 26, 10)
     cases = [

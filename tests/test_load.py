@@ -1,4 +1,12 @@
-from carebill import Store, audit, from_rows, initial_load, load_rows, monthly_billing
+from carebill import (
+    Store,
+    audit,
+    from_rows,
+    initial_load,
+    load_outcomes,
+    load_rows,
+    monthly_billing,
+)
 from carebill.queries.trial import after_queue
 from carebill.reports.reconciliation import invoice_total_drift
 from carebill.schema import TABLES
@@ -54,6 +62,30 @@ def test_literal_rows_load_beside_stored_ones_and_rejections_cascade(spark, stor
     assert rejected == [(8, "check_foreign_keys:doctor_id")]
 
 
+def test_a_later_load_gates_items_and_sums_only_their_invoices(spark, store):
+    offered = {
+        "appointments": [(n, 1, 1, NOW, "COMPLETED", None) for n in (1, 4)],
+        "invoices": [(3, 1, NOW.date(), 77, None)],
+        "invoice_items": [
+            (1, 2, 4, 5),
+            (2, 2, 2, -5),
+            (3, 2, 4, -5),
+            (4, 9, 1, 5),
+            (5, 9, 4, 5),
+            (6, 2, 4, 5),
+            (7, 2, 4, 5),
+        ],
+    }
+    load_rows(store, {name: from_rows(spark, name, rows) for name, rows in offered.items()})
+    kinds = ["NOT_COMPLETED", "INVALID_ROW", "DUPLICATE", "UNKNOWN_REFERENCE", None, "DUPLICATE"]
+    assert bag(load_outcomes(store.snapshot())) == bag(
+        [("appointments", "4", None), ("invoices", "3", None)]
+        + [("invoice_items", key, kind) for key, kind in zip("234567", kinds, strict=True)]
+    )
+    assert dict(listed(store.read("invoices"), "invoice_id", "total")) == {1: 0, 2: 5, 3: 77}
+    assert store.snapshot().counters["invoice_items"] == 6
+
+
 def test_refused_staff_statements_are_quarantined_whole(spark, awkward_folder):
     after = after_queue(spark, awkward_folder, "invoice-statuses")
     refused = after.read("invoices_status_quarantine")

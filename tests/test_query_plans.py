@@ -1,14 +1,18 @@
 """The physical plans have the shape that large tables need."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from carebill import appointments_on, completed_by_insurer, monthly_billing, register_functions
 from carebill.commands.base import without_repeats
+from carebill.commands.invoices import update_invoice_totals
 from carebill.commands.pricing import quote_requests
 from carebill.operators.joins import flag, lookup, narrow
+from carebill.queries import all_queries
 from carebill.reports.estimates import audit_sample_items
 from carebill.runtime import materialize
 from carebill.sources.files import read_table
@@ -75,11 +79,48 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_key_where_a_plain_join_does_not
     assert largest_task(lookup(rows, sizes, ["k"])) < 6_000
 
 
-def test_a_table_is_narrowed_only_by_keys_that_measure_small(spark, configure):
+def test_a_batch_narrows_the_scan_and_is_broadcast_only_if_it_measures_small(
+    spark, configure, explain
+):
     configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
     table, few, many = (materialize(spark.range(0, n, 1, 1)) for n in (100_000, 5, 50_000))
     assert narrow(table, few, ["id"]).count() == 5
-    assert narrow(table, many, ["id"]) is table
+    assert "Broadcast" in explain(narrow(table, few, ["id"]))
+    plan = explain(narrow(table, many, ["id"]))
+    assert "LessThanOrEqual(id,49999)" in plan and "Broadcast" not in plan
+    assert narrow(many, table, ["id"]) is many
+
+
+def test_only_the_items_of_touched_invoices_are_summed_however_large_the_batch(db, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    change = update_invoice_totals(db, materialize(db.invoice_items))
+    plan = change.apply(db.invoices)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"(?s)Aggregate .*sum\(.*Join LeftSemi", plan)
+
+
+@pytest.mark.parametrize(
+    ("name", "most_scans"),
+    [
+        ("initial_load", {"appointments": 1, "patients": 1, "invoice_items": 1}),
+        ("constraint_audit", {"appointments": 5, "coverages": 1, "invoice_items": 3}),
+        ("daily_close", {"appointments": 3}),
+    ],
+)
+def test_large_tables_are_scanned_only_a_few_times(
+    spark, sample_data, configure, monkeypatch, name, most_scans
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    all_queries()[name](spark, str(sample_data / "sf0.001"))
+    scans = Counter(re.findall(r"sf0\.001/(\w+)\.parquet", "".join(plans)))
+    assert all(0 < scans[table] <= most for table, most in most_scans.items()), scans
 
 
 def test_many_ids_are_shuffled_only_as_bit_masks(db, explain, configure, monkeypatch):

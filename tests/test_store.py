@@ -1,5 +1,6 @@
 import shutil
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
@@ -22,7 +23,7 @@ from carebill import (
     read_tables,
     write_tables,
 )
-from carebill.operators.mutations import append, update_rows
+from carebill.operators.mutations import add_to_sums, append, update_rows
 from carebill.plans import upkeep
 from carebill.runtime import checkpoint_root, materialize, scratch_scope
 from carebill.schema import TABLES
@@ -82,9 +83,8 @@ def test_a_stopped_job_changes_nothing_and_a_second_run_bills_once(spark, store,
 def test_small_batches_against_large_tables_equal_one_batch(
     spark, tmp_path, awkward_folder, awkward_rows, monkeypatch, configure
 ):
-    """With these limits the tables count as large, so they are narrowed and rewritten by file."""
+    """With these limits the tables count as large, so they are narrowed to each batch."""
     monkeypatch.setattr("carebill.operators.joins.MASKED_IDS_BYTES", 0)
-    monkeypatch.setattr(store_module, "REWRITE_WHOLE_BYTES", 0)
     configure({"spark.sql.autoBroadcastJoinThreshold": "2500"})
     store = Store(spark, str(tmp_path)).attach(awkward_folder)
     upkeep.align_counters(store)
@@ -97,20 +97,40 @@ def test_small_batches_against_large_tables_equal_one_batch(
     assert_same_tables(store.tables(), model)
 
 
-def test_a_change_rewrites_only_the_files_that_it_touches(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "REWRITE_WHOLE_BYTES", 0)
+def test_a_change_rewrites_only_its_key_ranges_and_the_manifest_names_only_folders(spark, store):
     with store.transaction() as tx:
-        tx.write({"numbers": spark.range(0, 40, 1, 4).selectExpr("id", "0 AS v")})
-    before = set(store.read("numbers").inputFiles())
-    with store.transaction() as tx:
-        tx.write({"numbers": update_rows(frame(spark, "id int, v int", [(15, 1)]), ["id"])})
-    assert len(before & set(store.read("numbers").inputFiles())) == 3
-    assert bag(store.read("numbers")) == bag([(n, int(n == 15)) for n in range(40)])
-    assert bag(store.snapshot(2).read("numbers"), "v") == {(0,): 40}
+        tx.write({"numbers": spark.range(-50, 1000, 1, 20).selectExpr("id", "0 AS v")})
+    expected = dict.fromkeys(range(-50, 1000), 0)
+    for value, keys in enumerate([(-7, 990, 992), (991, 999), (1, 3, 50, 300, 991)], start=1):
+        before = store.snapshot()
+        with store.transaction() as tx:
+            values = frame(spark, "id int, v int", [(key, value) for key in keys])
+            tx.write({"numbers": update_rows(values, ["id"])})
+        expected |= dict.fromkeys(keys, value)
+        assert bag(store.read("numbers")) == bag(list(expected.items()))
+        assert store.snapshot().added_since(before, "numbers").count() < 10
+    folders = store.snapshot().datasets["numbers"].folders
+    assert len(folders) == 4 and all(local(folder.path).is_dir() for folder in folders)
+    assert bag(store.snapshot(2).read("numbers"), "v") == {(0,): 1050}
+
+
+@pytest.mark.parametrize(
+    ("kind", "keys"),
+    [
+        ("long", [-(2**63), 0, 2**63 - 1]),
+        ("timestamp_ntz", [datetime(1969, 1, 1), datetime(2018, 11, 4, 0, 30), datetime.max]),
+        ("string", ["", "a", "b"]),
+    ],
+)
+def test_null_and_extreme_keys_are_neither_lost_nor_doubled(spark, store, kind, keys):
+    def ones(some):
+        return frame(spark, f"k {kind}, v int", [(key, 1) for key in some])
 
-    [obsolete] = store.obsolete_files()
-    assert pq.read_table(local(obsolete))["id"].to_pylist() == list(range(10, 20))
-    assert store.obsolete_files(keep_versions=2) == []
+    with store.transaction() as tx:
+        tx.write({"sums": append(ones([None, *keys]))})
+        for some in ([None, keys[1]], keys[::2]):
+            tx.write({"sums": add_to_sums(ones(some), ["k"])})
+    assert bag(store.read("sums")) == bag([(key, 2) for key in [None, *keys]])
 
 
 def test_large_tables_stay_in_key_ranges_through_joins(
@@ -120,7 +140,7 @@ def test_large_tables_stay_in_key_ranges_through_joins(
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
     def files_hold_ranges():
-        files = map(local, store.read("invoices").inputFiles())
+        files = local(store.snapshot().datasets["invoices"].folders[-1].path).glob("*.parquet")
         parts = sorted(sorted(listed(pq.ParquetFile(f).read(), "invoice_id")) for f in files)
         return len(parts) > 4 and all(low[-1] < high[0] for low, high in pairwise(parts))
 
@@ -134,15 +154,14 @@ def test_large_tables_stay_in_key_ranges_through_joins(
     assert bag(store.read("invoices"), "status") == {("PAID",): 397, ("PENDING",): 2}
 
 
-def test_small_appends_are_merged_as_they_pile_up(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MERGE_APPENDS", 3)
-    folders = []
-    for number in range(5):
+def test_every_version_is_found_and_compacting_leaves_one_folder(spark, store):
+    for number in range(8):
         with store.transaction() as tx:
             tx.write({"numbers": append(spark.range(number, number + 1))})
-        folders.append(len(tx.datasets["numbers"].paths))
-    assert folders == [1, 2, 3, 1, 2]
-    assert sorted(listed(store.read("numbers"))) == list(zip(range(5)))
+        assert store.snapshot().version == number + 2
+    upkeep.compact(store, "numbers")
+    assert len(store.snapshot().datasets["numbers"].folders) == 1
+    assert sorted(listed(store.read("numbers"))) == list(zip(range(8)))
 
 
 def test_the_slower_of_two_writers_publishes_nothing(spark, store):

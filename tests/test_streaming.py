@@ -1,5 +1,7 @@
 """Streams end where one batch run would, despite restarts, repeats and replays."""
 
+import os
+from datetime import datetime
 from functools import partial
 
 import pytest
@@ -12,7 +14,7 @@ from carebill.streaming import reports, requests
 from carebill.streaming.feeds import read_inbox
 from tests.one_at_a_time import Practice
 from tests.practice import NOW
-from tests.support import assert_same_tables, bag, duck, listed, write_file
+from tests.support import assert_same_tables, bag, duck, listed, reasons, write_file
 
 
 @pytest.fixture
@@ -86,6 +88,24 @@ def test_reports_take_rows_out_of_order(follow, awkward_folder, job, feed, datas
     assert bag(store.read(dataset).where(shown), *expected.column_names) == bag(expected)
 
 
+def test_the_lowest_waiting_request_wins_and_a_late_one_is_reported(store, tmp_path, drain):
+    job = partial(requests.stream_bookings, clock=lambda: NOW)
+
+    def deliver(request_id, age):
+        file = tmp_path / "inbox" / f"{request_id}.parquet"
+        wish = (request_id, NOW, 1, 1, datetime(2026, 12, 1, 9), None)
+        write_file(file, "booking_requests", [wish])
+        os.utime(file, (file.stat().st_mtime - age,) * 2)
+
+    deliver(3, age=60)
+    deliver(2, age=0)
+    drain(job, store, "booking_requests")
+    deliver(1, age=0)
+    drain(job, store, "booking_requests")
+    assert reasons(store.read("booking_outcomes")) == ["SLOT_TAKEN", None, "SLOT_TAKEN"]
+    assert listed(store.read("booking_late")) == [(1, 3)]
+
+
 class TestRunningReports:
     @pytest.fixture
     def deliver(self, tmp_path, drain):
