@@ -14,6 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carebill.functions.bitmasks import block_of, is_in_mask, mask_of
 from carebill.llm.arrays import as_structs
 from carebill.llm.frames import attach, per_text, result_only, whole_text
 from carebill.llm.regions import join_regions
@@ -26,6 +27,8 @@ from carebill.runtime import materialize
 # many shingles more. It lets through every set that has a partner, whatever this number is.
 _MARGIN = 16
 
+_BITMAP_BITS = 2**26
+
 
 def jaccard_join(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, region_shingles: int = 2**19
@@ -149,7 +152,8 @@ def _outermost_regions(
         return shingle_sets(some, shingle_words).to_arrow()
 
     shingles = per_text(texts.sparkSession, whole_sets, "array<long>").alias("shingles")
-    chosen = lookup(texts, candidates, key, "inner").dropDuplicates(["doc_id"])
+    chosen = lookup(_perhaps_among(texts, candidates), candidates, key, "inner")
+    chosen = chosen.dropDuplicates(["doc_id"])
     sets = materialize(chosen.select("doc_id", "copies", "n_shingles", shingles))
     anchored = sets.join(materialize(_anchors(sets, overlap)), "doc_id")
     return anchored.select("*", F.posexplode("anchors").alias("place", "anchor")).select(
@@ -186,5 +190,16 @@ def _anchors(sets: DataFrame, overlap: Column) -> DataFrame:
     )
 
 
+def _perhaps_among(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Drop, before they are shuffled, the texts that a bitmap of the candidates' ids rules out.
+
+    The bitmap's size is fixed. With more candidates than it has bits, it only stops helping.
+    """
+    bit = F.pmod("doc_id", F.lit(_BITMAP_BITS))
+    bitmap = candidates.groupBy(block_of(bit).alias("block")).agg(mask_of(bit).alias("mask"))
+    placed = texts.withColumns({"bit": bit, "block": block_of(bit)})
+    return placed.join(F.broadcast(bitmap), "block").where(is_in_mask("bit", "mask"))
+
+
 def _version() -> Column:
     return F.xxhash64(whole_text())
