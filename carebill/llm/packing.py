@@ -3,11 +3,16 @@
 This is best-fit decreasing (Ding et al., "Fewer Truncations Improve Language Modeling", ICML 2024)
 with conflicts: a sequence, or bin, holds at most one piece of a source and one of a duplicate
 cluster, so that it is mixed and a model can't copy one piece from another.
+
+The pieces of the commonest source or cluster need a bin each whatever happens, so they go first and
+the others fill the room beside them (Gendreau et al., "Heuristics and Lower Bounds for the Bin
+Packing Problem with Conflicts", 2004). Left to the end, each would open an almost empty bin.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -87,7 +92,7 @@ def pack_sequences(docs: DataFrame, capacity: int = 2048, group_pieces: int = 40
 
 def _pack_group(pieces: pa.Table, capacity: int) -> pa.Table:
     ties = [(name, "ascending") for name in ("doc_id", "token_start", "source", "cluster")]
-    pieces = pieces.sort_by([("n_tokens", "descending"), *ties])
+    pieces = _most_conflicted_first(pieces.sort_by([("n_tokens", "descending"), *ties]))
     described = pieces["n_tokens"].to_pylist(), _bits(pieces["source"]), _bits(pieces["cluster"])
     numbers, offsets = zip(*best_fit(zip(*described, strict=True), capacity), strict=True)
     first = pieces["group"][0].as_py() * _GROUP_STRIDE
@@ -98,6 +103,16 @@ def _pack_group(pieces: pa.Table, capacity: int) -> pa.Table:
     )
 
 
+def _most_conflicted_first(pieces: pa.Table) -> pa.Table:
+    """Move the pieces of the commonest source or cluster to the front, keeping their order."""
+    values = {name: pieces[name].to_pylist() for name in ("source", "cluster")}
+    counts = Counter((name, one) for name in values for one in values[name] if one is not None)
+    if not counts:
+        return pieces
+    [((name, commonest), _)] = counts.most_common(1)
+    return pieces.take(sorted(range(len(pieces)), key=lambda row: values[name][row] != commonest))
+
+
 def _bits(values: pa.ChunkedArray) -> list[int]:
     """A bit of its own for each different value in the group, and none for null."""
     bits = {None: 0}

@@ -54,12 +54,20 @@ def test_every_token_is_placed_once_despite_a_hot_source_and_cluster(spark):
     assert sum(size for _, size, _, _ in rows) / (100 * len(bins)) > 0.95
 
 
+def test_short_pieces_of_a_hot_source_do_not_end_up_alone(spark):
+    """By size alone, the others would fill ten bins and leave each hot piece one of its own."""
+    hot = [(n, 2, "hot", n) for n in range(20)]
+    others = [(n, 5, f"s{n}", n) for n in range(20, 40)]
+    packed = pack_sequences(frame(spark, LENGTHS, hot + others), capacity=10)
+    assert set(bag(packed, "bin_id").values()) == {2}
+
+
 def test_odd_rows(spark):
     rows = [(1, 3, None, None)] * 2 + [(None, 3, None, None), (2, 3, "a", 7), (3, 3, "b", 7)]
     docs = frame(spark, LENGTHS, rows + [(4, None, "a", 1), (5, 0, "a", 1), (6, -2, "a", 1)])
     clashing = docs.withColumns(dict.fromkeys(["bin_id", "length", "group"], F.lit("extra")))
     assert bag(pack_sequences(clashing, 10), "doc_id", "n_tokens", "bin_id", "bin_offset") == bag(
-        [(1, 3, 0, 0), (2, 3, 0, 3), (3, 3, 1, 0), (None, 3, 0, 6)]
+        [(2, 3, 0, 0), (1, 3, 0, 3), (3, 3, 1, 0), (None, 3, 0, 6)]
         + [(n, 0, None, None) for n in (4, 5, 6)]
     )
     assert pack_sequences(docs.limit(0)).isEmpty()
