@@ -7,6 +7,7 @@ answer stands near that passage. Case, punctuation and spacing play no role.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from carebill.llm.arrays import Ragged, Vectors, bounds_of, ranges
+from carebill.llm.arrays import Ragged, Vectors, as_lists, as_structs, bounds_of, ranges
 from carebill.llm.block_max import BlockMaxIndex
 from carebill.llm.frames import attach, per_text, whole_text
 from carebill.llm.words import Words, ngrams
@@ -33,6 +34,9 @@ K1, B = 1.2, 0.75
 # A word of an item is found if it is in so many consecutive words that the document has too.
 OVERLAP_WORDS = 3
 
+# One broadcast index holds this much item text.
+INDEX_BYTES = 8 * 1024 * 1024
+
 _BLOCK_SIZE = 8
 _MATCHES = pa.list_(
     pa.struct(
@@ -61,22 +65,57 @@ class LeakRules:
     min_words: int = 8
 
 
+@dataclass(frozen=True)
+class _Statistics:
+    """Of the whole benchmark: how many segments hold a term, and its segments and words in all."""
+
+    holders: pd.Series
+    n_segments: int
+    n_words: int
+
+    def bm25_shares(self, terms: pd.Index, counts: Vectors) -> Vectors:
+        """BM25 weights, scaled so that a query with all the terms of a segment scores 1."""
+        holders = self.holders.loc[terms].to_numpy()[counts.terms]
+        idf = np.log1p((self.n_segments - holders + 0.5) / (holders + 0.5))
+        relative_length = counts.row_sums(counts.weights) * self.n_segments / max(self.n_words, 1)
+        saturation = counts.weights + K1 * (1 - B + B * relative_length)
+        weights = idf * counts.weights * (K1 + 1) / saturation
+        return counts.weighted(weights / counts.row_sums(weights))
+
+
+class _Segments:
+    """Items cut into even pieces of at most ``STRIDE`` words, and the term counts of each piece."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        words = Words.of_letters(texts).hashes()
+        numbers, terms = pd.factorize(words.values)
+        self.terms, self.n_words = pd.Index(terms), words.sizes
+        self.per_item, row = -(-words.sizes // STRIDE), words.rows
+        self.item = np.repeat(np.arange(len(words)), self.per_item)
+        within = ranges(0, words.sizes) * self.per_item[row] // words.sizes[row]
+        segment = bounds_of(self.per_item)[row] + within
+        self.counts = Vectors.of_counts(segment, numbers, len(self.item))
+
+    def described(self) -> pa.StructArray:
+        """Each item's size, and its terms, once for every segment that holds them."""
+        sizes = np.bincount(self.item[self.counts.rows], minlength=len(self.n_words))
+        terms = as_lists(pa.array(self.terms.to_numpy()[self.counts.terms]), sizes)
+        return as_structs(n_segments=self.per_item, n_words=self.n_words, terms=terms)
+
+
 class ItemIndex:
     """Some benchmark items, ready to be searched for."""
 
-    def __init__(self, items: pa.Table, rules: LeakRules) -> None:
+    def __init__(self, items: pa.Table, statistics: _Statistics, rules: LeakRules) -> None:
         self.rules, self.ids = rules, items["item_id"].to_pylist()
-        self.questions, self.answers, whole = (
+        self.questions, self.answers = (
             Words.of_letters(items[name].combine_chunks()).hashes()
-            for name in ("question", "answer", "whole")
+            for name in ("question", "answer")
         )
-        numbers, terms = pd.factorize(whole.values)
-        self.terms = pd.Index(terms)
-        counts, item = -(-whole.sizes // STRIDE), whole.rows
-        within = ranges(0, whole.sizes) * counts[item] // whole.sizes[item]
-        self.item_of_segment = np.repeat(np.arange(len(whole)), counts)
-        segments = Vectors.of_counts(bounds_of(counts)[item] + within, numbers, counts.sum())
-        self.index = BlockMaxIndex(_bm25_shares(segments), len(terms), _BLOCK_SIZE)
+        segments = _Segments(items["text"].combine_chunks())
+        self.terms, self.item_of_segment = segments.terms, segments.item
+        shares = statistics.bm25_shares(self.terms, segments.counts)
+        self.index = BlockMaxIndex(shares, len(self.terms), _BLOCK_SIZE)
 
     def matches(self, texts: pa.Array) -> pa.Array:
         """Per text, the verified items by id, each at its best-scoring verified passage."""
@@ -131,35 +170,57 @@ def as_completions(items: DataFrame) -> DataFrame:
     )
 
 
+def index_items(
+    items: DataFrame, rules: LeakRules = LeakRules(), index_bytes: int = INDEX_BYTES
+) -> Iterator[ItemIndex]:
+    """One or more indexes of ``index_bytes`` of items each, plus one item.
+
+    Term statistics are counted over all items, so how they are cut changes no score.
+    """
+    parts = [whole_text(name).alias(name) for name in ("question", "answer")]
+    items = items.select(F.col("item_id").cast("long"), *parts).distinct()
+    order, size = items.columns, F.octet_length("text")
+    items = items.withColumn("text", F.concat_ws(" ", "question", "answer"))
+    sized = running_sums(items, [], order, {"end": size})
+    sized = sized.withColumn("part", F.floor((F.col("end") - size) / index_bytes))
+    ddl = "n_segments long, n_words long, terms array<long>"
+    described = per_text(items.sparkSession, lambda texts: _Segments(texts).described(), ddl)
+    items = materialize(attach(sized, described, ["n_segments", "n_words", "terms"]))
+
+    totals = items.agg(F.max("part"), F.sum("n_segments"), F.sum("n_words")).first()
+    last_part, n_segments, n_words = (total or 0 for total in totals)
+    terms = materialize(
+        items.select("part", F.explode("terms").alias("term"))
+        .groupBy("term")
+        .agg(F.count("*").alias("holders"), F.collect_set("part").alias("parts"))
+    )
+    for part in range(last_part + 1):
+        own = terms.where(F.array_contains("parts", part)).drop("parts").toArrow()
+        holders = pd.Series(own["holders"].to_numpy(), own["term"].to_numpy())
+        indexed = items.where(F.col("part") == part).drop("terms").toArrow().sort_by("end")
+        yield ItemIndex(indexed, _Statistics(holders, n_segments, n_words), rules)
+
+
 def find_benchmark_items(
     docs: DataFrame,
     items: DataFrame,
     rules: LeakRules = LeakRules(),
-    index_bytes: int = 8 * 1024 * 1024,
+    index_bytes: int = INDEX_BYTES,
 ) -> DataFrame:
     """Add ``matches``, the items found in the whole text, and ``contaminated``, whether any is.
 
     ``items`` has ``item_id``, ``question`` and ``answer``. A match gives the item, the word at
     which its passage starts, the retrieval score and both overlaps (null for an empty part).
-    One broadcast index holds ``index_bytes`` of items, plus one item. A larger benchmark is cut
-    into several, each with its own term statistics and its own pass over the documents.
+    ``index_bytes`` bounds a broadcast index. A larger benchmark takes several passes over the
+    documents, with the same result.
 
     Every row of ``docs`` is kept and judged by its text alone; null is empty and clean. Repeated
     items count once, equal items under different ids are all reported, and of equally good
     passages the first is. Without items all is clean. Columns with the two names are replaced.
     """
-    spark = docs.sparkSession
-    parts = [whole_text(name).alias(name) for name in ("question", "answer")]
-    items = items.select(F.col("item_id").cast("long"), *parts).distinct()
-    order, size = items.columns, F.octet_length("whole")
-    items = items.withColumn("whole", F.concat_ws(" ", "question", "answer"))
-    sized = running_sums(items, [], order, {"end": size})
-    items = materialize(sized.withColumn("part", F.floor((F.col("end") - size) / index_bytes)))
-
     docs = docs.withColumn("matches", F.array().cast(from_arrow_type(_MATCHES)))
-    for part in range((items.agg(F.max("part")).first()[0] or 0) + 1):
-        indexed = items.where(F.col("part") == part).toArrow().sort_by("end")
-        matches = F.concat("matches", _matches(spark, ItemIndex(indexed, rules)))
+    for part, index in enumerate(index_items(items, rules, index_bytes)):
+        matches = F.concat("matches", _matches(docs.sparkSession, index))
         docs = attach(materialize(docs) if part else docs, F.struct(matches), ["matches"])
     return docs.withColumn("contaminated", F.size("matches") > 0)
 
@@ -170,16 +231,6 @@ def _matches(spark: SparkSession, index: ItemIndex) -> Column:
     return per_text(spark, lambda texts: shared.value.matches(texts), ddl)
 
 
-def _bm25_shares(counts: Vectors) -> Vectors:
-    """BM25 weights, scaled so that a query with all the terms of a segment scores 1."""
-    holders = np.bincount(counts.terms)[counts.terms]
-    idf = np.log1p((counts.size - holders + 0.5) / (holders + 0.5))
-    relative_length = counts.row_sums(counts.weights) * counts.size / max(counts.weights.sum(), 1)
-    saturation = counts.weights + K1 * (1 - B + B * relative_length)
-    weights = idf * counts.weights * (K1 + 1) / saturation
-    return counts.weighted(weights / counts.row_sums(weights))
-
-
 def _words_found(part: np.ndarray, around: np.ndarray) -> int:
     width = min(OVERLAP_WORDS, len(part))
     if not width:

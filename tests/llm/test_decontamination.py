@@ -7,12 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from carebill.llm.decontamination import (
-    ItemIndex,
-    LeakRules,
-    as_completions,
-    find_benchmark_items,
-)
+from carebill.llm.decontamination import as_completions, find_benchmark_items, index_items
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
 from tests.support import bag, frame, listed
 
@@ -20,12 +15,13 @@ ITEMS = "item_id long, question string, answer string"
 QUESTIONS = [prose(f"question {n}", 30) for n in range(40)] + [prose("essay", 400)]
 ANSWERS = [prose(f"answer {n}", 10) for n in range(41)]
 WHOLE = [f"{question} {answer}" for question, answer in zip(QUESTIONS, ANSWERS, strict=True)]
+ROWS = list(zip(range(41), QUESTIONS, ANSWERS, strict=True))
 
 
 @pytest.fixture(scope="module")
-def index():
-    columns = {"item_id": range(41), "question": QUESTIONS, "answer": ANSWERS, "whole": WHOLE}
-    return ItemIndex(pa.table(columns), LeakRules())
+def index(spark):
+    [whole] = index_items(frame(spark, ITEMS, ROWS))
+    return whole
 
 
 def found_ids(matches):
@@ -40,7 +36,8 @@ def test_an_item_is_found_wherever_it_lies_among_the_passages(index):
     assert scores == {(1.0, 1.0, 1.0)}
 
 
-def test_the_retrieval_score_is_a_share_of_plain_bm25():
+@pytest.mark.parametrize("index_bytes", [2**23, 150])
+def test_the_retrieval_score_is_a_share_of_plain_bm25_over_all_items(spark, index_bytes):
     items = [Counter(text.split()) for text in (WHOLE[0], QUESTIONS[1], ANSWERS[2])]
     mean_length = sum(item.total() for item in items) / 3
 
@@ -52,9 +49,10 @@ def test_the_retrieval_score_is_a_share_of_plain_bm25():
             total += log(1 + (3 - holders + 0.5) / (holders + 0.5)) * count * 2.2 / saturation
         return total
 
-    whole = [WHOLE[0], QUESTIONS[1], ANSWERS[2]]
-    table = pa.table({"item_id": [0, 1, 2], "question": whole, "answer": [""] * 3, "whole": whole})
-    [[match]] = ItemIndex(table, LeakRules()).matches(pa.array(QUESTIONS[:1])).to_pylist()
+    rows = [(0, WHOLE[0], ""), (1, QUESTIONS[1], ""), (2, ANSWERS[2], "")]
+    first = next(index_items(frame(spark, ITEMS, rows), index_bytes=index_bytes))
+    assert first.ids == ([0] if index_bytes == 150 else [0, 1, 2])
+    [[match]] = first.matches(pa.array(QUESTIONS[:1])).to_pylist()
     assert match["retrieval_score"] == pytest.approx(bm25(QUESTIONS[0]) / bm25(WHOLE[0]))
     assert (match["question_overlap"], match["answer_overlap"]) == (0.75, None)
 
@@ -71,10 +69,9 @@ def test_disguised_items_are_caught_and_the_same_words_in_another_order_are_not(
         "yes or no": [],
         **dict.fromkeys(ODD_TEXTS, []),
     }
-    rows = list(zip(range(41), QUESTIONS, ANSWERS, strict=True))
-    odd = [rows[1], (50, *rows[0][1:]), (51, None, None), (None, "yes or no", None)]
+    odd = [ROWS[1], (50, *ROWS[0][1:]), (51, None, None), (None, "yes or no", None)]
     docs = documents(spark, cases).withColumn("matches", F.lit("extra"))
-    items = frame(spark, ITEMS, rows + odd)
+    items = frame(spark, ITEMS, ROWS + odd)
     found = by_id(find_benchmark_items(docs, items, index_bytes=index_bytes))
     for n, expected in enumerate(cases.values()):
         assert found_ids(found[n]["matches"]) == expected
