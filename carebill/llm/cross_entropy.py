@@ -6,7 +6,8 @@ word n-gram models with one vocabulary, one order and one Dirichlet smoothing.
 The counts are exact, unpruned and never gathered in one place. Documents are packed into blocks.
 Each block sends its distinct n-grams with their counts to the buckets that own them, each bucket
 sends back the corpus totals, and the block scores its documents. An n-gram so travels once per
-block, however common it is, and packed in an array rather than as a row.
+block, however common it is, and packed in an array rather than as a row. The bucket of a common
+n-gram hears from every block, so where blocks are many they speak to it through a tree of bands.
 """
 
 from __future__ import annotations
@@ -30,6 +31,10 @@ _START, _END, _UNKNOWN, _FIRST_WORD = 1, 2, 3, 4
 MAX_VOCABULARY = 2**16 - _FIRST_WORD
 MAX_ORDER = 4
 
+# Counts travel as floats: exact up to 2**24, good to seven digits above, and never overflowing.
+_COUNT = np.float32
+_MODELS = ("target", "background")
+
 _BLOCKS = "ids array<long>, in_target array<boolean>, tokens binary, n_target long, n_all long"
 _COUNTS = "block long, bucket long, ngrams binary, target binary, background binary"
 _TOTALS = "block long, bucket long, target binary, background binary"
@@ -43,6 +48,7 @@ def cross_entropy_difference(
     vocabulary_size: int = MAX_VOCABULARY,
     prior: float = 1000.0,
     block_bytes: int = 4 * 1024 * 1024,
+    fan_in: int = 2**16,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` and ``score``.
 
@@ -56,10 +62,13 @@ def cross_entropy_difference(
     Tokens are the lower-cased words of the whole text and its end, so a null or empty text has
     one. Repeated rows are counted and scored each time, null ids too. Without target rows every
     word is unknown and the target model is uniform. Other columns are ignored, and an empty table
-    gives an empty result. ``block_bytes`` sets the work of one task and changes no result.
+    gives an empty result. A task holds about ``block_bytes`` of text or counts and hears from about
+    ``fan_in`` blocks at most; neither changes a result.
     """
     if not (1 <= order <= MAX_ORDER and 0 <= vocabulary_size <= MAX_VOCABULARY and prior > 0):
         raise ValueError("order, vocabulary_size or prior is out of range")
+    if block_bytes < 1 or fan_in < 2:
+        raise ValueError("block_bytes must be positive and fan_in at least 2")
     docs = docs.select(
         F.col("doc_id").cast("long"), "text", in_target.eqNullSafe(True).alias("in_target")
     )
@@ -67,17 +76,29 @@ def cross_entropy_difference(
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     encoded = per_slice(docs, lambda some: _encode(some, shared.value), _BLOCKS, block_bytes)
     blocks = materialize(encoded.withColumn("block", F.monotonically_increasing_id()))
-    n_target, n_all = (n or 0 for n in blocks.agg(F.sum("n_target"), F.sum("n_all")).first())
+    sizes = blocks.agg(F.count("*"), F.sum("n_target"), F.sum("n_all")).first()
+    n_blocks, n_target, n_all = (size or 0 for size in sizes)
 
     buckets = 4 * n_all * order // block_bytes + 1
     models = _Models(order, len(vocabulary) + 2, prior, n_target, n_all, buckets)
-    counts = blocks.mapInArrow(models.count, _COUNTS)
-    totals = counts.groupBy("bucket").applyInArrow(lambda sent: models.add_up(sent), _TOTALS)
+    totals = _totals(blocks.mapInArrow(models.count, _COUNTS), models, n_blocks, fan_in)
     answered = blocks.groupBy("block").cogroup(totals.groupBy("block"))
     scores = answered.applyInArrow(lambda block, sums: models.score(block, sums), _SCORES)
     return scores.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
+def _totals(counts: DataFrame, models: _Models, senders: int, fan_in: int) -> DataFrame:
+    """Answer each row of ``counts`` with corpus totals. A band of blocks asks as if it were one."""
+    if senders <= fan_in:
+        return counts.groupBy("bucket").applyInArrow(lambda sent: models.add_up(sent), _TOTALS)
+    bands = -(-senders // fan_in)
+    band = F.pmod(F.xxhash64("block"), F.lit(bands))
+    banded = counts.withColumn("band", band).groupBy("band", "bucket")
+    asked = banded.applyInArrow(lambda key, sent: models.merge(sent, *key), _COUNTS)
+    answered = banded.cogroup(_totals(asked, models, bands, fan_in).groupBy("block", "bucket"))
+    return answered.applyInArrow(lambda sent, sums: models.pass_on(sent, sums), _TOTALS)
+
+
 class _Block:
     """One row of packed documents, and the n-gram of each order that ends at each token."""
 
@@ -96,7 +117,9 @@ class _Block:
         self.by_bucket = np.argsort(self.bucket, kind="stable")
 
     def counts(self, where: np.ndarray | slice) -> np.ndarray:
-        return np.bincount(self.ending_at[:, where].ravel(), minlength=len(self.ngrams))
+        """How often each n-gram ends at the chosen tokens, in the order of the buckets."""
+        counts = np.bincount(self.ending_at[:, where].ravel(), minlength=len(self.ngrams))
+        return counts[self.by_bucket].astype(_COUNT)
 
     def own_counts(self) -> list[np.ndarray]:
         """Per order and token, how often the token's own document has its n-gram."""
@@ -106,7 +129,7 @@ class _Block:
 
 @dataclass(frozen=True)
 class _Models:
-    """What every task needs to know of the two models, and the three steps of the exchange."""
+    """What every task needs to know of the two models, and the steps of the exchange."""
 
     order: int
     n_symbols: int
@@ -130,20 +153,33 @@ class _Models:
                     "block": pa.repeat(row["block"][0], len(starts)),
                     "bucket": block.bucket[order[starts]],
                     "ngrams": _pack(block.ngrams[order].astype(self.ngram_type), sizes),
-                    "target": _pack(block.counts(block.in_target)[order].astype(np.uint32), sizes),
-                    "background": _pack(block.counts(slice(None))[order].astype(np.uint32), sizes),
+                    "target": _pack(block.counts(block.in_target), sizes),
+                    "background": _pack(block.counts(slice(None)), sizes),
                 }
             )
 
     def add_up(self, sent: pa.Table) -> pa.Table:
-        """Answer each block in the order it asked. Totals are floats, exact up to 2**24."""
+        """Answer all who asked a bucket."""
         ngrams = _unpack(sent["ngrams"], self.ngram_type)
         numbers, _ = pd.factorize(ngrams.values)
-        answers = sent.select(["block", "bucket"])
-        for model in ("target", "background"):
-            totals = np.bincount(numbers, _unpack(sent[model], np.uint32).values).astype(np.float32)
-            answers = answers.append_column(model, _pack(totals[numbers], ngrams.sizes))
-        return answers
+        return _answers(sent, Ragged(numbers, ngrams.bounds), _sums(sent, numbers))
+
+    def merge(self, sent: pa.Table, band: pa.Scalar, bucket: pa.Scalar) -> pa.Table:
+        """What the blocks of a band ask of a bucket, as one row with its n-grams in order."""
+        distinct, numbers = self._in_order(sent)
+        cells = {"ngrams": distinct} | _sums(sent, numbers.values)
+        packed = {name: [values.tobytes()] for name, values in cells.items()}
+        return pa.table({"block": [band], "bucket": [bucket]} | packed)
+
+    def pass_on(self, sent: pa.Table, answer: pa.Table) -> pa.Table:
+        """Share out a bucket's answer to a band among the band's blocks."""
+        totals = {model: _unpack(answer[model], _COUNT).values for model in _MODELS}
+        return _answers(sent, self._in_order(sent)[1], totals)
+
+    def _in_order(self, sent: pa.Table) -> tuple[np.ndarray, Ragged]:
+        ngrams = _unpack(sent["ngrams"], self.ngram_type)
+        distinct, numbers = np.unique(ngrams.values, return_inverse=True)
+        return distinct, Ragged(numbers, ngrams.bounds)
 
     def score(self, row: pa.Table, answers: pa.Table) -> pa.Table:
         block, answers = _Block(row, self.order, self.buckets), answers.sort_by("bucket")
@@ -152,7 +188,7 @@ class _Models:
 
         def loss(model: str, n_tokens: int, counted: np.ndarray | bool) -> np.ndarray:
             totals = np.empty(len(block.ngrams))
-            totals[block.by_bucket] = _unpack(answers[model], np.float32).values
+            totals[block.by_bucket] = _unpack(answers[model], _COUNT).values
             prior = self.prior * max(n_tokens, 1) / max(self.n_target, 1)
             chance, context = 1 / self.n_symbols, n_tokens - counted * lengths[block.document]
             for ngram, own in zip(block.ending_at, own_counts, strict=True):
@@ -171,6 +207,20 @@ class _Models:
         )
 
 
+def _sums(sent: pa.Table, numbers: np.ndarray) -> dict[str, np.ndarray]:
+    """Per model, the counts that were sent, added up by the number of their n-gram."""
+    return {
+        model: np.bincount(numbers, _unpack(sent[model], _COUNT).values).astype(_COUNT)
+        for model in _MODELS
+    }
+
+
+def _answers(sent: pa.Table, numbers: Ragged, totals: dict[str, np.ndarray]) -> pa.Table:
+    """The totals for each sender, in the order in which it asked."""
+    cells = {model: _pack(totals[model][numbers.values], numbers.sizes) for model in _MODELS}
+    return pa.table({"block": sent["block"], "bucket": sent["bucket"]} | cells)
+
+
 def _vocabulary(target: DataFrame, size: int) -> pd.Index:
     def count(some: pa.RecordBatch) -> pa.RecordBatch:
         words = Words.of_letters(some["text"]).hashes().values

@@ -39,11 +39,14 @@ def brute_force(texts, in_target, order, prior):
     return list(losses(in_target)), list(losses(range(len(texts))))
 
 
-@pytest.mark.parametrize(("order", "block_bytes"), [(1, 2**22), (2, 20_000), (4, 50_000)])
-def test_losses_equal_brute_force(spark, order, block_bytes):
+@pytest.mark.parametrize(
+    ("order", "sizes"),
+    [(1, {}), (2, {"block_bytes": 20_000, "fan_in": 2}), (4, {"block_bytes": 50_000})],
+)
+def test_losses_equal_brute_force(spark, order, sizes):
     texts = [*(prose(n, 10 * n) for n in range(60)), *ODD_TEXTS]
     docs, in_target = documents(spark, texts), F.col("doc_id") % 3 == 0
-    scored = cross_entropy_difference(docs, in_target, order, prior=5, block_bytes=block_bytes)
+    scored = cross_entropy_difference(docs, in_target, order, prior=5, **sizes)
     found = by_id(scored)
     target, background = brute_force(texts, range(0, len(texts), 3), order, 5)
     for n, text in enumerate(texts):
