@@ -11,12 +11,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carebill.functions.bitmasks import block_of, is_in_mask, mask_of
 from carebill.llm.arrays import spans
-from carebill.runtime import scratch_folder, scratch_scope
+from carebill.operators.joins import lookup
+from carebill.runtime import materialize, scratch_folder, scratch_scope
 
 # Python works on this much text at a time, plus one document, whatever the size of Spark's batches.
 SLICE_BYTES = 2 * 1024 * 1024
 
+# So many masks of 64 ids each may be broadcast. They take some 100 MB in an executor.
+BROADCAST_MASKS = 2**20
+
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -61,21 +66,18 @@ def per_slice(
     return docs.withColumn("text", whole_text()).mapInArrow(of_batches, ddl)
 
 
-def with_sampled_labels(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` of all documents; at most ``most`` ids get their label.
+def mark_listed(docs: DataFrame, ids: DataFrame, most_masks: int = BROADCAST_MASKS) -> DataFrame:
+    """``doc_id`` and ``text`` of every row, and ``listed``: whether ``ids`` has that ``doc_id``.
 
-    ``labels`` has ``doc_id`` and ``label``. Rows with a null are ignored, and an id with several
-    labels has the highest. The sample goes by a hash of the id, and ``most`` bounds its broadcast.
+    The ids are packed into bit masks, which are counted. Up to ``most_masks`` are broadcast, so
+    that no text is shuffled; more take a shuffled join with the same result. Null is never listed.
     """
-    sample = (
-        labels.select("doc_id", "label")
-        .dropna()
-        .groupBy("doc_id")
-        .agg(F.max("label").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(most)
-    )
-    return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left")
+    doc_id, block = F.col("doc_id").cast("long"), block_of("doc_id").alias("block")
+    masks = materialize(ids.select(doc_id).groupBy(block).agg(mask_of("doc_id").alias("mask")))
+    if masks.count() <= most_masks:
+        masks = F.broadcast(masks)
+    found = lookup(docs.select(doc_id, "text").select("*", block), masks, ["block"])
+    return found.select("doc_id", "text", is_in_mask("doc_id", "mask").alias("listed"))
 
 
 def result_only(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:

@@ -14,7 +14,7 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carebill.llm.frames import attach, whole_text, with_sampled_labels
+from carebill.llm.frames import attach, mark_listed, whole_text
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -26,26 +26,21 @@ _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_word
 
 
 def fit_log_ratios(
-    docs: DataFrame,
-    trusted: DataFrame,
-    buckets: int = 2**15,
-    prior: float = 2.0,
-    max_trusted: int = 50_000,
+    docs: DataFrame, trusted: DataFrame, buckets: int = 2**15, prior: float = 2.0
 ) -> list[int]:
     """Per bucket, the log of its probability in trusted text over that in all of ``docs``.
 
-    The raw counts cover every row. The trusted ones cover the documents whose ``doc_id`` is in a
-    sample of at most ``max_trusted`` ids of ``trusted``. The raw counts are scaled to the same
-    total and both get ``prior`` more per bucket, so a ratio is near 0 where there is little
+    The raw counts cover every row, and the trusted ones every row whose ``doc_id`` is in
+    ``trusted``; only one pair of counts per bucket is collected. The raw counts are scaled to the
+    same total and both get ``prior`` more per bucket, so a ratio is near 0 where there is little
     evidence, and 0 everywhere without trusted text.
     """
-    sample = trusted.select("doc_id", F.lit(True).alias("label"))
     ngrams = _let(_hashes(_words()), lambda words: F.concat(words, _doubled(words, 1)))
     counts = (
-        with_sampled_labels(docs, sample, max_trusted)
-        .select("label", F.explode(ngrams).alias("ngram"))
+        mark_listed(docs, trusted)
+        .select("listed", F.explode(ngrams).alias("ngram"))
         .groupBy(_bucket(F.col("ngram"), buckets).alias("bucket"))
-        .agg(F.count("label").alias("trusted"), F.count("*").alias("raw"))
+        .agg(F.count_if("listed").alias("trusted"), F.count("*").alias("raw"))
         .collect()
     )
     n_trusted, n_raw = (sum(row[name] for row in counts) for name in ("trusted", "raw"))

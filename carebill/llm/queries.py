@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from carebill.llm.cross_entropy import cross_entropy_difference
 from carebill.llm.decontamination import as_completions, find_benchmark_items
-from carebill.llm.frames import whole_text, with_sampled_labels
+from carebill.llm.frames import mark_listed, whole_text
 from carebill.llm.jaccard import jaccard_join
 from carebill.llm.packing import pack_sequences
 from carebill.llm.quality import fit_log_ratios, judge_quality
@@ -28,9 +28,6 @@ TOKENIZER = "piece_bpe_32k.model"
 TOKEN_LIMIT = 4096
 SHARDS = 64
 
-# The target model of the language-model scores is counted on at most so many trusted documents.
-MAX_TARGET_DOCUMENTS = 50_000
-
 URL_RULES = (
     ("net", "/", BLOCK),
     ("example.net", "/en/", ALLOW),
@@ -77,9 +74,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's bigram loss under the trusted documents, less that under all of them."""
-    trusted = trusted_ids(spark, folder).withColumn("label", F.lit(True))
-    docs = with_sampled_labels(read(spark, folder, "documents"), trusted, MAX_TARGET_DOCUMENTS)
-    return cross_entropy_difference(docs, F.col("label"))
+    docs = mark_listed(read(spark, folder, "documents"), trusted_ids(spark, folder))
+    return cross_entropy_difference(docs, F.col("listed"))
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from carebill.llm.arrays import Ragged, Vectors, as_lists, as_structs
 from carebill.llm.block_max import BlockMaxIndex, Hits
-from carebill.llm.frames import attach, per_slice, per_text, whole_text, with_sampled_labels
+from carebill.llm.frames import attach, per_slice, per_text, whole_text
 from carebill.llm.words import Words
 from carebill.runtime import materialize, scratch_scope
 
@@ -85,21 +85,29 @@ def fit_toxicity(
     """Learn from the documents that ``labels`` marks with ``toxic`` 0 or 1; others are ignored.
 
     The model is collected and broadcast, so three parameters bound it: a sample of at most
-    ``max_examples`` labelled ids, cut further if their postings exceed ``max_postings``, and the
+    ``max_examples`` labelled texts, cut further if their postings exceed ``max_postings``, and the
     ``max_terms`` best terms whose G statistic reaches ``min_significance`` (15 is p = 0.0001).
-    Equal texts are one example, toxic if any of them is. Scores are calibrated by Platt scaling
-    of the vote that each example gets from the others.
+    Equal texts are one example, toxic if any of their labels says so. Scores are calibrated by
+    Platt scaling of the vote that each example gets from the others.
     """
-    known = labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
-    sample = with_sampled_labels(docs, known.where("label IN (0, 1)"), max_examples)
+    sample = (
+        labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
+        .where("doc_id IS NOT NULL AND label IN (0, 1)")
+        .groupBy("doc_id")
+        .agg(F.max("label").alias("label"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(max_examples)
+    )
     with scratch_scope():
         examples = materialize(
-            sample.where("label IS NOT NULL")
-            .groupBy(whole_text().alias("text"))
+            docs.select("doc_id", whole_text().alias("text"))
+            .join(F.broadcast(sample), "doc_id")
+            .groupBy("text")
             .agg(F.min("doc_id").cast("long").alias("doc_id"), F.max("label").alias("label"))
         )
         terms, idf = _telling_terms(examples, min_significance, max_terms)
-        return ToxicityModel(terms, idf, _counted(examples, terms, max_postings), neighbours)
+        indexed = _counted(examples, terms, max_examples, max_postings)
+    return ToxicityModel(terms, idf, indexed, neighbours)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
@@ -107,7 +115,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
 
     Only the whole ``text`` is read, so every row is kept and equal texts score alike. A null or
     empty text, or one without a telling term, has no evidence and the score of a unanimous
-    "clean"; that is 0 if no example was toxic. Equally near examples are taken in a fixed order.
+    "clean"; that is 0 if no example was toxic. Equally near examples go by a hash of their text.
     Input columns with the three names are replaced, and an empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -163,7 +171,7 @@ def _log_likelihood(toxic: Column, total: Column) -> Column:
     return toxic_part + clean_part - whole
 
 
-def _counted(examples: DataFrame, terms: pd.Index, max_postings: int) -> pa.Table:
+def _counted(examples: DataFrame, terms: pd.Index, most: int, max_postings: int) -> pa.Table:
     """Term counts of as many examples as fit, alike ones together to keep block maxima tight."""
 
     def count(texts: pa.Array) -> pa.StructArray:
@@ -175,14 +183,14 @@ def _counted(examples: DataFrame, terms: pd.Index, max_postings: int) -> pa.Tabl
         )
 
     counts = per_text(examples.sparkSession, count, "terms array<long>, counts array<double>")
-    counted = materialize(attach(examples, counts, ["terms", "counts"]).drop("text"))
-    draw = F.xxhash64("doc_id", "terms")
-    sizes = counted.select(draw.alias("draw"), F.size("terms").alias("size")).toArrow()
-    sizes = sizes.sort_by("draw")
-    fitting = np.searchsorted(np.cumsum(sizes["size"].to_numpy()), max_postings, "right")
-    if fitting < len(sizes):
-        counted = counted.where(draw < sizes["draw"][fitting].as_py())
-    return counted.orderBy("terms", "counts", "doc_id").toArrow()
+    drawn = examples.withColumn("draw", F.xxhash64("text"))
+    counted = materialize(attach(drawn, counts, ["terms", "counts"]).drop("text"))
+    sizes = counted.select("draw", F.size("terms").alias("size")).orderBy("draw").limit(most + 1)
+    draws, sizes = (column.to_numpy() for column in sizes.toArrow().columns)
+    fitting = min(np.searchsorted(np.cumsum(sizes), max_postings, "right"), most)
+    if fitting < len(draws):
+        counted = counted.where(F.col("draw") < int(draws[fitting]))
+    return counted.orderBy("terms", "counts", "draw").limit(most).toArrow()
 
 
 def _platt(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:

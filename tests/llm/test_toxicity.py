@@ -74,6 +74,12 @@ def test_the_model_stays_within_its_bounds(spark, labels):
     assert len(model.terms) == 2 and len(model.ids) < 300 and 19 <= len(postings) <= 20
 
 
+def test_one_id_with_many_texts_does_not_break_the_bound(spark, labels):
+    docs = documents(spark, TEXTS).withColumn("doc_id", F.col("doc_id") % 5)
+    model = fit_toxicity(docs, labels.where("doc_id < 5"), max_examples=50)
+    assert len(model.ids) == 50
+
+
 def test_without_examples_nothing_is_toxic(spark, labels):
     model = fit_toxicity(documents(spark, TEXTS[:5]), labels.limit(0))
     assert model.judge(pa.array(TEXTS[:1])).to_pylist() == [{"score": 0.0, "evidence": []}]
