@@ -70,6 +70,9 @@ class Vectors:
     def weighted(self, weights: np.ndarray) -> Vectors:
         return Vectors(self.rows, self.terms, weights, self.size)
 
+    def where(self, kept: np.ndarray) -> Vectors:
+        return Vectors(self.rows[kept], self.terms[kept], self.weights[kept], self.size)
+
     def row_sums(self, values: np.ndarray) -> np.ndarray:
         """For each entry, the sum of ``values`` over its row."""
         return np.bincount(self.rows, values, self.size)[self.rows]

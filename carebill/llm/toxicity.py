@@ -64,6 +64,7 @@ class ToxicityModel:
         )
 
     def _unit(self, counts: Vectors) -> Vectors:
+        counts = counts.where(self.idf[counts.terms] > 0)
         weights = (1 + np.log(counts.weights)) * self.idf[counts.terms]
         return counts.weighted(weights / np.sqrt(counts.row_sums(weights**2)))
 
@@ -87,6 +88,9 @@ def fit_toxicity(
     The model is collected and broadcast, so three parameters bound it: a sample of at most
     ``max_examples`` labelled texts, cut further if their postings exceed ``max_postings``, and the
     ``max_terms`` best terms whose G statistic reaches ``min_significance`` (15 is p = 0.0001).
+    Among many words some reach that by chance, so a term is only *sure* at twice as much. Another
+    is ignored if one sure term stands in all its toxic examples, and so explains them.
+
     Equal texts are one example, toxic if any of their labels says so. Scores are calibrated by
     Platt scaling of the vote that each example gets from the others.
     """
@@ -105,9 +109,10 @@ def fit_toxicity(
             .groupBy("text")
             .agg(F.min("doc_id").cast("long").alias("doc_id"), F.max("label").alias("label"))
         )
-        terms, idf = _telling_terms(examples, min_significance, max_terms)
+        terms, idf, sure = _telling_terms(examples, min_significance, max_terms)
         indexed = _counted(examples, terms, max_examples, max_postings)
-    return ToxicityModel(terms, idf, indexed, neighbours)
+    weights = idf * (sure | ~_explained(indexed, sure))
+    return ToxicityModel(terms, weights, indexed, neighbours)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
@@ -140,8 +145,10 @@ def _holders(examples: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch([terms, *counts], ["term", "holders", "toxic"])
 
 
-def _telling_terms(examples: DataFrame, least: float, most: int) -> tuple[pd.Index, np.ndarray]:
-    """The terms that lean towards toxic examples, and their inverse document frequencies."""
+def _telling_terms(
+    examples: DataFrame, least: float, most: int
+) -> tuple[pd.Index, np.ndarray, np.ndarray]:
+    """The terms that lean towards toxic examples, their IDF, and which of them are sure."""
     total, total_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     holders, toxic = F.col("holders"), F.col("toxic")
     significance = 2 * (
@@ -155,12 +162,23 @@ def _telling_terms(examples: DataFrame, least: float, most: int) -> tuple[pd.Ind
         .groupBy("term")
         .agg(F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic"))
         .where(leans & (significance >= least))
+        .withColumn("sure", significance >= 2 * least)
         .orderBy(significance.desc(), "term")
         .limit(most)
         .toArrow()
     )
     idf = 1 + np.log((1 + total) / (1 + chosen["holders"].to_numpy()))
-    return pd.Index(chosen["term"].to_numpy()), idf
+    return pd.Index(chosen["term"].to_numpy()), idf, chosen["sure"].to_numpy()
+
+
+def _explained(examples: pa.Table, sure: np.ndarray) -> np.ndarray:
+    """Per term, whether its toxic examples all have some one sure term, found by bit sets."""
+    always_with = [sum(1 << term for term in np.flatnonzero(sure).tolist())] * len(sure)
+    for terms in examples["terms"].filter(examples["label"].to_numpy() == 1).to_pylist():
+        held = sum(1 << term for term in terms)
+        for term in terms:
+            always_with[term] &= held
+    return np.array([companions != 0 for companions in always_with], bool)
 
 
 def _log_likelihood(toxic: Column, total: Column) -> Column:

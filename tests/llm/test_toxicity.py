@@ -74,6 +74,14 @@ def test_the_model_stays_within_its_bounds(spark, labels):
     assert len(model.terms) == 2 and len(model.ids) < 300 and 19 <= len(postings) <= 20
 
 
+def test_a_word_that_stands_beside_an_insult_by_chance_does_not_make_a_text_toxic(spark):
+    texts = [f"text{n} {'snarg' * (n < 20)} {'teapot' * (n < 4)}" for n in range(150)]
+    labels = frame(spark, LABELS, [(n, int(n < 20)) for n in range(150)])
+    model = fit_toxicity(documents(spark, texts), labels)
+    harmless, insult = model.judge(pa.array(["teapot", "snarg"])).field("score").to_pylist()
+    assert harmless < 0.1 < 0.9 < insult
+
+
 def test_one_id_with_many_texts_does_not_break_the_bound(spark, labels):
     docs = documents(spark, TEXTS).withColumn("doc_id", F.col("doc_id") % 5)
     model = fit_toxicity(docs, labels.where("doc_id < 5"), max_examples=50)
