@@ -22,10 +22,7 @@ from carebill.runtime import materialize
 
 ROLES = ("system", "user", "assistant", "tool")
 
-_OPTIONAL = {
-    "tool_calls": "array<struct<id: string, name: string, arguments: string>>",
-    "tool_call_id": "string",
-}
+_CALLS = "array<struct<id: string, name: string, arguments: string>>"
 _MESSAGES = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -47,15 +44,17 @@ def format_chats(
     """One record per conversation: ``conv_id``, ``part``, ``json``, ``n_messages``, ``n_calls``,
     ``problems`` and ``valid``, which says that there are none.
 
-    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. It may have ``tool_calls`` (structs
-    of ``id``, ``name`` and JSON ``arguments``) and, for results, ``tool_call_id``. ``tools`` maps
-    each tool's name to the JSON Schema of its arguments. A conversation continues in a higher
-    ``part`` at each multiple of ``record_bytes``, so no task gathers more; turns are never cut.
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. It may have ``tool_calls`` (a list
+    of ``id``, ``name`` and JSON ``arguments``, as structs or as JSON text) and, for results,
+    ``tool_call_id``. ``tools`` maps each tool's name to the JSON Schema of its arguments. A
+    conversation continues in a higher ``part`` at each multiple of ``record_bytes``, so no task
+    gathers more; turns are never cut.
 
-    Problems are ``UNKNOWN_ROLE``, ``MISSING_CALL_ID``, ``UNKNOWN_TOOL``, ``MALFORMED_ARGUMENTS``
-    (kept as text), ``INVALID_ARGUMENTS``, ``DEPENDENCY_CYCLE`` (calls stay as listed),
-    ``UNKNOWN_DEPENDENCY`` (on no call of this or an earlier turn), ``REPEATED_CALL_ID`` (results
-    follow the first), ``UNANSWERED_CALL``, ``REPEATED_RESULT`` and ``ORPHAN_RESULT`` (not moved).
+    Problems are ``UNKNOWN_ROLE``, ``UNREADABLE_CALLS`` (no such list; the turn then has none),
+    ``MISSING_CALL_ID``, ``UNKNOWN_TOOL``, ``MALFORMED_ARGUMENTS`` (kept as text),
+    ``INVALID_ARGUMENTS``, ``DEPENDENCY_CYCLE`` (calls stay as listed), ``UNKNOWN_DEPENDENCY`` (on
+    no call of this or an earlier turn), ``REPEATED_CALL_ID`` (results follow the first),
+    ``UNANSWERED_CALL``, ``REPEATED_RESULT`` and ``ORPHAN_RESULT`` (not moved).
 
     Identical rows count once. Null text is empty, a null turn comes first and tied turns are in
     the order of their JSON. Turns without a ``conv_id`` are one conversation in which nothing
@@ -82,17 +81,25 @@ def _serialised(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
             yield pa.RecordBatch.from_pylist(messages, _MESSAGES)
 
     expose_package(turns.sparkSession)
-    given = turns.select(
+    return _given(turns).distinct().mapInArrow(serialise, from_arrow_schema(_MESSAGES))
+
+
+def _given(turns: DataFrame) -> DataFrame:
+    """The columns that are read, with absent ones null and calls parsed unless they are structs."""
+    absent = {"tool_calls", "tool_call_id"}.difference(turns.columns)
+    turns = turns.withColumns(dict.fromkeys(absent, F.lit(None)))
+    calls = F.col("tool_calls")
+    if not dict(turns.dtypes)["tool_calls"].startswith("array<struct"):
+        calls = F.from_json(calls.cast("string"), _CALLS)
+    return turns.select(
         F.col("conv_id").cast("long"),
         F.col("turn").cast("long"),
         "role",
         whole_text().alias("text"),
-        *(
-            name if name in turns.columns else F.lit(None).cast(ddl).alias(name)
-            for name, ddl in _OPTIONAL.items()
-        ),
+        calls.alias("tool_calls"),
+        F.col("tool_call_id").cast("string"),
+        (F.isnotnull("tool_calls") & calls.isNull()).alias("unreadable"),
     )
-    return given.distinct().mapInArrow(serialise, from_arrow_schema(_MESSAGES))
 
 
 def _message(turn: Mapping, tools: Mapping[str, Mapping]) -> dict:
@@ -102,6 +109,7 @@ def _message(turn: Mapping, tools: Mapping[str, Mapping]) -> dict:
     calls = ordered or listed
     problems = {
         "UNKNOWN_ROLE": turn["role"] not in ROLES,
+        "UNREADABLE_CALLS": turn["unreadable"],
         "DEPENDENCY_CYCLE": ordered is None,
         "ORPHAN_RESULT": turn["role"] == "tool" and turn["tool_call_id"] is None,
     }

@@ -130,3 +130,14 @@ def test_huge_conversations_are_cut_into_parts_that_lose_nothing(spark, many_par
         assert [message["content"] for part in parts for message in part] == [t for _, t in said]
         assert max(map(len, parts)) <= 56
     assert format_chats(plain.limit(0), TOOLS).isEmpty()
+
+
+def test_calls_may_be_json_text_and_other_columns_are_ignored(spark):
+    listed_calls = json.dumps([{"id": "a", "name": "add", "arguments": {"terms": [1]}}])
+    rows = [(1, 1, "assistant", "", None, listed_calls), (1, 2, "tool", "1", "a", None)]
+    rows.append((2, 1, "assistant", "", None, "no list"))
+    ddl = "conv_id long, turn int, role string, text string, tool_call_id string, tool_calls string"
+    extra = dict.fromkeys(["json", "part", "unreadable"], F.lit("extra"))
+    records = format_chats(frame(spark, ddl, rows).withColumns(extra), TOOLS)
+    found = sorted(listed(records, "conv_id", "n_calls", "problems"))
+    assert found == [(1, 1, []), (2, 0, ["UNREADABLE_CALLS"])]
