@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carebill.llm.decontamination import as_completions, find_benchmark_items
+from carebill.llm.frames import result_only
 from carebill.llm.jaccard import drop_near_duplicates
 from carebill.llm.packing import pack_sequences
 from carebill.llm.quality import fit_log_ratios, judge_quality
@@ -60,11 +61,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result below the checkpoint folder."""
-    docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``, writing each result below the checkpoint folder.
+
+    The copies of the corpus that lie between the stages are removed when the run ends.
+    """
+
+    def all_stages() -> DataFrame:
+        docs = read(spark, sf_dir, "documents")
+        for _, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir))
+        return docs
+
+    return result_only(spark, all_stages)
 
 
 def _passing(docs: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
