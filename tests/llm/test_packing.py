@@ -62,6 +62,12 @@ def test_short_pieces_of_a_hot_source_do_not_end_up_alone(spark):
     assert set(bag(packed, "bin_id").values()) == {2}
 
 
+def test_a_null_source_lifts_the_rule_on_sources(spark):
+    docs = frame(spark, LENGTHS, [(n, 5, "only", n) for n in range(4)])
+    assert len(bag(pack_sequences(docs, 10), "bin_id")) == 4
+    assert len(bag(pack_sequences(docs.withColumn("source", F.lit(None)), 10), "bin_id")) == 2
+
+
 def test_odd_rows(spark):
     rows = [(1, 3, None, None)] * 2 + [(None, 3, None, None), (2, 3, "a", 7), (3, 3, "b", 7)]
     docs = frame(spark, LENGTHS, rows + [(4, None, "a", 1), (5, 0, "a", 1), (6, -2, "a", 1)])

@@ -1,10 +1,12 @@
 """The planted insults, junk, copies and benchmark item are made up for the tests."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from carebill.runtime import materialize
+from carebill.runtime import checkpoint_root, materialize
 from tests.llm.corpus import edited, prose
 from tests.support import bag, frame, listed
 
@@ -51,8 +53,10 @@ def test_each_stage_drops_its_own_cases_and_keeps_odd_rows_and_columns(spark, fo
     assert set(listed(pack(spark, docs, folder), "doc_id")) == set(zip([*CLEAN, None]))
 
 
-def test_a_run_packs_the_clean_documents(spark, folder):
+def test_a_run_packs_the_clean_documents_and_leaves_only_its_result(spark, folder):
+    before = set(os.listdir(checkpoint_root(spark)))
     assert set(listed(corpus_pipeline.run(spark, folder), "doc_id")) == set(zip(CLEAN))
+    assert len(set(os.listdir(checkpoint_root(spark))) - before) == 1
 
 
 def test_every_stage_takes_an_empty_table(spark, folder):
