@@ -33,7 +33,7 @@ def fit_log_ratios(
     The raw counts cover every row, and the trusted ones every row whose ``doc_id`` is in
     ``trusted``; only one pair of counts per bucket is collected. The raw counts are scaled to the
     same total and both get ``prior`` more per bucket, so a ratio is near 0 where there is little
-    evidence, and 0 everywhere without trusted text.
+    evidence, and 0 everywhere without trusted text. ``buckets`` is a power of two.
     """
     ngrams = _let(_hashes(_words()), lambda words: F.concat(words, _doubled(words, 1)))
     counts = (
@@ -66,12 +66,11 @@ def judge_quality(docs: DataFrame, log_ratios: Sequence[int], threshold: float =
     and an empty table gives an empty result.
     """
     # One JSON literal, because F.lit would make a call to the JVM for every bucket.
-    table = F.from_json(F.lit(json.dumps(list(log_ratios))), "array<int>")
+    table = F.from_json(F.lit(json.dumps(list(log_ratios))), "array<long>")
     lines = F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(r"\S"))
 
-    def log_ratio(ngrams: Column) -> Column:
-        total = _sum(ngrams, lambda ngram: F.get(table, _bucket(ngram, len(log_ratios))))
-        return total / _UNITS / F.greatest(F.size(ngrams), F.lit(1))
+    def total_ratio(ngrams: Column) -> Column:
+        return _sum(ngrams, lambda ngram: table[_bucket(ngram, len(log_ratios))])
 
     def measures(words: Column, singles: Column, pairs: Column) -> Column:
         eights = _let(_doubled(pairs, 2), lambda fours: _doubled(fours, 4))
@@ -82,7 +81,8 @@ def judge_quality(docs: DataFrame, log_ratios: Sequence[int], threshold: float =
             _let(lines, _repeats),
             _let(eights, _words_in_repeats),
         )
-        ratio = _let(F.concat(singles, pairs), log_ratio)
+        n_ngrams = F.greatest(F.size(singles) + F.size(pairs), F.lit(1))
+        ratio = (total_ratio(singles) + total_ratio(pairs)) / _UNITS / n_ngrams
         return F.struct(*(count.cast("long") for count in counts), ratio)
 
     def of_words(words: Column) -> Column:
@@ -108,7 +108,8 @@ def _sum(values: Column, term: Callable[[Column], Column]) -> Column:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(whole_text(), F.lit(r"\S+"), 0)
+    """Splitting at one plain character is much faster than matching each word."""
+    return F.array_remove(F.split(F.regexp_replace(whole_text(), r"[\t-\r]", " "), " "), "")
 
 
 def _hashes(words: Column) -> Column:
@@ -116,7 +117,9 @@ def _hashes(words: Column) -> Column:
 
 
 def _bucket(ngram: Column, buckets: int) -> Column:
-    return F.pmod(ngram, F.lit(buckets)).cast("int")
+    if buckets < 1 or buckets.bit_count() != 1:
+        raise ValueError(f"The number of buckets must be a power of two, which {buckets} is not")
+    return ngram.bitwiseAND(buckets - 1)
 
 
 def _with_later(values: Column, gap: int, combine: Callable[[Column, Column], Column]) -> Column:
