@@ -50,7 +50,8 @@ def judge_urls(
     pages = pages.withColumns({"host": _lower(host), "path": path}).drop("rule", "verdict")
     addresses = pages.select("host", "path").distinct()
     winners = result_only(pages.sparkSession, lambda: _winning_rules(addresses, _canonical(rules)))
-    judged = lookup(pages, winners, ["host", "path"])
+    # Addresses compress so well that Spark, going by file size, would broadcast far too many.
+    judged = lookup(pages, winners.hint("merge"), ["host", "path"])
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
 
