@@ -3,18 +3,21 @@
 Calls and results are linked by a hash join on their identifier. A turn's calls are put in the order
 of their dependencies, and each result is moved directly after the turn that called for it, in that
 same order. Faults are named in the record; no turn is dropped for them.
+
+Only the calls go through Python, and only calls and results are stored on the way. The text of any
+other turn is shuffled once, into its record, unless the conversation has to be cut into parts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type
 
-from carebill.llm.frames import expose_package, whole_text
+from carebill.llm.frames import attach, expose_package, whole_text
 from carebill.llm.tool_calls import Call, canonical, in_dependency_order, verify_schema
 from carebill.operators.joins import lookup, union_all
 from carebill.operators.ordering import running_sums
@@ -23,15 +26,12 @@ from carebill.runtime import materialize
 ROLES = ("system", "user", "assistant", "tool")
 
 _CALLS = "array<struct<id: string, name: string, arguments: string>>"
-_MESSAGES = pa.schema(
+_CHECKED = pa.struct(
     {
-        "conv_id": pa.int64(),
-        "turn": pa.int64(),
-        "json": pa.string(),
-        "call_id": pa.string(),
+        "calls_json": pa.string(),
         "calls": pa.list_(pa.string()),
         "needs": pa.list_(pa.string()),
-        "problems": pa.list_(pa.string()),
+        "call_problems": pa.list_(pa.string()),
     }
 )
 _LINK = ["conv_id", "call_id"]
@@ -56,138 +56,185 @@ def format_chats(
     no call of this or an earlier turn), ``REPEATED_CALL_ID`` (results follow the first),
     ``UNANSWERED_CALL``, ``REPEATED_RESULT`` and ``ORPHAN_RESULT`` (not moved).
 
-    Identical rows count once. Null text is empty, a null turn comes first and tied turns are in
-    the order of their JSON. Turns without a ``conv_id`` are one conversation in which nothing
-    links. Other columns are ignored, and an empty table gives an empty result.
+    Rows with the same turn and JSON count once. Null text is empty, a null turn comes first and
+    tied turns are in the order of their JSON. Turns without a ``conv_id`` are one conversation in
+    which nothing links. Other columns are ignored, and an empty table gives an empty result.
     """
     for schema in tools.values():
         verify_schema(schema)
-    messages = materialize(_serialised(turns, tools))
-    entries = _in_parts(_entries(messages), messages, record_bytes)
-    ordered = F.sort_array(F.collect_list(F.struct(*_ORDER)))["json"]
+    messages = _messages(turns)
+    uses_tools = F.isnotnull("tool_calls") | F.isnotnull("call_id")
+    said = messages.where(~uses_tools)
+    tool_turns = materialize(_with_checked_calls(messages.where(uses_tools), tools))
+    unplaced = union_all(some.select("conv_id", "json") for some in (said, tool_turns))
+    entries = _in_parts(_entries(said, tool_turns), unplaced, record_bytes)
+
+    message = F.when(F.isnotnull("json"), F.struct(*_ORDER, "n_calls"))
     records = entries.groupBy("conv_id", "part").agg(
-        F.concat(F.lit('{"messages":['), F.array_join(ordered, ","), F.lit("]}")).alias("json"),
-        F.count("json").alias("n_messages"),
-        F.sum("n_calls").alias("n_calls"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("problems")))).alias("problems"),
+        F.sort_array(F.collect_set(message)).alias("messages"), _all_problems()
+    )
+    listed = F.array_join("messages.json", ",")
+    return records.select(
+        "conv_id",
+        "part",
+        F.concat(F.lit('{"messages":['), listed, F.lit("]}")).alias("json"),
+        F.size("messages").cast("long").alias("n_messages"),
+        F.expr("aggregate(messages.n_calls, 0L, (total, n) -> total + n)").alias("n_calls"),
+        "problems",
+        (F.size("problems") == 0).alias("valid"),
     )
-    return records.withColumn("valid", F.size("problems") == 0)
-
-
-def _serialised(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    def serialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            messages = [_message(turn, tools) for turn in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist(messages, _MESSAGES)
-
-    expose_package(turns.sparkSession)
-    return _given(turns).distinct().mapInArrow(serialise, from_arrow_schema(_MESSAGES))
 
 
-def _given(turns: DataFrame) -> DataFrame:
-    """The columns that are read, with absent ones null and calls parsed unless they are structs."""
+def _messages(turns: DataFrame) -> DataFrame:
+    """Each turn's JSON and problems, both as yet without its ``tool_calls``, which are parsed."""
     absent = {"tool_calls", "tool_call_id"}.difference(turns.columns)
     turns = turns.withColumns(dict.fromkeys(absent, F.lit(None)))
     calls = F.col("tool_calls")
     if not dict(turns.dtypes)["tool_calls"].startswith("array<struct"):
         calls = F.from_json(calls.cast("string"), _CALLS)
+    role, call_id = (F.col(name).cast("string") for name in ("role", "tool_call_id"))
+    fields = [whole_text().alias("content"), role.alias("role"), call_id.alias("tool_call_id")]
+    without_id, with_id = (
+        F.to_json(F.struct(*some), {"ignoreNullFields": "false"}) for some in (fields[:2], fields)
+    )
+    problems = _named(
+        UNKNOWN_ROLE=~role.isin(*ROLES).eqNullSafe(True),
+        UNREADABLE_CALLS=F.isnotnull("tool_calls") & calls.isNull(),
+        ORPHAN_RESULT=(role == "tool") & call_id.isNull(),
+    )
     return turns.select(
         F.col("conv_id").cast("long"),
         F.col("turn").cast("long"),
-        "role",
-        whole_text().alias("text"),
+        F.when(call_id.isNull(), without_id).otherwise(with_id).alias("json"),
         calls.alias("tool_calls"),
-        F.col("tool_call_id").cast("string"),
-        (F.isnotnull("tool_calls") & calls.isNull()).alias("unreadable"),
+        call_id.alias("call_id"),
+        problems.alias("problems"),
+    ).withColumn("json", _lower_escapes(F.col("json")))
+
+
+def _lower_escapes(json: Column) -> Column:
+    """Spark spells the escapes of control characters in upper case, and canonical JSON in lower.
+
+    JSON holds no bare NUL, so one can stand in for each escaped backslash meanwhile.
+    """
+    backslash, stand_in = F.lit(r"\\"), F.lit("\0")
+    lowered = F.replace(json, backslash, stand_in)
+    for code in (*range(0x0A, 0x10), *range(0x1A, 0x20)):
+        lowered = F.replace(lowered, F.lit(rf"\u{code:04X}"), F.lit(rf"\u{code:04x}"))
+    return F.when(json.contains(r"\u00"), F.replace(lowered, stand_in, backslash)).otherwise(json)
+
+
+def _with_checked_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
+    """Complete the JSON and the problems, and add the ids of ``calls`` and of their ``needs``."""
+    expose_package(messages.sparkSession)
+
+    @F.arrow_udf(from_arrow_type(_CHECKED))
+    def check(of_turns: pa.Array) -> pa.Array:
+        return pa.array([_checked(calls or (), tools) for calls in of_turns.to_pylist()], _CHECKED)
+
+    unclosed = F.left("json", F.length("json") - 1)
+    with_calls = F.concat(unclosed, F.lit(',"tool_calls":'), "calls_json", F.lit("}"))
+    return attach(messages, check("tool_calls"), _CHECKED.names).select(
+        *_LINK,
+        "turn",
+        "calls",
+        "needs",
+        F.coalesce(with_calls, "json").alias("json"),
+        F.concat("problems", "call_problems").alias("problems"),
     )
 
 
-def _message(turn: Mapping, tools: Mapping[str, Mapping]) -> dict:
-    """A turn's JSON, the identifiers by which it links, and the problems that it shows alone."""
-    listed = [Call.checked(call, tools) for call in turn["tool_calls"] or () if call]
+def _checked(given: Sequence[Mapping | None], tools: Mapping[str, Mapping]) -> tuple:
+    """One turn's calls as JSON, their ids, the other ids that they need, and their problems."""
+    listed = [Call.checked(call, tools) for call in given if call]
+    if not listed:
+        return None, [], [], []
     ordered = in_dependency_order(listed)
     calls = ordered or listed
-    problems = {
-        "UNKNOWN_ROLE": turn["role"] not in ROLES,
-        "UNREADABLE_CALLS": turn["unreadable"],
-        "DEPENDENCY_CYCLE": ordered is None,
-        "ORPHAN_RESULT": turn["role"] == "tool" and turn["tool_call_id"] is None,
-    }
-    fields = {"role": turn["role"], "content": turn["text"]}
-    if calls:
-        fields["tool_calls"] = [
-            {"id": call.id, "name": call.name, "arguments": call.arguments} for call in calls
-        ]
-    if turn["tool_call_id"] is not None:
-        fields["tool_call_id"] = turn["tool_call_id"]
+    fields = [{"id": call.id, "name": call.name, "arguments": call.arguments} for call in calls]
     ids = [call.id for call in calls]
-    return {
-        "conv_id": turn["conv_id"],
-        "turn": turn["turn"],
-        "json": canonical(fields),
-        "call_id": turn["tool_call_id"],
-        "calls": ids,
-        "needs": sorted({need for call in calls for need in call.needs}.difference(ids)),
-        "problems": sorted(set(filter(problems.get, problems)).union(*(c.problems for c in calls))),
-    }
+    needs = {need for call in calls for need in call.needs}.difference(ids)
+    problems = {problem for call in calls for problem in call.problems}
+    if ordered is None:
+        problems.add("DEPENDENCY_CYCLE")
+    return canonical(fields), ids, sorted(needs), sorted(problems)
 
 
-def _links(messages: DataFrame) -> DataFrame:
+def _links(tool_turns: DataFrame) -> DataFrame:
     """One row per call identifier. Both sides are aggregated first, so no key is hot."""
+
+    def differ(*names: str) -> Column:
+        version = F.struct(*names, "digest")
+        return F.min(version) != F.max(version)
+
+    tool_turns = tool_turns.withColumn("digest", F.xxhash64("json"))
     calls = (
-        messages.select("conv_id", "turn", F.posexplode("calls").alias("place", "call_id"))
+        tool_turns.select(
+            "conv_id", "turn", "digest", F.posexplode("calls").alias("place", "call_id")
+        )
         .groupBy(*_LINK)
-        .agg(F.min(F.struct("turn", "place")).alias("call"), F.count("*").alias("times_called"))
+        .agg(
+            F.min(F.struct("turn", "place")).alias("call"),
+            differ("turn", "place").alias("called_again"),
+        )
     )
-    results = messages.where("call_id IS NOT NULL").groupBy(*_LINK)
-    answers = results.agg(F.count("*").alias("times_answered"))
+    results = tool_turns.where("call_id IS NOT NULL").groupBy(*_LINK)
+    answers = results.agg(differ("turn").alias("answered_again"))
     return calls.join(answers.hint("shuffle_hash"), _LINK, "left")
 
 
-def _entries(messages: DataFrame) -> DataFrame:
+def _entries(said: DataFrame, tool_turns: DataFrame) -> DataFrame:
     """Every message in its final place, and entries without JSON for the problems of links."""
-    links = materialize(_links(messages))
+    links = materialize(_links(tool_turns))
     call, turn = F.col("call"), F.col("turn")
-    own = {"after_turn": turn, "rank": F.lit(0), "n_calls": F.size("calls")}
-    note = {"after_turn": turn, "rank": F.lit(0), "n_calls": F.lit(0), "json": F.lit(None)}
+    plain = {"after_turn": turn, "rank": F.lit(0), "n_calls": F.lit(0)}
+    own = plain | {"n_calls": F.size("calls")}
 
-    said = messages.where("call_id IS NULL").withColumns(own)
-    moved = {
+    calling = tool_turns.where("call_id IS NULL").withColumns(own)
+    moved = own | {
         "after_turn": F.when(call.isNull(), turn).otherwise(call["turn"]),
         "rank": F.zeroifnull(call["place"] + 1),
         "problems": F.concat("problems", _named(ORPHAN_RESULT=call.isNull())),
     }
-    results = lookup(messages.where("call_id IS NOT NULL"), links, _LINK).withColumns(own | moved)
+    results = lookup(tool_turns.where("call_id IS NOT NULL"), links, _LINK).withColumns(moved)
 
     of_links = _named(
-        REPEATED_CALL_ID=F.col("times_called") > 1,
-        UNANSWERED_CALL=F.isnull("times_answered"),
-        REPEATED_RESULT=F.col("times_answered") > 1,
+        REPEATED_CALL_ID=F.col("called_again"),
+        UNANSWERED_CALL=F.isnull("answered_again"),
+        REPEATED_RESULT=F.col("answered_again"),
     )
     of_needs = _named(UNKNOWN_DEPENDENCY=~(call["turn"] < turn).eqNullSafe(True))
-    needs = messages.select("conv_id", "turn", F.explode("needs").alias("call_id"))
+    needs = tool_turns.select("conv_id", "turn", F.explode("needs").alias("call_id"))
     notes = (
         links.select("conv_id", "call.turn", of_links.alias("problems"))
         .union(lookup(needs, links, _LINK).select("conv_id", "turn", of_needs))
         .where("size(problems) > 0")
-        .withColumns(note)
+        .withColumns(plain | {"json": F.lit(None)})
     )
-    columns = ["conv_id", *_ORDER, "n_calls", "problems"]
-    return union_all(entries.select(columns) for entries in (said, results, notes))
+    kinds = said.withColumns(plain), calling, results, notes
+    return union_all(entries.select("conv_id", *_ORDER, "n_calls", "problems") for entries in kinds)
 
 
 def _in_parts(entries: DataFrame, messages: DataFrame, record_bytes: int) -> DataFrame:
-    """Add ``part``: the bytes before an entry over ``record_bytes``. Short chats need no sort."""
+    """Add ``part``: the bytes before an entry over ``record_bytes``. Short chats need no sort.
+
+    Copies count towards making a chat long, and are then merged before it is cut.
+    """
     size = F.zeroifnull(F.octet_length("json"))
     sizes = messages.groupBy(F.col("conv_id").alias("long_id")).agg(F.sum(size).alias("size"))
     long = materialize(sizes.where(F.col("size") > record_bytes))
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
     of_long = entries.join(long, is_long, "left_semi")
-    summed = running_sums(of_long, ["conv_id"], _ORDER, {"end": size})
+    merged = of_long.groupBy("conv_id", *_ORDER, "n_calls").agg(_all_problems())
+    summed = running_sums(merged, ["conv_id"], _ORDER, {"end": size})
     cut = summed.withColumn("part", F.floor((F.col("end") - size) / record_bytes)).drop("end")
     return cut.unionByName(entries.join(long, is_long, "left_anti").withColumn("part", F.lit(0)))
 
 
+def _all_problems() -> Column:
+    return F.sort_array(F.array_distinct(F.flatten(F.collect_set("problems")))).alias("problems")
+
+
 def _named(**problems: Column) -> Column:
     """The names of the conditions that hold."""
     return F.array_compact(F.array(*(F.when(holds, name) for name, holds in problems.items())))

@@ -42,6 +42,10 @@ _KEYWORDS = {
 }
 _OTHER_KEYWORDS = {"properties", "additionalProperties", "title", "description", "default"}
 
+_CANONICAL = json.JSONEncoder(
+    sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False
+)
+
 
 @dataclass(frozen=True)
 class Call:
@@ -86,9 +90,7 @@ def in_dependency_order(calls: Sequence[Call]) -> list[Call] | None:
 
 def canonical(value: Any) -> str:
     """JSON with sorted keys, no spaces and only the escapes that are needed."""
-    return json.dumps(
-        value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False
-    )
+    return _CANONICAL.encode(value)
 
 
 def parse(text: str) -> Any:

@@ -141,3 +141,24 @@ def test_calls_may_be_json_text_and_other_columns_are_ignored(spark):
     records = format_chats(frame(spark, ddl, rows).withColumns(extra), TOOLS)
     found = sorted(listed(records, "conv_id", "n_calls", "problems"))
     assert found == [(1, 1, []), (2, 0, ["UNREADABLE_CALLS"])]
+
+
+def test_every_character_is_spelled_canonically(spark):
+    every = "".join(chr(code) for code in range(0x10400) if not 0xD800 <= code <= 0xDFFF)
+    texts = [every, "\\u001F", "\\\x1f", "\\\\\x0b\\u000B\0", '"}']
+    rows = [(n, 0, "user", text, None, None) for n, text in enumerate(texts)]
+    rows += [(n, 1, text, text, text, [(text, text, "1")]) for n, text in enumerate(texts)]
+    records = dict(listed(format_chats(frame(spark, TURNS, rows), {}), "conv_id", "json"))
+    for n, text in enumerate(texts):
+        both = dict.fromkeys(["role", "content", "tool_call_id"], text)
+        both["tool_calls"] = [{"id": text, "name": text, "arguments": 1}]
+        assert records[n] == canonical({"messages": [{"role": "user", "content": text}, both]})
+
+
+def test_copies_that_outweigh_a_record_change_nothing(spark, many_partitions):
+    chat = [("user", "one and one?", None, None), calling(add("a")), result("a")]
+    once, copied = ([(n, turn, *said) for turn, said in enumerate(chat)] for n in (1, 2))
+    turns = frame(spark, TURNS, once + copied * 200).repartition(4)
+    records = format_chats(turns, TOOLS, record_bytes=2000)
+    first, second = listed(records, "part", "n_messages", "n_calls", "problems", "json")
+    assert first == second and first[:4] == (0, 3, 1, [])
