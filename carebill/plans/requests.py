@@ -10,7 +10,7 @@ from carebill.functions.reasons import is_rejected
 from carebill.operators.mutations import Change, append
 from carebill.operators.ranges import KeyRanges
 from carebill.plans.upkeep import raise_counters
-from carebill.runtime import materialize
+from carebill.runtime import materialize, side_by_side
 from carebill.sources.store import Snapshot, Store
 
 
@@ -25,10 +25,11 @@ def apply_requests(store: Store, command: Command, requests: DataFrame) -> None:
         pending = undecided(tx, command, requests)
         if tx.has_files(command.outcomes_dataset) and pending.isEmpty():
             return
-        if command.deletes and not tx.counters:
-            raise_counters(tx)
         db = tx.tables()
-        decisions = command.decide(db, pending)
+        jobs = [lambda: command.decide(db, pending)]
+        if command.deletes and not tx.counters:
+            jobs.append(lambda: raise_counters(tx))
+        decisions, *_ = side_by_side(tx.spark, *jobs)
         tx.write(command.changes(db, decisions) | records(tx, command, decisions))
 
 
