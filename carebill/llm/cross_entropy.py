@@ -8,11 +8,15 @@ Each block sends its distinct n-grams with their counts to the buckets that own
 sends back the corpus totals, and the block scores its documents. An n-gram so travels once per
 block, however common it is, and packed in an array rather than as a row. The bucket of a common
 n-gram hears from every block, so where blocks are many they speak to it through a tree of bands.
+
+The vocabulary is never gathered either. A first such exchange, of single words, tells each block
+which of its words the target has twice. Words and n-grams are keyed by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import struct
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,20 +26,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carebill.llm.arrays import Ragged, as_lists, bounds_of, ranges, run_starts, scramble
-from carebill.llm.frames import per_slice
+from carebill.llm.frames import per_slice, result_only
 from carebill.llm.words import Words
 from carebill.runtime import materialize
 
-# A token is 16 bits, so up to four fit one integer. None is 0, which keeps orders apart.
-_START, _END, _UNKNOWN, _FIRST_WORD = 1, 2, 3, 4
-MAX_VOCABULARY = 2**16 - _FIRST_WORD
-MAX_ORDER = 4
+# These stand among the hashes of words. None is 0, which keeps orders apart.
+_START, _END, _UNKNOWN = 1, 2, 3
+
+# A compressed cell starts with how many numbers it has, and how many bytes the largest takes.
+_HEADER = struct.Struct("<IB")
 
-# Counts travel as floats: exact up to 2**24, good to seven digits above, and never overflowing.
-_COUNT = np.float32
 _MODELS = ("target", "background")
 
-_BLOCKS = "ids array<long>, in_target array<boolean>, tokens binary, n_target long, n_all long"
+_BLOCKS = (
+    "ids array<long>, in_target array<boolean>, n_target long, n_all long, "
+    "words binary, tokens binary"
+)
 _COUNTS = "block long, bucket long, ngrams binary, target binary, background binary"
 _TOTALS = "block long, bucket long, target binary, background binary"
 _SCORES = "doc_id long, n_tokens long, target_loss double, background_loss double"
@@ -45,7 +51,6 @@ def cross_entropy_difference(
     docs: DataFrame,
     in_target: Column,
     order: int = 2,
-    vocabulary_size: int = MAX_VOCABULARY,
     prior: float = 1000.0,
     block_bytes: int = 4 * 1024 * 1024,
     fan_in: int = 2**16,
@@ -54,10 +59,10 @@ def cross_entropy_difference(
 
     Losses are bits per token, and ``score`` is the first less the second: lower is more like the
     target. The target model counts the rows for which ``in_target`` is true and the background
-    model all rows. The vocabulary is the ``vocabulary_size`` most frequent of the target's words
-    that it has twice or more; other words are one token. Each context is smoothed with ``prior``
-    tokens of the next lower order, and the background's prior is scaled by its size, which matches
-    the two models. A document's own counts are left out when it is scored.
+    model all rows. The vocabulary is every word that the target has twice or more, however many
+    there are; other words are one token. Each context is smoothed with ``prior`` tokens of the
+    next lower order, and the background's prior is scaled by its size, which matches the two
+    models. A document's own counts are left out when it is scored.
 
     Tokens are the lower-cased words of the whole text and its end, so a null or empty text has
     one. Repeated rows are counted and scored each time, null ids too. Without target rows every
@@ -65,25 +70,32 @@ def cross_entropy_difference(
     gives an empty result. A task holds about ``block_bytes`` of text or counts and hears from about
     ``fan_in`` blocks at most; neither changes a result.
     """
-    if not (1 <= order <= MAX_ORDER and 0 <= vocabulary_size <= MAX_VOCABULARY and prior > 0):
-        raise ValueError("order, vocabulary_size or prior is out of range")
+    if not (order >= 1 and prior > 0):
+        raise ValueError("order and prior must be positive")
     if block_bytes < 1 or fan_in < 2:
         raise ValueError("block_bytes must be positive and fan_in at least 2")
     docs = docs.select(
         F.col("doc_id").cast("long"), "text", in_target.eqNullSafe(True).alias("in_target")
     )
-    vocabulary = _vocabulary(docs.where("in_target").select("text"), vocabulary_size)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    encoded = per_slice(docs, lambda some: _encode(some, shared.value), _BLOCKS, block_bytes)
-    blocks = materialize(encoded.withColumn("block", F.monotonically_increasing_id()))
-    sizes = blocks.agg(F.count("*"), F.sum("n_target"), F.sum("n_all")).first()
-    n_blocks, n_target, n_all = (size or 0 for size in sizes)
-
-    buckets = 4 * n_all * order // block_bytes + 1
-    models = _Models(order, len(vocabulary) + 2, prior, n_target, n_all, buckets)
-    totals = _totals(blocks.mapInArrow(models.count, _COUNTS), models, n_blocks, fan_in)
-    answered = blocks.groupBy("block").cogroup(totals.groupBy("block"))
-    scores = answered.applyInArrow(lambda block, sums: models.score(block, sums), _SCORES)
+    spark, target = docs.sparkSession, docs.where("in_target").select("text")
+    n_symbols = result_only(spark, lambda: _vocabulary_size(target)).first().size + 2
+
+    def answered(blocks: DataFrame, order: int, use: Callable, ddl: str) -> DataFrame:
+        """What ``use`` makes of the models, each block and the corpus totals of its n-grams."""
+        sizes = blocks.agg(F.count("*"), F.sum("n_target"), F.sum("n_all")).first()
+        n_blocks, n_target, n_all = (size or 0 for size in sizes)
+        buckets = 4 * n_all * order // block_bytes + 1
+        models = _Models(order, n_symbols, prior, n_target, n_all, buckets)
+        totals = _totals(blocks.mapInArrow(models.count, _COUNTS), models, n_blocks, fan_in)
+        paired = blocks.groupBy("block").cogroup(totals.groupBy("block"))
+        return paired.applyInArrow(lambda block, sums: use(models, block, sums), ddl)
+
+    def in_vocabulary() -> DataFrame:
+        encoded = per_slice(docs, _encode, _BLOCKS, block_bytes)
+        blocks = materialize(encoded.select(F.monotonically_increasing_id().alias("block"), "*"))
+        return answered(blocks, 1, _Models.mark_unknown, f"block long, {_BLOCKS}")
+
+    scores = answered(result_only(spark, in_vocabulary), order, _Models.score, _SCORES)
     return scores.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
@@ -103,15 +115,15 @@ class _Block:
     """One row of packed documents, and the n-gram of each order that ends at each token."""
 
     def __init__(self, row: pa.RecordBatch | pa.Table, order: int, buckets: int) -> None:
-        tokens = np.frombuffer(row["tokens"][0].as_buffer(), np.uint16)
+        tokens = _load_tokens(row)
         self.predicted = tokens != _START
         self.document = np.cumsum(~self.predicted) - 1
         self.in_target = row["in_target"][0].values.to_numpy(zero_copy_only=False)[self.document]
         self.previous = np.arange(len(tokens)) - self.predicted
-        packed = [tokens.astype(np.uint64)]
-        while len(packed) < order:
-            packed.append(packed[-1][self.previous] << 16 | tokens)
-        numbers, self.ngrams = pd.factorize(np.concatenate(packed))
+        hashes = [tokens]
+        while len(hashes) < order:
+            hashes.append(scramble(hashes[-1])[self.previous] + tokens)
+        numbers, self.ngrams = pd.factorize(np.concatenate(hashes))
         self.ending_at = numbers.reshape(order, -1)
         self.bucket = (scramble(self.ngrams) % buckets).astype(np.int64)
         self.by_bucket = np.argsort(self.bucket, kind="stable")
@@ -119,7 +131,13 @@ class _Block:
     def counts(self, where: np.ndarray | slice) -> np.ndarray:
         """How often each n-gram ends at the chosen tokens, in the order of the buckets."""
         counts = np.bincount(self.ending_at[:, where].ravel(), minlength=len(self.ngrams))
-        return counts[self.by_bucket].astype(_COUNT)
+        return counts[self.by_bucket]
+
+    def totals(self, answers: pa.Table, model: str) -> np.ndarray:
+        """Each n-gram's count in a model, from the answers of the buckets in their order."""
+        totals = np.empty(len(self.ngrams))
+        totals[self.by_bucket] = _unpack_counts(answers[model])
+        return totals
 
     def own_counts(self) -> list[np.ndarray]:
         """Per order and token, how often the token's own document has its n-gram."""
@@ -138,10 +156,6 @@ class _Models:
     n_all: int
     buckets: int
 
-    @property
-    def ngram_type(self) -> type:
-        return np.uint32 if self.order <= 2 else np.uint64
-
     def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(n, 1) for batch in batches for n in range(len(batch))):
             block = _Block(row, self.order, self.buckets)
@@ -152,43 +166,50 @@ class _Models:
                 {
                     "block": pa.repeat(row["block"][0], len(starts)),
                     "bucket": block.bucket[order[starts]],
-                    "ngrams": _pack(block.ngrams[order].astype(self.ngram_type), sizes),
-                    "target": _pack(block.counts(block.in_target), sizes),
-                    "background": _pack(block.counts(slice(None)), sizes),
+                    "ngrams": _pack(block.ngrams[order], sizes),
+                    "target": _pack_counts(block.counts(block.in_target), sizes),
+                    "background": _pack_counts(block.counts(slice(None)), sizes),
                 }
             )
 
     def add_up(self, sent: pa.Table) -> pa.Table:
         """Answer all who asked a bucket."""
-        ngrams = _unpack(sent["ngrams"], self.ngram_type)
+        ngrams = _unpack(sent["ngrams"], np.uint64)
         numbers, _ = pd.factorize(ngrams.values)
         return _answers(sent, Ragged(numbers, ngrams.bounds), _sums(sent, numbers))
 
     def merge(self, sent: pa.Table, band: pa.Scalar, bucket: pa.Scalar) -> pa.Table:
         """What the blocks of a band ask of a bucket, as one row with its n-grams in order."""
         distinct, numbers = self._in_order(sent)
-        cells = {"ngrams": distinct} | _sums(sent, numbers.values)
-        packed = {name: [values.tobytes()] for name, values in cells.items()}
-        return pa.table({"block": [band], "bucket": [bucket]} | packed)
+        cells = {model: [_compress(sums)] for model, sums in _sums(sent, numbers.values).items()}
+        cells = {"ngrams": [distinct.tobytes()]} | cells
+        return pa.table({"block": [band], "bucket": [bucket]} | cells)
 
     def pass_on(self, sent: pa.Table, answer: pa.Table) -> pa.Table:
         """Share out a bucket's answer to a band among the band's blocks."""
-        totals = {model: _unpack(answer[model], _COUNT).values for model in _MODELS}
+        totals = {model: _unpack_counts(answer[model]) for model in _MODELS}
         return _answers(sent, self._in_order(sent)[1], totals)
 
     def _in_order(self, sent: pa.Table) -> tuple[np.ndarray, Ragged]:
-        ngrams = _unpack(sent["ngrams"], self.ngram_type)
+        ngrams = _unpack(sent["ngrams"], np.uint64)
         distinct, numbers = np.unique(ngrams.values, return_inverse=True)
         return distinct, Ragged(numbers, ngrams.bounds)
 
+    def mark_unknown(self, row: pa.Table, answers: pa.Table) -> pa.Table:
+        """The block with one token for all the words that the target has less than twice."""
+        block = _Block(row, self.order, self.buckets)
+        known = block.totals(answers.sort_by("bucket"), "target") > 1
+        known |= (block.ngrams == _START) | (block.ngrams == _END)
+        tokens = np.where(known, block.ngrams, np.uint64(_UNKNOWN))[block.ending_at[0]]
+        return pa.table({name: row[name] for name in row.column_names} | _store_tokens(tokens))
+
     def score(self, row: pa.Table, answers: pa.Table) -> pa.Table:
         block, answers = _Block(row, self.order, self.buckets), answers.sort_by("bucket")
         own_counts = block.own_counts()
         lengths = np.bincount(block.document) - 1
 
         def loss(model: str, n_tokens: int, counted: np.ndarray | bool) -> np.ndarray:
-            totals = np.empty(len(block.ngrams))
-            totals[block.by_bucket] = _unpack(answers[model], _COUNT).values
+            totals = block.totals(answers, model)
             prior = self.prior * max(n_tokens, 1) / max(self.n_target, 1)
             chance, context = 1 / self.n_symbols, n_tokens - counted * lengths[block.document]
             for ngram, own in zip(block.ending_at, own_counts, strict=True):
@@ -210,49 +231,81 @@ class _Models:
 def _sums(sent: pa.Table, numbers: np.ndarray) -> dict[str, np.ndarray]:
     """Per model, the counts that were sent, added up by the number of their n-gram."""
     return {
-        model: np.bincount(numbers, _unpack(sent[model], _COUNT).values).astype(_COUNT)
+        model: np.bincount(numbers, _unpack_counts(sent[model])).astype(np.int64)
         for model in _MODELS
     }
 
 
 def _answers(sent: pa.Table, numbers: Ragged, totals: dict[str, np.ndarray]) -> pa.Table:
     """The totals for each sender, in the order in which it asked."""
-    cells = {model: _pack(totals[model][numbers.values], numbers.sizes) for model in _MODELS}
+    cells = {model: _pack_counts(totals[model][numbers.values], numbers.sizes) for model in _MODELS}
     return pa.table({"block": sent["block"], "bucket": sent["bucket"]} | cells)
 
 
-def _vocabulary(target: DataFrame, size: int) -> pd.Index:
+def _vocabulary_size(target: DataFrame) -> DataFrame:
     def count(some: pa.RecordBatch) -> pa.RecordBatch:
         words = Words.of_letters(some["text"]).hashes().values
         return pa.record_batch(list(np.unique(words, return_counts=True)), ["word", "n"])
 
     partial = per_slice(target, count, "word long, n long")
     counts = partial.groupBy("word").agg(F.sum("n").alias("n"))
-    frequent = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(size)
-    return pd.Index(frequent.toArrow()["word"].to_numpy())
+    return counts.where("n > 1").agg(F.count("*").alias("size"))
 
 
-def _encode(docs: pa.RecordBatch, vocabulary: pd.Index) -> pa.RecordBatch:
+def _encode(docs: pa.RecordBatch) -> pa.RecordBatch:
     """One row for a slice of documents, with their tokens end to end."""
     words = Words.of_letters(docs["text"]).hashes()
     bounds = bounds_of(words.sizes + 2)
-    found = vocabulary.get_indexer(words.values)
-    tokens = np.full(bounds[-1], _END, np.uint16)
+    tokens = np.full(bounds[-1], _END, np.uint64)
     tokens[bounds[:-1]] = _START
     between = ranges(bounds[:-1] + 1, words.sizes)
-    tokens[between] = np.where(found < 0, _UNKNOWN, found + _FIRST_WORD)
+    tokens[between] = words.values.view(np.uint64)
     predicted = words.sizes + 1
     return pa.record_batch(
         {
             "ids": as_lists(docs["doc_id"], [len(docs)]),
             "in_target": as_lists(docs["in_target"], [len(docs)]),
-            "tokens": [tokens.tobytes()],
             "n_target": [predicted[docs["in_target"].to_numpy(zero_copy_only=False)].sum()],
             "n_all": [predicted.sum()],
+            **_store_tokens(tokens),
         }
     )
 
 
+def _store_tokens(tokens: np.ndarray) -> dict[str, list[bytes]]:
+    """A block's distinct ``words``, and its ``tokens`` as their numbers among those."""
+    numbers, words = pd.factorize(tokens)
+    return {"words": [words.tobytes()], "tokens": [_compress(numbers)]}
+
+
+def _load_tokens(row: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return np.frombuffer(row["words"][0].as_py(), np.uint64)[_decompress(row["tokens"][0].as_py())]
+
+
+def _compress(numbers: np.ndarray) -> bytes:
+    """Whole numbers from 0 up, by byte place, as their high bytes compress to almost nothing."""
+    width = max(-(-int(numbers.max()).bit_length() // 8), 1)
+    places = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T[:width].tobytes()
+    return _HEADER.pack(len(numbers), width) + pa.compress(places, "zstd", asbytes=True)
+
+
+def _decompress(cell: bytes) -> np.ndarray:
+    count, width = _HEADER.unpack_from(cell)
+    places = pa.decompress(cell[_HEADER.size :], count * width, "zstd")
+    numbers = np.zeros((count, 8), np.uint8)
+    for place, values in enumerate(np.frombuffer(places, np.uint8).reshape(width, -1)):
+        numbers[:, place] = values
+    return numbers.view("<i8").ravel()
+
+
+def _pack_counts(counts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return pa.array(map(_compress, Ragged.of_sizes(counts, sizes)), pa.binary())
+
+
+def _unpack_counts(cells: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([_decompress(cell) for cell in cells.to_pylist()])
+
+
 def _pack(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """Consecutive runs of numbers, each as the bytes of one cell."""
     offsets = (bounds_of(sizes) * values.itemsize).astype(np.int32)

@@ -54,6 +54,15 @@ def test_losses_equal_brute_force(spark, order, sizes):
         assert tuple(found[n].values()) == pytest.approx((*expected, target[n] - background[n]))
 
 
+def test_a_vocabulary_beyond_sixteen_bits_keeps_every_word(spark):
+    rows = [" ".join(f"w{n}" for n in range(start, 70_000, 7)) for start in range(7)]
+    texts = [*rows, *rows, "once", "w0 w7 w69999 once never"]
+    docs, in_target = documents(spark, texts), F.col("doc_id") < 15
+    found = by_id(cross_entropy_difference(docs, in_target, prior=5))
+    for n, expected in enumerate(zip(*brute_force(texts, range(15), 2, 5), strict=True)):
+        assert (found[n]["target_loss"], found[n]["background_loss"]) == pytest.approx(expected)
+
+
 def test_unseen_texts_in_the_style_of_the_target_score_lowest(spark):
     def verses(seed, pattern):
         return " ".join(pattern.format(word) for word in prose(seed, 40).split())
