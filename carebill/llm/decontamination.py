@@ -1,8 +1,12 @@
 """Finding benchmark items in training documents.
 
-The items are indexed with BM25 weights. Every passage of every document is a query, block-max WAND
-retrieves all items above a threshold, and each is verified by how much of its question and of its
-answer stands near that passage. Case, punctuation and spacing play no role.
+Questions and answers are indexed apart with BM25 weights. Each passage of a document is a query,
+block-max WAND retrieves all items above a threshold, and each is verified by how much of its
+question and of its answer stands near that passage. Case, punctuation and spacing play no role.
+
+A quote can pass verification with any score, as it may lack the item's rare words. So a lossless
+filter on shared n-grams names the items that a document may hold. Documents with none are not
+searched, and a named item that retrieval doesn't confirm is verified at its other passages too.
 """
 
 from __future__ import annotations
@@ -13,18 +17,19 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from carebill.llm.arrays import Ragged, Vectors, as_lists, as_structs, bounds_of, ranges
+from carebill.llm.arrays import Ragged, Vectors, as_lists, as_structs, bounds_of, ranges, spans
 from carebill.llm.block_max import BlockMaxIndex
 from carebill.llm.frames import attach, per_text, whole_text
 from carebill.llm.words import Words, ngrams
 from carebill.operators.ordering import running_sums
 from carebill.runtime import materialize
 
-# A passage starts every so many words and is twice as long. Longer items are indexed in segments
+# A passage starts every so many words and is twice as long. Longer parts are indexed in segments
 # of at most this length, so each segment of a quoted item lies whole in some passage.
 STRIDE = 64
 
@@ -37,7 +42,12 @@ OVERLAP_WORDS = 3
 # One broadcast index holds this much item text.
 INDEX_BYTES = 8 * 1024 * 1024
 
+# The filter takes texts in groups that share about so many n-grams with items, to bound its memory.
+_SHARED_NGRAMS = 2**20
+
 _BLOCK_SIZE = 8
+_DECIMALS = 9
+_LOW = 2**32 - 1
 _MATCHES = pa.list_(
     pa.struct(
         {
@@ -55,14 +65,18 @@ _MATCHES = pa.list_(
 class LeakRules:
     """When a document counts as holding an item.
 
-    An item is retrieved at ``min_score`` of the BM25 score that its own text would get. Its
-    question or answer is present if ``min_overlap`` of the words are found. The parts that are
-    present must show ``min_words`` words together, as fewer can't be told from chance.
+    An item's question or answer is present if ``min_overlap`` of the words are found. The parts
+    that are present must show ``min_words`` words together, as fewer can't be told from chance.
+    Any ``run_words`` consecutive words of the item are enough by themselves.
+
+    A question or answer is retrieved at ``min_score`` of the BM25 score that its own text would
+    get. That decides which passages are verified first, and drops no item.
     """
 
     min_score: float = 0.4
     min_overlap: float = 0.6
     min_words: int = 8
+    run_words: int = 10
 
 
 @dataclass(frozen=True)
@@ -84,23 +98,71 @@ class _Statistics:
 
 
 class _Segments:
-    """Items cut into even pieces of at most ``STRIDE`` words, and the term counts of each piece."""
+    """Questions and answers cut into even pieces of at most ``STRIDE`` words, with term counts."""
 
     def __init__(self, texts: pa.Array) -> None:
-        words = Words.of_letters(texts).hashes()
-        numbers, terms = pd.factorize(words.values)
-        self.terms, self.n_words = pd.Index(terms), words.sizes
-        self.per_item, row = -(-words.sizes // STRIDE), words.rows
-        self.item = np.repeat(np.arange(len(words)), self.per_item)
-        within = ranges(0, words.sizes) * self.per_item[row] // words.sizes[row]
-        segment = bounds_of(self.per_item)[row] + within
-        self.counts = Vectors.of_counts(segment, numbers, len(self.item))
+        self.parts = parts = Words.of_letters(pc.split_pattern(texts, "\n").flatten()).hashes()
+        self.items = Ragged(parts.values, parts.bounds[::2])
+        numbers, terms = pd.factorize(parts.values)
+        self.terms = pd.Index(terms)
+        per_part, row = -(-parts.sizes // STRIDE), parts.rows
+        first = bounds_of(per_part)
+        self.of_item = Ragged(np.arange(first[-1]), first[::2])
+        within = ranges(0, parts.sizes) * per_part[row] // parts.sizes[row]
+        self.counts = Vectors.of_counts(first[row] + within, numbers, first[-1])
 
     def described(self) -> pa.StructArray:
         """Each item's size, and its terms, once for every segment that holds them."""
-        sizes = np.bincount(self.item[self.counts.rows], minlength=len(self.n_words))
+        sizes = np.bincount(self.of_item.rows[self.counts.rows], minlength=len(self.items))
         terms = as_lists(pa.array(self.terms.to_numpy()[self.counts.terms]), sizes)
-        return as_structs(n_segments=self.per_item, n_words=self.n_words, terms=terms)
+        return as_structs(n_segments=self.of_item.sizes, n_words=self.items.sizes, terms=terms)
+
+
+class _OverlapFilter:
+    """Where the items have each n-gram, to bound from above what verification can find."""
+
+    def __init__(self, parts: Ragged, rules: LeakRules) -> None:
+        self.rules, self.part_of_word, self.sizes = rules, parts.rows, parts.sizes
+        # Rules that ask for very few words can be met without ``OVERLAP_WORDS`` in a row.
+        few = min(rules.min_words, rules.run_words) <= 2 * (OVERLAP_WORDS - 1)
+        self.width = 1 if few else OVERLAP_WORDS
+        numbers, distinct = pd.factorize(ngrams(parts.values, self.width))
+        self.ngrams = pd.Index(distinct)
+        self.places = Ragged.of_sizes(np.argsort(numbers), np.bincount(numbers))
+
+    def candidates(self, words: Ragged) -> Iterator[tuple[int, int]]:
+        """Pairs of text and item, among which are all that verification would accept."""
+        numbers = self.ngrams.get_indexer(ngrams(words.values, self.width))
+        known = np.flatnonzero(numbers >= 0)
+        shared = Vectors.of_counts(words.rows[known], numbers[known], len(words))
+        n_places = self.places.sizes
+        costs = np.bincount(shared.rows, n_places[shared.terms], len(words))
+        for first, stop in spans(costs, _SHARED_NGRAMS):
+            group = shared.between(first, stop)
+            counts = n_places[group.terms]
+            places = self.places.values[ranges(self.places.bounds[group.terms], counts)]
+            cells = np.sort(np.repeat(group.rows + first, counts) << 32 | places)
+            pairs = np.union1d(self._with_runs(cells), self._with_parts(cells))
+            yield from zip((pairs >> 32).tolist(), (pairs & _LOW).tolist(), strict=True)
+
+    def _with_runs(self, cells: np.ndarray) -> np.ndarray:
+        """The pairs whose text has all the n-grams of some run of the item."""
+        more = self.rules.run_words - self.width
+        ends = cells[more:]
+        ends = ends[ends - cells[: len(ends)] == more]
+        return ends & ~_LOW | self.part_of_word[ends & _LOW] // 2
+
+    def _with_parts(self, cells: np.ndarray) -> np.ndarray:
+        """The pairs whose text may show enough words. A part shorter than an n-gram always may."""
+        covered = np.unique(cells[:, None] + np.arange(self.width))
+        held = covered & ~_LOW | self.part_of_word[covered & _LOW]
+        held, found = np.unique(held, return_counts=True)
+        part = held & _LOW
+        other = self.sizes[part ^ 1]
+        present = found >= self.rules.min_overlap * self.sizes[part]
+        pairs, pair = np.unique(held & ~_LOW | part // 2, return_inverse=True)
+        shown = np.bincount(pair, found * present + other * (other < self.width))
+        return pairs[shown >= self.rules.min_words]
 
 
 class ItemIndex:
@@ -108,31 +170,40 @@ class ItemIndex:
 
     def __init__(self, items: pa.Table, statistics: _Statistics, rules: LeakRules) -> None:
         self.rules, self.ids = rules, items["item_id"].to_pylist()
-        self.questions, self.answers = (
-            Words.of_letters(items[name].combine_chunks()).hashes()
-            for name in ("question", "answer")
-        )
         segments = _Segments(items["text"].combine_chunks())
-        self.terms, self.item_of_segment = segments.terms, segments.item
-        shares = statistics.bm25_shares(self.terms, segments.counts)
-        self.index = BlockMaxIndex(shares, len(self.terms), _BLOCK_SIZE)
+        self.items, self.parts, self.terms = segments.items, segments.parts, segments.terms
+        self.segments, self.filter = segments.of_item, _OverlapFilter(segments.parts, rules)
+        self.shares = statistics.bm25_shares(self.terms, segments.counts)
+        self.index = BlockMaxIndex(self.shares, len(self.terms), _BLOCK_SIZE)
 
     def matches(self, texts: pa.Array) -> pa.Array:
         """Per text, the verified items by id, each at its best-scoring verified passage."""
         words = Words.of_letters(texts).hashes()
-        starts, passages = self._passages(words)
+        pending = set(self.filter.candidates(words))
+        searched = np.isin(np.arange(len(words)), [row for row, _ in pending])
+        starts, passages = self._passages(words.heads(words.sizes * searched))
         hits = self.index.above(passages, self.rules.min_score)
         hits = hits.take(np.lexsort((hits.query, -hits.score)))
         found = [{} for _ in range(len(texts))]
-        for row, start, item, score in zip(
+
+        def confirm(row: int, item: int, start: int, score: float) -> None:
+            if (row, item) in pending and (overlaps := self._verify(item, words[row], start)):
+                found[row][item] = (self.ids[item], start, score, *overlaps)
+                pending.remove((row, item))
+
+        for hit in zip(
             starts.rows[hits.query],
+            self.segments.rows[hits.entry],
             starts.values[hits.query],
-            self.item_of_segment[hits.entry],
             hits.score,
             strict=True,
         ):
-            if item not in found[row] and (overlaps := self._verify(item, words[row], start)):
-                found[row][item] = (self.ids[item], start, score, *overlaps)
+            confirm(*hit)
+        for row, item in list(pending):
+            scores = self._scores(item, passages.between(*starts.bounds[row : row + 2]))
+            near = self._near_shared_ngrams(item, words[row], starts[row])
+            for passage in near[np.argsort(-scores[near], kind="stable")]:
+                confirm(row, item, starts[row][passage], scores[passage])
         return pa.array([[items[item] for item in sorted(items)] for items in found], _MATCHES)
 
     def _passages(self, words: Ragged) -> tuple[Ragged, Vectors]:
@@ -147,14 +218,32 @@ class ItemIndex:
         passages = Vectors.of_counts(both.ravel(), np.tile(terms[known], 2), counts.sum())
         return starts, passages.weighted(np.ones(len(passages.rows)))
 
+    def _scores(self, item: int, passages: Vectors) -> np.ndarray:
+        """Each passage's score for the segment of the item that it matches best."""
+        best = np.zeros(passages.size)
+        for segment in self.segments[item]:
+            shares = self.shares.between(segment, segment + 1)
+            held = passages.where(np.isin(passages.terms, shares.terms))
+            weights = shares.weights[np.searchsorted(shares.terms, held.terms)]
+            best = np.maximum(best, np.bincount(held.rows, weights, passages.size))
+        return best.round(_DECIMALS)
+
+    def _near_shared_ngrams(self, item: int, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The passages that have one of the item's n-grams within the reach of verification."""
+        width, reach = self.filter.width, len(self.items[item])
+        shared = np.flatnonzero(np.isin(ngrams(words, width), ngrams(self.items[item], width)))
+        before, after = np.searchsorted(shared, [starts - reach, starts + 2 * STRIDE + reach])
+        return np.flatnonzero(before < after)
+
     def _verify(self, item: int, words: np.ndarray, start: int) -> list[float | None] | None:
         """The overlaps of question and answer around a passage, if they confirm the item."""
-        parts = self.questions[item], self.answers[item]
-        reach = sum(map(len, parts))
+        whole, parts = self.items[item], (self.parts[2 * item], self.parts[2 * item + 1])
+        reach, run = len(whole), self.rules.run_words
         around = words[max(start - reach, 0) : start + 2 * STRIDE + reach]
         sizes = [(_words_found(part, around), len(part)) for part in parts]
         shown = sum(found for found, size in sizes if found >= self.rules.min_overlap * size)
-        if shown < self.rules.min_words:
+        enough = shown >= self.rules.min_words
+        if not (enough or np.isin(ngrams(whole, run), ngrams(around, run)).any()):
             return None
         return [found / size if size else None for found, size in sizes]
 
@@ -180,7 +269,9 @@ def index_items(
     parts = [whole_text(name).alias(name) for name in ("question", "answer")]
     items = items.select(F.col("item_id").cast("long"), *parts).distinct()
     order, size = items.columns, F.octet_length("text")
-    items = items.withColumn("text", F.concat_ws(" ", "question", "answer"))
+    # An item's text is two lines, its question and its answer.
+    lines = (F.translate(name, "\n", " ") for name in ("question", "answer"))
+    items = items.withColumn("text", F.concat_ws("\n", *lines))
     sized = running_sums(items, [], order, {"end": size})
     sized = sized.withColumn("part", F.floor((F.col("end") - size) / index_bytes))
     ddl = "n_segments long, n_words long, terms array<long>"

@@ -78,6 +78,33 @@ def test_disguised_items_are_caught_and_the_same_words_in_another_order_are_not(
         assert found[n]["contaminated"] == bool(expected)
 
 
+def test_an_answer_alone_is_retrieved_with_a_full_score(index):
+    texts = [f"{prose(n, 5 * n)} {answer} {prose(-n, 90)}" for n, answer in enumerate(ANSWERS)]
+    found = index.matches(pa.array(texts)).to_pylist()
+    assert list(map(found_ids, found)) == [[n] for n in range(41)]
+    assert {(m["retrieval_score"], m["answer_overlap"]) for [m] in found} == {(1.0, 1.0)}
+
+
+@pytest.mark.parametrize("first", [0, 13, 25])
+def test_ten_words_in_a_row_are_a_leak_whatever_their_score_and_nine_are_not(index, first):
+    def found(n_words):
+        quotes = (" ".join(item.split()[first : first + n_words]) for item in WHOLE)
+        texts = [f"{'before ' * 9 * n} {quote} after" for n, quote in enumerate(quotes)]
+        return index.matches(pa.array(texts)).to_pylist()
+
+    assert list(map(found_ids, found(10))) == [[n] for n in range(41)]
+    assert 0 < min(m["retrieval_score"] for [m] in found(10)) < index.rules.min_score
+    assert not any(found(9))
+
+
+def test_a_quote_without_the_rare_words_is_verified_below_the_retrieval_threshold(spark):
+    rows = [(n, f"a b c {n}p {n}q d e f\n{n}r {n}s g h i", None) for n in range(5)]
+    [index] = index_items(frame(spark, ITEMS, rows))
+    [found] = index.matches(pa.array(["a b c x x d e f x x g h i"])).to_pylist()
+    assert found_ids(found) == list(range(5))
+    assert all(match["retrieval_score"] < index.rules.min_score for match in found)
+
+
 def test_either_table_may_be_empty(spark):
     docs, items = documents(spark, WHOLE[:1]), frame(spark, ITEMS, [(0, WHOLE[0], None)])
     judged = find_benchmark_items(docs.union(docs), items.limit(0))
