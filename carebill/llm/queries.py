@@ -21,6 +21,7 @@ from carebill.llm.sharding import assign_shards, write_shards
 from carebill.llm.token_counts import count_tokens
 from carebill.llm.toxicity import fit_toxicity, score_toxicity
 from carebill.llm.urls import ALLOW, BLOCK, judge_urls
+from carebill.operators.joins import lookup
 from carebill.runtime import scratch_folder
 from carebill.sources.files import table_path
 
@@ -55,9 +56,23 @@ def for_packing(docs: DataFrame) -> DataFrame:
     return count_tokens(docs.withColumn("cluster", F.xxhash64(whole_text())), tokenizer_path())
 
 
+def cluster_near_copies(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``source``, ``n_tokens`` and a ``cluster`` that near copies share too.
+
+    A cluster is a component at 80% Jaccard similarity of five-word shingles. Texts are joined under
+    their hash, so rows with a null or a repeated id are clustered by their own text.
+    """
+    texts = docs.select(F.xxhash64(whole_text()).alias("doc_id"), "text")
+    joined = jaccard_join(texts, shingle_words=5, percent=80)
+    components = joined.select(F.col("doc_id").alias("cluster"), "component_id")
+    counted = for_packing(docs).select("doc_id", "source", "n_tokens", "cluster")
+    clustered = lookup(counted, components, ["cluster"])
+    return clustered.drop("cluster").withColumnRenamed("component_id", "cluster")
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return pack_sequences(for_packing(read(spark, folder, "documents")))
+    """Where each piece of each document lies in sequences of 2,048 tokens, near copies apart."""
+    return pack_sequences(cluster_near_copies(read(spark, folder, "documents")))
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrameWriter
 from sentencepiece import SentencePieceProcessor
 
 from carebill.llm import queries, queries_sql
-from tests.llm.corpus import by_id, letter_words
-from tests.support import bag, listed
+from tests.llm.corpus import by_id, edited, letter_words, prose
+from tests.support import bag, frame, listed
 
 
 @pytest.fixture(scope="module")
@@ -95,6 +95,21 @@ def test_counting_packing_and_sharding_cover_every_document(spark, folder, sql):
     assert bag(sharded, "doc_id", "n_bytes") == bag([row[:2] for row in sizes])
 
 
+def test_near_copies_from_different_sources_never_share_a_sequence(spark, tmp_path):
+    # The texts and their altered copies are made up for the test.
+    text = prose("original", 120)
+    copies = [text, text, text.replace("k", "K"), text.replace(" ", "  "), edited(text, 1, 1)]
+    rows = [(n, copy, f"copy {n}") for n, copy in enumerate(copies)]
+    rows += [(None, edited(text, 2, 1), "copy without an id"), (0, prose("other", 120), "other")]
+    docs = frame(spark, "doc_id long, text string, source string", rows)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(queries.packed_sequences(spark, str(tmp_path)), "source")
+    other, bins = found.pop("other"), {row["bin_id"] for row in found.values()}
+    assert len(bins) == len(found) == 6
+    assert len({row["cluster"] for row in found.values()}) == 1
+    assert other["bin_id"] in bins
+
+
 def test_trusted_documents_score_lower_than_junk(spark, folder, sql):
     found = by_id(queries.language_model_scores(spark, folder))
     labels = listed(sql("SELECT doc_id, quality FROM labels"))
