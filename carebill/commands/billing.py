@@ -15,7 +15,7 @@ from carebill.commands.pricing import quote_requests
 from carebill.functions.money import MAX_AMOUNT
 from carebill.functions.payload import MAX_PROCEDURES
 from carebill.functions.reasons import first_failure, is_accepted, message
-from carebill.operators.joins import flag, lookup, narrow
+from carebill.operators.joins import flag, lookup, measured, narrow
 from carebill.operators.mutations import Change, update_rows, upsert
 from carebill.operators.ordering import assign_ids, first_valid
 from carebill.runtime import materialize
@@ -91,7 +91,7 @@ def _check_each(db: Tables, requests: DataFrame) -> DataFrame:
 def _with_visit(db: Tables, requests: DataFrame) -> DataFrame:
     """Add the appointment's ``status``, whether it is ``billed``, and the card that would pay."""
     key = ["appointment_id"]
-    named = requests.select(*key)
+    named = measured(requests.select(*key))
     visits = narrow(db.appointments.select(*key, "patient_id", "starts_at", "status"), named, key)
     billed = narrow(db.invoice_items.select(*key), named, key).distinct()
     cards = narrow(db.coverages, visits, ["patient_id"], bound=named)

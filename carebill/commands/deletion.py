@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carebill.commands.base import REQUEST_ID, Command
 from carebill.functions.reasons import first_failure
-from carebill.operators.joins import flag, lookup, narrow
+from carebill.operators.joins import flag, lookup, measured, narrow
 from carebill.operators.mutations import Change, delete_rows
 from carebill.runtime import materialize
 from carebill.schema import COMPLETED
@@ -44,7 +44,7 @@ class Deletion(Command):
     deletes = True
 
     def decide(self, db: Tables, requests: DataFrame) -> DataFrame:
-        key = ["appointment_id"]
+        key, requests = ["appointment_id"], measured(requests)
         children = db.appointment_procedures.select(*key).union(db.invoice_items.select(*key))
         visits = narrow(db.appointments.select(*key, "status"), requests, key)
         found = lookup(requests, visits.withColumn("found", F.lit(True)), key)

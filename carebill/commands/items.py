@@ -9,7 +9,7 @@ from carebill.commands.base import REQUEST_ID, Command
 from carebill.commands.invoices import update_invoice_totals
 from carebill.functions.reasons import first_failure, is_accepted, message
 from carebill.functions.status import has_status
-from carebill.operators.joins import flag, narrow
+from carebill.operators.joins import flag, measured, narrow
 from carebill.operators.mutations import Change, append
 from carebill.operators.ordering import assign_ids, first_valid
 from carebill.runtime import materialize
@@ -53,7 +53,7 @@ def with_completed(db: Tables, items: DataFrame) -> DataFrame:
 
 def check_items(db: Tables, items: DataFrame) -> DataFrame:
     """Add each item's ``reason``. A rejected item doesn't block a later one."""
-    key = ["appointment_id"]
+    key, items = ["appointment_id"], measured(items)
     invoices = narrow(db.invoices.select("invoice_id"), items, ["invoice_id"])
     billed = narrow(db.invoice_items.select(*key), items, key).distinct()
     known = with_completed(db, items)

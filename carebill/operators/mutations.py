@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carebill.operators.joins import lookup, narrow, union_all
+from carebill.operators.joins import narrow, set_aside, split, union_all
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,13 @@ def upsert(rows: DataFrame, key: Sequence[str], order: str) -> Change:
     """
     last = last_per_key(rows, key, order)
     removal = delete_rows(last.select(*key))
-    return Change(last, removal.touched, lambda table: removal.edit(table.distinct()))
+
+    def edit(table: DataFrame) -> DataFrame:
+        named, rest = set_aside(table, rows.select(key[0]))
+        kept = removal.edit(named.distinct())
+        return kept if rest is None else kept.unionByName(rest.distinct())
+
+    return Change(last, removal.touched, edit)
 
 
 def update_rows(values: DataFrame, key: Sequence[str], newer: str | None = None) -> Change:
@@ -88,14 +94,16 @@ def update_rows(values: DataFrame, key: Sequence[str], newer: str | None = None)
 
     def edit(table: DataFrame) -> DataFrame:
         overwritten = {name: F.when(applies, new[name]).otherwise(F.col(name)) for name in updated}
-        return table.join(packed, list(key), "left").withColumns(overwritten)
+        named, rest = set_aside(table, values.select(key[0]))
+        edited = named.join(packed, list(key), "left").withColumns(overwritten)
+        return edited if rest is None else _shaped_like(table, edited).union(rest)
 
     return Change(touched=values.select(*key), edit=edit)
 
 
 def delete_rows(keys: DataFrame) -> Change:
     """Remove the rows that match one of the distinct ``keys``."""
-    return Change(touched=keys, edit=lambda table: lookup(table, keys, keys.columns, "left_anti"))
+    return Change(touched=keys, edit=lambda table: split(table, keys)[1])
 
 
 def add_to_sums(increments: DataFrame, key: Sequence[str]) -> Change:

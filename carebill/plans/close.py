@@ -15,7 +15,7 @@ from carebill.commands.base import REQUEST_ID
 from carebill.commands.invoices import recompute_invoice_totals
 from carebill.filesystem import Location
 from carebill.functions.money import total
-from carebill.operators.joins import lookup, narrow, union_all
+from carebill.operators.joins import lookup, measured, narrow, union_all
 from carebill.operators.mutations import Change, append, in_turn
 from carebill.operators.ranges import ALL_KEYS, KeyRanges
 from carebill.plans.queues import QUEUES
@@ -190,7 +190,7 @@ class _Work:
     def _fetch(self, queues: list[str]) -> Tables:
         """The tables, cut down to what concerns the appointments that the queues name."""
         key = ["appointment_id"]
-        named = union_all(self._requests[name].select(*key) for name in queues)
+        named = measured(union_all(self._requests[name].select(*key) for name in queues))
 
         def part_of(name: str) -> DataFrame:
             part = narrow(self._stored[name], named, key)
@@ -216,6 +216,7 @@ class _Work:
         """Note a job's changes and return the working set after them.
 
         All totals are repaired at the end, so no stored item is summed and no invoice is edited.
+        Later jobs only ask which appointments have lines, so the working set keeps replaced ones.
         """
         command = QUEUES[name].command(self._now)
         changes = command.changes(db.replace(invoice_items=db.invoice_items.limit(0)), decisions)
@@ -224,6 +225,8 @@ class _Work:
         for table, change in changes.items():
             self._steps[table].append(change)
         self._records |= records(self._tx, command, decisions)
+        if "appointment_procedures" in changes:
+            changes["appointment_procedures"] = append(changes["appointment_procedures"].added)
         return db.apply(changes)
 
 

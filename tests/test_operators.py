@@ -174,3 +174,18 @@ class TestMutations:
         sums = frame(spark, "k int, v int", [(None, 1), (1, 1)])
         change = mutations.add_to_sums(frame(spark, "k int, v int", [(None, 2), (2, 5)]), ["k"])
         assert bag(change.apply(sums)) == bag([(None, 3), (1, 1), (2, 5)])
+
+
+@pytest.mark.parametrize("threshold", ["-1", "1"])
+def test_masks_split_and_narrow_exactly_at_the_ends_of_blocks(
+    spark, configure, monkeypatch, threshold
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    monkeypatch.setattr(joins, "MASKED_IDS_BYTES", 0)
+    named = [-(2**63), -65, -1, 0, 63, 64, 2**40, 2**63 - 1]
+    unnamed = [None, 1 - 2**63, -64, 1, 62, 65, 128, 2**63 - 2]
+    rows = frame(spark, "k long", list(zip(named * 2 + unnamed)))
+    keys = frame(spark, "k long", list(zip([*named, None])))
+    matching, others = joins.split(rows, keys)
+    assert bag(matching) == bag(joins.narrow(rows, keys, ["k"])) == bag(list(zip(named * 2)))
+    assert bag(others) == bag(list(zip(unnamed)))

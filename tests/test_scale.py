@@ -6,6 +6,7 @@ import pytest
 
 from carebill import ItemAdmission, Store, apply_requests
 from carebill.operators.joins import narrow
+from carebill.operators.mutations import delete_rows, in_turn, update_rows
 from carebill.plans.upkeep import align_counters
 from carebill.queries import all_queries
 from carebill.runtime import materialize
@@ -120,3 +121,18 @@ def test_keys_that_compress_to_nothing_are_made_distinct_before_they_filter(spar
     narrowed = narrow(table, repeated, ["id"])
     assert sorted(listed(narrowed)) == list(zip(range(48)))
     assert not set(repeated.inputFiles()) & set(narrowed.inputFiles())
+
+
+def rows_shuffled(tasks):
+    return sum(task.shuffleWriteMetrics().recordsWritten() for task in tasks)
+
+
+def test_a_large_edit_shuffles_only_the_rows_that_it_names(spark, configure, monkeypatch, tasks_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    monkeypatch.setattr("carebill.operators.joins.MASKED_IDS_BYTES", 0)
+    table = materialize(spark.range(100_000).selectExpr("id", "'old' AS state"))
+    updates = materialize(spark.range(0, 100_000, 20).selectExpr("id", "'new' AS state"))
+    deletions = materialize(spark.range(1, 100_000, 10))
+    change = in_turn(table, update_rows(updates, ["id"]), delete_rows(deletions))
+    assert 0 < rows_shuffled(tasks_of(lambda: materialize(change.apply(table)))) < 20_000
+    assert dict(listed(change.apply(table).groupBy("state").count())) == {"old": 85000, "new": 5000}
