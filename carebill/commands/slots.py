@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carebill.commands.base import REQUEST_ID
 from carebill.functions.status import has_status
 from carebill.operators.claims import refused_claims
-from carebill.operators.joins import lookup, narrow
+from carebill.operators.joins import lookup, measured, narrow
 from carebill.runtime import materialize
 from carebill.schema import DOCTOR_SLOT, SCHEDULED
 from carebill.tables import Tables
@@ -26,7 +26,7 @@ def slot_refusals(db: Tables, changes: DataFrame) -> DataFrame:
     wanted = changes.where(has_status(SCHEDULED)).select(*SLOT)
     scheduled = db.appointments.select("appointment_id", *SLOT, "status").where(DOCTOR_SLOT.scope)
     holders = lookup(narrow(scheduled, wanted, SLOT), wanted.distinct(), SLOT, "left_semi")
-    events = changes.unionByName(holders, allowMissingColumns=True).select(
+    events = changes.unionByName(measured(holders), allowMissingColumns=True).select(
         F.struct(*SLOT).alias("resource"),
         F.col("appointment_id").alias("owner"),
         F.col(REQUEST_ID).alias("turn"),

@@ -23,7 +23,7 @@ from carebill.commands.invoices import update_invoice_totals
 from carebill.commands.slots import SLOT, slot_refusals
 from carebill.functions.reasons import first_failure, is_accepted
 from carebill.functions.status import has_allowed_status
-from carebill.operators.joins import flag, lookup, narrow
+from carebill.operators.joins import flag, lookup, measured, narrow, split
 from carebill.operators.mutations import (
     Change,
     append,
@@ -84,8 +84,13 @@ class StaffStatements(Command):
             _as(SETTLEMENT, settlements.withColumn("reason", first_failure(unsettled))),
             _decide_visits(db, materialize(_with_stored_visit(db, about_visits))),
         )
-        admitted = _is(ITEM) & is_accepted()
-        return assign_ids(decided, "item_id", db.last_id("invoice_items"), [REQUEST_ID], admitted)
+        admitted, last_id = _is(ITEM) & is_accepted(), db.last_id("invoice_items")
+        numbered, others = side_by_side(
+            requests.sparkSession,
+            lambda: assign_ids(decided.where(admitted), "item_id", last_id, [REQUEST_ID]),
+            lambda: materialize(decided.where(~admitted)),
+        )
+        return _together(numbered, others)
 
     def changes(self, db: Tables, decisions: DataFrame) -> dict[str, Change]:
         def applied(kind: str) -> DataFrame:
@@ -134,12 +139,16 @@ def _decide_visits(db: Tables, statements: DataFrame) -> DataFrame:
     """Add the ``reason`` of each statement about an appointment.
 
     Each pass is right for longer than the one before, as a statement only depends on earlier ones.
+    A later pass replays only the appointments that have a refused update.
     """
-    decided = _replay(statements.withColumn("slot_taken", F.lit(False)))
+    decided = unhindered = _replay(statements.withColumn("slot_taken", F.lit(False)))
     while True:
         tried = (_is(STATUS) | _is(DELETION)) & (is_accepted() | (F.col("reason") == "SLOT_TAKEN"))
         refused = slot_refusals(db, decided.where(tried))
-        before, decided = decided, _replay(flag(statements, refused, "slot_taken"))
+        hindered, _ = split(statements.where(_is(STATUS)), refused)
+        again, settled = split(unhindered, materialize(hindered.select(*_VISIT).distinct()))
+        again = flag(again.select(*statements.columns), refused, "slot_taken")
+        before, decided = decided, settled.unionByName(_replay(materialize(again)))
         deletions = before.unionByName(decided).where(_is(DELETION) & is_accepted())
         if deletions.groupBy(REQUEST_ID).count().where("count = 1").isEmpty():
             return decided.drop(*SLOT, "stored", "billed", "has_lines", "slot_taken")
@@ -148,10 +157,7 @@ def _decide_visits(db: Tables, statements: DataFrame) -> DataFrame:
 def _replay(statements: DataFrame) -> DataFrame:
     """Add each ``reason``, given which updates find their ``slot_taken``."""
     turn = F.col(REQUEST_ID)
-    sets_status = F.when(_is(STATUS) & F.expr("valid AND NOT slot_taken"), F.struct(turn, "status"))
-    completed = F.nvl2("updated", "updated.status", "stored.status").eqNullSafe(COMPLETED)
-    timeline = running_maxima(statements, _VISIT, [REQUEST_ID], {"updated": sets_status})
-    timeline = materialize(timeline.withColumn("completed", completed))
+    timeline = _with_completed(statements)
 
     def first(kind: str, passes: str) -> Column:
         return F.min(F.when(_is(kind) & F.expr(passes), turn))
@@ -159,10 +165,13 @@ def _replay(statements: DataFrame) -> DataFrame:
     first_item = first(ITEM, items.PASSES)
     referenced_at = F.least(first_item, first(LINE, "valid"))
     first_deletion = first(DELETION, "NOT (completed OR billed OR has_lines)")
-    milestones = timeline.groupBy(*_VISIT).agg(
-        first_item.alias("billed_at"),
+    last_item = F.max(F.when(_is(ITEM), turn))
+    visits = timeline.where(~_is(STATUS)).groupBy(*_VISIT)
+    milestones = visits.agg(
+        F.when(first_item < last_item, first_item).alias("billed_at"),
         F.when(~(referenced_at < first_deletion).eqNullSafe(True), first_deletion).alias("gone_at"),
     )
+    milestones = measured(milestones.dropna("all", subset=["billed_at", "gone_at"]))
     gone = F.isnull("stored") | (turn > F.col("gone_at")).eqNullSafe(True)
     checks = {
         ITEM: items.CHECKS | {"NOT_COMPLETED": gone | ~F.col("completed")},
@@ -179,6 +188,26 @@ def _replay(statements: DataFrame) -> DataFrame:
     return materialize(marked.select(*statements.columns, reason.alias("reason")))
 
 
+def _with_completed(statements: DataFrame) -> DataFrame:
+    """Add ``completed``: whether an item or a deletion finds its appointment completed.
+
+    Only the appointments that also have an update need their statements put in order.
+    """
+    turn, updates = F.col(REQUEST_ID), _is(STATUS) & F.expr("valid AND NOT slot_taken")
+    asks = _is(ITEM) | _is(DELETION)
+    visits = statements.where(updates | asks).groupBy(*_VISIT)
+    both = visits.agg((F.bool_or(updates) & F.bool_or(asks)).alias("both")).where("both")
+    ordered, others = split(statements, materialize(both.select(*_VISIT)))
+    latest = {
+        "updated_at": F.when(updates, turn),
+        "completed_at": F.when(updates & (F.col("status") == COMPLETED), turn),
+    }
+    timeline = materialize(running_maxima(ordered, _VISIT, [REQUEST_ID], latest))
+    as_updated = F.col("completed_at").eqNullSafe(F.col("updated_at"))
+    completed = F.nvl2("updated_at", as_updated, F.col("stored.status").eqNullSafe(COMPLETED))
+    return _together(timeline, others).withColumn("completed", completed)
+
+
 def _is(kind: str) -> Column:
     return F.col("kind") == kind
 

@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from carebill import StaffStatements, StatusUpdate, Store, apply_requests
+from carebill.operators.ordering import running_maxima
 from carebill.plans.queues import QUEUES
 from carebill.queries.storage import apply_staff_actions
 from tests.one_at_a_time import Practice
@@ -100,3 +101,23 @@ def test_the_sample_log_equals_one_statement_at_a_time(spark, sample_data):
     folder = sample_data / "sf0.001"
     expected = Practice(rows_in(folder), NOW).apply_log()
     assert bag(apply_staff_actions(spark, str(folder))) == bag(expected)
+
+
+def test_only_statements_that_depend_on_each_other_are_put_in_order(spark, tmp_path, monkeypatch):
+    ordered = []
+
+    def note_and_run(rows, *arguments):
+        ordered.extend(listed(rows, "appointment_id"))
+        return running_maxima(rows, *arguments)
+
+    monkeypatch.setattr("carebill.commands.statements.running_maxima", note_and_run)
+    visits = [(n, 1, n, NINE, "COMPLETED", None) for n in range(10, 30)]
+    log = [
+        statement(n, "UPDATE", "appointments", appointment_id=n, status="CANCELLED")
+        for n in range(10, 20)
+    ]
+    log += [statement(n + 1, "DELETE", "appointments", appointment_id=n) for n in range(19, 30)]
+    rows = ROWS | {"appointments": visits, "staff_actions": log}
+    found = apply_staff_actions(spark, write_folder(tmp_path, rows))
+    assert bag(found) == bag(Practice(rows, NOW).apply_log())
+    assert ordered == [(19,), (19,)]
