@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from carebill.functions.bitmasks import block_of, distinct_in_block
 from carebill.functions.money import overflows
-from carebill.operators.joins import flag, lookup, union_all
+from carebill.operators.joins import flag, lookup, measured, union_all
 from carebill.schema import DOCTOR_SLOT, TABLES, Field, Table, Unique
 from carebill.tables import Tables
 
@@ -166,8 +166,13 @@ def _tables_with_repeated_ids(db: Tables) -> set[str]:
 
 
 def _sharers(db: Tables, table: Table, rule: Unique) -> DataFrame:
+    """The shared values of a large table are found in a job of their own.
+
+    As one branch of a union, the aggregate would get only its share of the cores, and a few tasks
+    would hold all the table's keys.
+    """
     rows = db[table.name].where(rule.scope).dropna(subset=rule.columns)
-    sharers = rows.groupBy(*rule.columns).count().where("count > 1")
+    sharers = measured(rows.groupBy(*rule.columns).count().where("count > 1"))
     if rule != table.primary_key:
         sharers = lookup(rows, sharers, rule.columns, "left_semi")
     return _describe(table, sharers, F.lit(check_of(rule)), F.lit(rule.name))

@@ -8,6 +8,7 @@ from carebill import ItemAdmission, Store, apply_requests
 from carebill.operators.joins import narrow
 from carebill.operators.mutations import delete_rows, in_turn, update_rows
 from carebill.plans.upkeep import align_counters
+from carebill.quality.constraints import check_slot_conflicts
 from carebill.queries import all_queries
 from carebill.runtime import materialize
 from tests.practice import ROWS, statement
@@ -136,3 +137,11 @@ def test_a_large_edit_shuffles_only_the_rows_that_it_names(spark, configure, mon
     change = in_turn(table, update_rows(updates, ["id"]), delete_rows(deletions))
     assert 0 < rows_shuffled(tasks_of(lambda: materialize(change.apply(table)))) < 20_000
     assert dict(listed(change.apply(table).groupBy("state").count())) == {"old": 85000, "new": 5000}
+
+
+def test_a_check_groups_a_large_table_in_a_job_of_its_own(spark, db, configure, tasks_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    visits = appointments(spark.range(100_000), "greatest(id, 1)", "SCHEDULED")
+    conflicts = check_slot_conflicts(db.replace(appointments=materialize(visits)))
+    assert rows_shuffled(tasks_of(lambda: materialize(conflicts))) < 1000
+    assert sorted(listed(conflicts, "row_key")) == [("0",), ("1",)]
