@@ -14,7 +14,7 @@ from carebill.commands.invoices import recompute_invoice_totals, update_invoice_
 from carebill.commands.items import with_completed
 from carebill.filesystem import Location
 from carebill.functions.reasons import first_failure, is_accepted
-from carebill.operators.joins import narrow, union_all
+from carebill.operators.joins import narrow, split, union_all
 from carebill.plans.upkeep import raise_counters
 from carebill.quality.constraints import FOREIGN_KEYS, ROW_CHECKS, SLOT_CONFLICTS, UNIQUE
 from carebill.quality.screening import screen, screen_unique, with_defaults
@@ -117,7 +117,7 @@ def _load(tx: Transaction, name: str, rows: DataFrame) -> dict[str, Dataset]:
     absent = rows
     if tx.has_files(name):
         stored = narrow(db[name].select(*table.key), rows, table.key)
-        absent = materialize(rows.join(stored.distinct(), table.key, "left_anti"))
+        absent = materialize(split(rows, stored.distinct())[1])
     screened = screen(db, table, absent)
     if tx.version and name == "invoice_items":
         reason = F.when(F.col("completed"), F.col("reason")).otherwise("NOT_COMPLETED")

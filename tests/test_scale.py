@@ -4,7 +4,7 @@ import uuid
 
 import pytest
 
-from carebill import ItemAdmission, Store, apply_requests
+from carebill import ItemAdmission, Store, apply_requests, load_rows
 from carebill.operators.joins import narrow
 from carebill.operators.mutations import delete_rows, in_turn, update_rows
 from carebill.plans.upkeep import align_counters
@@ -145,3 +145,17 @@ def test_a_check_groups_a_large_table_in_a_job_of_its_own(spark, db, configure,
     conflicts = check_slot_conflicts(db.replace(appointments=materialize(visits)))
     assert rows_shuffled(tasks_of(lambda: materialize(conflicts))) < 1000
     assert sorted(listed(conflicts, "row_key")) == [("0",), ("1",)]
+
+
+def test_a_later_load_does_not_shuffle_the_rows_that_are_stored(
+    spark, tmp_path, configure, monkeypatch, tasks_of
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "5k"})
+    monkeypatch.setattr("carebill.operators.joins.MASKED_IDS_BYTES", 0)
+    offered = materialize(appointments(spark.range(100_000), "1L", "COMPLETED"))
+    stored = offered.where("appointment_id % 10000 > 0")
+    folder = with_large_tables(tmp_path / "input", {}, appointments=stored)
+    store = Store(spark, str(tmp_path / "store")).attach(folder)
+    assert 0 < rows_shuffled(tasks_of(lambda: load_rows(store, {"appointments": offered}))) < 10_000
+    loaded = listed(store.read("appointments_loaded"), "appointment_id")
+    assert sorted(loaded) == list(zip(range(0, 100_000, 10_000)))
