@@ -1,6 +1,8 @@
 import random
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from carebill.llm import regions
@@ -79,6 +81,20 @@ def test_the_threshold_itself_links_and_odd_ids_have_defined_results(spark):
     )
 
 
+def test_no_step_of_the_join_makes_a_row_of_each_shingle(spark, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, path):
+        plans.append(writer._df._jdf.queryExecution().simpleString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    texts = [prose("base", 150), edited(prose("base", 150), 1, 1), prose("other", 150)]
+    assert sorted(listed(jaccard_join(documents(spark, texts)))) == brute_force(texts, 5, 80)
+    assert plans
+    assert not any(re.search(r"explode\(shingles", plan) for plan in plans)
+
+
 def test_a_large_group_of_close_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
     compared, compare = [], regions._compare
 

@@ -1,3 +1,5 @@
+import tracemalloc
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -38,6 +40,19 @@ def test_every_piece_and_every_run_of_spaces_is_counted_right(library, merger):
     assert merger.count_texts(pa.array(texts)).to_pylist() == list(map(len, library.encode(texts)))
 
 
+def test_a_merger_does_not_grow_with_the_words_that_it_has_counted(library, merger):
+    words = list(map("".join, product(["an", "er", "in", "on", "re", "st", "te"], repeat=6)))
+    texts, expected = pa.array(words), pa.array(list(map(len, library.encode(words))))
+    tracemalloc.start()
+    try:
+        first, again = merger.count_texts(texts), merger.count_texts(texts)
+        kept, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert first == again == expected
+    assert kept < 4 * 1024 * 1024
+
+
 def test_odd_and_repeated_rows_are_all_counted(spark, library):
     docs = documents(spark, ODD_TEXTS).withColumns({"n_tokens": F.lit("extra"), "a.b": F.lit(1)})
     counted = count_tokens(docs.union(docs), tokenizer_path())
